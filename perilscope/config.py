@@ -1,6 +1,7 @@
 """Settings of the cleaning steps and of the vulnerability and budget models."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Any, Self
 
 # Results are kept per "pair": one state and one hazard.
 PAIR = ("state", "disaster_type")
@@ -96,3 +97,33 @@ class FallbackWeather:
 DEFAULT_WEIGHTS = VulnerabilityWeights()
 DEFAULT_MODEL = BudgetModel()
 DEFAULT_FALLBACK = FallbackWeather()
+
+
+@dataclass(frozen=True)
+class Settings:
+    """Everything that a job can be told. Both cleaning profiles share the country and hazards."""
+
+    country: str | None = HISTORICAL_PROFILE.country
+    hazards: tuple[str, ...] = HISTORICAL_PROFILE.hazards
+    weights: VulnerabilityWeights = DEFAULT_WEIGHTS
+    model: BudgetModel = DEFAULT_MODEL
+    fallback: FallbackWeather = DEFAULT_FALLBACK
+
+    @classmethod
+    def from_dict(cls, values: dict[str, Any]) -> Self:
+        """Override the defaults with nested plain values, such as those of a TOML file."""
+        parts = {"weights": VulnerabilityWeights, "model": BudgetModel, "fallback": FallbackWeather}
+        return cls(**{name: parts[name](**value) if name in parts else value for name, value in values.items()})
+
+    @property
+    def historical_profile(self) -> CleaningProfile:
+        """The cleaning of the historical run."""
+        return replace(HISTORICAL_PROFILE, country=self.country, hazards=tuple(self.hazards))
+
+    @property
+    def budget_profile(self) -> CleaningProfile:
+        """The cleaning of the budget run."""
+        return replace(BUDGET_PROFILE, country=self.country, hazards=tuple(self.hazards))
+
+
+DEFAULT_SETTINGS = Settings()

@@ -6,14 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perilscope.config import (
-    BUDGET_PROFILE,
-    DEFAULT_FALLBACK,
-    DEFAULT_MODEL,
-    BudgetModel,
-    CleaningProfile,
-    FallbackWeather,
-)
+from perilscope.config import DEFAULT_SETTINGS, Settings
 from perilscope.operators.budget import baseline_and_weather, recommend_budget
 from perilscope.operators.ranking import highest_first, with_position
 from perilscope.operators.reports import tier_summary
@@ -45,9 +38,7 @@ def run_budget(
     output: str,
     database: CatalogDatabase | JdbcDatabase,
     run_time: datetime | None = None,
-    profile: CleaningProfile = BUDGET_PROFILE,
-    model: BudgetModel = DEFAULT_MODEL,
-    fallback: FallbackWeather = DEFAULT_FALLBACK,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> BudgetRun:
     """Compute the budget in full, and only then publish it in place of the last run's.
 
@@ -56,10 +47,9 @@ def run_budget(
     """
     events, states = read_events(spark, events_path), read_states(spark, states_path)
     fetches = read_table(spark, forecasts_path, FORECASTS)
-    baseline, weather = baseline_and_weather(events, states, fetches, profile, fallback)
-    budget = materialize(
-        with_position(recommend_budget(baseline, weather, model, run_time), highest_first("recommended_budget"))
-    )
+    baseline, weather = baseline_and_weather(events, states, fetches, settings)
+    lines = recommend_budget(baseline, weather, settings.model, run_time)
+    budget = materialize(with_position(lines, highest_first("recommended_budget")))
     run = BudgetRun(budget, tier_summary(budget), weather.where("is_fallback").select("state", "fetch_id"))
     concurrently(
         spark,

@@ -3,14 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perilscope.config import (
-    DEFAULT_WEIGHTS,
-    HISTORICAL_PROFILE,
-    MEASURES,
-    PAIR,
-    CleaningProfile,
-    VulnerabilityWeights,
-)
+from perilscope.config import DEFAULT_SETTINGS, MEASURES, PAIR, Settings
 from perilscope.operators.baseline import summarise_pairs
 from perilscope.operators.imputation import YEAR, describe_measures, tally_events
 from perilscope.operators.selection import select_events
@@ -33,14 +26,13 @@ class IncrementalScores:
         spark: SparkSession,
         folder: str,
         states: DataFrame,
-        profile: CleaningProfile = HISTORICAL_PROFILE,
-        weights: VulnerabilityWeights = DEFAULT_WEIGHTS,
+        settings: Settings = DEFAULT_SETTINGS,
     ) -> None:
         self.tally = VersionedTable(spark, f"{folder}/tally", _TALLY)
         self.scores = VersionedTable(spark, f"{folder}/scores", keys=PAIR)
         self.states = states
-        self.profile = profile
-        self.weights = weights
+        self.profile = settings.historical_profile
+        self.weights = settings.weights
 
     def apply(self, delivery: str, events: DataFrame) -> None:
         """Take in a delivery under its name. Steps already finished for that name are skipped."""

@@ -1,18 +1,10 @@
 """The historical run: clean events, a baseline and vulnerability scores."""
 
-from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perilscope.config import (
-    DEFAULT_WEIGHTS,
-    HISTORICAL_PROFILE,
-    INDEX,
-    MEASURES,
-    CleaningProfile,
-    VulnerabilityWeights,
-)
+from perilscope.config import DEFAULT_SETTINGS, INDEX, MEASURES, Settings
 from perilscope.operators.baseline import pair_baseline, summarise_pairs
 from perilscope.operators.imputation import YEAR, describe_measures, fill_measures, tally_events
 from perilscope.operators.ranking import highest_first
@@ -23,6 +15,8 @@ from perilscope.sources.csv_files import read_csv, write_csv
 from perilscope.sources.states import read_states
 from perilscope.sources.tables import read_events
 
+ALL_COUNTRIES = Settings(country=None)
+
 
 class HistoricalTables(NamedTuple):
     """The three results, under the names that they are published by."""
@@ -35,16 +29,15 @@ class HistoricalTables(NamedTuple):
 def build_historical_tables(
     events: DataFrame,
     states: DataFrame,
-    profile: CleaningProfile = HISTORICAL_PROFILE,
-    weights: VulnerabilityWeights = DEFAULT_WEIGHTS,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> HistoricalTables:
     """Derive all three results from one pass over the log, so that they agree with each other."""
-    selected = stage(select_events(events, states, profile).drop("matched_states"))
+    selected = stage(select_events(events, states, settings.historical_profile).drop("matched_states"))
     described = materialize(describe_measures(materialize(tally_events(selected, [*MEASURES, YEAR]))))
     clean, baseline = concurrently(
         events.sparkSession,
         lambda: fill_measures(selected, described),
-        lambda: materialize(score_vulnerability(summarise_pairs(described), weights)),
+        lambda: materialize(score_vulnerability(summarise_pairs(described), settings.weights)),
     )
     return HistoricalTables(clean, baseline, baseline.select(*SCORE_COLUMNS))
 
@@ -54,12 +47,11 @@ def run_historical(
     events_path: str,
     states_path: str | None,
     output: str,
-    profile: CleaningProfile = HISTORICAL_PROFILE,
-    weights: VulnerabilityWeights = DEFAULT_WEIGHTS,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Overwrite the three results as CSV under `output`, and return the scores as published."""
     events, states = read_events(spark, events_path), read_states(spark, states_path)
-    clean, baseline, scores = build_historical_tables(events, states, profile, weights)
+    clean, baseline, scores = build_historical_tables(events, states, settings)
     concurrently(
         spark,
         lambda: write_csv(clean, f"{output}/disaster_events_clean"),
@@ -69,20 +61,15 @@ def run_historical(
     return read_csv(spark, f"{output}/vulnerability_scores", scores.schema)
 
 
-def score_countries(
-    events: DataFrame,
-    states: DataFrame,
-    output: str,
-    country: str | None = None,
-    weights: VulnerabilityWeights = DEFAULT_WEIGHTS,
-) -> DataFrame:
+def score_countries(events: DataFrame, states: DataFrame, output: str, settings: Settings = ALL_COUNTRIES) -> DataFrame:
     """Score every listed country on its own, or just one, into a Parquet table divided by country.
 
     A run for one country leaves the others' scores alone. Returns the whole table.
     """
     scope = ["country"]
-    selected = select_events(events, states, replace(HISTORICAL_PROFILE, country=country))
-    scores = score_vulnerability(pair_baseline(selected, scope=scope), weights, scope).select(*scope, *SCORE_COLUMNS)
-    writer = scores.write.option("partitionOverwriteMode", "static" if country is None else "dynamic")
+    selected = select_events(events, states, settings.historical_profile)
+    baseline = score_vulnerability(pair_baseline(selected, scope=scope), settings.weights, scope)
+    scores = baseline.select(*scope, *SCORE_COLUMNS)
+    writer = scores.write.option("partitionOverwriteMode", "static" if settings.country is None else "dynamic")
     writer.parquet(output, mode="overwrite", partitionBy=scope)
     return events.sparkSession.read.schema(scores.schema).parquet(output).select(scores.columns)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perilscope.config import DEFAULT_MODEL, PAIR, BudgetModel
+from perilscope.config import DEFAULT_SETTINGS, PAIR, Settings
 from perilscope.operators.budget import budget_baseline
 from perilscope.operators.history import (
     DAILY_BUDGETS,
@@ -23,10 +23,10 @@ from perilscope.sources.versioned import VersionedTable
 class BudgetHistory:
     """A Parquet table of budgets with one partition per `run_date`."""
 
-    def __init__(self, spark: SparkSession, path: str, model: BudgetModel = DEFAULT_MODEL) -> None:
+    def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULT_SETTINGS) -> None:
         self.spark = spark
         self.path = path
-        self.model = model
+        self.settings = settings
 
     def dates(self) -> list[date]:
         """The run dates that are stored."""
@@ -37,10 +37,10 @@ class BudgetHistory:
         """Store the budget as it stood at the end of each given day. Other days stay as they are."""
         baseline, weather = concurrently(
             self.spark,
-            lambda: budget_baseline(events, states),
-            lambda: materialize(daily_weather(states, fetches, run_dates)),
+            lambda: budget_baseline(events, states, self.settings.budget_profile),
+            lambda: materialize(daily_weather(states, fetches, run_dates, self.settings.fallback)),
         )
-        writer = daily_budgets(baseline, weather, self.model).write.option("partitionOverwriteMode", "dynamic")
+        writer = daily_budgets(baseline, weather, self.settings.model).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy="run_date")
 
     def backfill(self, events: DataFrame, states: DataFrame, fetches: DataFrame) -> None:

@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perilscope.config import DEFAULT_SETTINGS, Settings
 from perilscope.jobs.budget import BUDGET_TABLE
 from perilscope.jobs.historical import HistoricalTables, build_historical_tables
 from perilscope.jobs.reporting import define_views
-from perilscope.operators.budget import baseline_and_weather, recommend_budget
+from perilscope.operators.budget import build_budget
 from perilscope.runtime import concurrently
 from perilscope.sources.csv_exports import accepted_events, parse_export_lines, read_export_lines, rejected_lines
 from perilscope.sources.databases import CatalogDatabase
@@ -32,6 +33,7 @@ def run_full_refresh(
     database: CatalogDatabase,
     run_id: str,
     run_time: datetime | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Parse the exports, publish all results, and return an overview per state.
 
@@ -57,12 +59,11 @@ def run_full_refresh(
 
     def historical_stage() -> None:
         if pending.intersection(HistoricalTables._fields):
-            publish(build_historical_tables(events, states)._asdict())
+            publish(build_historical_tables(events, states, settings)._asdict())
 
     def budget_stage() -> None:
         if BUDGET_TABLE in pending:
-            baseline, weather = baseline_and_weather(events, states, fetches)
-            publish({BUDGET_TABLE: recommend_budget(baseline, weather, run_time=run_time)})
+            publish({BUDGET_TABLE: build_budget(events, states, fetches, run_time, settings)})
 
     concurrently(spark, historical_stage, budget_stage, lambda: publish({REJECTED_LINES: rejected_lines(parsed)}))
 

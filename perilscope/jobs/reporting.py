@@ -7,11 +7,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perilscope.config import DEFAULT_SETTINGS, Settings
 from perilscope.functions.building import constant_rows
 from perilscope.jobs.budget import BUDGET_TABLE
 from perilscope.jobs.historical import build_historical_tables
 from perilscope.operators import reports
-from perilscope.operators.budget import baseline_and_weather, recommend_budget
+from perilscope.operators.budget import build_budget
 from perilscope.runtime import concurrently, materialize
 from perilscope.sources.databases import CatalogDatabase
 
@@ -57,13 +58,17 @@ def define_views(database: CatalogDatabase) -> None:
 
 
 def build_result_tables(
-    events: DataFrame, states: DataFrame, fetches: DataFrame, run_time: datetime | None = None
+    events: DataFrame,
+    states: DataFrame,
+    fetches: DataFrame,
+    run_time: datetime | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> dict[str, DataFrame]:
     """The results of the historical run and of the budget run, by table name."""
     historical, budget = concurrently(
         events.sparkSession,
-        lambda: build_historical_tables(events, states),
-        lambda: materialize(recommend_budget(*baseline_and_weather(events, states, fetches), run_time=run_time)),
+        lambda: build_historical_tables(events, states, settings),
+        lambda: materialize(build_budget(events, states, fetches, run_time, settings)),
     )
     return historical._asdict() | {BUDGET_TABLE: budget}
 

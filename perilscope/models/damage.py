@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from perilscope.config import BUDGET_PROFILE, DAMAGE, PAIR, CleaningProfile
 from perilscope.functions.building import constant_rows, each_of
 from perilscope.functions.numbers import finite
-from perilscope.operators.quantiles import narrow_tally, tally_values, weighted_quantile
+from perilscope.operators.quantiles import narrow_to_quantiles, tally_values, weighted_quantile
 from perilscope.runtime import broadcast_if_small, materialize
 
 FIRST_TEST_YEAR = 2016
@@ -138,10 +138,9 @@ def held_out_errors(predictions: DataFrame) -> DataFrame:
     The median rule predicts the pair's `train` median, or else that of all `train` rows.
     """
     tally = tally_values(predictions.where("split = 'train'"), PAIR, "known_damage")
-    size = tally.count()
 
     def medians(*keys: str) -> DataFrame:
-        narrowed = narrow_tally(tally.select(*keys, "value", "weight"), keys, [0.5], size)
+        narrowed = narrow_to_quantiles(tally.select(*keys, "value", "weight"), keys, [0.5])
         return narrowed.groupBy(*keys).agg(weighted_quantile(0.5).alias("median"))
 
     return (

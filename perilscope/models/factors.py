@@ -5,7 +5,7 @@ the hazard factors, each state's follows directly, so only the few hazard factor
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perilscope.config import DAMAGE, PAIR
@@ -17,72 +17,71 @@ _LONGEST_STEP = 1.0
 _TOLERANCE = 1e-6
 
 
-def _array(values: np.ndarray) -> Column:
-    return nested_literal(values.tolist(), "array<double>")
-
-
-def _connected(profiles: DataFrame, count: int) -> np.ndarray:
-    """Which hazards are tied to which by a chain of states that report both."""
-    together = [f"bool_or(events[{one}] > 0 AND events[{other}] > 0)" for one, other in np.ndindex(count, count)]
-    adjacent = np.array(profiles.selectExpr(*together).first(), dtype=bool).reshape(count, count)
-    return np.linalg.matrix_power(adjacent, count)
+def _state_profiles(pairs: DataFrame, hazards: list[str]) -> DataFrame:
+    """One row per state, with its `events` and `damages` in the order of `hazards`."""
+    return (
+        pairs.groupBy("state")
+        .agg(
+            F.expr("map_from_entries(collect_list((disaster_type, (events, damage)))) AS own"),
+            F.expr("sum(damage) AS state_damage"),
+        )
+        .withColumn("hazards", nested_literal(hazards, "array<string>"))
+        .selectExpr(
+            "* EXCEPT (own)",
+            "transform(hazards, hazard -> coalesce(own[hazard].events, 0)) AS events",
+            "transform(hazards, hazard -> coalesce(own[hazard].damage, 0)) AS damages",
+        )
+    )
 
 
 def _with_state_factors(profiles: DataFrame, factors: np.ndarray) -> DataFrame:
     """Add the `hazard_factors` and the `state_factor` that gives each state its observed total."""
     exposure = " + ".join(f"events[{place}] * hazard_factors[{place}]" for place in range(len(factors)))
-    return profiles.withColumn("hazard_factors", _array(factors)).withColumn(
-        "state_factor", F.expr(f"state_damage / ({exposure})")
+    return profiles.withColumn("hazard_factors", nested_literal(factors.tolist(), "array<double>")).selectExpr(
+        "*", f"state_damage / ({exposure}) AS state_factor"
     )
 
 
-def _fit_hazard_factors(profiles: DataFrame, observed: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Newton's method on the logarithms of the factors; each step is one aggregation over states."""
-    count, factors = len(observed), start
+def _fit_hazard_factors(profiles: DataFrame, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Newton's method on the logarithms of the factors; each step is one aggregation over states.
+
+    Returns the factors, and which hazards are tied to which by chains of states that report both.
+    """
+    count = len(factors)
+    observed = [f"damages[{place}]" for place in range(count)]
     fitted = [f"(state_factor * hazard_factors[{place}] * events[{place}])" for place in range(count)]
-    overlaps = [f"sum({one} / state_damage * {other})" for one in fitted for other in fitted]
+    products = [f"sum({one} / state_damage * {other})" for one in observed + fitted for other in fitted]
     for _ in range(_MAX_STEPS):
-        sums = _with_state_factors(profiles, factors).selectExpr(*overlaps).first()
-        overlap = np.array(sums).reshape(count, count)
-        totals = overlap.sum(axis=1)
-        slopes = np.eye(count) - overlap / totals[:, None]
-        step = np.linalg.lstsq(slopes, observed / totals - 1, rcond=1e-13)[0]
+        sums = _with_state_factors(profiles, factors).selectExpr(*products).first()
+        # The diagonals cancel out, and leaving them out keeps weak ties between large totals precise.
+        crossed, overlap = np.array(sums).reshape(2, count, count) * (1 - np.eye(count))
+        shortfall = (crossed - crossed.T).sum(axis=1)
+        coupling = np.where(overlap.any(axis=1), overlap.sum(axis=1), 1.0)
+        step = np.linalg.lstsq(np.eye(count) - overlap / coupling[:, None], shortfall / coupling, rcond=1e-13)[0]
         longest = np.abs(step).max()
         factors = factors * np.exp(step / max(1.0, longest / _LONGEST_STEP))
         if longest < _TOLERANCE:
-            return factors
+            return factors, np.linalg.matrix_power(overlap + np.eye(count) > 0, count)
     raise RuntimeError(f"The hazard factors did not settle within {_MAX_STEPS} steps")
 
 
 def fit_damage_factors(reported: DataFrame) -> DataFrame:
     """The `fitted_damage` of every state and hazard that observed pairs tie together."""
-    pairs = materialize(
-        reported.groupBy(*PAIR).agg(F.count("*").alias("known_events"), F.sum(DAMAGE).alias("damage"))
-    )
-    known = pairs.selectExpr(*PAIR, "known_events", "damage / known_events AS mean_damage")
-    margins = sorted(pairs.groupBy("disaster_type").sum("damage", "known_events").collect())
-    if not margins:
-        return known.withColumn("fitted_damage", F.col("mean_damage"))
-    hazards, damages, counts = (np.array(column) for column in zip(*margins, strict=True))
-
-    names = nested_literal(hazards.tolist(), "array<string>")
-    by_hazard = F.map_from_entries(F.collect_list(F.struct("disaster_type", "known_events")))
-    profiles = materialize(
-        pairs.groupBy("state")
-        .agg(by_hazard.alias("by_hazard"), F.sum("damage").alias("state_damage"))
-        .withColumn("events", F.transform(names, lambda name: F.coalesce(F.col("by_hazard")[name], F.lit(0))))
-    )
-    factors = _fit_hazard_factors(profiles, damages, damages / counts)
-    ties = nested_literal(_connected(profiles, len(hazards)).tolist(), "array<array<boolean>>")
+    pairs = materialize(reported.groupBy(*PAIR).agg(F.count("*").alias("events"), F.sum(DAMAGE).alias("damage")))
+    means = dict(sorted(pairs.groupBy("disaster_type").agg(F.expr("sum(damage) / sum(events)")).collect()))
+    profiles, factors, ties = _state_profiles(pairs, list(means)), np.ones(1), np.empty(0)
+    if means:
+        profiles = materialize(profiles)
+        factors, ties = _fit_hazard_factors(profiles, np.array(list(means.values())))
     return (
         _with_state_factors(profiles, factors)
-        .select("*", F.posexplode(names).alias("place", "disaster_type"), ties.alias("ties"))
+        .withColumn("ties", nested_literal(ties.tolist(), "array<array<boolean>>"))
+        .selectExpr("*", "posexplode(hazards) AS (place, disaster_type)")
         .where("ties[place][int(array_position(events, array_max(events))) - 1]")
-        .join(known, list(PAIR), "left")
         .selectExpr(
             *PAIR,
             "events[place] AS known_events",
-            "mean_damage",
+            "try_divide(damages[place], events[place]) AS mean_damage",
             "state_factor * hazard_factors[place] AS fitted_damage",
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from perilscope.config import DAMAGE
 from perilscope.functions.building import constant_rows
 from perilscope.models.search import maximise_per_hazard
-from perilscope.operators.quantiles import narrow_tally, tally_values
+from perilscope.operators.quantiles import narrow_to_quantiles, tally_values
 from perilscope.runtime import materialize
 
 SHAPE_RANGE = (0.01, 3.0)
@@ -20,7 +20,7 @@ def _thresholds(tally: DataFrame) -> DataFrame:
     """Per hazard, the lowest damage that at least nine tenths of the damages do not exceed."""
     hazard = Window.partitionBy(*_HAZARD)
     return (
-        narrow_tally(tally, _HAZARD, [0.9], tally.count())
+        narrow_to_quantiles(tally, _HAZARD, [0.9])
         .withColumn("reached", F.sum("weight").over(hazard.orderBy("value")))
         .withColumn("known_events", F.sum("weight").over(hazard))
         .where("10 * reached >= 9 * known_events")

@@ -27,7 +27,7 @@ def fit_frequency_trends(yearly: DataFrame, min_events: int = 10, min_years: int
     pairs = yearly.groupBy(*PAIR).agg(
         F.expr("sum(events_in_year) AS dated_events"),
         F.expr("count(*) AS active_years"),
-        F.expr("sum(double(start_year) * events_in_year) / sum(events_in_year) AS mean_year"),
+        F.expr("sum(double(start_year) * events_in_year) AS year_sum"),
         F.expr("double(min(min(start_year)) OVER ()) AS first_year"),
         F.expr("double(max(max(start_year)) OVER ()) AS last_year"),
     )
@@ -40,7 +40,9 @@ def fit_frequency_trends(yearly: DataFrame, min_events: int = 10, min_years: int
     return (
         pairs.where(f"dated_events >= {min_events} AND active_years >= {min_years}")
         .selectExpr(
-            "*", "last_year - first_year + 1 AS years", "mean_year - (first_year + last_year) / 2 AS mean_offset"
+            "*",
+            "last_year - first_year + 1 AS years",
+            "(year_sum - dated_events * (first_year + last_year) / 2) / dated_events AS mean_offset",
         )
         .selectExpr("*", f"{bisection} AS log_growth")
         .selectExpr(

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from perilscope.config import (
     BUDGET_PROFILE,
     DAMAGE,
-    DEFAULT_FALLBACK,
     DEFAULT_MODEL,
+    DEFAULT_SETTINGS,
     PAIR,
     BudgetModel,
     CleaningProfile,
-    FallbackWeather,
+    Settings,
 )
 from perilscope.functions.numbers import clip, min_max_scale
 from perilscope.operators.baseline import pair_baseline, with_poisson_rate
@@ -51,14 +51,13 @@ def baseline_and_weather(
     events: DataFrame,
     states: DataFrame,
     fetches: DataFrame,
-    profile: CleaningProfile = BUDGET_PROFILE,
-    fallback: FallbackWeather = DEFAULT_FALLBACK,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> list[DataFrame]:
     """Work out the two independent inputs of a budget side by side."""
     return concurrently(
         events.sparkSession,
-        lambda: budget_baseline(events, states, profile),
-        lambda: materialize(state_weather(states, fetches, fallback)),
+        lambda: budget_baseline(events, states, settings.budget_profile),
+        lambda: materialize(state_weather(states, fetches, settings.fallback)),
     )
 
 
@@ -129,3 +128,14 @@ def recommend_budget(
     stamp = (run_time or datetime.now(timezone.utc)).strftime("%Y-%m-%d %H:%M")
     budget = with_priority(with_reserve(with_weather(baseline, weather), model), model)
     return budget.withColumn("last_updated", F.lit(stamp)).select(*BUDGET_COLUMNS)
+
+
+def build_budget(
+    events: DataFrame,
+    states: DataFrame,
+    fetches: DataFrame,
+    run_time: datetime | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """The budget table from raw events and landed forecasts."""
+    return recommend_budget(*baseline_and_weather(events, states, fetches, settings), settings.model, run_time)

@@ -36,8 +36,7 @@ def _known_names(states: DataFrame, places: DataFrame) -> DataFrame:
         .selectExpr(
             "country",
             "place_name AS name",
-            "struct(match_priority, state, place_kind AS kind, place_name AS spelling, "
-            "lower(place_name) AS name) AS entry",
+            "struct(match_priority, state, place_kind AS kind, lower(place_name) AS name) AS entry",
         )
     )
 
@@ -153,7 +152,7 @@ def _assign_levels(places: DataFrame) -> DataFrame:
             "entry_no",
             "level",
             "place AS place_text",
-            "IF(level = 'district', coalesce(as_district.spelling, initcap(place)), NULL) AS district",
+            "IF(level = 'district', initcap(place), NULL) AS district",
             "IF(level = 'district', coalesce(stated, as_district.state, usual_state), own_state) AS state",
             f"{source} AS state_source",
             "level = 'district' AND as_district IS NOT NULL AS in_gazetteer",
@@ -168,7 +167,7 @@ def parse_locations(events: DataFrame, states: DataFrame, places: DataFrame) ->
         entry_no: The place's number in the text, from 1.
         level: `district`, `state`, or `other` for vague places and states that are not listed.
         place_text: The place as written, in lower case.
-        district: The district's name, as the gazetteer spells it if it is `in_gazetteer`.
+        district: The district's name in title case, whether or not it is `in_gazetteer`.
         state: The listed state that the place is or lies in, if that can be told.
         state_source: `stated`, `former name`, `misspelling`, `gazetteer`, or `neighbours` when
             all other known places of the location lie in that state.

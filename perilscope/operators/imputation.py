@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from perilscope.config import MEASURES, PAIR, CleaningProfile
 from perilscope.functions.building import quoted
-from perilscope.operators.quantiles import narrow_tally, weighted_quantile
+from perilscope.operators.quantiles import KNOWN_WEIGHT, narrow_tally, partition_by, weighted_quantile
 from perilscope.operators.selection import select_events
 from perilscope.runtime import broadcast_if_small, materialize, stage
 
@@ -34,6 +34,42 @@ def of_measure(measure: str, expression: str) -> Column:
     return F.expr(f"max({expression}) FILTER (WHERE measure = '{measure}')")
 
 
+def _choose_median_bands(bands: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """For `narrow_tally`: keep all years, and the bands that can hold a pair's or the overall median.
+
+    A pair's median lies between the bands of its two middle values, and so will its filled gaps.
+    Counting the gaps in the first and in the last of these bands brackets the overall median.
+    """
+    pair, whole = partition_by([*scope, *PAIR, "measure"]), partition_by([*scope, "measure"])
+    through = f"sum({KNOWN_WEIGHT}) OVER ({pair} ORDER BY band)"
+    middle = f"(sum({KNOWN_WEIGHT}) OVER ({pair}) + 1) / 2"
+    gaps = f"sum(weight - {KNOWN_WEIGHT}) OVER ({pair})"
+    at_most_through = f"sum(early_weight) OVER ({whole} ORDER BY band)"
+    at_least_before = f"sum(late_weight) OVER ({whole} ORDER BY band RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    load = f"""
+        CASE
+            WHEN measure = '{YEAR}' THEN 0
+            WHEN sum(early_weight) OVER ({whole}) / 2 BETWEEN coalesce({at_least_before}, 0) AND {at_most_through}
+                THEN sum(band_size) OVER ({whole} ORDER BY band RANGE CURRENT ROW)
+            WHEN holds_lower OR holds_upper THEN band_size
+        END
+    """
+    return (
+        bands.selectExpr(
+            "*",
+            f"floor({middle}) BETWEEN {through} - {KNOWN_WEIGHT} + 1 AND {through} AS holds_lower",
+            f"ceil({middle}) BETWEEN {through} - {KNOWN_WEIGHT} + 1 AND {through} AS holds_upper",
+            f"{gaps} AS gaps",
+        )
+        .selectExpr(
+            "*",
+            f"{KNOWN_WEIGHT} + IF(holds_lower, gaps, 0) AS early_weight",
+            f"{KNOWN_WEIGHT} + IF(holds_upper, gaps, 0) AS late_weight",
+        )
+        .selectExpr(*bands.columns, f"{load} AS load")
+    )
+
+
 def describe_measures(tally: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Reduce a stored or materialized tally to one row per pair and measure.
 
@@ -46,13 +82,11 @@ def describe_measures(tally: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         scope: Columns that divide the tally into parts with a median of all events each.
     """
     keys = [*scope, *PAIR, "measure"]
-    size = tally.count()
     is_year = f"measure = '{YEAR}'"
     amounts = tally.selectExpr(*keys, "value", "weight", "value * weight AS amount")
+    narrowed = narrow_tally(amounts, keys, lambda bands: _choose_median_bands(bands, scope))
     pairs = materialize(
-        narrow_tally(amounts, keys, [0.5], size, spare=F.expr(is_year))
-        .groupBy(*keys)
-        .agg(
+        narrowed.groupBy(*keys).agg(
             F.expr("sum(IF(value IS NULL, 0, weight)) AS known_count"),
             F.expr("sum(IF(value IS NULL, weight, 0)) AS missing_count"),
             F.expr("sum(amount) AS known_sum"),
@@ -65,13 +99,10 @@ def describe_measures(tally: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
     # The overall median is taken after the first step, so each pair's median counts once per gap.
     whole = [*scope, "measure"]
-    after_first_step = (
-        tally.select(*whole, "value", "weight")
+    overall = (
+        narrowed.select(*whole, "value", "weight")
         .unionByName(pairs.selectExpr(*whole, "pair_median AS value", "missing_count AS weight"))
         .where(f"value IS NOT NULL AND weight > 0 AND NOT {is_year}")
-    )
-    overall = (
-        narrow_tally(after_first_step, whole, [0.5], size)
         .groupBy(*whole)
         .agg(weighted_quantile(0.5).alias("overall_median"))
     )
@@ -83,11 +114,11 @@ def describe_measures(tally: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def fill_measures(events: DataFrame, described: DataFrame) -> DataFrame:
     """Replace the null measures of selected events with the values from `describe_measures`."""
     fills = described.groupBy(*PAIR).agg(
-        F.struct(*(of_measure(name, "fill_value").alias(name) for name in MEASURES)).alias("fills")
+        F.struct(*(of_measure(name, "fill_value").alias(name) for name in MEASURES)).alias("_fills")
     )
     return (
         events.join(broadcast_if_small(materialize(fills)), list(PAIR), "left")
-        .withColumns({name: F.coalesce(name, f"fills.{name}") for name in MEASURES})
+        .withColumns({name: F.coalesce(name, f"_fills.{name}") for name in MEASURES})
         .select(*map(quoted, events.columns))
     )
 

@@ -17,9 +17,9 @@ _MAX_ANCHOR_LENGTH = 6
 
 
 def find_mentions(
-    rows: DataFrame, text: Column, names: DataFrame, whole_words: bool = False
+    rows: DataFrame, text: Column, names: DataFrame, whole_words: bool = False, into: str = "mentions"
 ) -> DataFrame:
-    """Add `mentions`: the sorted, distinct entries whose name occurs in `text`, ignoring case.
+    """Add a column with the sorted, distinct entries whose name occurs in `text`, ignoring case.
 
     A short list is compiled into one pattern and matched without a shuffle. A longer one is
     joined to the distinct texts, with the same result.
@@ -29,6 +29,7 @@ def find_mentions(
         text: The text to search; null mentions nothing.
         names: Rows of `country`, `name` and the struct `entry` that a mention returns.
         whole_words: Require that no letter or digit stands directly before or after the name.
+        into: The name of the new column.
     """
     entry_type = names.schema["entry"].dataType.simpleString()
     names = names.selectExpr("country", "lower(name) AS name", "entry")
@@ -40,7 +41,7 @@ def find_mentions(
         found = _match_by_pattern(rows, text, listed, entry_type, whole_words)
     else:
         found = _match_by_join(rows, text, names, whole_words)
-    return found.withColumn("mentions", F.expr("coalesce(mentions, array())"))
+    return found.selectExpr("* EXCEPT (_found)", f"coalesce(_found, array()) AS {into}")
 
 
 def _match_by_pattern(
@@ -56,12 +57,12 @@ def _match_by_pattern(
         return index[F.substring(hit, 1, 1)][hit][F.col("country")]
 
     # Most texts have one hit, whose entries need no merging.
-    merged = F.flatten(F.array_compact(F.transform(F.array_distinct("hits"), entries)))
-    mentions = F.when(F.expr("size(hits) = 1"), entries(F.expr("hits[0]"))).when(
-        F.expr("size(hits) > 1"), F.sort_array(F.array_distinct(merged))
+    merged = F.flatten(F.array_compact(F.transform(F.array_distinct("_hits"), entries)))
+    mentions = F.when(F.expr("size(_hits) = 1"), entries(F.expr("_hits[0]"))).when(
+        F.expr("size(_hits) > 1"), F.sort_array(F.array_distinct(merged))
     )
     hits = evaluated_once(F.regexp_extract_all(text, F.lit(pattern), 1))
-    return rows.withColumn("hits", hits).withColumn("mentions", mentions).drop("hits")
+    return rows.withColumn("_hits", hits).withColumn("_found", mentions).drop("_hits")
 
 
 def _index_by_hit(listed: list[Row], whole_words: bool) -> dict:
@@ -88,24 +89,24 @@ def _index_by_hit(listed: list[Row], whole_words: bool) -> dict:
 def _match_by_join(rows: DataFrame, text: Column, names: DataFrame, whole_words: bool) -> DataFrame:
     """Pair each distinct text with the names whose first characters it holds, and verify them."""
     width = min(_MAX_ANCHOR_LENGTH, names.agg(F.min(F.length("name"))).first()[0])
-    rows = rows.withColumn("searched", text)
+    rows = rows.withColumn("_searched", text)
     anchors = F.expr(
-        f"array_distinct(transform(sequence(1, greatest(length(searched) - {width} + 1, 1)), "
-        f"start -> substring(searched, start, {width})))"
+        f"array_distinct(transform(sequence(1, greatest(length(_searched) - {width} + 1, 1)), "
+        f"start -> substring(_searched, start, {width})))"
     )
-    occurs = F.contains("searched", "name")
+    occurs = F.contains("_searched", "name")
     if whole_words:
         literal = F.regexp_replace("name", r"\p{Punct}", r"\\$0")
         bounded = F.concat(F.lit(f"[^{WORD_CHARACTERS}]"), literal, F.lit(f"(?![{WORD_CHARACTERS}])"))
-        occurs &= F.rlike("searched", bounded)
+        occurs &= F.rlike("_searched", bounded)
     found = (
-        rows.select("country", "searched")
+        rows.select("country", "_searched")
         .distinct()
         .withColumn("anchor", F.explode(anchors))
         .join(names.withColumn("anchor", F.substring("name", 1, width)), ["country", "anchor"])
         .where(occurs)
-        .groupBy("country", "searched")
-        .agg(F.collect_list("entry").alias("mentions"))
+        .groupBy("country", "_searched")
+        .agg(F.sort_array(F.collect_set("entry")).alias("_found"))
     )
-    joined = rows.join(materialize(found), ["country", "searched"], "left")
-    return joined.select(*map(quoted, rows.columns), "mentions").drop("searched")
+    joined = rows.join(materialize(found), ["country", "_searched"], "left")
+    return joined.select(*map(quoted, rows.columns), "_found").drop("_searched")

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from perilscope.functions.building import constant_rows, nested_literal, quoted
 from perilscope.functions.numbers import finite
-from perilscope.operators.quantiles import narrow_tally, tally_values, weighted_quantile
+from perilscope.operators.quantiles import narrow_to_quantiles, tally_values, weighted_quantile
 from perilscope.runtime import materialize
 
 _VALUE_KINDS = (
@@ -107,7 +107,7 @@ def profile_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
     )
     quartiles = (
-        narrow_tally(tally, ["column_name"], list(_QUARTILES.values()), tally.count())
+        narrow_to_quantiles(tally, ["column_name"], list(_QUARTILES.values()))
         .groupBy("column_name")
         .agg(*(weighted_quantile(fraction).alias(name) for name, fraction in _QUARTILES.items()))
     )

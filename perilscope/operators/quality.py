@@ -12,7 +12,7 @@ from perilscope.functions.numbers import parse_number
 from perilscope.functions.text import is_blank
 from perilscope.operators.imputation import describe_measures, tally_events
 from perilscope.operators.profiling import null_counts
-from perilscope.operators.quantiles import narrow_tally, tally_values, weighted_quantile
+from perilscope.operators.quantiles import narrow_to_quantiles, tally_values, weighted_quantile
 from perilscope.operators.selection import (
     cleaning_outcome,
     parse_measures,
@@ -125,7 +125,7 @@ def damage_outliers(reported: DataFrame, min_events: int = 10, reach: float = 1.
     lower, upper = weighted_quantile(0.25), weighted_quantile(0.75)
     margin = F.pow(upper / lower, reach)
     fences = materialize(
-        narrow_tally(tally, PAIR, [0.25, 0.75], tally.count())
+        narrow_to_quantiles(tally, PAIR, [0.25, 0.75])
         .groupBy(*PAIR)
         .agg(
             F.sum("weight").alias("events"),

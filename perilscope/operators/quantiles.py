@@ -5,92 +5,82 @@ A *tally* has group keys, a `value` and a `weight` that says how often the value
 narrowed: values far from the wanted ranks are merged into bands, which moves no rank.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilscope.runtime import broadcast_if_small, materialize
 
 # The most values that are left unmerged around one wanted rank.
-MAX_EXACT_VALUES = 250_000
+MAX_EXACT_VALUES = 400_000
 
-# Bands per factor of e in each round. The last leaves room for about a thousand doubles per band.
-_RESOLUTIONS = (2**4, 2**14, 2**24, 2**34, 2**44)
+# Bands per factor of e in each pass. The last leaves room for about a thousand doubles per band.
+_RESOLUTIONS = (2**3, 2**13, 2**23, 2**33, 2**43)
 
 # Lifts the logarithm of the smallest positive double above zero.
 _LOG_OFFSET = 746
 
+# SQL for the weight of a band's known values.
+KNOWN_WEIGHT = "IF(band IS NULL, 0, weight)"
+
+
+def tally_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Count and materialize how often each value of a column occurs per group."""
+    value = F.col(column).alias("value")
+    return materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("weight")))
+
 
 def weighted_quantile(fraction: float) -> Column:
     """Aggregate a narrowed tally to an exact, linearly interpolated quantile of its known values."""
     return F.expr(f"percentile(value, {fraction!r}D, weight)")
 
 
-def narrow_tally(
-    tally: DataFrame,
-    keys: Sequence[str],
-    fractions: Sequence[float],
-    size: int,
-    spare: Column | None = None,
-) -> DataFrame:
-    """Bound the values per group of a tally without changing its quantiles at `fractions`.
+def narrow_to_quantiles(tally: DataFrame, keys: Sequence[str], fractions: Sequence[float]) -> DataFrame:
+    """Bound the values per group of a tally without changing its quantiles at `fractions`."""
+    group = partition_by(keys)
+    through = f"sum({KNOWN_WEIGHT}) OVER ({group} ORDER BY band)"
+    places = (f"{fraction!r}D * (sum({KNOWN_WEIGHT}) OVER ({group}) - 1)" for fraction in fractions)
+    wanted = " OR ".join(f"{place} BETWEEN {through} - weight - 1 AND {through}" for place in places)
+    return narrow_tally(tally, keys, lambda bands: bands.selectExpr("*", f"IF({wanted}, band_size, NULL) AS load"))
+
 
-    Each round sums the weights in logarithmic bands, keeps the rows of the bands in which a wanted
-    rank falls, and replaces every other band by one row. Only band sums are shuffled.
+def narrow_tally(tally: DataFrame, keys: Sequence[str], choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge the rows of a large tally into logarithmic bands, except in the bands that are chosen.
+
+    Only band sums are shuffled. While a chosen band is still too full, it is divided more finely.
 
     Args:
         tally: A stored or materialized tally. Further columns are summed when rows are merged.
         keys: The group columns, which must not be null.
-        fractions: The quantiles to preserve.
-        size: About how many rows the tally has; a small one is returned as it is.
-        spare: A condition on the keys for groups that have to keep all their values.
+        choose: Adds `load` to the sums per group and `band`, each over `band_size` rows: null to
+            merge the band, or else how many rows will meet in one task if it is kept.
     """
-    if size <= MAX_EXACT_VALUES:
+    if tally.count() <= MAX_EXACT_VALUES:
         return tally
     columns = tally.columns
     sums = [F.sum(name).alias(name) for name in columns if name not in (*keys, "value")]
-    wanted = _holds_rank(keys, fractions)
-    kept = F.col("wanted") if spare is None else F.col("wanted") | spare
-
     for resolution in _RESOLUTIONS:
-        banded = tally.withColumn("band", _band(resolution))
-        bands = materialize(
-            banded.groupBy(*keys, "band")
-            .agg(F.min("value").alias("value"), F.count("*").alias("band_size"), *sums)
-            .withColumn("wanted", wanted)
-            .withColumn("kept", F.col("band").isNotNull() & kept)
-        )
-        kept_bands = broadcast_if_small(bands.where("kept").select(*keys, "band"))
-        tally = (
-            banded.join(kept_bands, [*keys, "band"], "left_semi")
+        banded = tally.selectExpr("*", f"{_band(resolution)} AS band")
+        bands = banded.groupBy(*keys, "band").agg(F.expr("min(value) AS value"), F.expr("count(*) AS band_size"), *sums)
+        bands = materialize(choose(bands).withColumn("kept", F.expr("band IS NOT NULL AND load IS NOT NULL")))
+        kept = broadcast_if_small(bands.where("kept").select(*keys, "band"))
+        tally = materialize(
+            banded.join(kept, [*keys, "band"], "left_semi")
             .select(columns)
             .unionByName(bands.where("NOT kept").select(columns))
         )
-        if bands.where(f"kept AND wanted AND band_size > {MAX_EXACT_VALUES}").isEmpty():
+        if bands.where(f"kept AND load > {MAX_EXACT_VALUES}").isEmpty():
             break
     return tally
 
 
-def _band(resolution: int) -> Column:
-    """A band number that never falls as the value rises; null for an unknown value."""
-    magnitude = f"ceil((ln(abs(value)) + {_LOG_OFFSET}) * {resolution})"
-    return F.expr(f"IF(value = 0, 0, bigint(signum(value)) * {magnitude})")
-
+def partition_by(keys: Sequence[str]) -> str:
+    """The SQL clause that partitions a window by `keys`, of which there may be none."""
+    return f"PARTITION BY {', '.join(keys)}" if keys else ""
 
-def _holds_rank(keys: Sequence[str], fractions: Sequence[float]) -> Column:
-    """Whether a band holds a value next to the place of one of the quantiles."""
-    group = Window.partitionBy(*keys)
-    weight = F.expr("IF(band IS NULL, 0, weight)")
-    through = F.sum(weight).over(group.orderBy("band"))
-    last_place = F.sum(weight).over(group) - 1
-    places = (last_place * fraction for fraction in fractions)
-    return reduce(or_, (place.between(through - weight - 1, through) for place in places))
 
-
-def tally_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Count and materialize how often each value of a column occurs per group."""
-    value = F.col(column).alias("value")
-    return materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("weight")))
+def _band(resolution: int) -> str:
+    """SQL for a band number that never falls as the value rises; null for an unknown value."""
+    magnitude = f"ceil((ln(abs(value)) + {_LOG_OFFSET}) * {resolution})"
+    return f"IF(value = 0, 0, bigint(signum(value)) * {magnitude})"

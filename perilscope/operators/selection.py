@@ -11,6 +11,7 @@ from perilscope.functions.building import nested_literal
 from perilscope.functions.numbers import finite, parse_number
 from perilscope.functions.text import normalize_label
 from perilscope.operators.matching import find_mentions
+from perilscope.runtime import spread
 from perilscope.sources.schemas import EVENT_LABELS, require_columns
 
 KEPT = "kept"
@@ -22,8 +23,8 @@ def tag_states(events: DataFrame, states: DataFrame) -> DataFrame:
     A name may stand anywhere in the text, in any case. The array is in order of `match_priority`.
     """
     names = states.selectExpr("country", "state AS name", "struct(match_priority, state) AS entry")
-    tagged = find_mentions(events, F.col("location"), names)
-    return tagged.selectExpr("* EXCEPT (mentions)", "mentions.state AS matched_states")
+    tagged = find_mentions(spread(events), F.col("location"), names, into="matched_states")
+    return tagged.withColumn("matched_states", F.expr("matched_states.state"))
 
 
 def without_state(events: DataFrame, states: DataFrame) -> DataFrame:

@@ -9,11 +9,18 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StringType
 
+from perilscope.functions.building import quoted
 from perilscope.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+_FIELD_BYTES = 16
+
+# Inputs of this size are worth more tasks than the one per 4 MB that Spark gives them.
+_SPREAD_BYTES = range(2**20, 16 * 2**20)
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -67,10 +74,25 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Larger ones come back unmarked and get a shuffle join, whose hot keys adaptive execution splits.
     """
-    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    widths = (
+        f"{_FIELD_BYTES} + coalesce(octet_length(string({quoted(field.name)})), 0)"
+        if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType)
+        else str(_FIELD_BYTES)
+        for field in rows.schema
+    )
+    size = rows.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
     return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a small input among the cores before costly work per row. Large ones are left alone."""
+    if rows.isStreaming:
+        return rows
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, 2 * size // _SPREAD_BYTES.start)
+    return rows.repartition(tasks) if size in _SPREAD_BYTES else rows
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor() as pool:

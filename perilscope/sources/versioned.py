@@ -88,7 +88,8 @@ class VersionedTable:
         if self.schema is None:
             if not versions:
                 raise FileNotFoundError(f"Nothing has been published at {self.path}")
-            self.schema = self.spark.read.parquet(versions[-1].path).drop(*_CHANGE_COLUMNS.names).schema
+            stored = self.spark.read.parquet(files.escape_glob(versions[-1].path))
+            self.schema = stored.drop(*_CHANGE_COLUMNS.names).schema
 
         in_use = self._in_use(versions)
         changed = [version.path for version in in_use if version.kind == _CHANGED]

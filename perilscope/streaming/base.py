@@ -6,7 +6,8 @@ State is kept in RocksDB, on disk, unless the session names another store.
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,6 +21,7 @@ DEFAULT_FILES_PER_BATCH = 10_000
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SETTING_LOCK = Lock()
 
 
 def once_per(stream: DataFrame, key: str) -> DataFrame:
@@ -48,14 +50,11 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Choose RocksDB for the queries started inside, and leave the session as it was."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
+    with _SETTING_LOCK, ExitStack() as undo:
+        if spark.conf.get(_STATE_STORE, None) is None:
+            spark.conf.set(_STATE_STORE, _ROCKSDB)
+            undo.callback(spark.conf.unset, _STATE_STORE)
         yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
 
 
 class StreamJob(ABC):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from perilscope.config import DEFAULT_MODEL, PAIR, BudgetModel
+from perilscope.config import DEFAULT_FALLBACK, DEFAULT_SETTINGS, PAIR, FallbackWeather, Settings
 from perilscope.operators.budget import budget_baseline, recommend_budget
 from perilscope.operators.forecasts import SLOTS_PER_DAY, distinct_fetches, summarise_fetches
 from perilscope.operators.weather import ANOMALIES, WEATHER, severity_by_hazard, weather_from_summaries
@@ -51,28 +51,31 @@ class _WeatherKeeper(StreamJob):
     source_schema = FORECASTS
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str, states: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, folder: str, states: DataFrame, fallback: FallbackWeather) -> None:
         super().__init__(spark, folder)
         self.states = states
+        self.fallback = fallback
         self.weather = VersionedTable(spark, f"{folder}/weather", STATE_WEATHER, keys=("state",))
 
     def prepare(self) -> None:
         if not self.weather.versions():
             no_fetches = summarise_fetches(self.spark.range(0).to(FORECASTS))
-            self.weather.replace(weather_from_summaries(self.states, no_fetches), "fallback")
+            self.weather.replace(weather_from_summaries(self.states, no_fetches, self.fallback), "fallback")
 
     def _advance_weather(self, latest: DataFrame, label: str) -> None:
         """Upsert the states whose capital has a summarised fetch newer than the one they hold."""
         held = self.weather.read().selectExpr("state", "struct(fetched_at, fetch_id) AS held")
-        offered = weather_from_summaries(self.states, latest).join(held, "state", "left")
+        offered = weather_from_summaries(self.states, latest, self.fallback).join(held, "state", "left")
         self.weather.upsert(offered.where("held IS NULL OR struct(fetched_at, fetch_id) > held"), label)
 
 
 class StateWeather(_WeatherKeeper):
     """Keep every state's forecast and anomalies current, and quarantine unusable fetches."""
 
-    def __init__(self, spark: SparkSession, folder: str, states: DataFrame) -> None:
-        super().__init__(spark, folder, states)
+    def __init__(
+        self, spark: SparkSession, folder: str, states: DataFrame, fallback: FallbackWeather = DEFAULT_FALLBACK
+    ) -> None:
+        super().__init__(spark, folder, states, fallback)
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", UNUSABLE_FETCHES, keys=("fetch_id",))
 
     def publish(self, batch: DataFrame, label: str) -> None:
@@ -93,11 +96,11 @@ class BudgetRefresh(_WeatherKeeper):
         folder: str,
         states: DataFrame,
         events: DataFrame,
-        model: BudgetModel = DEFAULT_MODEL,
+        settings: Settings = DEFAULT_SETTINGS,
     ) -> None:
-        super().__init__(spark, folder, states)
+        super().__init__(spark, folder, states, settings.fallback)
         self.events = events
-        self.model = model
+        self.settings = settings
         self.baseline = VersionedTable(spark, f"{folder}/baseline")
         self.budget = VersionedTable(spark, f"{folder}/budget")
 
@@ -108,14 +111,14 @@ class BudgetRefresh(_WeatherKeeper):
 
     def refresh_baseline(self) -> None:
         """Read the log and store its baseline, for use from the next batch on."""
-        self.baseline.replace(budget_baseline(self.events, self.states), "log")
+        self.baseline.replace(budget_baseline(self.events, self.states, self.settings.budget_profile), "log")
 
     def publish(self, batch: DataFrame, label: str) -> None:
         self._advance_weather(summarise_fetches(_latest_per_city(batch)), label)
         self._replace_budget(label)
 
     def _replace_budget(self, label: str) -> None:
-        self.budget.replace(recommend_budget(self.baseline.read(), self.weather.read(), self.model), label)
+        self.budget.replace(recommend_budget(self.baseline.read(), self.weather.read(), self.settings.model), label)
 
     def result(self) -> DataFrame:
         return self.budget.read()

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,7 +16,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
@@ -33,6 +34,18 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_DATA_SET", "sf0.01"))
 
 
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Start `work(name)` for the `name` parameter of each selected test of a module, a few at a time.
+
+    On small inputs a query mostly waits for planning, so this shortens the suite a good deal.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield lambda work: {name: pool.submit(work, name) for name in (test.callspec.params["name"] for test in tests)}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def states(spark):
     return read_states(spark)

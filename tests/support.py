@@ -2,6 +2,7 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from perilscope.plans.sql import plain_sql
 
@@ -19,6 +21,24 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
+def table(spark, columns, rows):
+    """A DataFrame from a DDL string and tuples."""
+    schema = StructType.fromDDL(columns)
+    return frame(spark, schema, [dict(zip(schema.names, row, strict=True)) for row in rows])
+
+
+@contextmanager
+def session_settings(spark, settings):
+    """Apply settings that the test session otherwise leaves unset."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def write_rows(path, schema, rows):
     """Write dicts as one Parquet file and return its path."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)
@@ -59,11 +79,14 @@ def by_key(rows: DataFrame, *keys):
     return found
 
 
-def sql_result(data_dir, name):
+def sql_result(data_dir, name, **replaced_tables):
     """The DuckDB relation that the plain SQL statement of that name gives on a folder of tables."""
     database = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        if path.stem in replaced_tables:
+            database.register(path.stem, replaced_tables[path.stem])
+        else:
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return database.sql(plain_sql(name))
 
 

@@ -10,25 +10,33 @@ from tests.support import assert_same_rows, sql_result
 
 QUERIES = all_queries()
 
+# Queries that end in the time of their run, and the statements for their other columns.
+STAMPED = {
+    "budget_recommendations": "unstamped_budget",
+    "stream_budget_refresh": "unstamped_budget",
+    "high_priority_risks": "unstamped_high_priority_risks",
+}
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir, run_ahead):
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, result.collect()
+
+    return run_ahead(run)
+
 
 @pytest.mark.parametrize("name", [name for name in statement_names() if name in QUERIES])
-def test_query_matches_its_statement(spark, data_dir, name):
-    expected, actual = sql_result(data_dir, name), QUERIES[name](spark, data_dir)
-    assert actual.columns == expected.columns
-    assert_same_rows(actual, expected.fetchall())
-
-
-@pytest.mark.parametrize(
-    ("name", "statement"),
-    [
-        ("budget_recommendations", "unstamped_budget"),
-        ("stream_budget_refresh", "unstamped_budget"),
-        ("high_priority_risks", "unstamped_high_priority_risks"),
-    ],
-)
-def test_budget_matches_its_statement_apart_from_the_run_time(spark, data_dir, name, statement):
-    actual = QUERIES[name](spark, data_dir)
-    [(stamp,)] = actual.select("last_updated").distinct().collect()
+def test_query_matches_its_statement(results, data_dir, name):
+    (columns, rows), expected = results[name].result(), sql_result(data_dir, name)
+    assert columns == expected.columns
+    assert_same_rows(rows, expected.fetchall())
+
+
+@pytest.mark.parametrize("name", STAMPED)
+def test_budget_matches_its_statement_apart_from_the_run_time(results, data_dir, name):
+    columns, rows = results[name].result()
+    [stamp] = {row.last_updated for row in rows}
     assert re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d", stamp)
-    unstamped = actual.drop("last_updated")
-    assert_same_rows(unstamped, sql_result(data_dir, statement).select(*unstamped.columns).fetchall())
+    assert_same_rows([row[:-1] for row in rows], sql_result(data_dir, STAMPED[name]).select(*columns[:-1]).fetchall())
