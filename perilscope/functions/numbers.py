@@ -9,8 +9,9 @@ NUMBER_PATTERN = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 
 def finite(value: Column) -> Column:
     """Turn NaN and the infinities into null."""
-    # Infinity times zero is NaN, so one test catches all three.
-    return F.nanvl(value + value * 0.0, F.lit(None))
+    # The remainder by infinity is the value itself if that is finite and NaN if not, which
+    # mentions a costly `value` only once.
+    return F.nanvl(value % float("inf"), F.lit(None))
 
 
 def parse_number(text: Column) -> Column:

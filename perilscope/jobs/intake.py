@@ -18,8 +18,8 @@ def validate_log(events: DataFrame, output: str) -> DataFrame:
     """Split raw events into the tables `accepted` and `quarantine`, and count the violations."""
     spark = events.sparkSession
     checked = check_events(events)
-    accepted = checked.where("size(broken_rules) = 0").drop("broken_rules")
-    quarantined = checked.where("size(broken_rules) > 0")
+    accepted = checked.where("broken_rules = ''").drop("broken_rules")
+    quarantined = checked.where("broken_rules != ''")
     concurrently(
         spark,
         lambda: accepted.write.parquet(f"{output}/accepted", mode="overwrite"),

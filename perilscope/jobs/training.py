@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from perilscope.config import BUDGET_PROFILE, CleaningProfile
-from perilscope.models.damage import DamageModel, held_out_errors, split_events
+from perilscope.models.damage import fit_damage_model, held_out_errors, predict_damage, split_events
 from perilscope.models.occurrence import brier_scores, predict_occurrence
 from perilscope.operators.baseline import events_per_year
 from perilscope.operators.selection import select_events
@@ -14,14 +14,14 @@ from perilscope.sources.csv_files import write_csv
 def train_damage_model(
     events: DataFrame, states: DataFrame, output: str, profile: CleaningProfile = BUDGET_PROFILE
 ) -> DataFrame:
-    """Save a `model` and its `test_errors` in a new folder, and return a prediction per event."""
+    """Overwrite the `model` and its `test_errors` under `output`, and return a prediction per event."""
     examples = stage(split_events(select_events(events, states, profile)))
-    model = DamageModel.train(examples, states, profile)
-    predictions = model.predict(examples)
+    model = fit_damage_model(examples, states, profile)
+    predictions = predict_damage(examples, model)
     concurrently(
         events.sparkSession,
-        lambda: model.save(f"{output}/model"),
-        lambda: write_csv(held_out_errors(predictions), f"{output}/test_errors"),
+        lambda: model.write.parquet(f"{output}/model", mode="overwrite"),
+        lambda: write_csv(held_out_errors(examples, predictions), f"{output}/test_errors"),
     )
     return predictions
 

@@ -2,17 +2,15 @@
 
 On a log scale, an event's damage is its pair's usual damage plus a linear function of how unusual
 its deaths, people affected, magnitude and year are. A missing fact counts as usual.
+The model is a table with one row per pair, so it is saved and loaded like any other.
 """
 
-from dataclasses import dataclass
-
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perilscope.config import BUDGET_PROFILE, DAMAGE, PAIR, CleaningProfile
-from perilscope.functions.building import constant_rows, each_of
+from perilscope.functions.building import each_of, nested_literal
 from perilscope.functions.numbers import finite
 from perilscope.operators.quantiles import narrow_to_quantiles, tally_values, weighted_quantile
 from perilscope.runtime import broadcast_if_small, materialize
@@ -31,6 +29,9 @@ _STRENGTH = "signum(magnitude) * log1p(abs(magnitude))"
 # A pair's level leans on its state's as if that were this many further events.
 _PRIOR_EVENTS = 0.5
 
+# The ridge penalty, which keeps the regression defined when a fact is never reported.
+_RIDGE = 1.0
+
 # The largest logarithm whose power is still a finite double.
 _MAX_LOG_DAMAGE = 709
 
@@ -84,60 +85,45 @@ def _unusual_facts() -> list[str]:
     return [f"coalesce({term}, 0)" for term in terms]
 
 
-def _with_features(events: DataFrame, levels: DataFrame) -> DataFrame:
-    features = array_to_vector(F.expr(f"array({', '.join(_unusual_facts())})"))
-    return events.join(levels, list(PAIR), "left").withColumn("features", features)
-
-
-@dataclass(frozen=True)
-class DamageModel:
-    """The usual `levels` of each pair and the `regression` on departures from them."""
-
-    levels: DataFrame
-    regression: LinearRegressionModel
-
-    @classmethod
-    def train(cls, events: DataFrame, states: DataFrame, profile: CleaningProfile = BUDGET_PROFILE) -> "DamageModel":
-        """Learn from the `train` rows of `split_events`, for every listed state and profile hazard."""
-        training = events.where("split = 'train'")
-        hazards = each_of(list(profile.labels), "string").alias("disaster_type")
-        levels = broadcast_if_small(materialize(_learn_levels(training, states.select("state", hazards))))
-        examples = _with_features(training, levels).selectExpr(
-            "features", f"{_LEVELLED['damage']} - usual_damage AS label"
-        )
-        # One wholly usual example keeps the fit defined when there is nothing to train on.
-        usual = constant_rows(
-            events.sparkSession,
-            [{"features": [0.0] * len(_unusual_facts()), "label": 0.0}],
-            "features array<double>, label double",
-        ).withColumn("features", array_to_vector(F.col("features")))
-        return cls(levels, LinearRegression(solver="normal", regParam=0.01).fit(examples.union(usual)))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "DamageModel":
-        """Read what `save` wrote."""
-        levels = broadcast_if_small(spark.read.parquet(f"{path}/levels"))
-        return cls(levels, LinearRegressionModel.load(f"{path}/regression"))
-
-    def save(self, path: str) -> None:
-        """Write the model to a folder that holds none yet."""
-        self.levels.write.parquet(f"{path}/levels")
-        self.regression.save(f"{path}/regression")
-
-    def predict(self, events: DataFrame) -> DataFrame:
-        """Give every row of `split_events` a finite `predicted_damage` of at least zero."""
-        log_damage = f"least(greatest(usual_damage + prediction, 0), {_MAX_LOG_DAMAGE})"
-        return self.regression.transform(_with_features(events, self.levels)).selectExpr(
-            "event_id", *PAIR, "split", "known_damage", f"expm1({log_damage}) AS predicted_damage"
-        )
+def _regress(examples: DataFrame, features: list[str], target: str) -> list[float]:
+    """Ridge regression without an intercept, from one pass that sums products of the SQL terms."""
+    terms = {f"term_{place}": term for place, term in enumerate([*features, target])}
+    named = examples.selectExpr(*(f"{term} AS {name}" for name, term in terms.items()))
+    sums = (
+        named.selectExpr("*", f"posexplode(array({', '.join(terms)})) AS (place, factor)")
+        .groupBy("place")
+        .agg(*(F.expr(f"sum(factor * {name})") for name in terms))
+    )
+    products = np.zeros((len(terms), len(terms)))
+    for place, *row in sums.collect():
+        products[place] = row
+    return np.linalg.solve(products[:-1, :-1] + _RIDGE * np.eye(len(features)), products[:-1, -1]).tolist()
+
+
+def fit_damage_model(events: DataFrame, states: DataFrame, profile: CleaningProfile = BUDGET_PROFILE) -> DataFrame:
+    """Learn from the `train` rows of `split_events`, for every listed state and hazard of the profile."""
+    training = events.where("split = 'train'")
+    hazards = each_of(list(profile.labels), "string").alias("disaster_type")
+    levels = broadcast_if_small(materialize(_learn_levels(training, states.select("state", hazards))))
+    slopes = _regress(training.join(levels, list(PAIR)), _unusual_facts(), f"{_LEVELLED['damage']} - usual_damage")
+    return levels.withColumn("slopes", nested_literal(slopes, "array<double>"))
+
+
+def predict_damage(events: DataFrame, model: DataFrame) -> DataFrame:
+    """Give every row of `split_events` a finite `predicted_damage` of at least zero."""
+    departure = " + ".join(f"slopes[{place}] * {fact}" for place, fact in enumerate(_unusual_facts()))
+    log_damage = f"least(greatest(usual_damage + {departure}, 0), {_MAX_LOG_DAMAGE})"
+    return events.join(broadcast_if_small(model), list(PAIR), "left").selectExpr(
+        "event_id", *PAIR, "split", "known_damage", f"expm1({log_damage}) AS predicted_damage"
+    )
 
 
-def held_out_errors(predictions: DataFrame) -> DataFrame:
+def held_out_errors(events: DataFrame, predictions: DataFrame) -> DataFrame:
     """The mean absolute error of log damage on the `test` rows, for the model and for medians.
 
     The median rule predicts the pair's `train` median, or else that of all `train` rows.
     """
-    tally = tally_values(predictions.where("split = 'train'"), PAIR, "known_damage")
+    tally = tally_values(events.where("split = 'train'"), PAIR, "known_damage")
 
     def medians(*keys: str) -> DataFrame:
         narrowed = narrow_to_quantiles(tally.select(*keys, "value", "weight"), keys, [0.5])

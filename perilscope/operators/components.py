@@ -24,15 +24,29 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Links from a node to itself are ignored.
     """
-    links = _downward(links.toDF("one", "other"))
-    while not _forms_stars(links := materialize(_merge_locally(links))):
-        links = _small_star(materialize(_large_star(links)))
-
-    sizes = materialize(links.groupBy("low").agg(F.expr("count(*) + 1 AS size")))
-    leaves = links.join(broadcast_if_small(sizes), "low").selectExpr("high AS node", "low AS component", "size")
+    stars = _to_stars(_downward(links.toDF("one", "other")), rewire=False)
+    sizes = materialize(stars.groupBy("low").agg(F.expr("count(*) + 1 AS size")))
+    leaves = stars.join(broadcast_if_small(sizes), "low").selectExpr("high AS node", "low AS component", "size")
     return leaves.unionByName(sizes.selectExpr("low AS node", "low AS component", "size"))
 
 
+def _to_stars(links: DataFrame, rewire: bool = True) -> DataFrame:
+    """Link every node but the lowest of each component straight to that one.
+
+    Nodes whose only link leads downward are set aside and follow their neighbour at the end. What
+    remains at first is often small enough to be merged without being rewired.
+    """
+    links = materialize(_merge_locally(links))
+    tangled = materialize(_tangled_nodes(links))
+    if tangled.isEmpty():
+        return links
+    tangled = broadcast_if_small(tangled)
+    core = links.join(tangled, "high", "left_semi")
+    settled = _to_stars(_small_star(materialize(_large_star(core))) if rewire else core.distinct())
+    leaves = links.join(tangled, "high", "left_anti").join(broadcast_if_small(settled.toDF("low", "root")), "low", "left")
+    return materialize(settled.unionByName(leaves.selectExpr("high", "coalesce(root, low) AS low")))
+
+
 def _downward(links: DataFrame) -> DataFrame:
     """Each link between `one` and `other` once, from its `high` node to its `low` one."""
     ordered = links.selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
@@ -56,11 +70,11 @@ def _small_star(links: DataFrame) -> DataFrame:
     return _downward(joined.selectExpr("IF(low = lowest, high, low) AS one", "lowest AS other"))
 
 
-def _forms_stars(links: DataFrame) -> bool:
-    """Whether every node that links downward has no other link at all."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    tangled = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS tangled"))
-    return tangled.where("tangled").isEmpty()
+def _tangled_nodes(links: DataFrame) -> DataFrame:
+    """The nodes that are the `high` end of one link and have another."""
+    ends = links.selectExpr("stack(2, high, true, low, false) AS (high, links_down)")
+    nodes = ends.groupBy("high").agg(F.expr("bool_or(links_down) AND count(*) > 1 AS tangled"))
+    return nodes.where("tangled").select("high")
 
 
 def _merge_locally(links: DataFrame) -> DataFrame:

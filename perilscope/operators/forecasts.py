@@ -1,8 +1,4 @@
-"""Validate landed forecast responses and read their 3-hour slots.
-
-Payloads are parsed as variants, which keep the JSON type of every value. So a number in quotes is
-told from a number, and an odd entry does not spoil the others.
-"""
+"""Validate landed forecast responses and reduce them to slots or to a day's weather."""
 
 from collections.abc import Sequence
 
@@ -11,6 +7,7 @@ from pyspark.sql import functions as F
 
 from perilscope.functions.building import evaluated_once
 from perilscope.functions.dates import from_epoch_seconds
+from perilscope.functions.payloads import parse_payload, payload_slots
 from perilscope.sources.schemas import FORECASTS
 
 SLOTS_PER_DAY = 8
@@ -19,18 +16,6 @@ FETCH = ("fetch_id", "city", "fetched_at")
 # Up to this many wanted fetches are named in a filter, which lets the scan skip most payloads.
 MAX_LISTED_FETCHES = 20_000
 
-
-def _number(path: str) -> str:
-    """SQL for the JSON number at a path of `entry`; null for anything else."""
-    kind = f"schema_of_variant(try_variant_get(entry, '{path}'))"
-    return f"IF({kind} IN ('STRING', 'BOOLEAN'), NULL, try_variant_get(entry, '{path}', 'double'))"
-
-
-_WEATHER_FIELDS = (
-    f"{_number('$.main.temp')} AS temp_c",
-    f"{_number('$.wind.speed')} AS wind_speed",
-    f"IF(try_variant_get(entry, '$.rain.3h', 'string') IS NULL, 0, {_number('$.rain.3h')}) AS rain_3h",
-)
 _STATUS = f"""
     CASE
         WHEN http_status IS NULL OR http_status >= 400 THEN 'http_error'
@@ -43,18 +28,12 @@ _STATUS = f"""
 """
 
 
-def _decode(fetches: DataFrame, entries: str, fields: Sequence[str]) -> DataFrame:
-    """Give each fetch its `status` and, if that is `ok`, the `fields` of `entries` as `slots`."""
-    # The parser stops after the first JSON value. Putting the payload's hash behind it, in one
-    # array, shows whether that value was the whole payload.
-    sealed = "try_parse_json(concat('[', payload, ',', xxhash64(payload), ']'))"
-    is_whole = "try_variant_get(sealed, '$[1]', 'bigint') = xxhash64(payload)"
-    listed = "try_variant_get(sealed, '$[0].list', 'array<variant>')"
-    slots = F.expr(f"transform({entries}, entry -> struct({', '.join(fields)}))")
+def _decode(fetches: DataFrame) -> DataFrame:
+    """Give each fetch its `status` and, if that is `ok`, its `slots`."""
     return (
-        fetches.selectExpr("*", f"IF(http_status < 400, {sealed}, NULL) AS sealed")
-        .selectExpr(*FETCH, "http_status", f"IF({is_whole}, {listed}, NULL) AS entries")
-        .withColumn("slots", evaluated_once(slots))
+        fetches.withColumn("parsed", F.when(F.expr("http_status < 400"), parse_payload()))
+        .select(*FETCH, "http_status", payload_slots().alias("slots"))
+        .withColumn("slots", evaluated_once(F.col("slots")))
         .selectExpr(*FETCH, f"{_STATUS} AS status", "slots")
         .withColumn("slots", F.expr("IF(status = 'ok', slots, NULL)"))
     )
@@ -84,8 +63,8 @@ def summarise_fetches(fetches: DataFrame) -> DataFrame:
     The first eight entries count, by position; fewer are not scaled up. The weather is null
     unless the status is `ok`.
     """
-    decoded = _decode(fetches, f"slice(entries, 1, {SLOTS_PER_DAY})", _WEATHER_FIELDS)
-    return decoded.selectExpr(
+    first_day = _decode(fetches).withColumn("slots", F.slice("slots", 1, SLOTS_PER_DAY))
+    return first_day.selectExpr(
         *FETCH,
         "status",
         "array_size(slots) AS slots_used",
@@ -97,9 +76,8 @@ def summarise_fetches(fetches: DataFrame) -> DataFrame:
 
 def explode_slots(fetches: DataFrame) -> DataFrame:
     """One typed row per entry of every distinct, usable fetch."""
-    fields = (f"{_number('$.dt')} AS dt", *_WEATHER_FIELDS)
     return (
-        _decode(distinct_fetches(fetches), "entries", fields)
+        _decode(distinct_fetches(fetches))
         .selectExpr(*FETCH, "posexplode(slots) AS (slot, entry)")
         .select(
             "fetch_id",

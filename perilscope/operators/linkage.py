@@ -17,7 +17,7 @@ def duplicate_groups(events: DataFrame, states: DataFrame, max_days_apart: int =
     """Group the ids that report the same hazard and magnitude in a common state on close days.
 
     Reports are never compared in pairs. They are reduced to one cell per signature and day, close
-    cells form runs, and every id of a run is linked to one id of it.
+    cells form runs, and every id of a run is linked to its lowest.
     """
     comparable = events.select(
         "event_id",
@@ -33,13 +33,13 @@ def duplicate_groups(events: DataFrame, states: DataFrame, max_days_apart: int =
     )
 
     by_day = Window.partitionBy(*_SIGNATURE).orderBy("day")
-    continues_run = F.col("day") - F.lag("day").over(by_day) <= max_days_apart
-    opening_id = F.when(continues_run, None).otherwise(F.col("first_id"))
+    run = Window.partitionBy(*_SIGNATURE, "run")
     cells = materialize(
         reports.groupBy(*cell)
         .agg(F.expr("min(event_id) AS first_id"), F.expr("min(event_id) < max(event_id) AS crowded"))
-        .withColumn("opening_id", opening_id)
-        .withColumn("hub", F.last("opening_id", ignorenulls=True).over(by_day))
+        .withColumn("after_gap", F.col("day") - F.lag("day").over(by_day) > max_days_apart)
+        .withColumn("run", F.count_if("after_gap").over(by_day))
+        .withColumn("hub", F.min("first_id").over(run))
         .where("crowded OR hub != first_id")
     )
     crowded = reports.join(broadcast_if_small(cells.where("crowded")), cell).select("event_id", "hub")

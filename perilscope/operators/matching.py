@@ -54,10 +54,10 @@ def _match_by_pattern(
     )
 
     def entries(hit: Column) -> Column:
-        return index[F.substring(hit, 1, 1)][hit][F.col("country")]
+        return F.coalesce(index[F.substring(hit, 1, 1)][hit][F.col("country")], F.array())
 
     # Most texts have one hit, whose entries need no merging.
-    merged = F.flatten(F.array_compact(F.transform(F.array_distinct("_hits"), entries)))
+    merged = F.flatten(F.transform("_hits", entries))
     mentions = F.when(F.expr("size(_hits) = 1"), entries(F.expr("_hits[0]"))).when(
         F.expr("size(_hits) > 1"), F.sort_array(F.array_distinct(merged))
     )

@@ -27,31 +27,32 @@ from perilscope.sources.schemas import REQUIRED_EVENT_COLUMNS, require_columns
 def _row_rules() -> dict[str, Column]:
     """The conditions under which a row, seen alone, breaks a rule."""
     fully_dated = F.expr("start_year IS NOT NULL AND start_month IS NOT NULL AND start_day IS NOT NULL")
+    signed = (F.when(text.contains("-"), parse_number(text)) for text in map(F.col, RAW_MEASURES))
     return {
         "missing_label": F.expr("country IS NULL OR disaster_group IS NULL OR disaster_type IS NULL"),
         "missing_location": is_blank(F.col("location")),
         "missing_year": F.isnull("start_year"),
         "impossible_date": fully_dated & start_date().isNull(),
         "unreadable_measure": unreadable_measures() > 0,
-        "negative_measure": F.least(*(parse_number(F.col(name)) for name in RAW_MEASURES)) < 0,
+        "negative_measure": F.least(*signed) < 0,
     }
 
 
 def check_events(events: DataFrame) -> DataFrame:
-    """Add `broken_rules`, the names of the quality rules that each raw event breaks."""
+    """Add `broken_rules`, the quality rules that each raw event breaks, joined with commas."""
     require_columns(events, ("event_id", "start_month", "start_day", *REQUIRED_EVENT_COLUMNS), "The event log")
     repeated = materialize(
         events.groupBy("event_id").agg(F.expr("count(*) > 1 AS is_repeated")).where("is_repeated")
     )
     rules = _row_rules() | {"repeated_id": F.col("is_repeated")}
-    broken = F.array_compact(F.array(*(F.when(test, name) for name, test in rules.items())))
+    broken = F.concat_ws(",", *(F.when(test, name) for name, test in rules.items()))
     flagged = events.join(broadcast_if_small(repeated), "event_id", "left")
     return flagged.withColumn("broken_rules", broken).drop("is_repeated")
 
 
-def count_violations(checked: DataFrame) -> DataFrame:
+def count_violations(quarantined: DataFrame) -> DataFrame:
     """How many rows of each event break each rule."""
-    violations = checked.selectExpr("event_id", "explode(broken_rules) AS rule_name")
+    violations = quarantined.selectExpr("event_id", "explode(split(broken_rules, ',')) AS rule_name")
     return violations.groupBy("event_id", "rule_name").agg(F.count("*").alias("row_count"))
 
 

@@ -9,8 +9,8 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from threading import Lock
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -19,13 +19,18 @@ from perilscope.sources import files
 
 DEFAULT_FILES_PER_BATCH = 10_000
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _SETTING_LOCK = Lock()
 
 
-def once_per(stream: DataFrame, key: str) -> DataFrame:
-    """Let through the first row with each value of `key`, however far apart its copies arrive.
+def once_per(stream: DataFrame, *keys: str) -> DataFrame:
+    """Let through the first row with each value of the `keys`, however far apart its copies arrive.
 
     A streaming `dropDuplicates` shuffles every row, so all copies of one record would meet in one
     task. Copies within an Arrow batch are therefore dropped before the shuffle.
@@ -33,9 +38,11 @@ def once_per(stream: DataFrame, key: str) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+            numbered = pa.table({**{key: batch[key] for key in keys}, "_row": np.arange(len(batch))})
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
 
 
 @contextmanager
@@ -51,9 +58,10 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Choose RocksDB for the queries started inside, and leave the session as it was."""
     with _SETTING_LOCK, ExitStack() as undo:
-        if spark.conf.get(_STATE_STORE, None) is None:
-            spark.conf.set(_STATE_STORE, _ROCKSDB)
-            undo.callback(spark.conf.unset, _STATE_STORE)
+        for name, value in _STATE_SETTINGS.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                undo.callback(spark.conf.unset, name)
         yield
 
 

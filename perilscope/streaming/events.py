@@ -68,13 +68,14 @@ class EventIntake(StreamJob):
         self.rejected = VersionedTable(spark, f"{folder}/rejected", ROUTED_EVENTS)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        # The state remembers a digest of each row instead of its text. Adding zero unsigns -0.0.
-        row = F.struct("*").withField("magnitude", F.col("magnitude") + 0.0)
-        text = F.to_json(row, {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-        digested = arrivals.select("event_id", *REQUIRED_EVENT_COLUMNS, F.unhex(F.sha2(text, 256)).alias("digest"))
+        # The state holds each row's id and a 128-bit digest instead of its text. Hashing skips
+        # nulls, so it is told where they stand.
+        facts = ", ".join(f"{name}, {name} IS NULL" for name in EVENTS.names)
+        digest = (f"xxhash64({half}, {facts}) AS digest_{half}" for half in (1, 2))
+        digested = arrivals.selectExpr("event_id", *REQUIRED_EVENT_COLUMNS, *digest)
         kept = F.col("outcome") == KEPT
         return (
-            parse_measures(tag_states(once_per(digested, "digest"), self.states))
+            parse_measures(tag_states(once_per(digested, "event_id", "digest_1", "digest_2"), self.states))
             .withColumn("outcome", cleaning_outcome(self.profile))
             .withColumn("state", F.when(kept, F.get("matched_states", 0)))
             .withColumn("disaster_type", F.when(kept, hazard_label(self.profile)))

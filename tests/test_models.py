@@ -9,7 +9,7 @@ import pytest
 from perilscope.config import BUDGET_PROFILE, PAIR
 from perilscope.jobs.training import evaluate_occurrence_model, train_damage_model
 from perilscope.models.clusters import cluster_risk_profiles
-from perilscope.models.damage import DamageModel, split_events
+from perilscope.models.damage import fit_damage_model, predict_damage, split_events
 from perilscope.models.factors import fit_damage_factors
 from perilscope.models.occurrence import predict_occurrence
 from perilscope.models.tail import fit_damage_tails
@@ -162,7 +162,7 @@ def test_the_damage_model_beats_medians_and_can_be_loaded(spark, data_dir, log,
     assert list(pd.read_csv(report).iloc[0]) == pytest.approx([len(test), model_error, median_error])
 
     events = split_events(select_events(tables.events, tables.states, BUDGET_PROFILE))
-    assert_same_rows(DamageModel.load(spark, f"{tmp_path}/model").predict(events), predictions)
+    assert_same_rows(predict_damage(events, spark.read.parquet(f"{tmp_path}/model")), predictions)
 
 
 def test_held_out_damages_never_change_a_prediction(spark, states):
@@ -170,7 +170,7 @@ def test_held_out_damages_never_change_a_prediction(spark, states):
         rows = [event(place, damage=place**2, total_deaths=str(place), magnitude=place / 2) for place in range(30)]
         rows += [event(30, year=2016, damage=held_out_damage), event(31, "Storm", "Odisha", None, -5, magnitude=math.inf)]
         events = split_events(select_events(frame(spark, EVENTS, rows), states, BUDGET_PROFILE))
-        return DamageModel.train(events, states).predict(events).select("event_id", "split", "predicted_damage")
+        return predict_damage(events, fit_damage_model(events, states)).select("event_id", "split", "predicted_damage")
 
     assert_same_rows(predict(1), predict(10**12))
 

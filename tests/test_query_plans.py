@@ -47,7 +47,7 @@ def test_tagging_needs_no_join_and_no_python(spark, data_dir, plan):
 
 def test_filters_do_not_repeat_costly_expressions(tables, plan):
     assert plan(without_state(tables.events, tables.states)).count("regexp_extract_all") == 1
-    assert plan(summarise_fetches(tables.forecasts).where("status = 'ok' AND avg_temp > 0")).count("parseJson") == 1
+    assert plan(summarise_fetches(tables.forecasts).where("status = 'ok' AND avg_temp > 0")).count("from_json") == 1
 
 
 def test_the_ids_of_the_latest_fetches_reach_the_scan(spark, data_dir, plan):
