@@ -9,10 +9,9 @@ EPOCH_SECONDS_RANGE = (-62_135_596_800, 253_402_300_799)
 
 def start_date() -> Column:
     """An event's start as a date; null unless its year, month and day form one in 1..9999."""
-    return F.expr(
-        "CASE WHEN start_year BETWEEN 1 AND 9999 THEN "
-        "date(try_make_timestamp_ntz(start_year, start_month, start_day, 0, 0, 0)) END"
-    )
+    month_length = "day(last_day(make_date(start_year, start_month, 1)))"
+    date = f"IF(start_day BETWEEN 1 AND {month_length}, make_date(start_year, start_month, start_day), NULL)"
+    return F.expr(f"IF(start_year BETWEEN 1 AND 9999 AND start_month BETWEEN 1 AND 12, {date}, NULL)")
 
 
 def decade(year: Column) -> Column:

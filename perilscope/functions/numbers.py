@@ -4,7 +4,8 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Optional sign, digits with an optional point, optional exponent; ASCII white space around it.
-NUMBER_PATTERN = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+# Plain digits are by far the most common form, so they are tried first.
+NUMBER_PATTERN = r"^(?:\d+|\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*)\z"
 
 
 def finite(value: Column) -> Column:

@@ -10,7 +10,7 @@ from perilscope.operators.imputation import YEAR, describe_measures, fill_measur
 from perilscope.operators.ranking import highest_first
 from perilscope.operators.selection import select_events
 from perilscope.operators.vulnerability import SCORE_COLUMNS, score_vulnerability
-from perilscope.runtime import concurrently, materialize, stage
+from perilscope.runtime import concurrently, materialize
 from perilscope.sources.csv_files import read_csv, write_csv
 from perilscope.sources.states import read_states
 from perilscope.sources.tables import read_events
@@ -31,8 +31,8 @@ def build_historical_tables(
     states: DataFrame,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> HistoricalTables:
-    """Derive all three results from one pass over the log, so that they agree with each other."""
-    selected = stage(select_events(events, states, settings.historical_profile).drop("matched_states"))
+    """Derive all three results from one tally of the log, so that they agree with each other."""
+    selected = select_events(events, states, settings.historical_profile).drop("matched_states")
     described = materialize(describe_measures(materialize(tally_events(selected, [*MEASURES, YEAR]))))
     clean, baseline = concurrently(
         events.sparkSession,

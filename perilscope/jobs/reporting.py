@@ -15,6 +15,7 @@ from perilscope.operators import reports
 from perilscope.operators.budget import build_budget
 from perilscope.runtime import concurrently, materialize
 from perilscope.sources.databases import CatalogDatabase
+from perilscope.sources.schemas import with_result_types
 
 VIEWS = {
     "state_risk_summary": """
@@ -79,7 +80,7 @@ def run_reports(tables: Mapping[str, DataFrame], database: CatalogDatabase, repo
     Returns an inventory: the rows and distinct states found on reading each published object.
     """
     spark = database.spark
-    concurrently(spark, *(partial(database.replace_table, name, rows) for name, rows in tables.items()))
+    concurrently(spark, *(partial(database.replace_table, name, with_result_types(tables[name])) for name in tables))
     define_views(database)
 
     def deliver(name: str, rows: DataFrame) -> tuple[tuple[str, str], DataFrame]:

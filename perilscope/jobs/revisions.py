@@ -1,8 +1,8 @@
 """Keep a stored event log current by merging corrections, additions and withdrawals into it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from perilscope.operators.revisions import winning_revisions
 from perilscope.sources.schemas import EVENTS, REVISIONS
 from perilscope.sources.versioned import VersionedTable
 
@@ -22,20 +22,13 @@ class EventLog:
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply a batch. Only a revision later than the stored one counts, so order does not matter."""
-        winners = (
-            revisions.groupBy("event_id")
-            .agg(F.expr("max_by(struct(*), struct(revised_at, revision_id)) AS winner"))
-            .selectExpr("event_id", "winner.* EXCEPT (event_id)")
-        )
         stored = (
             self.table.read()
             .where("revision_id IS NOT NULL")
             .selectExpr("event_id", "struct(revised_at, revision_id) AS stored")
         )
-        newer = winners.join(stored, "event_id", "left").where(
-            "stored IS NULL OR struct(revised_at, revision_id) > stored"
-        )
-        self.table.upsert(newer, "merge")
+        offered = winning_revisions(revisions).join(stored, "event_id", "left")
+        self.table.upsert(offered.where("stored IS NULL OR struct(revised_at, revision_id) > stored"), "merge")
 
     def read(self) -> DataFrame:
         """The current events, each with the `revision_id` that it comes from, if any."""

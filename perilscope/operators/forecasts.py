@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from perilscope.functions.building import evaluated_once
 from perilscope.functions.dates import from_epoch_seconds
 from perilscope.functions.payloads import parse_payload, payload_slots
+from perilscope.operators.ranking import latest_per
 from perilscope.sources.schemas import FORECASTS
 
 SLOTS_PER_DAY = 8
@@ -92,6 +93,11 @@ def explode_slots(fetches: DataFrame) -> DataFrame:
     )
 
 
+def latest_per_city(fetches: DataFrame) -> DataFrame:
+    """The latest of each city's raw or summarised fetches."""
+    return latest_per(fetches, "city", ["fetched_at", "fetch_id"])
+
+
 def latest_forecasts(fetches: DataFrame, states: DataFrame, per: Sequence[Column] = ()) -> DataFrame:
     """Summarise the latest fetch of each capital, or of each capital and `per`.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from perilscope.operators.locations import one_edit_from_states
 from perilscope.operators.matching import find_mentions
-from perilscope.runtime import stage
+from perilscope.runtime import broadcast_if_small, materialize, stage
 
 # Words that say what the places before them are.
 DISTRICT_WORDS = ("districts", "district")
@@ -95,7 +95,7 @@ def _look_up(places: DataFrame) -> DataFrame:
 def _with_own_state(places: DataFrame, states: DataFrame) -> DataFrame:
     """Add `own_state` to the places that are a listed state, by a present, former or misspelled name."""
     unknown = places.where("NOT called_district AND as_state IS NULL AND as_district IS NULL")
-    respelled = (
+    respelled = materialize(
         one_edit_from_states(unknown.selectExpr("country", "place AS phrase").distinct(), states)
         .groupBy("country", F.col("phrase").alias("place"))
         .agg(F.min("state").alias("respelled"))
@@ -107,7 +107,8 @@ def _with_own_state(places: DataFrame, states: DataFrame) -> DataFrame:
             ELSE coalesce(as_state.state, respelled)
         END
     """
-    return places.join(respelled, ["country", "place"], "left").withColumn("own_state", F.expr(own_state))
+    joined = places.join(broadcast_if_small(respelled), ["country", "place"], "left")
+    return joined.withColumn("own_state", F.expr(own_state))
 
 
 def _assign_levels(places: DataFrame) -> DataFrame:
@@ -160,6 +161,14 @@ def _assign_levels(places: DataFrame) -> DataFrame:
     )
 
 
+def _with_shares(entries: DataFrame) -> DataFrame:
+    """Divide each location equally among its placed districts, at their first mention."""
+    first_mention = F.row_number().over(Window.partitionBy(*_LOCATION, "state", "district").orderBy("entry_no")) == 1
+    marked = entries.withColumn("counts", first_mention & F.expr("district IS NOT NULL AND state IS NOT NULL"))
+    districts = F.count_if("counts").over(Window.partitionBy(*_LOCATION))
+    return marked.withColumn("share", F.when(F.col("counts"), 1 / districts)).drop("counts")
+
+
 def parse_locations(events: DataFrame, states: DataFrame, places: DataFrame) -> DataFrame:
     """Repeat each event for every place in its location. Each distinct location is parsed once.
 
@@ -171,6 +180,7 @@ def parse_locations(events: DataFrame, states: DataFrame, places: DataFrame) ->
         state: The listed state that the place is or lies in, if that can be told.
         state_source: `stated`, `former name`, `misspelling`, `gazetteer`, or `neighbours` when
             all other known places of the location lie in that state.
+        share: The part of the event that falls to this district; null for other entries.
     """
     texts = (
         events.select(*_LOCATION)
@@ -182,7 +192,8 @@ def parse_locations(events: DataFrame, states: DataFrame, places: DataFrame) ->
     mentioned = mentioned.withColumn(
         "usual_state", F.expr("IF(size(array_distinct(mentions.state)) = 1, mentions[0].state, NULL)")
     )
-    entries = _assign_levels(_with_own_state(stage(_look_up(_split_places(mentioned))), states))
+    looked_up = stage(_look_up(_split_places(mentioned)))
+    entries = _with_shares(_assign_levels(_with_own_state(looked_up, states)))
 
     # Staged entries have a known size and no partitioning, so Spark can broadcast them if they are
     # few and split a frequent location over several tasks if they are not.

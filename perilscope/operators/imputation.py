@@ -13,7 +13,7 @@ from perilscope.config import MEASURES, PAIR, CleaningProfile
 from perilscope.functions.building import quoted
 from perilscope.operators.quantiles import KNOWN_WEIGHT, narrow_tally, partition_by, weighted_quantile
 from perilscope.operators.selection import select_events
-from perilscope.runtime import broadcast_if_small, materialize, stage
+from perilscope.runtime import broadcast_if_small, materialize
 
 YEAR = "start_year"
 
@@ -123,17 +123,16 @@ def fill_measures(events: DataFrame, described: DataFrame) -> DataFrame:
     )
 
 
-def clean_events(
-    events: DataFrame, states: DataFrame, profile: CleaningProfile, columns: Sequence[str] = ("*",)
-) -> DataFrame:
-    """Keep the events of a profile, give each its `state`, and parse and fill its measures.
-
-    The kept events are needed twice, so the chosen `columns` of them are staged.
-    """
-    selected = stage(select_events(events, states, profile).drop("matched_states").select(*columns))
+def impute(selected: DataFrame) -> DataFrame:
+    """Fill the gaps of selected events, reading them once for the medians and once for the rows."""
     return fill_measures(selected, describe_measures(materialize(tally_events(selected, MEASURES))))
 
 
+def clean_events(events: DataFrame, states: DataFrame, profile: CleaningProfile) -> DataFrame:
+    """Keep the events of a profile, give each its `state`, and parse and fill its measures."""
+    return impute(select_events(events, states, profile).drop("matched_states"))
+
+
 def filled_totals(tally: DataFrame, described: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per pair, `by` and measure: the `event_count` and the `total` and `highest` filled value."""
     cells = tally.groupBy(*PAIR, *by, "measure").agg(

@@ -47,6 +47,12 @@ def duplicate_groups(events: DataFrame, states: DataFrame, max_days_apart: int =
     return connected_components(links).toDF("event_id", "group_id", "group_size")
 
 
+def without_duplicates(events: DataFrame, states: DataFrame) -> DataFrame:
+    """The log with each exact copy once, and only the lowest id of each of the `duplicate_groups`."""
+    repeats = materialize(duplicate_groups(events, states).where("event_id != group_id").select("event_id"))
+    return events.join(broadcast_if_small(repeats), "event_id", "left_anti").distinct()
+
+
 def shared_risk_regions(selected: DataFrame, min_events: int = 2, min_percent: float = 1.0) -> DataFrame:
     """Join states into regions by the events that name them together.
 

@@ -52,7 +52,7 @@ def compare_forecasts(fetches: DataFrame, readings: DataFrame) -> DataFrame:
 
     Slots whose time had passed when they were fetched are left out.
     """
-    observed = (
+    observed = materialize(
         _city_readings(readings)
         .groupBy("city", F.col("observed_at").alias("valid_at"))
         .agg(*(F.avg(name).alias(f"observed_{name}") for name in OBSERVED))
@@ -61,7 +61,7 @@ def compare_forecasts(fetches: DataFrame, readings: DataFrame) -> DataFrame:
     return (
         explode_slots(fetches)
         .where("valid_at >= fetched_at")
-        .join(observed, ["city", "valid_at"])
+        .join(broadcast_if_small(observed), ["city", "valid_at"])
         .selectExpr(
             "city",
             "slot",

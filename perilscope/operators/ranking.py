@@ -1,7 +1,7 @@
 """Positions and ranks.
 
 The windows here run in one task. They are for results per state or pair, whose size depends on
-the list of states and not on the log; `first_rows` is safe on events too.
+the list of states and not on the log; `first_rows` and `latest_per` are safe on events too.
 """
 
 from collections.abc import Sequence
@@ -32,3 +32,9 @@ def dense_rank_descending(measure: str, scope: Sequence[str] = ()) -> Column:
     """Rank from 1, highest first, with ties sharing a rank. A null value has no rank."""
     rank = F.dense_rank().over(Window.partitionBy(*scope).orderBy(F.desc_nulls_last(measure)))
     return F.when(F.isnotnull(measure), rank)
+
+
+def latest_per(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The last row of each key. Rows are compared before the shuffle, so a hot key does no harm."""
+    latest = rows.groupBy(key).agg(F.max_by(F.struct("*"), F.struct(*order)).alias("latest"))
+    return latest.selectExpr(key, f"latest.* EXCEPT ({key})")

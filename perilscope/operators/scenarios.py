@@ -43,6 +43,7 @@ def budget_sensitivity(
         .select("*", each_setting(settings, _SETTING_FIELDS))
         .withColumn("weather_severity", severity)
     )
+    # The formulas take columns in place of constants, so one pass covers all settings.
     varied = replace(model, weather_amplifier=alpha, z_score=z_score)
     budgets = with_priority(with_reserve(cases, varied), model, scope=_SETTING)
 
@@ -94,11 +95,9 @@ def allocate_fund(budget: DataFrame, funded_fraction: float = 0.5) -> DataFrame:
     first pair that stays short. So the true level is the highest of these.
     """
     everyone = Window.partitionBy()
-    in_order = everyone.orderBy(F.expr("recommended_budget / composite_prob"), *PAIR)
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    from_here = everyone.orderBy(
-        F.expr("recommended_budget / composite_prob").desc(), *map(F.desc, PAIR)
-    )
+    full_at = F.expr("recommended_budget / composite_prob")
+    before = everyone.orderBy(full_at, *PAIR).rowsBetween(Window.unboundedPreceding, -1)
+    from_here = everyone.orderBy(full_at.desc(), *map(F.desc, PAIR))
     fund = F.sum("recommended_budget").over(everyone) * funded_fraction
     left = fund - F.coalesce(F.sum("recommended_budget").over(before), F.lit(0.0))
     return (
@@ -112,3 +111,13 @@ def allocate_fund(budget: DataFrame, funded_fraction: float = 0.5) -> DataFrame:
         )
         .withColumn("funded_share", F.expr("allocation / recommended_budget"))
     )
+
+
+def compare_budgets(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each pair's reserve and tier in two budgets. A missing reserve counts as 0 in the change."""
+
+    def side(budget: DataFrame, name: str) -> DataFrame:
+        return budget.selectExpr(*PAIR, f"recommended_budget AS budget_{name}", f"risk_tier AS tier_{name}")
+
+    both = side(before, "before").join(side(after, "after"), list(PAIR), "full")
+    return both.withColumn("budget_change", F.expr("coalesce(budget_after, 0) - coalesce(budget_before, 0)"))

@@ -81,6 +81,11 @@ def cleaning_outcome(profile: CleaningProfile) -> Column:
     return F.coalesce(*failures, F.lit(KEPT))
 
 
+def filter_labels(events: DataFrame, profile: CleaningProfile) -> DataFrame:
+    """Keep the events of the profile's country, group and hazards."""
+    return events.where(reduce(and_, _label_tests(profile).values()))
+
+
 def select_events(events: DataFrame, states: DataFrame, profile: CleaningProfile) -> DataFrame:
     """Keep the events of a profile, with parsed measures, `matched_states` and `state`.
 
@@ -91,8 +96,7 @@ def select_events(events: DataFrame, states: DataFrame, profile: CleaningProfile
     if profile.country is not None:
         states = states.where(F.col("country") == profile.country)
 
-    labelled = events.where(reduce(and_, _label_tests(profile).values()))
-    tagged = tag_states(labelled, states)
+    tagged = tag_states(filter_labels(events, profile), states)
     # Exploding picks the state and drops the events without one in a single evaluation.
     chosen = (
         "IF(size(matched_states) = 1, matched_states, NULL)"

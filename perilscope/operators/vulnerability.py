@@ -6,9 +6,10 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perilscope.config import DEFAULT_WEIGHTS, INDEX, PAIR, VulnerabilityWeights
+from perilscope.config import DEFAULT_WEIGHTS, INDEX, MEASURES, PAIR, VulnerabilityWeights
 from perilscope.functions.building import each_setting
 from perilscope.functions.numbers import min_max_scale
+from perilscope.operators.baseline import pair_baseline
 from perilscope.operators.ranking import dense_rank_descending, highest_first, with_position
 
 # Each score, and the figure of a pair that it scales to 0..1.
@@ -59,6 +60,22 @@ def score_vulnerability(
     return scored.withColumn("risk_rank", dense_rank_descending(INDEX, scope).cast("double"))
 
 
+def score_districts(entries: DataFrame, weights: VulnerabilityWeights = DEFAULT_WEIGHTS) -> DataFrame:
+    """Score the districts of each state against each other, on their shares of each event's impact.
+
+    Args:
+        entries: The result of `parse_locations` for events with parsed measures.
+        weights: The shares in the index.
+    """
+    shares = (f"{name} * share AS {name}" for name in MEASURES)
+    # Districts take the place of states here, and states that of the country.
+    events = entries.where("share IS NOT NULL").selectExpr(
+        "state AS parent", "district AS state", "disaster_type", "start_year", *shares
+    )
+    scored = score_vulnerability(pair_baseline(events, scope=["parent"]), weights, ["parent"])
+    return scored.selectExpr("parent AS state", "state AS district", *SCORE_COLUMNS[1:])
+
+
 def withhold_position(scores: DataFrame, position: int) -> DataFrame:
     """Leave out the pair at one place of the ranking. The others keep their index and rank."""
     numbered = with_position(scores, highest_first(INDEX))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from perilscope.config import DEFAULT_FALLBACK, FallbackWeather
 from perilscope.functions.numbers import clip
-from perilscope.operators.forecasts import latest_forecasts
+from perilscope.operators.forecasts import distinct_fetches, latest_forecasts, latest_per_city, summarise_fetches
 
 WEATHER = ("avg_temp", "total_rain_24h", "avg_wind")
 
@@ -68,6 +68,12 @@ def state_weather(
     return weather_from_summaries(states, latest_forecasts(fetches, states), fallback)
 
 
+def last_usable_weather(states: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Like `state_weather`, but a state falls back only if its capital never had a usable fetch."""
+    usable = summarise_fetches(distinct_fetches(fetches)).where("status = 'ok'")
+    return weather_from_summaries(states, latest_per_city(usable))
+
+
 def weather_severity() -> Column:
     """The anomaly that drives a row's `disaster_type`, or 0 for a hazard without one."""
     cases = " ".join(f"WHEN '{hazard}' THEN {signal}" for hazard, signal in HAZARD_SIGNALS.items())

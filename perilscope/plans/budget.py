@@ -12,10 +12,12 @@ from perilscope.jobs.reporting import build_result_tables, run_reports
 from perilscope.operators import backtest, budget, reports, scenarios
 from perilscope.operators.approximate import approximate_baseline
 from perilscope.operators.baseline import events_per_year, occurrence_rates
+from perilscope.operators.linkage import without_duplicates
 from perilscope.operators.observations import daily_city_weather, seasonal_normals
+from perilscope.operators.revisions import apply_revisions
 from perilscope.operators.selection import select_events
-from perilscope.operators.weather import state_weather
-from perilscope.runtime import scratch_folder
+from perilscope.operators.weather import last_usable_weather, state_weather
+from perilscope.runtime import concurrently, scratch_folder
 from perilscope.sources.databases import CatalogDatabase
 from perilscope.sources.tables import Tables
 
@@ -125,6 +127,35 @@ def allocate_limited_fund(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.allocate_fund(_budget(spark, data_dir))
 
 
+def _budget_on_other_log(tables: Tables, events: DataFrame) -> DataFrame:
+    (baseline, weather), other = concurrently(
+        tables.spark,
+        lambda: budget.baseline_and_weather(tables.events, tables.states, tables.forecasts),
+        lambda: budget.budget_baseline(events, tables.states),
+    )
+    return scenarios.compare_budgets(*(budget.recommend_budget(pairs, weather) for pairs in (baseline, other)))
+
+
+def budget_without_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reserves and tiers change when each disaster counts once, however often it was reported."""
+    tables = Tables(spark, data_dir)
+    return _budget_on_other_log(tables, without_duplicates(tables.events, tables.states))
+
+
+def budget_after_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reserves and tiers would change if the pending revisions were merged into the log."""
+    tables = Tables(spark, data_dir)
+    return _budget_on_other_log(tables, apply_revisions(tables.events, tables.revisions))
+
+
+def budget_without_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reserves and tiers change when the last usable forecast stands in for a failed fetch."""
+    tables = Tables(spark, data_dir)
+    baseline, weather = budget.baseline_and_weather(tables.events, tables.states, tables.forecasts)
+    outlooks = (weather, last_usable_weather(tables.states, tables.forecasts))
+    return scenarios.compare_budgets(*(budget.recommend_budget(baseline, outlook) for outlook in outlooks))
+
+
 def daily_budget_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The budget as it stood at the end of each day of the forecast archive."""
     tables = Tables(spark, data_dir)

@@ -3,18 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perilscope.config import BUDGET_PROFILE, HISTORICAL_PROFILE, MEASURES, PAIR
+from perilscope.config import BUDGET_PROFILE, HISTORICAL_PROFILE, MEASURES, PAIR, CleaningProfile
 from perilscope.jobs.intake import scan_exports, validate_log
 from perilscope.jobs.revisions import EventLog
 from perilscope.operators import imputation, quality, selection
 from perilscope.operators.ranking import first_rows
-from perilscope.runtime import materialize, scratch_folder
+from perilscope.runtime import materialize, scratch_folder, stage
 from perilscope.sources.csv_exports import clean_headings
 from perilscope.sources.tables import Tables
 
 _ESSENTIALS = ("event_id", *PAIR, "start_year", *MEASURES)
 
 
+def _clean_essentials(tables: Tables, profile: CleaningProfile) -> DataFrame:
+    """So few columns are cheaper to stage than to tag and parse twice."""
+    return imputation.impute(stage(selection.select_events(tables.events, tables.states, profile).select(*_ESSENTIALS)))
+
+
 def scan_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed events from CSV exports of differing layouts, with bad lines marked and quarantined."""
     quarantine = f"{scratch_folder(spark, 'exports')}/quarantine"
@@ -51,14 +56,12 @@ def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the budget run: lenient hazard labels, one state each, filled measures."""
-    tables = Tables(spark, data_dir)
-    return imputation.clean_events(tables.events, tables.states, BUDGET_PROFILE, _ESSENTIALS)
+    return _clean_essentials(Tables(spark, data_dir), BUDGET_PROFILE)
 
 
 def preview_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five clean events with the lowest ids, as a repeatable spot check."""
-    tables = Tables(spark, data_dir)
-    clean = imputation.clean_events(tables.events, tables.states, HISTORICAL_PROFILE, _ESSENTIALS)
+    clean = _clean_essentials(Tables(spark, data_dir), HISTORICAL_PROFILE)
     return first_rows(clean, 5, [F.asc_nulls_last(name) for name in _ESSENTIALS])
 
 

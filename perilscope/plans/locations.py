@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from perilscope.config import HISTORICAL_PROFILE
 from perilscope.operators import linkage, locations
 from perilscope.operators.hierarchy import parse_locations
-from perilscope.operators.selection import select_events, without_state
+from perilscope.operators.selection import filter_labels, parse_measures, select_events, without_state
+from perilscope.operators.vulnerability import score_districts
 from perilscope.sources.tables import Tables
 
 
@@ -36,6 +37,13 @@ def parse_location_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_locations(events, tables.states, tables.places).drop("location")
 
 
+def district_vulnerability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vulnerability scores per district and hazard, ranked within each state."""
+    tables = Tables(spark, data_dir)
+    events = parse_measures(filter_labels(tables.events, HISTORICAL_PROFILE))
+    return score_districts(parse_locations(events, tables.states, tables.places))
+
+
 def duplicate_report_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of ids under which one disaster was reported."""
     tables = Tables(spark, data_dir)

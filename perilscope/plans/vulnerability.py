@@ -117,3 +117,8 @@ def human_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every clean event, the running count over the last five events of its pair."""
     return reports.rolling_event_count(_selected(spark, data_dir))
+
+
+def rolling_calendar_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every clean event, the count of its pair's events in its year and the four before."""
+    return reports.rolling_event_count(_selected(spark, data_dir), by_years=True)

@@ -1,8 +1,9 @@
 """File-system calls that go through Hadoop, so that they work on any storage Spark can read."""
 
 import re
+from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -37,3 +38,15 @@ def as_stream_source(spark: SparkSession, path: str) -> str:
         return path
     folder, slash, name = escape_glob(path).rpartition("/")
     return f"{folder}{slash}{{{name}}}"
+
+
+def stored_columns(scan: DataFrame) -> list[str]:
+    """The columns of the first file of a Parquet scan. Reading its footer here takes no Spark job."""
+    spark, paths = scan.sparkSession, scan._jdf.inputFiles()
+    if not paths:
+        return []
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(paths[0]))
+    source = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return [field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()]

@@ -1,11 +1,11 @@
-"""Declared schemas of the input tables. Timestamps carry no zone and mean UTC."""
+"""Declared schemas of the input and result tables. Timestamps carry no zone and mean UTC."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from perilscope.config import RAW_MEASURES
+from perilscope.config import INDEX, MEASURES, RAW_MEASURES
 
 TEXT = T.StringType()
 INT = T.IntegerType()
@@ -72,6 +72,25 @@ READINGS = schema_of(
     received_at=TIMESTAMP,
 )
 
+# The types of the columns in the four published result tables.
+RESULT_TYPES = {
+    "event_id": LONG,
+    **EVENT_FACTS,
+    "total_events": LONG,
+    **dict.fromkeys(("state", "risk_tier", "last_updated"), TEXT),
+    **dict.fromkeys(MEASURES, DOUBLE),
+    **dict.fromkeys(("avg_damage", "median_damage", "avg_deaths", "avg_affected", "avg_events_per_year"), DOUBLE),
+    **dict.fromkeys(("damage_score", "deaths_score", "affected_score", "frequency_score", INDEX, "risk_rank"), DOUBLE),
+    **dict.fromkeys(("financial_vulnerability", "human_vulnerability", "base_vulnerability"), DOUBLE),
+    **dict.fromkeys(("poisson_prob", "weather_severity", "composite_prob"), DOUBLE),
+    **dict.fromkeys(("average_annual_loss", "recommended_budget", "priority_score"), DOUBLE),
+}
+
+
+def with_result_types(rows: DataFrame) -> DataFrame:
+    """Give a result's columns their declared types. Columns carried through from the input keep theirs."""
+    return rows.to(schema_of(**{field.name: RESULT_TYPES.get(field.name, field.dataType) for field in rows.schema}))
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that a job needs."""

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from perilscope.functions.csv_fields import null_if_missing
 from perilscope.functions.numbers import parse_number, parse_whole_number
 from perilscope.functions.text import snake_case
-from perilscope.sources import schemas
+from perilscope.sources import files, schemas
 
 
 def read_table(
@@ -23,12 +23,13 @@ def read_table(
     Spark would fill a declared but absent column with nulls, so the stored columns are checked
     against `required` (by default all declared ones) first.
     """
+    declared = spark.read.schema(schema).parquet(path)
+    if files.stored_columns(declared) == schema.names:
+        return declared
     stored = spark.read.parquet(path)
     schemas.require_columns(stored, schema.names if required is None else required, path)
-    declared = StructType(
-        [schema[field.name] if field.name in schema.names else field for field in stored.schema]
-    )
-    return stored if declared == stored.schema else spark.read.schema(declared).parquet(path)
+    fields = [schema[field.name] if field.name in schema.names else field for field in stored.schema]
+    return spark.read.schema(StructType(fields)).parquet(path)
 
 
 def read_event_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from perilscope.functions.building import quoted
 from perilscope.sources import files
 from perilscope.sources.schemas import BOOLEAN, LONG, schema_of
 
@@ -96,25 +97,21 @@ class VersionedTable:
         plain = [version.path for version in in_use if version.kind != _CHANGED]
         if not changed:
             return self._load(plain, self.schema)
-        changes = self._latest_changes(changed)
-        standing = changes.where("NOT _deleted").select(self.schema.names)
+        latest = changes = self._load(changed, StructType([*self.schema, *_CHANGE_COLUMNS]))
+        if len(changed) > 1:
+            latest = changes.groupBy(self.keys).agg(F.expr("max_by(struct(*), _number) AS last")).select("last.*")
+        standing = self._conform(latest.where("NOT _deleted"))
         if not plain:
             return standing
         return standing.unionByName(self._load(plain, self.schema).join(changes, self.keys, "left_anti"))
 
-    def _latest_changes(self, paths: list[str]) -> DataFrame:
-        changes = self._load(paths, StructType([*self.schema, *_CHANGE_COLUMNS]))
-        if len(paths) == 1:
-            return changes
-        return changes.groupBy(self.keys).agg(F.expr("max_by(struct(*), _number) AS last")).select("last.*")
-
     def _load(self, paths: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(files.escape_glob, paths))
 
     def _conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
         if self.schema is None:
             self.schema = rows.schema
-        return rows.select(*self.schema.names, *extra)
+        return rows.select(*map(quoted, self.schema.names), *extra)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         if not label.replace("-", "").replace("_", "").isalnum():

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from perilscope.config import DEFAULT_FALLBACK, DEFAULT_SETTINGS, PAIR, FallbackWeather, Settings
 from perilscope.operators.budget import budget_baseline, recommend_budget
-from perilscope.operators.forecasts import SLOTS_PER_DAY, distinct_fetches, summarise_fetches
+from perilscope.operators.forecasts import SLOTS_PER_DAY, distinct_fetches, latest_per_city, summarise_fetches
 from perilscope.operators.weather import ANOMALIES, WEATHER, severity_by_hazard, weather_from_summaries
 from perilscope.runtime import broadcast_if_small, concurrently
 from perilscope.sources.schemas import BOOLEAN, DATE, DOUBLE, FORECASTS, LONG, TEXT, TIMESTAMP, schema_of
@@ -40,11 +40,6 @@ ALERT_EPISODES = schema_of(
 )
 
 
-def _latest_per_city(fetches: DataFrame) -> DataFrame:
-    latest = F.expr("max_by(struct(*), struct(fetched_at, fetch_id)) AS latest")
-    return fetches.groupBy("city").agg(latest).select("latest.*")
-
-
 class _WeatherKeeper(StreamJob):
     """A job whose state is its `weather` table: each state's row remembers the fetch it came from."""
 
@@ -81,7 +76,7 @@ class StateWeather(_WeatherKeeper):
     def publish(self, batch: DataFrame, label: str) -> None:
         with cached(summarise_fetches(distinct_fetches(batch))) as summaries:
             self.quarantine.upsert(summaries.where("status != 'ok'"), label)
-            self._advance_weather(_latest_per_city(summaries), label)
+            self._advance_weather(latest_per_city(summaries), label)
 
     def result(self) -> DataFrame:
         return self.weather.read().drop("fetched_at")
@@ -114,7 +109,7 @@ class BudgetRefresh(_WeatherKeeper):
         self.baseline.replace(budget_baseline(self.events, self.states, self.settings.budget_profile), "log")
 
     def publish(self, batch: DataFrame, label: str) -> None:
-        self._advance_weather(summarise_fetches(_latest_per_city(batch)), label)
+        self._advance_weather(summarise_fetches(latest_per_city(batch)), label)
         self._replace_budget(label)
 
     def _replace_budget(self, label: str) -> None:

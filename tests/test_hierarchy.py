@@ -1,9 +1,11 @@
 from pyspark.sql import functions as F
 
 from perilscope.operators.hierarchy import parse_locations
+from perilscope.operators.selection import parse_measures
+from perilscope.operators.vulnerability import score_districts
 from perilscope.sources.schemas import EVENTS, PLACES, STATES
 from perilscope.sources.tables import Tables
-from tests.support import event, frame, state
+from tests.support import assert_same_rows, event, frame, state
 
 # Made-up locations, each with the district, state and state source of its entries.
 CASES = {
@@ -52,6 +54,18 @@ def test_locations_are_split_by_their_wording(spark):
     assert found == CASES
 
 
+def test_districts_share_an_event_and_are_ranked_within_their_state(spark, states):
+    rows = [
+        event(1, location="Nova, Vetus, NOVA districts (Assam province)", damage=100),
+        event(2, location="Nova district (Assam province)", damage=70, total_deaths="4", total_affected="4"),
+        event(3, location="Nova (Odisha)", damage=7, total_deaths="1", total_affected="1"),
+        event(4, location="Assam", damage=1000),
+    ]
+    scores = score_districts(parse_locations(parse_measures(frame(spark, EVENTS, rows)), states, frame(spark, PLACES, [])))
+    expected = [("Assam", "Nova", 2, 60.0, 1.0), ("Assam", "Vetus", 1, 50.0, 2.0), ("Odisha", "Nova", 1, 7.0, 1.0)]
+    assert_same_rows(scores.select("state", "district", "total_events", "avg_damage", "risk_rank"), expected)
+
+
 def test_districts_withheld_from_the_gazetteer_are_still_placed(spark, data_dir):
     tables = Tables(spark, data_dir)
     is_withheld = (F.col("place_kind") == "district") & (F.pmod(F.xxhash64(F.lower("place_name")), 4) == 0)
