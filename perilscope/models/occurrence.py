@@ -2,7 +2,7 @@
 
 The budget's rule divides a pair's events by its own first-to-last span, which makes a lone event
 look yearly. Here a pair instead holds a share of all pairs' events. Every year of the log counts
-towards that share, recent ones more, and the level and growth of all pairs together say how many
+towards that share, recent ones more, and the recent level of all pairs together says how many
 events there will be to share.
 """
 

@@ -21,11 +21,14 @@ YEAR = "start_year"
 def tally_events(events: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count how often each `value` of each column (`measure`) occurs per pair, nulls included."""
     keys = [*PAIR, *by]
-    stacked = ", ".join(f"'{name}', double({name})" for name in columns)
+    values = {name: f"value_{place}" for place, name in enumerate(columns)}
+    measure = " ".join(f"WHEN grouping({value}) THEN '{name}'" for name, value in values.items())
+    # Grouping sets keep the measure's name out of the key that is hashed for every event.
     return (
-        events.selectExpr(*keys, f"stack({len(columns)}, {stacked}) AS (measure, value)")
-        .groupBy(*keys, "measure", "value")
-        .agg(F.expr("count(*) AS weight"))
+        events.selectExpr(*keys, *(f"double({name}) AS {value}" for name, value in values.items()))
+        .groupingSets([[*keys, value] for value in values.values()], *keys, *values.values())
+        .agg(F.expr(f"CASE 0 {measure} END AS measure"), F.expr("count(*) AS weight"))
+        .selectExpr(*keys, "measure", f"coalesce({', '.join(values.values())}) AS value", "weight")
     )
 
 
