@@ -1,7 +1,7 @@
 """Connected components of a graph given as links.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): two
-rewiring steps turn every component into a star around its lowest node within a few rounds, and
+rewiring steps turn every component into a star around its lowest node within a few passes, and
 neither gathers a node's neighbours in one task.
 """
 
@@ -43,7 +43,8 @@ def _to_stars(links: DataFrame, rewire: bool = True) -> DataFrame:
     tangled = broadcast_if_small(tangled)
     core = links.join(tangled, "high", "left_semi")
     settled = _to_stars(_small_star(materialize(_large_star(core))) if rewire else core.distinct())
-    leaves = links.join(tangled, "high", "left_anti").join(broadcast_if_small(settled.toDF("low", "root")), "low", "left")
+    roots = broadcast_if_small(settled.toDF("low", "root"))
+    leaves = links.join(tangled, "high", "left_anti").join(roots, "low", "left")
     return materialize(settled.unionByName(leaves.selectExpr("high", "coalesce(root, low) AS low")))
 
 
@@ -78,7 +79,7 @@ def _tangled_nodes(links: DataFrame) -> DataFrame:
 
 
 def _merge_locally(links: DataFrame) -> DataFrame:
-    """Replace the links that meet in one task by stars over the same nodes, which saves rounds."""
+    """Replace the links that meet in one task by stars over the same nodes, which saves passes."""
     batches_per_merge = BATCHES_PER_MERGE
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from perilscope.operators.locations import one_edit_from_states
 from perilscope.operators.matching import find_mentions
-from perilscope.runtime import broadcast_if_small, materialize, stage
+from perilscope.runtime import broadcast_if_small, fan_out, materialize, stage
 
 # Words that say what the places before them are.
 DISTRICT_WORDS = ("districts", "district")
@@ -182,12 +182,8 @@ def parse_locations(events: DataFrame, states: DataFrame, places: DataFrame) ->
             all other known places of the location lie in that state.
         share: The part of the event that falls to this district; null for other entries.
     """
-    texts = (
-        events.select(*_LOCATION)
-        .where("location IS NOT NULL")
-        .distinct()
-        .withColumn("text", F.lower(F.regexp_replace("location", r'(?U)[\s"\\]+', " ")))
-    )
+    locations = fan_out(events.select(*_LOCATION).where("location IS NOT NULL").distinct(), "location")
+    texts = locations.withColumn("text", F.lower(F.regexp_replace("location", r'(?U)[\s"\\]+', " ")))
     mentioned = find_mentions(texts, F.col("text"), _known_names(states, places), whole_words=True)
     mentioned = mentioned.withColumn(
         "usual_state", F.expr("IF(size(array_distinct(mentions.state)) = 1, mentions[0].state, NULL)")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from perilscope.config import INDEX, PAIR
 from perilscope.operators.budget import HIGH_PRIORITY_TIERS
 from perilscope.operators.ranking import first_rows, highest_first, with_position
+from perilscope.runtime import fan_out
 
 # The most rows that one task unfolds from one count.
 ROWS_PER_CHUNK = 100_000
@@ -81,13 +82,11 @@ def rolling_event_count(events: DataFrame, length: int = 5, by_years: bool = Fal
             "recent_events": F.sum("events").over(in_order.rangeBetween(1 - length, 0)),
         }
     )
-    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunk_starts = f"sequence(last_place - events + 1, last_place, {ROWS_PER_CHUNK})"
     places = f"sequence(chunk, least(chunk + {ROWS_PER_CHUNK - 1}, last_place))"
     count = "recent_events" if by_years else f"least(place, {length})"
     return (
-        years.selectExpr("*", f"explode({chunk_starts}) AS chunk")
-        .repartition(tasks, *PAIR, "chunk")
+        fan_out(years.selectExpr("*", f"explode({chunk_starts}) AS chunk"), *PAIR, "chunk")
         .selectExpr("*", f"explode({places}) AS place")
         .selectExpr(*PAIR, "start_year", f"{count} AS rolling_{length}yr_events")
     )

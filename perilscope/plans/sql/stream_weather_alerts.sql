@@ -12,7 +12,8 @@ WITH scored AS (
     FROM scored WHERE excess >= 0.5
 ), numbered AS (
     SELECT *,
-        count(*) FILTER (gap > INTERVAL 12 HOURS) OVER (PARTITION BY state, disaster_type ORDER BY fetched_at) AS episode
+        count(*) FILTER (gap > INTERVAL 12 HOURS)
+            OVER (PARTITION BY state, disaster_type ORDER BY fetched_at) AS episode
     FROM alerts
 )
 SELECT state, disaster_type, min(fetched_at) AS first_alert_at, max(fetched_at) AS last_alert_at,

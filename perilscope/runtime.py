@@ -29,6 +29,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.variant.allowDuplicateKeys": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -93,6 +94,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if size in _SPREAD_BYTES else rows
 
 
+def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that each mean much work. Adaptive execution would pack them by bytes alone."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor() as pool:

@@ -8,6 +8,9 @@ from perilscope.sources.states import read_states
 
 pytest.register_assert_rewrite("tests.support")
 
+# The queries here are too short for the JVM's optimizing compiler to pay off.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +19,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"{QUICK_COMPILER} -Dderby.system.home={scratch}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
@@ -40,9 +43,10 @@ def run_ahead(request):
 
     On small inputs a query mostly waits for planning, so this shortens the suite a good deal.
     """
-    tests = [item for item in request.session.items if item.module is request.module]
+    tests = (test for test in request.session.items if test.module is request.module)
+    names = [test.callspec.params["name"] for test in tests if "name" in test.fixturenames]
     with ThreadPoolExecutor(max_workers=5) as pool:
-        yield lambda work: {name: pool.submit(work, name) for name in (test.callspec.params["name"] for test in tests)}
+        yield lambda work: {name: pool.submit(work, name) for name in names}
         pool.shutdown(cancel_futures=True)
 
 

@@ -50,7 +50,8 @@ def test_approximate_reserves_rest_on_medians_within_one_percent_of_the_middle(s
 
     lowest, highest = typical_damage(lambda n: math.ceil(0.49 * n)), typical_damage(lambda n: math.floor(0.51 * n + 1))
     estimates = by_key(budget.approx_budget(spark, data_dir), *PAIR)
-    for exact in sql_result(data_dir, "dated_budgets").filter("isinf(run_date)").to_arrow_table().drop("run_date").to_pylist():
+    exact_lines = sql_result(data_dir, "dated_budgets").filter("isinf(run_date)").select("* EXCLUDE (run_date)")
+    for exact in exact_lines.to_arrow_table().to_pylist():
         pair = exact["state"], exact["disaster_type"]
         estimate = estimates.pop(pair)
         assert lowest[pair] <= estimate.avg_damage <= highest[pair]

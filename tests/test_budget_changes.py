@@ -2,28 +2,35 @@
 
 import pytest
 
-from perilscope.plans import budget
+from perilscope.config import PAIR
+from perilscope.plans import all_queries
 from tests.support import assert_same_rows, sql_result
 
+# Each query, the table that it changes, and the statement that gives the changed table.
+CHANGES = {
+    "budget_without_duplicates": ("disaster_events", "log_without_duplicates"),
+    "budget_after_revisions": ("disaster_events", "merge_event_revisions"),
+    "budget_without_fallback": ("forecast_payloads", "usable_fetches"),
+}
+
 
 def budget_lines(data_dir, **replaced_tables):
-    lines = sql_result(data_dir, "unstamped_budget", **replaced_tables)
-    return {line[:2]: line[2:] for line in lines.select("state, disaster_type, recommended_budget, risk_tier").fetchall()}
-
-
-@pytest.mark.parametrize(
-    ("query", "table", "statement"),
-    [
-        (budget.budget_without_duplicates, "disaster_events", "log_without_duplicates"),
-        (budget.budget_after_revisions, "disaster_events", "merge_event_revisions"),
-        (budget.budget_without_fallback, "forecast_payloads", "usable_fetches"),
-    ],
-)
-def test_budget_change(spark, data_dir, query, table, statement):
+    lines = sql_result(data_dir, "unstamped_budget", **replaced_tables).select(*PAIR, "recommended_budget", "risk_tier")
+    return {line[:2]: line[2:] for line in lines.fetchall()}
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir, run_ahead):
+    return run_ahead(lambda name: all_queries()[name](spark, data_dir).collect())
+
+
+@pytest.mark.parametrize("name", CHANGES)
+def test_budget_change(results, data_dir, name):
+    table, statement = CHANGES[name]
     before = budget_lines(data_dir)
     after = budget_lines(data_dir, **{table: sql_result(data_dir, statement).to_arrow_table()})
     absent = (None, None)
-    rows = query(spark, data_dir).collect()
+    rows = results[name].result()
     expected = [(*pair, *before.get(pair, absent), *after.get(pair, absent)) for pair in before | after]
     assert_same_rows([row[:-1] for row in rows], expected)
     assert all(row.budget_change == (row.budget_after or 0) - (row.budget_before or 0) for row in rows)

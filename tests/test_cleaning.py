@@ -69,7 +69,8 @@ def test_undated_events_count_in_the_rate_but_not_in_the_frequency(spark, states
     events = frame(spark, EVENTS, [*LOG, event(14, year=None), event(15, "Storm", year=None)])
     pairs = by_key(budget_baseline(events, states, measures=MEASURES), *PAIR)
     floods = pairs["Assam", "flood"]
-    assert (floods.total_events, floods.years_observed, floods.poisson_lambda, floods.avg_events_per_year) == (4, 5, 0.8, 1.5)
+    assert (floods.total_events, floods.years_observed, floods.poisson_lambda) == (4, 5, 0.8)
+    assert floods.avg_events_per_year == 1.5
     assert pairs["Odisha", "storm"].avg_damage == 200
     assert pairs["Tamil Nadu", "flood"].poisson_prob == pytest.approx(1 - math.exp(-1))
     assert pairs["Assam", "storm"][-6:] == (None,) * 6
@@ -87,7 +88,8 @@ def test_validation_splits_the_log_by_its_rules(spark, tmp_path):
     ]
     violations = validate_log(frame(spark, EVENTS, rows), str(tmp_path))
     expected = [(2, "missing_label", 1), (2, "missing_location", 1), (3, "missing_year", 1), (4, "impossible_date", 1)]
-    expected += [(5, "unreadable_measure", 1), (5, "negative_measure", 1), (6, "repeated_id", 2), (6, "unreadable_measure", 1)]
+    expected += [(5, "unreadable_measure", 1), (5, "negative_measure", 1)]
+    expected += [(6, "repeated_id", 2), (6, "unreadable_measure", 1)]
     assert_same_rows(violations, expected)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/accepted"), frame(spark, EVENTS, rows[:1]))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine").drop("broken_rules"), frame(spark, EVENTS, rows[1:]))

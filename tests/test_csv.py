@@ -1,4 +1,3 @@
-import csv
 import math
 import random
 import re
@@ -141,7 +140,8 @@ def test_an_event_file_with_a_bad_header_fails(spark, tmp_path, header, error):
 
 
 def test_published_csv_reads_back_exactly(spark, tmp_path):
-    texts = [None, "", " ", " padded\t", "a,b", '"', '""', 'say "hi"', "back\\slash\\", '\\"', "a\nb", "a\r\nb", "\r", "#é𝒜", "null"]
+    texts = [None, "", " ", " padded\t", "a,b", '"', '""', 'say "hi"']
+    texts += ["back\\slash\\", '\\"', "a\nb", "a\r\nb", "\r", "#é𝒜", "null"]
     numbers = [0.1 + 0.2, 1e-300, -1.5e22, math.inf, None]
     rows = [
         event(2**62 + place, location=text, magnitude=numbers[place % 5], entered_at=time("2026-03-08 02:30:01.000007"))

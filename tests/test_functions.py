@@ -28,7 +28,7 @@ def check(spark, request):
 def test_numbers_are_read_strictly(check):
     readable = {"120": 120, " 1.20e+03\t\n": 1200, "5.": 5, ".5": 0.5, "-99": -99, "+0": 0, "1E-2": 0.01, "\v7\f": 7}
     unreadable = [None, "", " ", ".", "e5", "1e", "NaN", "Infinity", "1,250", "12d", "1f", "0x1F", "0x1p3", "~300"]
-    unreadable += ["1e999", "1 2", "\xa012", "١٢", "12\x00", "--1", "12 "]
+    unreadable += ["1e999", "1 2", "\xa012", "١٢", "12\x00", "--1", "12\u2028"]
     check(parse_number, TEXT, readable | dict.fromkeys(unreadable))
 
 
@@ -51,8 +51,8 @@ def test_tiers_include_their_upper_limit(check):
 
 
 def test_labels_lose_unicode_white_space(check):
-    check(normalize_label, TEXT, {"\t FLOOD\xa0\n": "flood", "　Extreme  Heat": "extreme  heat", None: None})
-    check(is_blank, TEXT, {None: True, "": True, " \xa0 \n": True, " x ": False, "​": False})
+    check(normalize_label, TEXT, {"\t FLOOD\xa0\n": "flood", "\u3000Extreme  Heat": "extreme  heat", None: None})
+    check(is_blank, TEXT, {None: True, "": True, " \xa0\u2003\n": True, " x ": False, "\u200b": False})
 
 
 def test_headings_become_clean_names(check):

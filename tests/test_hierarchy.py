@@ -61,7 +61,8 @@ def test_districts_share_an_event_and_are_ranked_within_their_state(spark, state
         event(3, location="Nova (Odisha)", damage=7, total_deaths="1", total_affected="1"),
         event(4, location="Assam", damage=1000),
     ]
-    scores = score_districts(parse_locations(parse_measures(frame(spark, EVENTS, rows)), states, frame(spark, PLACES, [])))
+    events = parse_measures(frame(spark, EVENTS, rows))
+    scores = score_districts(parse_locations(events, states, frame(spark, PLACES, [])))
     expected = [("Assam", "Nova", 2, 60.0, 1.0), ("Assam", "Vetus", 1, 50.0, 2.0), ("Odisha", "Nova", 1, 7.0, 1.0)]
     assert_same_rows(scores.select("state", "district", "total_events", "avg_damage", "risk_rank"), expected)
 
@@ -70,7 +71,8 @@ def test_districts_withheld_from_the_gazetteer_are_still_placed(spark, data_dir)
     tables = Tables(spark, data_dir)
     is_withheld = (F.col("place_kind") == "district") & (F.pmod(F.xxhash64(F.lower("place_name")), 4) == 0)
     homes = tables.places.where(is_withheld).groupBy(F.lower("place_name").alias("place_text"))
-    entries = parse_locations(tables.events.where("country = 'India'"), tables.states, tables.places.where(~is_withheld))
+    events = tables.events.where("country = 'India'")
+    entries = parse_locations(events, tables.states, tables.places.where(~is_withheld))
     mentions, recognised, placed = (
         entries.join(homes.agg(F.collect_set("state").alias("homes")), "place_text")
         .selectExpr("count(*)", "count_if(level = 'district')", "count_if(array_contains(homes, state))")

@@ -39,7 +39,8 @@ FETCHES = [
 
 @pytest.fixture
 def paths(tmp_path):
-    return write_rows(tmp_path / "events.parquet", EVENTS, LOG), write_rows(tmp_path / "fetches.parquet", FORECASTS, FETCHES)
+    events = write_rows(tmp_path / "events.parquet", EVENTS, LOG)
+    return events, write_rows(tmp_path / "fetches.parquet", FORECASTS, FETCHES)
 
 
 @pytest.fixture
@@ -136,7 +137,8 @@ def test_a_stopped_refresh_resumes_without_repeating_stages(spark, tmp_path, pat
     exports = tmp_path / "exports"
     exports.mkdir()
     header = ",".join(EXPORT_COLUMNS)
-    (exports / "a.csv").write_text(f'{header}\nIndia,Natural,Flood,Assam,2000,5,6,7\nIndia,Natural,STORM,Odisha,2001,9\n"cut')
+    lines = [header, "India,Natural,Flood,Assam,2000,5,6,7", "India,Natural,STORM,Odisha,2001,9", '"cut']
+    (exports / "a.csv").write_text("\n".join(lines))
 
     def run(run_id):
         return refresh.run_full_refresh(spark, str(exports), None, paths[1], f"{tmp_path}/out", database, run_id)
@@ -173,7 +175,8 @@ def test_revisions_can_come_in_any_order_and_twice(spark, tmp_path):
 
     log = EventLog(spark, str(tmp_path))
     log.load(frame(spark, EVENTS, [event(1), event(1), event(2), event(3), event(3), event(4)]))
-    newer = [revision(10, 1, 5), revision(11, 2, 5, "delete"), revision(12, 9, 1, "delete"), revision(13, 4, 3, "delete")]
+    newer = [revision(10, 1, 5), revision(11, 2, 5, "delete")]
+    newer += [revision(12, 9, 1, "delete"), revision(13, 4, 3, "delete")]
     older = [revision(20, 1, 4), revision(21, 2, 4), revision(22, 5, 1), revision(23, 4, 3), revision(23, 4, 3)]
     expected = [(1, "10", 10), (3, None, None), (3, None, None), (4, "23", 23), (5, "22", 22)]
     for batch in (newer, older, newer):

@@ -9,7 +9,7 @@ from perilscope.sources.schemas import EVENTS
 from tests.support import assert_same_rows, event, frame, session_settings, table
 
 
-@pytest.mark.parametrize("links_per_merge", [3, 10_000], ids=["many rounds", "one round"])
+@pytest.mark.parametrize("links_per_merge", [3, 10_000], ids=["rewired", "merged at once"])
 def test_chains_stars_and_loops_become_components(spark, monkeypatch, links_per_merge):
     generator = random.Random(4)
     nodes = generator.sample(range(2**62, 2**62 + 1000), 260)

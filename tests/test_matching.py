@@ -72,8 +72,8 @@ def test_places_match_as_whole_words_and_vote_for_their_state(spark):
         count, _, best = max(votes, default=(0, 0, None))
         return row["event_id"], best, count, len(votes)
 
-    resolved = resolve_by_places(frame(spark, EVENTS, events), frame(spark, STATES, listed), frame(spark, PLACES, places))
-    assert_same_rows(resolved, map(resolve, events))
+    inputs = frame(spark, EVENTS, events), frame(spark, STATES, listed), frame(spark, PLACES, places)
+    assert_same_rows(resolve_by_places(*inputs), map(resolve, events))
 
 
 def one_edit_apart(first, second):
@@ -91,8 +91,11 @@ def test_misspellings_are_all_phrases_one_edit_from_a_state(spark):
     counts = Counter()
     for text in (row["location"].lower() for row in events if row["country"] == "India"):
         words = list(re.finditer(r"[^\W\d_]+", text))
-        counts.update({text[first.start() : last.end()] for at, first in enumerate(words) for last in words[at : at + 3]})
-    expected = [(phrase, name, counts[phrase]) for phrase in counts for name in names if one_edit_apart(phrase, name.lower())]
+        spans = [(first.start(), last.end()) for at, first in enumerate(words) for last in words[at : at + 3]]
+        counts.update({text[start:end] for start, end in spans})
+    expected = [
+        (phrase, name, counts[phrase]) for phrase in counts for name in names if one_edit_apart(phrase, name.lower())
+    ]
 
     found = misspelled_states(frame(spark, EVENTS, events), frame(spark, STATES, list(map(state, names))))
     assert len(expected) > 100

@@ -48,7 +48,8 @@ def test_factors_reach_only_as_far_as_chains_of_observed_pairs(spark):
 
 def check_trends(fits, yearly):
     years = np.arange(yearly.start_year.min(), yearly.start_year.max() + 1)
-    eligible = {pair: own for pair, own in yearly.groupby(list(PAIR)) if own.events_in_year.sum() >= 10 and len(own) >= 3}
+    pairs = yearly.groupby(list(PAIR))
+    eligible = {pair: own for pair, own in pairs if own.events_in_year.sum() >= 10 and len(own) >= 3}
     assert fits.keys() == eligible.keys()
     for pair, own in eligible.items():
         means = fits[pair].next_year_rate * fits[pair].yearly_growth ** (years - years[-1] - 1.0)
@@ -168,7 +169,8 @@ def test_the_damage_model_beats_medians_and_can_be_loaded(spark, data_dir, log,
 def test_held_out_damages_never_change_a_prediction(spark, states):
     def predict(held_out_damage):
         rows = [event(place, damage=place**2, total_deaths=str(place), magnitude=place / 2) for place in range(30)]
-        rows += [event(30, year=2016, damage=held_out_damage), event(31, "Storm", "Odisha", None, -5, magnitude=math.inf)]
+        rows += [event(30, year=2016, damage=held_out_damage)]
+        rows += [event(31, "Storm", "Odisha", None, -5, magnitude=math.inf)]
         events = split_events(select_events(frame(spark, EVENTS, rows), states, BUDGET_PROFILE))
         return predict_damage(events, fit_damage_model(events, states)).select("event_id", "split", "predicted_damage")
 
@@ -178,12 +180,14 @@ def test_held_out_damages_never_change_a_prediction(spark, states):
 def test_the_occurrence_model_beats_the_rule_of_spans(spark, data_dir, tmp_path):
     tables = Tables(spark, data_dir)
     predictions = evaluate_occurrence_model(tables.events, tables.states, str(tmp_path))
-    backtest = sql_result(data_dir, "budget_backtest").select("test_year, state, disaster_type, actual_events > 0, poisson_prob")
+    columns = "test_year, state, disaster_type, actual_events > 0, poisson_prob"
+    backtest = sql_result(data_dir, "budget_backtest").select(columns)
     assert_same_rows(predictions.drop("predicted_prob"), backtest.fetchall())
 
     rows = predictions.toPandas()
     assert rows.predicted_prob.between(0, 1).all()
-    assert ((rows.predicted_prob - rows.occurred) ** 2).mean() <= 0.85 * ((rows.poisson_prob - rows.occurred) ** 2).mean()
+    errors = rows[["predicted_prob", "poisson_prob"]].sub(rows.occurred, axis=0).pow(2).mean()
+    assert errors.predicted_prob <= 0.85 * errors.poisson_prob
     [report] = (tmp_path / "test_errors").glob("*.csv")
     assert list(pd.read_csv(report).test_year) == list(range(2016, 2026))
 

@@ -58,7 +58,8 @@ def test_narrowing_keeps_both_steps_of_the_filling(spark):
             ]
             filled = known + [median(known or first_step)] * gaps if first_step else None
             typical = (median(filled), fmean(filled)) if filled else (None, None)
-            expected.append((trial, name, "flood", len(years), *typical, min(years), max(years), len(years) / len(set(years))))
+            timing = (min(years), max(years), len(years) / len(set(years)))
+            expected.append((trial, name, "flood", len(years), *typical, *timing))
 
     schema = schema_of(trial=INT, state=TEXT, disaster_type=TEXT, start_year=INT, **{DAMAGE: DOUBLE, AFFECTED: DOUBLE})
     assert_same_rows(pair_baseline(frame(spark, schema, rows), [DAMAGE, AFFECTED], scope=["trial"]), expected)

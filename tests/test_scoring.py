@@ -64,7 +64,8 @@ def test_budget_of_known_pairs(spark):
 
 
 def test_cap_zero_damage_and_nulls(spark):
-    rows = [("capped", "x", 9, 100, 1), ("harmless", "x", 9, 0, 0), ("unknown", "x", 9, None, 0), ("blind", "x", 9, 5, None)]
+    rows = [("capped", "x", 9, 100, 1), ("harmless", "x", 9, 0, 0)]
+    rows += [("unknown", "x", 9, None, 0), ("blind", "x", 9, 5, None)]
     found = reserves(spark, rows, z_score=2.0).select("state", "composite_prob", "expected_damage", "risk_load_factor")
     expected = [("capped", 0.98, 180.0, 3.0), ("harmless", 0.98, 0.0, 1.0), ("unknown", 0.98, None, None)]
     assert_same_rows(found, [*expected, ("blind", None, None, 3.0)])

@@ -1,5 +1,7 @@
 """Streaming jobs get their feed shuffled, in several files, with stops and replays in between."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -12,16 +14,16 @@ from perilscope.streaming.forecasts import BudgetRefresh, FeedHealth, StateWeath
 from perilscope.streaming.readings import HeavyRainfall
 from tests.support import assert_same_rows, event, fetch, frame, slot, sql_result, time, write_rows
 
-# Each job with the tables it takes, its feed, and the statement that gives its final result.
+# By the statement that gives its final result: each job, the tables it takes, and its feed.
 JOBS = {
-    EventIntake: (["states"], "disaster_events", "stream_event_intake"),
-    OccurrenceRates: (["states"], "disaster_events", "stream_occurrence_rates"),
-    RevisionStatus: ([], "event_revisions", "stream_event_revisions"),
-    StateWeather: (["states"], "forecast_payloads", "state_weather"),
-    BudgetRefresh: (["states", "events"], "forecast_payloads", "unstamped_budget"),
-    FeedHealth: ([], "forecast_payloads", "stream_feed_health"),
-    WeatherAlerts: (["states"], "forecast_payloads", "stream_weather_alerts"),
-    HeavyRainfall: ([], "weather_readings", "stream_rolling_rainfall"),
+    "stream_event_intake": (EventIntake, ["states"], "disaster_events"),
+    "stream_occurrence_rates": (OccurrenceRates, ["states"], "disaster_events"),
+    "stream_event_revisions": (RevisionStatus, [], "event_revisions"),
+    "state_weather": (StateWeather, ["states"], "forecast_payloads"),
+    "unstamped_budget": (BudgetRefresh, ["states", "events"], "forecast_payloads"),
+    "stream_feed_health": (FeedHealth, [], "forecast_payloads"),
+    "stream_weather_alerts": (WeatherAlerts, ["states"], "forecast_payloads"),
+    "stream_rolling_rainfall": (HeavyRainfall, [], "weather_readings"),
 }
 
 
@@ -37,22 +39,31 @@ def stop_after_publishing(job):
     return job
 
 
-@pytest.mark.parametrize("job_type", JOBS)
-def test_order_batches_and_replays_do_not_matter(spark, data_dir, tmp_path, job_type):
-    inputs, feed_name, statement = JOBS[job_type]
-    tables, source = Tables(spark, data_dir), tmp_path / "source"
+def run_with_a_stop(spark, data_dir, folder, name):
+    job_type, inputs, feed_name = JOBS[name]
+    tables, source = Tables(spark, data_dir), folder / f"{name}-source"
     feed = pq.read_table(tables.path(feed_name))
     source.mkdir()
     for number, places in enumerate(np.array_split(np.random.default_rng(1).permutation(len(feed)), 2)):
         pq.write_table(feed.take(places), source / f"{number}.parquet")
 
     def new_job():
-        return job_type(spark, f"{tmp_path}/job", *(getattr(tables, name) for name in inputs))
+        return job_type(spark, f"{folder}/{name}", *(getattr(tables, table) for table in inputs))
 
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
         stop_after_publishing(new_job()).catch_up(str(source), files_per_batch=1)
-    result = new_job().catch_up(str(source), files_per_batch=1).drop("last_updated")
-    assert_same_rows(result, sql_result(data_dir, statement).select(*result.columns).fetchall())
+    return new_job().catch_up(str(source), files_per_batch=1)
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir, tmp_path_factory, run_ahead):
+    return run_ahead(partial(run_with_a_stop, spark, data_dir, tmp_path_factory.mktemp("streams")))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_order_batches_and_replays_do_not_matter(results, data_dir, name):
+    result = results[name].result().drop("last_updated")
+    assert_same_rows(result, sql_result(data_dir, name).select(*result.columns).fetchall())
 
 
 @pytest.fixture
@@ -91,7 +102,8 @@ def test_a_correction_takes_a_period_out_of_the_heavy_rain_table(spark, tmp_path
         return {"reading_id": reading_id, "station_id": 1, "observed_at": time(at), "rain_3h": rain}
 
     job = HeavyRainfall(spark, f"{tmp_path}/job")
-    assert deliver(job, [reading(1, "2026-02-02 00:00", 39.995), reading(2, "2026-02-02 03:00", float("inf"))]).count() == 4
+    downpour = [reading(1, "2026-02-02 00:00", 39.995), reading(2, "2026-02-02 03:00", float("inf"))]
+    assert deliver(job, downpour).count() == 4
     remaining = deliver(job, [reading(3, "2026-02-02 06:00", -1.0)])
     assert_same_rows(remaining, [(1, time("2026-02-01 06:00"), 1, 40.0)])
 
