@@ -7,7 +7,7 @@ WITH settings AS (
         CASE weather
             WHEN 'calm' THEN 0 WHEN 'extreme' THEN (disaster_type != 'earthquake')::INT ELSE weather_severity
         END AS severity,
-        if(poisson_prob IS NULL, NULL, least(poisson_prob * (1 + alpha * severity), 0.98)) AS chance,
+        if(poisson_prob * severity IS NULL, NULL, least(poisson_prob * (1 + alpha * severity), 0.98)) AS chance,
         chance * avg_damage * (0.95 + 0.85 * severity) * avg_events_per_year * (1 + z_score) AS reserve,
         chance * reserve AS raw
     FROM dated_budgets, settings WHERE isinf(run_date)

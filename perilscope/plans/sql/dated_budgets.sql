@@ -6,7 +6,8 @@ WITH reserves AS (
             WHEN 'flood' THEN rain_anomaly WHEN 'extreme temperature' THEN temp_anomaly
             WHEN 'storm' THEN wind_anomaly ELSE 0
         END AS weather_severity,
-        if(poisson_prob IS NULL, NULL, least(poisson_prob * (1 + 0.4 * weather_severity), 0.98)) AS composite_prob,
+        poisson_prob * (1 + 0.4 * weather_severity) AS raised,
+        if(raised > 0.98, 0.98, raised) AS composite_prob,
         avg_damage * (0.95 + 0.85 * weather_severity) AS expected_damage,
         composite_prob * expected_damage * avg_events_per_year AS average_annual_loss,
         1 + 1.28::DOUBLE * (avg_damage != 0)::INT AS risk_load_factor,

@@ -1,4 +1,4 @@
--- uses: forecast_24h
+-- uses: forecast_24h, usable_normals
 WITH scored AS (
     SELECT state, fetched_at, unnest(['flood', 'extreme temperature', 'storm']) AS disaster_type,
         unnest([
@@ -6,7 +6,7 @@ WITH scored AS (
             (avg_temp - normal_temp) / temp_range,
             (avg_wind - normal_wind) / wind_range
         ]) AS excess
-    FROM forecast_24h JOIN listed_states USING (city)
+    FROM forecast_24h JOIN usable_normals USING (city)
 ), alerts AS (
     SELECT *, fetched_at - lag(fetched_at) OVER (PARTITION BY state, disaster_type ORDER BY fetched_at) AS gap
     FROM scored WHERE excess >= 0.5

@@ -1,4 +1,4 @@
--- uses: budget_baseline, daily_city_weather
+-- uses: budget_baseline, daily_city_weather, usable_normals
 -- Each pair on each observed day that the log covers, with that day's severity and events.
 SELECT b.disaster_type, poisson_lambda,
     CASE b.disaster_type
@@ -11,5 +11,5 @@ SELECT b.disaster_type, poisson_lambda,
         SELECT count(*) FROM budget_log e
         WHERE e.state = b.state AND e.disaster_type = b.disaster_type AND start_date = obs_date
     ) AS events
-FROM budget_baseline b JOIN listed_states USING (state) JOIN daily_city_weather USING (city)
+FROM budget_baseline b JOIN usable_normals USING (state) JOIN daily_city_weather USING (city)
 WHERE excess IS NOT NULL AND poisson_lambda IS NOT NULL AND year(obs_date) <= (SELECT max(start_year) FROM budget_log)
