@@ -1,7 +1,6 @@
 """Keep vulnerability scores exact as deliveries of events arrive, reading each delivery once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from perilscope.config import DEFAULT_SETTINGS, MEASURES, PAIR, Settings
 from perilscope.operators.baseline import summarise_pairs
@@ -18,7 +17,7 @@ class IncrementalScores:
     """A `scores` table, and the running `tally` of reported values from which it is worked out.
 
     Medians cannot be updated from medians, and a new event can change what fills old gaps. The
-    tally holds all that the scores depend on, and a delivery's own tally is simply added to it.
+    tally holds all that the scores depend on, and a delivery's own tally is simply appended to it.
     """
 
     def __init__(
@@ -37,9 +36,8 @@ class IncrementalScores:
     def apply(self, delivery: str, events: DataFrame) -> None:
         """Take in a delivery under its name. Steps already finished for that name are skipped."""
         if self.tally.version(delivery) is None:
-            added = tally_events(select_events(events, self.states, self.profile), [*MEASURES, YEAR])
-            combined = self.tally.read().unionByName(added).groupBy(*PAIR, "measure", "value")
-            self.tally.replace(combined.agg(F.sum("weight").alias("weight")), delivery)
+            selected = select_events(events, self.states, self.profile)
+            self.tally.append(tally_events(selected, [*MEASURES, YEAR]), delivery)
         if self.scores.version(delivery) is None:
             baseline = summarise_pairs(describe_measures(self.tally.read()))
             self.scores.upsert(score_vulnerability(baseline, self.weights).select(*SCORE_COLUMNS), delivery)

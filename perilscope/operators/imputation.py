@@ -81,7 +81,7 @@ def describe_measures(tally: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     `last_year` and the number of `active_years`.
 
     Args:
-        tally: The result of `tally_events`.
+        tally: One or several results of `tally_events`.
         scope: Columns that divide the tally into parts with a median of all events each.
     """
     keys = [*scope, *PAIR, "measure"]
@@ -96,7 +96,7 @@ def describe_measures(tally: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
             weighted_quantile(0.5).alias("pair_median"),
             F.expr(f"int(min(value) FILTER (WHERE {is_year})) AS first_year"),
             F.expr(f"int(max(value) FILTER (WHERE {is_year})) AS last_year"),
-            F.expr(f"count(value) FILTER (WHERE {is_year}) AS active_years"),
+            F.expr(f"size(collect_set(value) FILTER (WHERE {is_year})) AS active_years"),
         )
     )
 

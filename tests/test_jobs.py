@@ -196,6 +196,7 @@ def test_deliveries_count_once_and_survive_a_stop(spark, states, tmp_path, monke
     restarted = IncrementalScores(spark, str(tmp_path), states)
     restarted.apply("first", first)
     restarted.apply("second", second)
+    assert restarted.tally.superseded() == []
     assert_same_rows(restarted.scores.read(), build_historical_tables(first.union(second), states).vulnerability_scores)
 
 
