@@ -27,9 +27,7 @@ class HistoricalTables(NamedTuple):
 
 
 def build_historical_tables(
-    events: DataFrame,
-    states: DataFrame,
-    settings: Settings = DEFAULT_SETTINGS,
+    events: DataFrame, states: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> HistoricalTables:
     """Derive all three results from one tally of the log, so that they agree with each other."""
     selected = select_events(events, states, settings.historical_profile).drop("matched_states")

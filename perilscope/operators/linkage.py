@@ -1,5 +1,9 @@
 """Records that report the same disaster, and states that the same disasters strike."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,20 +57,36 @@ def without_duplicates(events: DataFrame, states: DataFrame) -> DataFrame:
     return events.join(broadcast_if_small(repeats), "event_id", "left_anti").distinct()
 
 
+def _named_together(sets: DataFrame, block_size: int = 1_000) -> DataFrame:
+    """How many events name each `state` and `partner` together.
+
+    A block of sets is multiplied with itself as a 0/1 matrix, so no set is unfolded into its pairs.
+    """
+
+    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in (batch[at : at + block_size] for batch in batches for at in range(0, len(batch), block_size)):
+            names, columns = np.unique(np.concatenate(block.matched_states.tolist()), return_inverse=True)
+            named = np.zeros((len(block), len(names)))
+            named[np.repeat(np.arange(len(block)), block.matched_states.map(len)), columns] = 1
+            counts = np.triu((named.T * block.events.to_numpy()) @ named, k=1).astype("int64")
+            one, other = counts.nonzero()
+            yield pd.DataFrame({"state": names[one], "partner": names[other], "events": counts[one, other]})
+
+    partial = sets.where("size(matched_states) > 1").mapInPandas(multiply, "state string, partner string, events long")
+    return partial.groupBy("state", "partner").agg(F.sum("events").alias("together"))
+
+
 def shared_risk_regions(selected: DataFrame, min_events: int = 2, min_percent: float = 1.0) -> DataFrame:
     """Join states into regions by the events that name them together.
 
     Two states are linked if at least `min_events` events name both and these are at least
-    `min_percent` of those that name either. Events are first reduced to their distinct sets of
-    states, so the pairing is bounded by the list of states and not by the log.
+    `min_percent` of those that name either. Events are first reduced to their distinct sets of states.
     """
     sets = materialize(selected.groupBy("matched_states").agg(F.count("*").alias("events")))
-    members = sets.selectExpr("*", "posexplode(matched_states) AS (place, state)")
+    members = sets.selectExpr("events", "explode(matched_states) AS state")
     named = members.groupBy("state").agg(F.sum("events").alias("named"))
     links = materialize(
-        members.withColumn("partner", F.expr("explode(slice(matched_states, 1, place))"))
-        .groupBy("state", "partner")
-        .agg(F.sum("events").alias("together"))
+        _named_together(sets)
         .where(F.col("together") >= min_events)
         .join(named, "state")
         .join(named.toDF("partner", "partner_named"), "partner")

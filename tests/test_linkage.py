@@ -4,7 +4,7 @@ from itertools import pairwise
 import pytest
 
 from perilscope.operators import components
-from perilscope.operators.linkage import duplicate_groups
+from perilscope.operators.linkage import duplicate_groups, shared_risk_regions
 from perilscope.sources.schemas import EVENTS
 from tests.support import assert_same_rows, event, frame, session_settings, table
 
@@ -32,3 +32,11 @@ def test_reports_are_chained_through_days_states_and_ids(spark, states):
     apart += [report(23, 30), report(24, 30), *(report(event_id, 1, magnitude=float("nan")) for event_id in (25, 26))]
     groups = duplicate_groups(frame(spark, EVENTS, chained + apart), states)
     assert_same_rows(groups, [(event_id, 3, 7) for event_id in range(3, 10)])
+
+
+def test_regions_need_two_shared_events_and_one_percent(spark):
+    counts = {"AB": 1, "BA": 1, "BC": 2, "C": 196, "DE": 1, "FG": 2, "G": 199, "XYZ": 2}
+    events = table(spark, "matched_states array<string>", [(list(key),) for key in counts for _ in range(counts[key])])
+    expected = [("A", "A", 3, 1), ("B", "A", 3, 2), ("C", "A", 3, 1)]
+    expected += [(name, name, 1, 0) for name in "DEFG"] + [(name, "X", 3, 2) for name in "XYZ"]
+    assert_same_rows(shared_risk_regions(events), expected)
