@@ -141,12 +141,12 @@ def merge(run: Run) -> DataFrame:
 def backfill(run: Run) -> DataFrame:
     """Store the budget of past days and extend the history of tiers."""
     budgets = BudgetHistory(run.spark, f"{run.args.output}/budgets", run.settings)
-    if run.args.run_dates:
-        budgets.rebuild(run.events, run.states, run.forecasts, run.args.run_dates)
+    if days := run.args.run_dates:
+        budgets.rebuild(run.events, run.states, run.forecasts, days)
     else:
-        budgets.backfill(run.events, run.states, run.forecasts)
+        days = budgets.backfill(run.events, run.states, run.forecasts)
     tiers = TierHistory(run.spark, f"{run.args.output}/tiers")
-    tiers.merge(budgets.read())
+    tiers.merge(budgets.read(), changed_dates=days)
     return tiers.read()
 
 

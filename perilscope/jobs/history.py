@@ -1,5 +1,6 @@
 """Stored histories of the budget: by day, and by the periods that a pair spent in one tier."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,10 +44,11 @@ class BudgetHistory:
         writer = daily_budgets(baseline, weather, self.settings.model).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy="run_date")
 
-    def backfill(self, events: DataFrame, states: DataFrame, fetches: DataFrame) -> None:
-        """Rebuild the days of the forecast archive that are not stored yet."""
+    def backfill(self, events: DataFrame, states: DataFrame, fetches: DataFrame) -> list[date]:
+        """Rebuild the days of the forecast archive that are not stored yet, and return them."""
         if missing := sorted(set(fetch_dates(fetches)) - set(self.dates())):
             self.rebuild(events, states, fetches, missing)
+        return missing
 
     def read(self) -> DataFrame:
         """All stored budgets."""
@@ -60,13 +62,19 @@ class TierHistory:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = VersionedTable(spark, path, TIER_PERIODS, keys=(*PAIR, "valid_from"))
 
-    def merge(self, budgets: DataFrame) -> None:
-        """Extend or close current periods and open new ones, for days after the last one merged."""
+    def merge(self, budgets: DataFrame, changed_dates: Sequence[date] = ()) -> None:
+        """Extend or close current periods and open new ones, for days after the last one merged.
+
+        If `changed_dates` reach back before that, all periods are worked out anew from `budgets`,
+        which must then hold every day.
+        """
         current = self.table.read().where("valid_to IS NULL")
         last_merged = current.agg(F.max("last_run_date")).first()[0]
-        if last_merged is not None:
-            budgets = budgets.where(F.col("run_date") > last_merged.isoformat())
-        self.table.upsert(extend_tier_periods(current, budgets), "merge")
+        if last_merged is None or any(day <= last_merged for day in changed_dates):
+            self.table.replace(extend_tier_periods(current.where("false"), budgets), "all-days")
+        else:
+            new_days = budgets.where(F.col("run_date") > last_merged.isoformat())
+            self.table.upsert(extend_tier_periods(current, new_days), "new-days")
 
     def read(self) -> DataFrame:
         """All periods. A period ends the day its successor begins; the current one has no end."""

@@ -235,7 +235,8 @@ def test_tier_periods_do_not_depend_on_how_days_are_merged(spark, tmp_path):
     ]
     budgets = frame(spark, DAILY_BUDGETS, days)
     at_once, stepwise = TierHistory(spark, f"{tmp_path}/once"), TierHistory(spark, f"{tmp_path}/steps")
-    at_once.merge(budgets)
+    at_once.merge(budgets.where("day(run_date) != 3"))
+    at_once.merge(budgets, changed_dates=[date(2026, 2, 3)])
     for first, last in [(1, 2), (2, 5), (3, 3), (8, 10)]:
         stepwise.merge(budgets.where(f"day(run_date) BETWEEN {first} AND {last}"))
     assert_same_rows(stepwise.read(), at_once.read())
