@@ -7,9 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from perilscope.functions.building import quoted
 from perilscope.sources import files
@@ -71,19 +71,41 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark stored or materialized `rows` for broadcast if their measured size allows it.
-
-    Larger ones come back unmarked and get a shuffle join, whose hot keys adaptive execution splits.
-    """
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure stored or materialized `rows` against the size that may be broadcast."""
     widths = (
         f"{_FIELD_BYTES} + coalesce(octet_length(string({quoted(field.name)})), 0)"
-        if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType)
+        if isinstance(field.dataType, StringType | BinaryType) or not isinstance(field.dataType, AtomicType)
         else str(_FIELD_BYTES)
         for field in rows.schema
     )
-    size = rows.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+    return rows.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0] <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark stored or materialized `rows` for broadcast if their measured size allows it.
+
+    Larger ones come back unmarked and get a shuffle join. Where one key can be hot, use `lookup_join`.
+    """
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Column, how: str = "inner") -> DataFrame:
+    """Join `rows`, of which any share may have one key, to a stored `table` with few rows per key.
+
+    A table of measured small size is broadcast. Otherwise the key is salted with `spread_by`, a
+    value that varies among the rows of a key, and a table row goes to just the salts its key has.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    salt = f"salt_{uuid.uuid4().hex}"
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows))))
+    return salted.join(salted.select(key, salt).distinct().join(table, key), [key, salt], how).drop(salt)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks the session of `rows` deals a shuffle to."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -97,7 +119,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that each mean much work. Adaptive execution would pack them by bytes alone."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
