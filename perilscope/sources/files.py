@@ -22,12 +22,24 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that does not exist yet and have it removed when the application ends."""
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The full URI that Spark means by `path`, for libraries that know nothing of its default storage."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def make_new_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that does not exist yet."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that does not exist yet and have it removed when the application ends."""
+    make_new_folder(spark, path)
+    file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
 
 
