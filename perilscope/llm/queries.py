@@ -9,14 +9,25 @@ from pyspark.sql import functions as F
 from perilscope.llm.documents import in_fold
 from perilscope.llm.exact_dedup import confirmed, find_copies
 from perilscope.llm.language_id import LanguageIdentifier, identify_languages, train_identifier
+from perilscope.llm.lm_scoring import score_texts, train_language_model
 from perilscope.llm.mixing import Mix, cycling_weights, plan_mix
+from perilscope.llm.neighbours import build_index, usable_vectors
+from perilscope.llm.personal_data import BASE_KINDS, find_personal_data
 from perilscope.llm.piece_encoding import encode_and_decode
 from perilscope.llm.simhash import group_near_copies
 from perilscope.llm.token_files import read_token_files, write_token_files
+from perilscope.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, label_by_rules, train_url_model
 from perilscope.runtime import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_VOCABULARY = "word_bpe_49k.json"
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
 
 # What `exact_copies` returns, in plain DuckDB SQL.
 EXACT_COPIES_SQL = """
@@ -78,6 +89,27 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("doc_id", "held_out", "lang_pred", "score", "rejected", "cross_entropy")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page: by `URL_RULES`, or else by trees that learned from the pages those settle."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    return judge_urls(pages, train_url_model(label_by_rules(pages, URL_RULES)), URL_RULES)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the counts and digest of its base spans, and all its spans as text."""
+
+    def as_text(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    found = find_personal_data(read_documents(spark, data_dir))
+    return found.selectExpr("*", "filter(spans, span -> span.is_base) AS base").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, span -> span.kind = '{kind.name}'))) AS n_{kind.name}" for kind in BASE_KINDS),
+        f"sha2({as_text('base')}, 256) AS base_sha256",
+        f"{as_text('spans')} AS spans",
+    )
+
+
 def packed_token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and give each one's place, length and checksum as read back."""
 
@@ -100,3 +132,19 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its source's target and the words that the standard mix takes from it."""
     return standard_mix(read_documents(spark, data_dir)).taken()
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model that has learned from all but a seventh of them."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(2, 7)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every vector whose id is divisible by 100."""
+    index = build_index(usable_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet")))
+    return index.search(index.vectors.where("vec_id % 100 = 0"), k=10, ratio=index.calibrate(k=10))
