@@ -1,5 +1,6 @@
 """The part of a vector index that every task holds in memory: the centroids and a graph over them."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,6 +8,7 @@ import numpy as np
 _DEGREE = 24
 _ENTRY_POINTS = 8
 _SPLIT_STEPS = 8
+_SETTLING_STEPS = 3
 _BLOCK_ROWS = 512
 
 
@@ -15,24 +17,22 @@ def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.maximum((rows**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - 2 * rows @ others.T, 0)
 
 
-def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
-    """Up to `count` centroids of about equally many sample vectors each.
+def balanced_centroids(sample: np.ndarray, capacity: float) -> np.ndarray:
+    """The means of clusters that hold between a quarter of `capacity` and all of it.
 
-    The sample is split in two by k-means again and again, and each side gets centroids in
-    proportion to its size. Dense regions thus get many, where plain k-means would give them one.
+    The sample is split in two again and again, by k-means that leaves each side a quarter at least.
+    Dense regions thus get many centroids, where plain k-means would give them one.
     """
     mean = sample.mean(axis=0, keepdims=True)
-    if count == 1:
+    if len(sample) <= max(capacity, 1):
         return mean
-    along = sample @ (sample[squared_distances(sample, mean).argmax()] - mean[0])
-    side = along > along.mean()
+    poles, quarter = np.stack([mean[0], sample[squared_distances(sample, mean).argmax()]]), math.ceil(len(sample) / 4)
     for _ in range(_SPLIT_STEPS):
-        if side.all() or not side.any():
-            return mean
-        halves = sample[~side], sample[side]
-        side = squared_distances(sample, np.stack([half.mean(axis=0) for half in halves])).argmin(axis=1) == 1
-    first = min(max(round(count * len(halves[0]) / len(sample)), 1), count - 1)
-    return np.concatenate([balanced_centroids(halves[0], first), balanced_centroids(halves[1], count - first)])
+        leaning = np.diff(squared_distances(sample, poles))[:, 0]
+        cut = np.clip((leaning < 0).sum(), quarter, len(sample) - quarter)
+        halves = np.split(sample[leaning.argsort(kind="stable")], [cut])
+        poles = np.stack([half.mean(axis=0) for half in halves])
+    return np.concatenate([balanced_centroids(half, capacity) for half in halves])
 
 
 @dataclass(frozen=True)
@@ -44,8 +44,10 @@ class CentroidGraph:
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int) -> "CentroidGraph":
-        """Cluster the sample. Only centroids that are the nearest of some vector stay, so no list is empty."""
-        centroids = balanced_centroids(sample, lists)
+        """Find about `lists` centroids. Each is the nearest of some sample vector, so no list is empty."""
+        centroids = balanced_centroids(sample, 1.4 * len(sample) / lists)
+        for _ in range(_SETTLING_STEPS):
+            centroids = _settled(sample, centroids)
         centroids = centroids[np.unique(_nearest(sample, centroids, 1)[0])]
         ring = np.roll(np.arange(len(centroids)), -1)
         return cls(centroids, np.column_stack([_nearest(centroids, centroids, _DEGREE + 1)[0], ring]))
@@ -77,6 +79,13 @@ class CentroidGraph:
         return np.flatnonzero(selected)
 
 
+def _settled(sample: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Move each centroid to the mean of its nearest vectors, which the splits may have put on other sides."""
+    nearest = _nearest(sample, centroids, 1)[0][:, 0]
+    _, members, sizes = np.unique(nearest, return_inverse=True, return_counts=True)
+    return np.stack([np.bincount(members, component) / sizes for component in sample.T], axis=1)
+
+
 def _nearest(vectors: np.ndarray, centroids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The nearest centroids of each vector, nearest first, and their squared distances."""
     nearest, distances = [], []

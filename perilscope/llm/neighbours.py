@@ -92,7 +92,7 @@ def build_index(vectors: DataFrame, max_lists: int = 8192, max_replicas: int = 4
 
     Args:
         vectors: The result of `usable_vectors`.
-        max_lists: Bounds the centroids, and their sample to `SAMPLE_PER_LIST` times as many vectors.
+        max_lists: The most lists to aim for. Centroids are fitted on `SAMPLE_PER_LIST` vectors each.
         max_replicas: The most lists that hold one vector.
         closure: A further list gets a vector if its centroid is within this ratio of the nearest.
     """
