@@ -28,7 +28,7 @@ ENDING_CLASSES = 256
 FAR_CLASSES = 32
 
 _MAX_LISTED_WORD_BYTES = 1024
-_TRIGRAMS_PER_TRAINER = 500_000
+TRIGRAMS_PER_TRAINER = 500_000
 _MAX_TRAINERS = 64
 
 _SUMS_TYPE = """struct<n_tokens: long, n_listed: long, listed_counts: double, class_score: double,
@@ -94,7 +94,7 @@ def train_language_model(
 
     trigrams = texts.mapInArrow(partial(_count_trigrams, lexicon, masses), "trigram long, n long")
     trigrams = stage(trigrams.groupBy("trigram").agg(F.sum("n").alias("n")))
-    trainers = min(_MAX_TRAINERS, math.ceil(trigrams.count() / _TRIGRAMS_PER_TRAINER))
+    trainers = min(_MAX_TRAINERS, math.ceil(trigrams.count() / TRIGRAMS_PER_TRAINER))
     network = LogBilinear.untrained(masses / masses.sum(), dimensions, seed)
     for epoch in range(epochs if trainers else 0):
         shares = trigrams.repartitionById(trainers, F.pmod(F.hash("trigram"), F.lit(trainers)))

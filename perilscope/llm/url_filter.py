@@ -148,10 +148,10 @@ def _spelling_features() -> list[Column]:
     depths = [count("host", "[^.]+"), count("path", "[^/]+")]
     digit_ratios = [count(part, "[0-9]") / F.greatest(F.length(part), F.lit(1)) for part in ("url", "host", "path")]
     signs = [count("query", "[^&]+"), count("query", "=[^&]"), count("host", "-"), count("url", "%")]
-    return [*lengths, *depths, *digit_ratios, *signs, _entropy("url"), _entropy("host")]
+    return [*lengths, *depths, *digit_ratios, *signs, entropy("url"), entropy("host")]
 
 
-def _entropy(part: str) -> Column:
+def entropy(part: str) -> Column:
     """Bits a character, by the shares of the characters in the string itself."""
     characters = f"array_distinct(regexp_extract_all({part}, '(?s).', 0))"
     shares = f"transform({characters}, c -> 1 - length(replace({part}, c)) / length({part}))"
