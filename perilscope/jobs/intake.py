@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from perilscope.operators.quality import check_events, count_violations
-from perilscope.runtime import concurrently
-from perilscope.sources.csv_exports import parse_export_lines, read_export_lines, rejected_lines
+from perilscope.runtime import concurrently, stage
+from perilscope.sources.csv_exports import parse_export_lines, read_export_lines, rejected_lines, without_sound_texts
 
 
 def scan_exports(spark: SparkSession, exports_path: str, quarantine_path: str) -> DataFrame:
     """Parse CSV exports, overwrite the quarantine with the rejected lines, and return all lines."""
-    parsed = parse_export_lines(read_export_lines(spark, exports_path))
+    parsed = stage(without_sound_texts(parse_export_lines(read_export_lines(spark, exports_path))))
     rejected_lines(parsed).write.parquet(quarantine_path, mode="overwrite")
     return parsed.drop("line_no", "line_text")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from perilscope.functions.building import evaluated_once, nested_literal, quoted
 from perilscope.functions.patterns import WORD_CHARACTERS, longest_name_pattern
-from perilscope.runtime import materialize
+from perilscope.runtime import lookup_join, stage
 
 # A list within both limits travels to the executors inside the plan.
 MAX_INLINE_NAMES = 10_000
@@ -89,6 +89,7 @@ def _index_by_hit(listed: list[Row], whole_words: bool) -> dict:
 def _match_by_join(rows: DataFrame, text: Column, names: DataFrame, whole_words: bool) -> DataFrame:
     """Pair each distinct text with the names whose first characters it holds, and verify them."""
     width = min(_MAX_ANCHOR_LENGTH, names.agg(F.min(F.length("name"))).first()[0])
+    columns = [quoted(name) for name in rows.columns]
     rows = rows.withColumn("_searched", text)
     anchors = F.expr(
         f"array_distinct(transform(sequence(1, greatest(length(_searched) - {width} + 1, 1)), "
@@ -108,5 +109,6 @@ def _match_by_join(rows: DataFrame, text: Column, names: DataFrame, whole_words:
         .groupBy("country", "_searched")
         .agg(F.sort_array(F.collect_set("entry")).alias("_found"))
     )
-    joined = rows.join(materialize(found), ["country", "_searched"], "left")
-    return joined.select(*map(quoted, rows.columns), "_found").drop("_searched")
+    key = F.struct("country", "_searched").alias("_key")
+    found = stage(found.select(key, "_found"))
+    return lookup_join(rows.select("*", key), found, "_key", F.struct(*columns), "left").select(*columns, "_found")

@@ -1,17 +1,18 @@
-"""Row-by-row cleaning of the event log. Nothing here aggregates, so it also runs on streams."""
+"""Row-by-row cleaning of the event log. Nothing here aggregates, so it can run batch by batch."""
 
+from dataclasses import replace
 from functools import reduce
 from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilscope.config import DAMAGE, MEASURES, RAW_DAMAGE, RAW_MEASURES, CleaningProfile
+from perilscope.config import DAMAGE, MEASURES, RAW_DAMAGE, RAW_MEASURES, CleaningProfile, Settings
 from perilscope.functions.building import nested_literal
 from perilscope.functions.numbers import finite, parse_number
 from perilscope.functions.text import normalize_label
 from perilscope.operators.matching import find_mentions
-from perilscope.runtime import spread
+from perilscope.runtime import stage
 from perilscope.sources.schemas import EVENT_LABELS, require_columns
 
 KEPT = "kept"
@@ -23,7 +24,7 @@ def tag_states(events: DataFrame, states: DataFrame) -> DataFrame:
     A name may stand anywhere in the text, in any case. The array is in order of `match_priority`.
     """
     names = states.selectExpr("country", "state AS name", "struct(match_priority, state) AS entry")
-    tagged = find_mentions(spread(events), F.col("location"), names, into="matched_states")
+    tagged = find_mentions(events, F.col("location"), names, into="matched_states")
     return tagged.withColumn("matched_states", F.expr("matched_states.state"))
 
 
@@ -105,3 +106,11 @@ def select_events(events: DataFrame, states: DataFrame, profile: CleaningProfile
     )
     placed = tagged.selectExpr("*", f"explode({chosen}) AS state")
     return parse_measures(placed).withColumn("disaster_type", hazard_label(profile))
+
+
+def select_for_both_runs(events: DataFrame, states: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """The selected events of the historical and of the budget run, from one staged pass over the log."""
+    labelled = events.withColumn("_exact_label", F.col("disaster_type"))
+    either = stage(select_events(labelled, states, replace(settings.budget_profile, single_state=False)))
+    historical = filter_labels(either.withColumn("disaster_type", F.col("_exact_label")), settings.historical_profile)
+    return historical.drop("_exact_label"), either.where("size(matched_states) = 1").drop("_exact_label")

@@ -19,9 +19,6 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 
 _FIELD_BYTES = 16
 
-# Inputs of this size are worth more tasks than the one per 4 MB that Spark gives them.
-_SPREAD_BYTES = range(2**20, 16 * 2**20)
-
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session suited to the jobs. They also run in any session of the caller's own."""
@@ -31,7 +28,6 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-        "spark.sql.variant.allowDuplicateKeys": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -108,15 +104,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a small input among the cores before costly work per row. Large ones are left alone."""
-    if rows.isStreaming:
-        return rows
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, 2 * size // _SPREAD_BYTES.start)
-    return rows.repartition(tasks) if size in _SPREAD_BYTES else rows
-
-
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that each mean much work. Adaptive execution would pack them by bytes alone."""
     return rows.repartition(shuffle_partitions(rows), *keys)

@@ -113,6 +113,11 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def without_sound_texts(parsed: DataFrame) -> DataFrame:
+    """Keep the text only of the lines that gave no event, so that storing parsed lines costs less."""
+    return parsed.withColumn("line_text", F.expr("IF(status = 'ok', NULL, line_text)"))
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that gave no event, with their place, their text and the reason."""
     return parsed.where("status != 'ok'").select("file_name", "line_no", "line_text", "status")

@@ -1,9 +1,13 @@
 """File-system calls that go through Hadoop, so that they work on any storage Spark can read."""
 
 import re
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -52,13 +56,38 @@ def as_stream_source(spark: SparkSession, path: str) -> str:
     return f"{folder}{slash}{{{name}}}"
 
 
-def stored_columns(scan: DataFrame) -> list[str]:
-    """The columns of the first file of a Parquet scan. Reading its footer here takes no Spark job."""
-    spark, paths = scan.sparkSession, scan._jdf.inputFiles()
-    if not paths:
-        return []
+def stored_columns(spark: SparkSession, uri: str) -> list[str]:
+    """The columns of one Parquet file. Reading its footer here takes no Spark job."""
     parquet = spark._jvm.org.apache.parquet.hadoop
-    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(paths[0]))
+    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
     source = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
     with closing(parquet.ParquetFileReader.open(source)) as reader:
         return [field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()]
+
+
+def files_lacking(spark: SparkSession, path: str, required: Sequence[str]) -> Iterator[tuple[str, list[str]]]:
+    """The Parquet files under `path` that lack required columns, each with those that it lacks.
+
+    Tasks read the footers with PyArrow. The files that they cannot clear, be it that PyArrow does
+    not reach their storage, are looked at again through Hadoop.
+    """
+
+    def lacking(uri: str, stored: list[str]) -> list[str]:
+        return [name for name in required if name not in stored and f"/{name}=" not in uri]
+
+    def is_doubtful(uri: str) -> bool:
+        try:
+            storage, name = FileSystem.from_uri(uri)
+            return bool(lacking(uri, pq.read_schema(name, filesystem=storage).names))
+        except (OSError, pa.ArrowException):
+            return True
+
+    def doubtful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(map(is_doubtful, batch["uri"].to_pylist()), pa.bool_()))
+
+    uris = spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS uri")
+    suspects = uris.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(doubtful, uris.schema)
+    for (uri,) in suspects.collect():
+        if missing := lacking(uri, stored_columns(spark, uri)):
+            yield uri, missing

@@ -95,9 +95,11 @@ def with_result_types(rows: DataFrame) -> DataFrame:
 class MissingColumnsError(ValueError):
     """An input lacks columns that a job needs."""
 
+    def __init__(self, source: str, missing: Iterable[str]) -> None:
+        super().__init__(f"{source} lacks required columns: {', '.join(missing)}")
+
 
 def require_columns(rows: DataFrame, required: Iterable[str], source: str) -> None:
     """Raise `MissingColumnsError`, naming `source`, unless `rows` has all the required columns."""
-    missing = [name for name in required if name not in rows.columns]
-    if missing:
-        raise MissingColumnsError(f"{source} lacks required columns: {', '.join(missing)}")
+    if missing := [name for name in required if name not in rows.columns]:
+        raise MissingColumnsError(source, missing)

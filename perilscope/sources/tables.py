@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 from perilscope.functions.csv_fields import null_if_missing
 from perilscope.functions.numbers import parse_number, parse_whole_number
 from perilscope.functions.text import snake_case
+from perilscope.runtime import broadcast_if_small, stage
 from perilscope.sources import files, schemas
+from perilscope.sources.csv_records import read_records
 
 
 def read_table(
@@ -20,32 +22,42 @@ def read_table(
 ) -> DataFrame:
     """Read Parquet with declared types, keeping any further columns as they are stored.
 
-    Spark would fill a declared but absent column with nulls, so the stored columns are checked
-    against `required` (by default all declared ones) first.
+    Spark would fill a declared but absent column with nulls, so the columns of every file are
+    checked against `required` (by default all declared ones) first.
     """
+    required = schema.names if required is None else required
     declared = spark.read.schema(schema).parquet(path)
-    if files.stored_columns(declared) == schema.names:
+    uris = declared._jdf.inputFiles()
+    for uri, missing in files.files_lacking(spark, path, required) if len(uris) > 1 else ():
+        raise schemas.MissingColumnsError(uri, missing)
+    if uris and files.stored_columns(spark, uris[0]) == schema.names:
         return declared
     stored = spark.read.parquet(path)
-    schemas.require_columns(stored, schema.names if required is None else required, path)
+    schemas.require_columns(stored, required, path)
     fields = [schema[field.name] if field.name in schema.names else field for field in stored.schema]
     return spark.read.schema(StructType(fields)).parquet(path)
 
 
-def read_event_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_event_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files of one layout as an event log, with every column under its snake-case name.
 
-    Args:
-        spark: The session.
-        path: A file, folder or glob. Files whose headers differ make the read fail.
-        multi_line: Allow line breaks inside quotes. Turn it off to let Spark split large files.
+    `path` is a file, folder or glob. Large files are read in many tasks, line breaks inside quotes
+    are kept, and files whose headers differ make the read fail.
     """
-    text = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
-    names = [snake_case(heading) for heading in text.columns]
+    layout = spark.read.csv(path, header=True, escape='"', multiLine=True)
+    names = [snake_case(heading) for heading in layout.columns]
     if colliding := sorted(name for name, count in Counter(names).items() if count > 1):
         raise ValueError(f"Several headings of {path} have the same clean name: {colliding}")
-    events = text.toDF(*names).withColumns({name: null_if_missing(name) for name in names})
-    schemas.require_columns(events, schemas.REQUIRED_EVENT_COLUMNS, path)
+    layout = layout.toDF(*names)
+    schemas.require_columns(layout, schemas.REQUIRED_EVENT_COLUMNS, path)
+
+    fields = F.from_csv("text", layout.schema.toDDL(), {"escape": '"'}).alias("fields")
+    records = read_records(spark, path)
+    headers = stage(records.groupBy("file").agg(F.expr("min(struct(place, text)) AS first")).select("first.*"))
+    if headers.select(fields).distinct().count() > 1:
+        raise ValueError(f"The files of {path} have different headers")
+    rows = records.join(broadcast_if_small(headers.select("place")), "place", "left_anti").select(fields)
+    events = rows.select("fields.*").withColumns({name: null_if_missing(name) for name in names})
 
     typed = {
         "event_id": F.col("event_id").try_cast("long"),
