@@ -13,9 +13,9 @@ TEST_YEARS = range(2016, 2026)
 
 
 def _test_years_from(year: str, test_years: range) -> Column:
-    """A generator of the test years that are not before the SQL expression `year`."""
+    """An array of the test years that are not before the SQL expression `year`."""
     years = ", ".join(map(str, test_years))
-    return F.expr(f"explode(slice(array({years}), greatest({year} - {test_years[0]}, 0) + 1, {len(test_years)}))")
+    return F.expr(f"slice(array({years}), greatest({year} - {test_years[0]}, 0) + 1, {len(test_years)})")
 
 
 def backtest_budget(
@@ -24,7 +24,8 @@ def backtest_budget(
     """For each of successive years, the calm-weather reserve from the years before and the outcome.
 
     The log is tallied once, with all years before the first test in one era. Each test year then
-    fills gaps and takes medians from the eras before it alone.
+    fills gaps and takes medians from the eras before it alone. An era is repeated for its test
+    years only after it has been narrowed to band sums and the values around the medians.
     """
     dated = selected.where(F.col(YEAR) <= test_years[-1])
     eras = dated.withColumn("era", F.greatest(YEAR, F.lit(test_years[0] - 1)))
@@ -53,7 +54,7 @@ def backtest_budget(
 def years_known_by(yearly: DataFrame, test_years: range = TEST_YEARS) -> DataFrame:
     """Repeat each row of `events_per_year` for every `test_year` that is not before its own."""
     known = yearly.where(F.col(YEAR) <= test_years[-1])
-    return known.withColumn("test_year", _test_years_from(f"greatest({YEAR}, 0)", test_years))
+    return known.withColumn("test_year", F.explode(_test_years_from(f"greatest({YEAR}, 0)", test_years)))
 
 
 def backtest_occurrence(known: DataFrame, *features: Column) -> DataFrame:

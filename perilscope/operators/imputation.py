@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from perilscope.config import MEASURES, PAIR, CleaningProfile
 from perilscope.functions.building import quoted
-from perilscope.operators.quantiles import KNOWN_WEIGHT, narrow_tally, partition_by, weighted_quantile
+from perilscope.operators.quantiles import narrow_to_quantiles, unfold, weighted_quantile
 from perilscope.operators.selection import select_events
-from perilscope.runtime import broadcast_if_small, materialize
+from perilscope.runtime import broadcast_if_small, materialize, stage
 
 YEAR = "start_year"
 
@@ -37,42 +37,6 @@ def of_measure(measure: str, expression: str) -> Column:
     return F.expr(f"max({expression}) FILTER (WHERE measure = '{measure}')")
 
 
-def _choose_median_bands(bands: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """For `narrow_tally`: keep all years, and the bands that can hold a pair's or the overall median.
-
-    A pair's median lies between the bands of its two middle values, and so will its filled gaps.
-    Counting the gaps in the first and in the last of these bands brackets the overall median.
-    """
-    pair, whole = partition_by([*scope, *PAIR, "measure"]), partition_by([*scope, "measure"])
-    through = f"sum({KNOWN_WEIGHT}) OVER ({pair} ORDER BY band)"
-    middle = f"(sum({KNOWN_WEIGHT}) OVER ({pair}) + 1) / 2"
-    gaps = f"sum(weight - {KNOWN_WEIGHT}) OVER ({pair})"
-    at_most_through = f"sum(early_weight) OVER ({whole} ORDER BY band)"
-    at_least_before = f"sum(late_weight) OVER ({whole} ORDER BY band RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    load = f"""
-        CASE
-            WHEN measure = '{YEAR}' THEN 0
-            WHEN sum(early_weight) OVER ({whole}) / 2 BETWEEN coalesce({at_least_before}, 0) AND {at_most_through}
-                THEN sum(band_size) OVER ({whole} ORDER BY band RANGE CURRENT ROW)
-            WHEN holds_lower OR holds_upper THEN band_size
-        END
-    """
-    return (
-        bands.selectExpr(
-            "*",
-            f"floor({middle}) BETWEEN {through} - {KNOWN_WEIGHT} + 1 AND {through} AS holds_lower",
-            f"ceil({middle}) BETWEEN {through} - {KNOWN_WEIGHT} + 1 AND {through} AS holds_upper",
-            f"{gaps} AS gaps",
-        )
-        .selectExpr(
-            "*",
-            f"{KNOWN_WEIGHT} + IF(holds_lower, gaps, 0) AS early_weight",
-            f"{KNOWN_WEIGHT} + IF(holds_upper, gaps, 0) AS late_weight",
-        )
-        .selectExpr(*bands.columns, f"{load} AS load")
-    )
-
-
 def describe_measures(tally: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Reduce a stored or materialized tally to one row per pair and measure.
 
@@ -82,12 +46,14 @@ def describe_measures(tally: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
     Args:
         tally: One or several results of `tally_events`.
-        scope: Columns that divide the tally into parts with a median of all events each.
+        scope: Columns that divide the tally into parts with a median of all events each. A row
+            belongs to several parts if such a column is an array.
     """
     keys = [*scope, *PAIR, "measure"]
     is_year = f"measure = '{YEAR}'"
     amounts = tally.selectExpr(*keys, "value", "weight", "value * weight AS amount")
-    narrowed = narrow_tally(amounts, keys, lambda bands: _choose_median_bands(bands, scope))
+    measures = amounts.where(f"NOT {is_year}")
+    narrowed = narrow_to_quantiles(measures, keys, [0.5]).union(unfold(amounts.where(is_year), keys))
     pairs = materialize(
         narrowed.groupBy(*keys).agg(
             F.expr("sum(IF(value IS NULL, 0, weight)) AS known_count"),
@@ -102,13 +68,11 @@ def describe_measures(tally: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
     # The overall median is taken after the first step, so each pair's median counts once per gap.
     whole = [*scope, "measure"]
-    overall = (
-        narrowed.select(*whole, "value", "weight")
-        .unionByName(pairs.selectExpr(*whole, "pair_median AS value", "missing_count AS weight"))
-        .where(f"value IS NOT NULL AND weight > 0 AND NOT {is_year}")
-        .groupBy(*whole)
-        .agg(weighted_quantile(0.5).alias("overall_median"))
-    )
+    arrays = {key: F.array(key) for key in scope if tally.schema[key].dataType != pairs.schema[key].dataType}
+    gaps = pairs.selectExpr(*whole, "pair_median AS value", "missing_count AS weight").withColumns(arrays)
+    filled = measures.select(gaps.columns).union(gaps).where("value IS NOT NULL AND weight > 0").where(f"NOT {is_year}")
+    median = weighted_quantile(0.5).alias("overall_median")
+    overall = narrow_to_quantiles(filled, whole, [0.5]).groupBy(*whole).agg(median)
     return pairs.join(overall, whole, "left").selectExpr(
         "* EXCEPT (overall_median)", "coalesce(pair_median, overall_median) AS fill_value"
     )
@@ -127,7 +91,8 @@ def fill_measures(events: DataFrame, described: DataFrame) -> DataFrame:
 
 
 def impute(selected: DataFrame) -> DataFrame:
-    """Fill the gaps of selected events, reading them once for the medians and once for the rows."""
+    """Fill the gaps of selected events. They are staged, since the medians and the rows both need them."""
+    selected = stage(selected)
     return fill_measures(selected, describe_measures(materialize(tally_events(selected, MEASURES))))
 
 

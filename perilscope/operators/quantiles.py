@@ -5,10 +5,11 @@ A *tally* has group keys, a `value` and a `weight` that says how often the value
 narrowed: values far from the wanted ranks are merged into bands, which moves no rank.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from perilscope.runtime import broadcast_if_small, materialize
 
@@ -22,7 +23,7 @@ _RESOLUTIONS = (2**3, 2**13, 2**23, 2**33, 2**43)
 _LOG_OFFSET = 746
 
 # SQL for the weight of a band's known values.
-KNOWN_WEIGHT = "IF(band IS NULL, 0, weight)"
+_KNOWN_WEIGHT = "IF(band IS NULL, 0, weight)"
 
 
 def tally_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -37,45 +38,58 @@ def weighted_quantile(fraction: float) -> Column:
 
 
 def narrow_to_quantiles(tally: DataFrame, keys: Sequence[str], fractions: Sequence[float]) -> DataFrame:
-    """Bound the values per group of a tally without changing its quantiles at `fractions`."""
-    group = partition_by(keys)
-    through = f"sum({KNOWN_WEIGHT}) OVER ({group} ORDER BY band)"
-    places = (f"{fraction!r}D * (sum({KNOWN_WEIGHT}) OVER ({group}) - 1)" for fraction in fractions)
-    wanted = " OR ".join(f"{place} BETWEEN {through} - weight - 1 AND {through}" for place in places)
-    return narrow_tally(tally, keys, lambda bands: bands.selectExpr("*", f"IF({wanted}, band_size, NULL) AS load"))
+    """Bound the values per group of a tally without changing its quantiles at `fractions`.
 
-
-def narrow_tally(tally: DataFrame, keys: Sequence[str], choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Merge the rows of a large tally into logarithmic bands, except in the bands that are chosen.
-
-    Only band sums are shuffled. While a chosen band is still too full, it is divided more finely.
+    The rows of a large tally are merged into logarithmic bands, except in the bands that hold a
+    wanted rank. Only band sums are shuffled. While such a band is too full, it is divided more finely.
 
     Args:
         tally: A stored or materialized tally. Further columns are summed when rows are merged.
-        keys: The group columns, which must not be null.
-        choose: Adds `load` to the sums per group and `band`, each over `band_size` rows: null to
-            merge the band, or else how many rows will meet in one task if it is kept.
+        keys: The group columns, which must not be null. A key that is an array puts its row into
+            the group of each element. Rows are repeated for that only once they are narrowed.
+        fractions: The quantiles that must stay exact.
     """
-    if tally.count() <= MAX_EXACT_VALUES:
-        return tally
-    columns = tally.columns
-    sums = [F.sum(name).alias(name) for name in columns if name not in (*keys, "value")]
-    for resolution in _RESOLUTIONS:
-        banded = tally.selectExpr("*", f"{_band(resolution)} AS band")
-        bands = banded.groupBy(*keys, "band").agg(F.expr("min(value) AS value"), F.expr("count(*) AS band_size"), *sums)
-        bands = materialize(choose(bands).withColumn("kept", F.expr("band IS NOT NULL AND load IS NOT NULL")))
-        kept = broadcast_if_small(bands.where("kept").select(*keys, "band"))
-        tally = materialize(
-            banded.join(kept, [*keys, "band"], "left_semi")
-            .select(columns)
-            .unionByName(bands.where("NOT kept").select(columns))
-        )
-        if bands.where(f"kept AND load > {MAX_EXACT_VALUES}").isEmpty():
-            break
-    return tally
-
-
-def partition_by(keys: Sequence[str]) -> str:
+    if tally.count() > MAX_EXACT_VALUES:
+        for resolution in _RESOLUTIONS:
+            tally, fullest_band = _merge_unwanted_bands(tally, keys, fractions, resolution)
+            if fullest_band <= MAX_EXACT_VALUES:
+                break
+    return unfold(tally, keys)
+
+
+def unfold(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Repeat each row for every element of those `keys` that are arrays."""
+    for key in keys:
+        if isinstance(rows.schema[key].dataType, ArrayType):
+            rows = rows.withColumn(key, F.explode(key))
+    return rows
+
+
+def _merge_unwanted_bands(
+    tally: DataFrame, keys: Sequence[str], fractions: Sequence[float], resolution: int
+) -> tuple[DataFrame, int]:
+    """The narrowed tally, and the most rows that a group has in one of its wanted bands."""
+    banded = tally.selectExpr("*", f"{_band(resolution)} AS band")
+    sums = [F.sum(name).alias(name) for name in tally.columns if name not in (*keys, "value")]
+    bands = banded.groupBy(*keys, "band").agg(F.expr("min(value) AS value"), F.expr("count(*) AS band_size"), *sums)
+
+    group = _partition_by(keys)
+    in_band = f"OVER ({group} ORDER BY band RANGE CURRENT ROW)"
+    through = f"sum({_KNOWN_WEIGHT}) OVER ({group} ORDER BY band)"
+    places = (f"{fraction!r}D * (sum({_KNOWN_WEIGHT}) OVER ({group}) - 1)" for fraction in fractions)
+    wanted = " OR ".join(f"{place} BETWEEN {through} - sum(weight) {in_band} - 1 AND {through}" for place in places)
+    loads = unfold(bands.withColumn("sums", F.struct("*")), keys).selectExpr(
+        "sums", f"IF(band IS NOT NULL AND ({wanted}), sum(band_size) {in_band}, 0) AS load"
+    )
+    bands = materialize(loads.groupBy("sums").agg(F.max("load").alias("load")).select("sums.*", "load"))
+
+    kept = broadcast_if_small(bands.where("load > 0").select(*keys, "band"))
+    exact = banded.join(kept, [*keys, "band"], "left_semi").select(tally.columns)
+    narrowed = materialize(exact.union(bands.where("load = 0").select(tally.columns)))
+    return narrowed, bands.agg(F.max("load")).first()[0]
+
+
+def _partition_by(keys: Sequence[str]) -> str:
     """The SQL clause that partitions a window by `keys`, of which there may be none."""
     return f"PARTITION BY {', '.join(keys)}" if keys else ""
 

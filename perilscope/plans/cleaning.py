@@ -8,7 +8,7 @@ from perilscope.jobs.intake import scan_exports, validate_log
 from perilscope.jobs.revisions import EventLog
 from perilscope.operators import imputation, quality, selection
 from perilscope.operators.ranking import first_rows
-from perilscope.runtime import materialize, scratch_folder, stage
+from perilscope.runtime import materialize, scratch_folder
 from perilscope.sources.csv_exports import clean_headings
 from perilscope.sources.tables import Tables
 
@@ -16,8 +16,7 @@ _ESSENTIALS = ("event_id", *PAIR, "start_year", *MEASURES)
 
 
 def _clean_essentials(tables: Tables, profile: CleaningProfile) -> DataFrame:
-    """So few columns are cheaper to stage than to tag and parse twice."""
-    return imputation.impute(stage(selection.select_events(tables.events, tables.states, profile).select(*_ESSENTIALS)))
+    return imputation.impute(selection.select_events(tables.events, tables.states, profile).select(*_ESSENTIALS))
 
 
 def scan_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from perilscope.config import AFFECTED, DAMAGE
-from perilscope.operators import quantiles
+from perilscope.operators import imputation, quantiles
+from perilscope.operators.backtest import backtest_budget
 from perilscope.operators.baseline import pair_baseline
 from perilscope.sources.schemas import DOUBLE, INT, TEXT, schema_of
 from tests.support import assert_same_rows, frame
@@ -63,3 +64,38 @@ def test_narrowing_keeps_both_steps_of_the_filling(spark):
 
     schema = schema_of(trial=INT, state=TEXT, disaster_type=TEXT, start_year=INT, **{DAMAGE: DOUBLE, AFFECTED: DOUBLE})
     assert_same_rows(pair_baseline(frame(spark, schema, rows), [DAMAGE, AFFECTED], scope=["trial"]), expected)
+
+
+@pytest.fixture
+def group_sizes(monkeypatch):
+    """The largest group that enters each percentile of the filling."""
+    sizes = []
+
+    def narrow_and_measure(tally, keys, fractions):
+        narrowed = quantiles.narrow_to_quantiles(tally, keys, fractions)
+        sizes.append(max(row["count"] for row in narrowed.groupBy(*keys).count().collect()))
+        return narrowed
+
+    monkeypatch.setattr(imputation, "narrow_to_quantiles", narrow_and_measure)
+    return sizes
+
+
+def closely_spaced_pairs(spark):
+    """400 pairs of 15 values between 1000 and 1006, and one pair without any."""
+    known = spark.range(6000).selectExpr("string(id % 400) AS state", "2014 + id % 7 AS year", "1000 + id / 1000 AS x")
+    events = known.union(spark.range(1).selectExpr("'none'", "2014", "NULL"))
+    return events.selectExpr("state", "'flood' AS disaster_type", "int(year) AS start_year", f"x AS {DAMAGE}")
+
+
+def test_the_overall_median_of_many_closely_spaced_pairs_takes_few_rows(spark, group_sizes):
+    baseline = pair_baseline(closely_spaced_pairs(spark), [DAMAGE])
+    assert baseline.where("state = 'none'").first().avg_damage == pytest.approx(1002.9995, rel=1e-14)
+    assert len(group_sizes) == 2 and max(group_sizes) < 250
+
+
+def test_a_backtest_repeats_only_narrowed_rows(spark, monkeypatch, group_sizes):
+    narrowed = backtest_budget(closely_spaced_pairs(spark)).collect()
+    assert max(group_sizes) < 1000
+    monkeypatch.setattr(quantiles, "MAX_EXACT_VALUES", 10**6)
+    assert_same_rows(narrowed, backtest_budget(closely_spaced_pairs(spark)))
+    assert max(group_sizes) == 6000
