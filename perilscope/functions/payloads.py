@@ -1,7 +1,7 @@
 """Read the list of 3-hour entries out of a forecast response.
 
-Nearly all payloads fit a fixed schema and are read with it. The rest are read again as variants,
-which is slower but keeps every value's JSON type, so that one odd entry does not spoil the others.
+Nearly all payloads fit a fixed schema and are read with it. The rest are read again value by
+value, which is slower but keeps one odd entry from spoiling the others.
 """
 
 from pyspark.sql import Column
@@ -14,12 +14,14 @@ _SEALED = """concat('{"parts":[', payload, ',{"seal":', xxhash64(payload), '}]}'
 _ENTRY = "struct<dt: double, main: struct<temp: double>, wind: struct<speed: double>, rain: struct<`3h`: double>>"
 _SCHEMA = f"parts array<struct<list: array<{_ENTRY}>, seal: bigint>>, misfit string"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+_STRICT_SQL = f"map{sum(_STRICT.items(), ())}"
 
 
-def _number(path: str) -> str:
-    """SQL for the JSON number at a path of the variant `entry`; null for anything else."""
-    kind = f"schema_of_variant(try_variant_get(entry, '{path}'))"
-    return f"IF({kind} IN ('STRING', 'BOOLEAN'), NULL, try_variant_get(entry, '{path}', 'double'))"
+def _value(path: str, kind: str = "double") -> str:
+    """SQL for the value at a path of the JSON text `entry`; null unless it is of that kind."""
+    for name in reversed(path.split(".")):
+        kind = f"struct<{name}: {kind}>"
+    return f"from_json(entry, '{kind}', {_STRICT_SQL}).{path}"
 
 
 _TYPED_SLOTS = """
@@ -33,18 +35,20 @@ _TYPED_SLOTS = """
         )
     )
 """
-_VARIANT_SLOTS = f"""
+# Entries are taken as text. Escaped quotes go first, so that a string cannot pass for an object.
+_WITHOUT_INNER_QUOTES = rf"""regexp_replace({_SEALED}, r'\\(?:\\|"|u0022)', '_')"""
+_LOOSE_SCHEMA = "parts array<struct<list: array<string>, seal: bigint>>"
+_LOOSE_SLOTS = f"""
     transform(
-        IF(
-            try_variant_get(try_parse_json({_SEALED}), '$.parts[1].seal', 'bigint') = xxhash64(payload),
-            try_variant_get(try_parse_json(payload), '$.list', 'array<variant>'),
-            NULL
-        ),
+        transform(
+            array(from_json({_WITHOUT_INNER_QUOTES}, '{_LOOSE_SCHEMA}', {_STRICT_SQL}).parts),
+            parts -> IF(get(parts, 1).seal = xxhash64(payload), get(parts, 0).list, NULL)
+        )[0],
         entry -> struct(
-            {_number("$.dt")} AS dt,
-            {_number("$.main.temp")} AS temp_c,
-            {_number("$.wind.speed")} AS wind_speed,
-            IF(try_variant_get(entry, '$.rain.3h', 'string') IS NULL, 0, {_number("$.rain.3h")}) AS rain_3h
+            {_value("dt")} AS dt,
+            {_value("main.temp")} AS temp_c,
+            {_value("wind.speed")} AS wind_speed,
+            IF({_value("rain.`3h`", "string")} IS NULL, 0, {_value("rain.`3h`")}) AS rain_3h
         )
     )
 """
@@ -61,4 +65,4 @@ def payload_slots() -> Column:
     Each has `dt`, `temp_c`, `wind_speed` and `rain_3h`. A value is null where it is not a JSON
     number, except that absent or null rain is 0.
     """
-    return F.expr(f"IF(parsed.misfit IS NULL, {_TYPED_SLOTS}, {_VARIANT_SLOTS})")
+    return F.expr(f"IF(parsed.misfit IS NULL, {_TYPED_SLOTS}, {_LOOSE_SLOTS})")

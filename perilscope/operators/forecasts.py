@@ -9,6 +9,7 @@ from perilscope.functions.building import evaluated_once
 from perilscope.functions.dates import from_epoch_seconds
 from perilscope.functions.payloads import parse_payload, payload_slots
 from perilscope.operators.ranking import latest_per
+from perilscope.runtime import broadcast_if_small, stage
 from perilscope.sources.schemas import FORECASTS
 
 SLOTS_PER_DAY = 8
@@ -54,15 +55,18 @@ def _rounded_total(field: str, divisor: str = "1") -> str:
 
 
 def distinct_fetches(fetches: DataFrame) -> DataFrame:
-    """Each fetch once, however often it landed."""
-    return fetches.select(FORECASTS.names).distinct()
+    """Each fetch once. Repeated ids are found without the payloads, and only theirs are shuffled."""
+    fetches = fetches.select(FORECASTS.names)
+    repeated = broadcast_if_small(stage(fetches.groupBy("fetch_id").count().where("count > 1").drop("count")))
+    copies = fetches.join(repeated, "fetch_id", "left_semi")
+    return fetches.join(repeated, "fetch_id", "left_anti").union(copies.distinct())
 
 
 def summarise_fetches(fetches: DataFrame) -> DataFrame:
     """Reduce each row of a batch or stream to its `status` and the weather of its first day.
 
     The first eight entries count, by position; fewer are not scaled up. The weather is null
-    unless the status is `ok`.
+    unless the status is `ok`. Copies of a fetch give equal rows, which are cheap to drop afterwards.
     """
     first_day = _decode(fetches).withColumn("slots", F.slice("slots", 1, SLOTS_PER_DAY))
     return first_day.selectExpr(
@@ -114,4 +118,4 @@ def latest_forecasts(fetches: DataFrame, states: DataFrame, per: Sequence[Column
         latest = fetches.join(winners, "fetch_id", "left_semi")
     else:
         latest = fetches.where(f"fetch_id IN ({', '.join(ids)})" if ids else "false")
-    return summarise_fetches(distinct_fetches(latest))
+    return summarise_fetches(latest).distinct()

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from perilscope.config import DEFAULT_FALLBACK, FallbackWeather
 from perilscope.functions.numbers import clip
-from perilscope.operators.forecasts import distinct_fetches, latest_forecasts, latest_per_city, summarise_fetches
+from perilscope.operators.forecasts import latest_forecasts, latest_per_city, summarise_fetches
+from perilscope.runtime import broadcast_if_small
 
 WEATHER = ("avg_temp", "total_rain_24h", "avg_wind")
 
@@ -70,7 +71,8 @@ def state_weather(
 
 def last_usable_weather(states: DataFrame, fetches: DataFrame) -> DataFrame:
     """Like `state_weather`, but a state falls back only if its capital never had a usable fetch."""
-    usable = summarise_fetches(distinct_fetches(fetches)).where("status = 'ok'")
+    at_capitals = fetches.join(broadcast_if_small(states.select("city")), "city", "left_semi")
+    usable = summarise_fetches(at_capitals).where("status = 'ok'")
     return weather_from_summaries(states, latest_per_city(usable))
 
 

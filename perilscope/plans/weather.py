@@ -12,7 +12,7 @@ from perilscope.sources.versioned import VersionedTable
 
 def forecast_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetch's status, and its temperature, rain and wind over the next 24 hours."""
-    return forecasts.summarise_fetches(forecasts.distinct_fetches(Tables(spark, data_dir).forecasts))
+    return forecasts.summarise_fetches(Tables(spark, data_dir).forecasts).distinct()
 
 
 def forecast_slots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide how the queries scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -47,8 +48,19 @@ def test_tagging_needs_no_join_and_no_python(spark, data_dir, plan):
 
 def test_filters_do_not_repeat_costly_expressions(tables, plan):
     assert plan(without_state(tables.events, tables.states)).count("regexp_extract_all") == 1
-    assert plan(summarise_fetches(tables.forecasts).where("status = 'ok' AND avg_temp > 0")).count("from_json") == 1
+    usable = summarise_fetches(tables.forecasts).where("status = 'ok' AND avg_temp > 0")
+    assert plan(usable).count("from_json") == plan(summarise_fetches(tables.forecasts)).count("from_json")
+    assert plan(usable).count("StructField(misfit") == 1
 
 
 def test_the_ids_of_the_latest_fetches_reach_the_scan(spark, data_dir, plan):
     assert "PushedFilters: [In(fetch_id" in plan(weather.state_weather(spark, data_dir))
+
+
+def test_no_payload_is_shuffled_to_drop_the_copies_of_a_fetch(spark, data_dir, plan):
+    [shuffled] = re.findall(r"\) Exchange\nInput .*", plan(weather.forecast_24h(spark, data_dir)))
+    assert "fetch_id" in shuffled and "payload" not in shuffled
+
+
+def test_a_log_of_a_few_megabytes_gets_the_plan_of_a_large_one(spark, data_dir, plan):
+    assert "Exchange" not in plan(cleaning.tag_event_states(spark, str(Path(data_dir).with_name("sf0.1"))))

@@ -6,7 +6,7 @@ import pytest
 from perilscope.operators import forecasts
 from perilscope.operators.weather import ANOMALIES, state_weather
 from perilscope.sources.schemas import FORECASTS, STATES
-from tests.support import assert_same_rows, by_key, fetch, frame, slot, state, time
+from tests.support import assert_same_rows, by_key, fetch, frame, session_settings, slot, state, time
 
 SOUND = json.dumps({"list": [slot()]})
 
@@ -31,6 +31,8 @@ BROKEN = [
     json.dumps({"list": json.dumps([slot()])}),
     [],
     [None],
+    [json.dumps(slot())],
+    json.dumps({"list": [json.dumps(slot())]}).replace('\\"', "\\u0022"),
     [7],
     [slot(), slot(temp=None)],
     [slot(temp="20")],
@@ -64,6 +66,13 @@ def test_the_first_eight_entries_are_summarised_in_exact_decimals(spark):
     assert summarise(spark, [payload for payload, _ in cases]) == [("ok", *summary) for _, summary in cases]
 
 
+def test_a_repeated_further_key_and_an_odd_later_entry_do_not_matter_in_any_session(spark):
+    payload = json.dumps({"cod": 'a "b" \\', "list": [slot(rain=1)] * 8 + [5]}).replace("{", '{"cod": 1, ', 1)
+    for allowed in (False, True):
+        with session_settings(spark, {"spark.sql.variant.allowDuplicateKeys": allowed}):
+            assert summarise(spark, [payload]) == [("ok", 8, 20, 8, 3)]
+
+
 def test_slots_cover_all_entries_of_each_usable_fetch_once(spark):
     entries = [slot(dt=3600, rain=2.5)] * 8 + [slot(temp="hot", rain="wet", dt="noon"), 5]
     rows = [fetch(1, entries), fetch(1, entries), fetch(2, entries, status=404), fetch(3, entries, status=None)]
