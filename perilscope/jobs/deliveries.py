@@ -1,6 +1,7 @@
 """Keep vulnerability scores exact as deliveries of events arrive, reading each delivery once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from perilscope.config import DEFAULT_SETTINGS, MEASURES, PAIR, Settings
 from perilscope.operators.baseline import summarise_pairs
@@ -10,7 +11,7 @@ from perilscope.operators.vulnerability import SCORE_COLUMNS, score_vulnerabilit
 from perilscope.sources.schemas import DOUBLE, LONG, TEXT, schema_of
 from perilscope.sources.versioned import VersionedTable
 
-_TALLY = schema_of(state=TEXT, disaster_type=TEXT, measure=TEXT, value=DOUBLE, weight=LONG)
+_TALLY = schema_of(delivery=TEXT, state=TEXT, disaster_type=TEXT, measure=TEXT, value=DOUBLE, weight=LONG)
 
 
 class IncrementalScores:
@@ -35,9 +36,9 @@ class IncrementalScores:
 
     def apply(self, delivery: str, events: DataFrame) -> None:
         """Take in a delivery under its name. Steps already finished for that name are skipped."""
-        if self.tally.version(delivery) is None:
-            selected = select_events(events, self.states, self.profile)
-            self.tally.append(tally_events(selected, [*MEASURES, YEAR]), delivery)
+        if self.tally.read().where(F.col("delivery") == delivery).isEmpty():
+            tally = tally_events(select_events(events, self.states, self.profile), [*MEASURES, YEAR])
+            self.tally.append(tally.withColumn("delivery", F.lit(delivery)), delivery)
         if self.scores.version(delivery) is None:
             baseline = summarise_pairs(describe_measures(self.tally.read()))
             self.scores.upsert(score_vulnerability(baseline, self.weights).select(*SCORE_COLUMNS), delivery)

@@ -1,10 +1,13 @@
 """A Parquet table that changes by whole folders, so that readers never see half a write.
 
-Every write goes to a new folder, `<number>-<kind>-<label>`, and counts once Spark has left its
-`_SUCCESS` file there. A stopped write leaves the table as it was. Nothing is changed in place or
-deleted. A table has one writer at a time.
+Every write goes to a new numbered folder and counts once Spark has left its `_SUCCESS` file there.
+A stopped write leaves the table as it was. Nothing is changed in place or deleted. A table has one
+writer at a time. Folders are nested by hundreds, so that finding the current ones lists few others.
 """
 
+import math
+from collections.abc import Callable, Iterator
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,14 +18,15 @@ from perilscope.functions.building import quoted
 from perilscope.sources import files
 from perilscope.sources.schemas import BOOLEAN, LONG, schema_of
 
-_FULL, _ADDED, _CHANGED = "full", "added", "changed"
+_FULL, _ADDED, _MERGED, _CHANGED = "full", "added", "merged", "changed"
 _CHANGE_COLUMNS = schema_of(_number=LONG, _deleted=BOOLEAN)
 
 
 class Version(NamedTuple):
-    """One finished write."""
+    """One finished write, which takes the place of all earlier ones from number `since` on."""
 
     number: int
+    since: int
     kind: str
     label: str
     path: str
@@ -32,7 +36,8 @@ class VersionedTable:
     """A table that can be replaced, and either appended to or upserted by its keys.
 
     An upsert writes only the changed rows, which are laid over the others on reading. After
-    `compact_after` upserts the table is written in full again.
+    `compact_after` upserts the table is written in full again. As many appends are merged into one
+    folder, as many of those into one again, and so on, which rewrites each row only a few times.
     """
 
     def __init__(
@@ -50,49 +55,54 @@ class VersionedTable:
         self.compact_after = compact_after
 
     def versions(self) -> list[Version]:
-        """The finished writes, oldest first."""
-        markers = files.find(self.spark, self.path, "*/_SUCCESS")
-        return [self._describe(marker.removesuffix("/_SUCCESS")) for marker in markers]
+        """All finished writes, oldest first."""
+        return list(self._newest_first())[::-1]
 
     def version(self, label: str) -> Version | None:
         """The last finished write with this label, if there is one."""
-        return {version.label: version for version in self.versions()}.get(label)
+        return next((version for version in self._newest_first() if version.label == label), None)
+
+    def last_label(self) -> str | None:
+        """The label of the last finished write, if there is one."""
+        return next((version.label for version in self._newest_first()), None)
 
     def superseded(self) -> list[Version]:
         """The writes that the current content does not use, for a retention job to clear."""
-        versions = self.versions()
-        in_use = set(self._in_use(versions))
-        return [version for version in versions if version not in in_use]
+        in_use = set(self._in_use())
+        return [version for version in self.versions() if version not in in_use]
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make `rows` the table's whole content."""
-        self._write(self._conform(rows), _FULL, label)
+        self._write(self._conform(rows), _FULL, label, since=0)
 
     def append(self, rows: DataFrame, label: str) -> None:
-        """Add rows. Appending under a label again takes the place of the earlier append."""
-        self._write(self._conform(rows), _ADDED, label)
+        """Add rows. Appending under the last label again takes the place of that append."""
+        rows, last = self._conform(rows), next(self._newest_first(), None)
+        if last and (last.kind, last.label) == (_ADDED, label):
+            self._write(rows, _ADDED, label, last.since)
+        else:
+            self._merge_appends()
+            self._write(rows, _ADDED, label)
 
     def upsert(self, rows: DataFrame, label: str, delete_where: Column | None = None) -> None:
         """Put each row, one per key, in place of the key's earlier rows, or delete those."""
         deleted = F.lit(False) if delete_where is None else delete_where
         self._write(self._conform(rows, deleted.alias("_deleted")), _CHANGED, label)
-        in_use = self._in_use(self.versions())
-        if sum(version.kind == _CHANGED for version in in_use) >= self.compact_after:
+        if sum(version.kind == _CHANGED for version in self._in_use()) >= self.compact_after:
             self.replace(self.read(), label)
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The current rows, or those right after the write labelled `as_of`."""
-        versions = self.versions()
-        if as_of is not None:
-            last = {version.label: version.number for version in versions}[as_of]
-            versions = [version for version in versions if version.number <= last]
+        last = None if as_of is None else self.version(as_of)
+        if as_of is not None and last is None:
+            raise KeyError(as_of)
+        in_use = self._in_use(last.number if last else math.inf)
         if self.schema is None:
-            if not versions:
+            if not in_use:
                 raise FileNotFoundError(f"Nothing has been published at {self.path}")
-            stored = self.spark.read.parquet(files.escape_glob(versions[-1].path))
+            stored = self.spark.read.parquet(files.escape_glob(in_use[0].path))
             self.schema = stored.drop(*_CHANGE_COLUMNS.names).schema
 
-        in_use = self._in_use(versions)
         changed = [version.path for version in in_use if version.kind == _CHANGED]
         plain = [version.path for version in in_use if version.kind != _CHANGED]
         if not changed:
@@ -113,25 +123,51 @@ class VersionedTable:
             self.schema = rows.schema
         return rows.select(*map(quoted, self.schema.names), *extra)
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
+    def _merge_appends(self) -> None:
+        def level(version: Version) -> int:
+            return int(math.log(version.number - version.since + 1, self.compact_after))
+
+        while in_use := [version for version in self._in_use() if version.kind != _FULL]:
+            peers = list(takewhile(lambda version: level(version) <= level(in_use[0]), in_use))
+            if len(peers) < self.compact_after:
+                return
+            rows = self._load([version.path for version in peers], self.schema)
+            self._write(rows, _MERGED, peers[0].label, peers[-1].since)
+
+    def _write(self, rows: DataFrame, kind: str, label: str, since: int | None = None) -> None:
         if not label.replace("-", "").replace("_", "").isalnum():
             raise ValueError(f"A label may hold only letters, digits, '-' and '_', not {label!r}")
-        begun = files.find(self.spark, self.path, "[0-9]*")
-        number = self._describe(begun[-1]).number + 1 if begun else 0
+        number = next((self._describe(path).number + 1 for path in self._folders("[0-9]*")), 0)
         if kind == _CHANGED:
             rows = rows.withColumn("_number", F.lit(number).cast(LONG))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{number:010d}-{kind}-{label}")
+        name = f"{number:010d}-{number if since is None else since}-{kind}-{label}"
+        writer.parquet(f"{self.path}/{number - number % 10_000:010d}/{number - number % 100:010d}/{name}")
 
-    @staticmethod
-    def _describe(path: str) -> Version:
-        number, kind, label = path.rsplit("/", 1)[-1].split("-", 2)
-        return Version(int(number), kind, label, path)
+    def _folders(self, pattern: str, wanted: Callable[[int], bool] = lambda _: True) -> Iterator[str]:
+        """Paths of writes, newest first. Outer folders are opened only if their first number is `wanted`."""
+
+        def within(folder: str) -> Iterator[str]:
+            inner = reversed(files.find(self.spark, folder, "[0-9]*"))
+            return (path for path in inner if wanted(int(path.rsplit("/", 1)[-1])))
+
+        for outer in within(self.path):
+            for inner in within(outer):
+                yield from reversed(files.find(self.spark, inner, pattern))
+
+    def _newest_first(self, wanted: Callable[[int], bool] = lambda _: True) -> Iterator[Version]:
+        return (self._describe(marker.removesuffix("/_SUCCESS")) for marker in self._folders("*/_SUCCESS", wanted))
+
+    def _in_use(self, up_to: float = math.inf) -> list[Version]:
+        """The writes that make up the content, newest first."""
+        in_use = []
+        for version in self._newest_first(lambda first: first <= up_to):
+            if version.number <= up_to:
+                in_use.append(version)
+                up_to = version.since - 1
+        return in_use
 
     @staticmethod
-    def _in_use(versions: list[Version]) -> list[Version]:
-        """The last full write and what followed it, with each append counted once per label."""
-        start = max((version.number for version in versions if version.kind == _FULL), default=0)
-        recent = [version for version in versions if version.number >= start]
-        appends = {version.label: version for version in recent if version.kind == _ADDED}
-        return [version for version in recent if version.kind != _ADDED] + list(appends.values())
+    def _describe(path: str) -> Version:
+        number, since, kind, label = path.rsplit("/", 1)[-1].split("-", 3)
+        return Version(int(number), int(since), kind, label, path)

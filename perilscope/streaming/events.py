@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from perilscope.config import BUDGET_PROFILE, MEASURES, PAIR, RAW_DAMAGE, CleaningProfile
 from perilscope.functions.numbers import parse_number
-from perilscope.operators.baseline import occurrence_rates
+from perilscope.operators.baseline import occurrence_rates, with_poisson_rate
 from perilscope.operators.selection import (
     KEPT,
     cleaning_outcome,
@@ -73,28 +73,32 @@ class EventIntake(StreamJob):
         facts = ", ".join(f"{name}, {name} IS NULL" for name in EVENTS.names)
         digest = (f"xxhash64({half}, {facts}) AS digest_{half}" for half in (1, 2))
         digested = arrivals.selectExpr("event_id", *REQUIRED_EVENT_COLUMNS, *digest)
-        kept = F.col("outcome") == KEPT
-        return (
-            parse_measures(tag_states(once_per(digested, "event_id", "digest_1", "digest_2"), self.states))
-            .withColumn("outcome", cleaning_outcome(self.profile))
-            .withColumn("state", F.when(kept, F.get("matched_states", 0)))
-            .withColumn("disaster_type", F.when(kept, hazard_label(self.profile)))
-            .select(ROUTED_EVENTS.names)
-        )
+        return once_per(digested, "event_id", "digest_1", "digest_2")
 
     def publish(self, batch: DataFrame, label: str) -> None:
+        # Tagging with a long list of states takes a join, which only a finished batch allows.
+        kept = F.col("outcome") == KEPT
         with cached(batch):
-            self.accepted.append(batch.where(F.col("outcome") == KEPT), label)
-            self.rejected.append(batch.where(F.col("outcome") != KEPT), label)
+            routed = (
+                parse_measures(tag_states(batch, self.states))
+                .withColumn("outcome", cleaning_outcome(self.profile))
+                .withColumn("state", F.when(kept, F.get("matched_states", 0)))
+                .withColumn("disaster_type", F.when(kept, hazard_label(self.profile)))
+                .select(ROUTED_EVENTS.names)
+            )
+            with cached(routed):
+                self.accepted.append(routed.where(kept), label)
+                self.rejected.append(routed.where(~kept), label)
 
     def result(self) -> DataFrame:
         return self.accepted.read().unionByName(self.rejected.read())
 
 
 class OccurrenceRates(StreamJob):
-    """Keep each pair's event rate and yearly probability current. The state is one row per pair."""
+    """Keep each pair's event rate and yearly probability current. The `rates` table is all its state."""
 
     source_schema = EVENTS
+    output_mode = "append"
 
     def __init__(
         self, spark: SparkSession, folder: str, states: DataFrame, profile: CleaningProfile = BUDGET_PROFILE
@@ -105,10 +109,20 @@ class OccurrenceRates(StreamJob):
         self.rates = VersionedTable(spark, f"{folder}/rates", OCCURRENCE_RATES, keys=PAIR)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return occurrence_rates(select_events(arrivals, self.states, self.profile))
+        return arrivals.select(*REQUIRED_EVENT_COLUMNS)
 
     def publish(self, batch: DataFrame, label: str) -> None:
-        self.rates.upsert(batch, label)
+        if self.rates.last_label() == label:
+            return
+        earlier = self.rates.read().select(*PAIR, F.struct("*").alias("earlier"))
+        arrived = occurrence_rates(select_events(batch, self.states, self.profile))
+        together = arrived.join(earlier, list(PAIR), "left").selectExpr(
+            *PAIR,
+            "total_events + coalesce(earlier.total_events, 0) AS total_events",
+            "least(first_year, earlier.first_year) AS first_year",
+            "greatest(last_year, earlier.last_year) AS last_year",
+        )
+        self.rates.upsert(with_poisson_rate(together), label)
 
     def result(self) -> DataFrame:
         return self.rates.read()

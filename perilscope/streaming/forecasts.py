@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from perilscope.config import DEFAULT_FALLBACK, DEFAULT_SETTINGS, PAIR, FallbackWeather, Settings
 from perilscope.operators.budget import budget_baseline, recommend_budget
-from perilscope.operators.forecasts import SLOTS_PER_DAY, distinct_fetches, latest_per_city, summarise_fetches
+from perilscope.operators.forecasts import SLOTS_PER_DAY, latest_per_city, summarise_fetches
 from perilscope.operators.weather import ANOMALIES, WEATHER, severity_by_hazard, weather_from_summaries
 from perilscope.runtime import broadcast_if_small, concurrently
 from perilscope.sources.schemas import BOOLEAN, DATE, DOUBLE, FORECASTS, LONG, TEXT, TIMESTAMP, schema_of
@@ -53,7 +53,7 @@ class _WeatherKeeper(StreamJob):
         self.weather = VersionedTable(spark, f"{folder}/weather", STATE_WEATHER, keys=("state",))
 
     def prepare(self) -> None:
-        if not self.weather.versions():
+        if self.weather.last_label() is None:
             no_fetches = summarise_fetches(self.spark.range(0).to(FORECASTS))
             self.weather.replace(weather_from_summaries(self.states, no_fetches, self.fallback), "fallback")
 
@@ -74,8 +74,8 @@ class StateWeather(_WeatherKeeper):
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", UNUSABLE_FETCHES, keys=("fetch_id",))
 
     def publish(self, batch: DataFrame, label: str) -> None:
-        with cached(summarise_fetches(distinct_fetches(batch))) as summaries:
-            self.quarantine.upsert(summaries.where("status != 'ok'"), label)
+        with cached(summarise_fetches(batch)) as summaries:
+            self.quarantine.upsert(summaries.where("status != 'ok'").distinct(), label)
             self._advance_weather(latest_per_city(summaries), label)
 
     def result(self) -> DataFrame:
@@ -100,7 +100,7 @@ class BudgetRefresh(_WeatherKeeper):
         self.budget = VersionedTable(spark, f"{folder}/budget")
 
     def prepare(self) -> None:
-        if not self.budget.versions():
+        if self.budget.last_label() is None:
             concurrently(self.spark, super().prepare, self.refresh_baseline)
             self._replace_budget("fallback")
 
@@ -130,7 +130,7 @@ class FeedHealth(StreamJob):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return (
-            summarise_fetches(once_per(arrivals, "fetch_id"))
+            once_per(summarise_fetches(arrivals).drop(*WEATHER), "fetch_id")
             .groupBy("city", F.to_date("fetched_at").alias("fetch_date"))
             .agg(
                 F.expr("count(*) AS fetch_count"),
@@ -152,13 +152,12 @@ class FeedHealth(StreamJob):
 class WeatherAlerts(StreamJob):
     """Chain severe forecasts at most `gap_hours` apart into episodes per state and hazard.
 
-    The state holds one row per fixed period of that length, whose alerts always share an episode.
-    So it grows with the calendar and not with the feed. The episodes are chained from it anew in
-    each batch, which lets a late alert unite two of them.
+    A batch's alerts are chained to the stored episodes around them, so a late one can unite two.
+    Only the episodes that they touch are written.
     """
 
     source_schema = FORECASTS
-    output_mode = "complete"
+    output_mode = "append"
 
     def __init__(
         self, spark: SparkSession, folder: str, states: DataFrame, threshold: float = 0.5, gap_hours: int = 12
@@ -167,38 +166,48 @@ class WeatherAlerts(StreamJob):
         self.states = states
         self.threshold = threshold
         self.gap = f"{gap_hours} hours"
-        self.episodes = VersionedTable(spark, f"{folder}/episodes", ALERT_EPISODES)
+        self.episodes = VersionedTable(spark, f"{folder}/episodes", ALERT_EPISODES, keys=(*PAIR, "first_alert_at"))
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         # An unusable fetch has no weather, so it has no severity and raises no alert.
-        forecasts = summarise_fetches(once_per(arrivals, "fetch_id"))
-        return (
-            severity_by_hazard(forecasts.join(broadcast_if_small(self.states), "city"))
-            .where(F.col("severity") >= self.threshold)
-            .groupBy(*PAIR, F.window("fetched_at", self.gap))
-            .agg(
-                F.min("fetched_at").alias("first_alert_at"),
-                F.max("fetched_at").alias("last_alert_at"),
-                F.count("*").alias("alert_count"),
-                F.max("severity").alias("peak_severity"),
-            )
-        )
+        forecasts = summarise_fetches(arrivals).join(broadcast_if_small(self.states), "city")
+        alerts = severity_by_hazard(forecasts).where(F.col("severity") >= self.threshold)
+        return once_per(alerts.select("fetch_id", *PAIR, "fetched_at", "severity"), "fetch_id", *PAIR)
 
     def publish(self, batch: DataFrame, label: str) -> None:
-        in_order = Window.partitionBy(*PAIR).orderBy("first_alert_at")
-        quiet_from = F.lag("last_alert_at").over(in_order) + F.expr(f"INTERVAL {self.gap}")
-        episodes = (
-            batch.withColumn("starts_anew", F.col("first_alert_at") > quiet_from)
-            .withColumn("episode", F.count_if("starts_anew").over(in_order))
-            .groupBy(*PAIR, "episode")
-            .agg(
-                F.min("first_alert_at").alias("first_alert_at"),
-                F.max("last_alert_at").alias("last_alert_at"),
-                F.sum("alert_count").alias("alert_count"),
-                F.max("peak_severity").alias("peak_severity"),
-            )
+        # The alerts of a fixed period as long as the gap share an episode, however many they are.
+        spans = batch.groupBy(*PAIR, F.window("fetched_at", self.gap)).agg(
+            F.min("fetched_at").alias("first_alert_at"),
+            F.max("fetched_at").alias("last_alert_at"),
+            F.count("*").alias("alert_count"),
+            F.max("severity").alias("peak_severity"),
+        )
+        with cached(spans.drop("window")) as spans:
+            if spans.count() and self.episodes.last_label() != label:
+                self.episodes.upsert(self._touched_episodes(spans), label, delete_where=~F.col("opens"))
+
+    def _touched_episodes(self, spans: DataFrame) -> DataFrame:
+        """The episodes that hold new spans, and with `opens` false the stored ones that they swallow."""
+        gap = F.expr(f"INTERVAL {self.gap}")
+        reach = spans.groupBy(*PAIR).agg(
+            (F.min("first_alert_at") - gap).alias("earliest"), (F.max("last_alert_at") + gap).alias("latest")
+        )
+        stored = self.episodes.read().join(reach, list(PAIR))
+        nearby = stored.where("last_alert_at >= earliest AND first_alert_at <= latest").select(spans.columns)
+
+        in_order = Window.partitionBy(*PAIR).orderBy("first_alert_at", "is_new")
+        quiet_from = F.max("last_alert_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + gap
+        episode = Window.partitionBy(*PAIR, "episode")
+        totals = {"last_alert_at": F.max, "alert_count": F.sum, "peak_severity": F.max}
+        return (
+            spans.withColumn("is_new", F.lit(True))
+            .union(nearby.withColumn("is_new", F.lit(False)))
+            .withColumn("opens", F.coalesce(F.col("first_alert_at") > quiet_from, F.lit(True)))
+            .withColumn("episode", F.count_if("opens").over(in_order))
+            .withColumn("touched", F.bool_or("is_new").over(episode))
+            .withColumns({name: total(name).over(episode) for name, total in totals.items()})
+            .where("touched AND (opens OR NOT is_new)")
         )
-        self.episodes.replace(episodes, label)
 
     def result(self) -> DataFrame:
         return self.episodes.read()

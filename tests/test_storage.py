@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from perilscope import runtime
+from perilscope.sources import files
 from perilscope.sources.databases import CatalogDatabase, JdbcDatabase
 from perilscope.sources.versioned import VersionedTable
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, session_settings, table
 
 
 @pytest.fixture
@@ -36,10 +37,35 @@ def test_an_append_counts_once_per_label(spark, tmp_path, rows):
     assert_same_rows(stored.read(), [(1, "a"), (1, "b")])
 
 
+def test_many_appends_are_read_from_few_folders_and_a_replay_still_counts_once(spark, tmp_path, rows):
+    stored = VersionedTable(spark, str(tmp_path), compact_after=3)
+    for number in [*range(4), 3, *range(4, 10), 9]:
+        stored.append(rows((number, "row")), f"batch{number}")
+    assert_same_rows(stored.read(), [(number, "row") for number in range(10)])
+    assert len({Path(file).parent for file in stored.read().inputFiles()}) == 2
+
+
+def test_a_write_and_a_read_list_few_of_very_many_folders(spark, tmp_path, rows, monkeypatch):
+    for number in range(10_050):
+        folder = tmp_path / f"{number // 10_000 * 10_000:010d}/{number // 100 * 100:010d}/{number:010d}-0-full-old"
+        folder.mkdir(parents=True)
+        (folder / "_SUCCESS").touch()
+    listed, find = [], files.find
+
+    def counting_find(*arguments):
+        listed.append(find(*arguments))
+        return listed[-1]
+
+    monkeypatch.setattr(files, "find", counting_find)
+    VersionedTable(spark, str(tmp_path)).replace(rows((1, "new")), "new")
+    assert_same_rows(VersionedTable(spark, str(tmp_path)).read(), [(1, "new")])
+    assert sum(map(len, listed)) < 300
+
+
 def test_an_unfinished_write_is_invisible(spark, tmp_path, rows):
     stored = VersionedTable(spark, str(tmp_path))
     stored.replace(rows((1, "old")), "first")
-    unfinished = tmp_path / "0000000001-full-second"
+    unfinished = tmp_path / "0000000000" / "0000000000" / "0000000001-0-full-second"
     unfinished.mkdir()
     (unfinished / "part-0.parquet").write_text("cut off")
     assert_same_rows(stored.read(), [(1, "old")])
@@ -82,3 +108,15 @@ def test_only_small_tables_are_marked_for_broadcast(rows, monkeypatch):
     small, wide = rows((1, "a")), rows((1, "a" * 1000))
     assert runtime.broadcast_if_small(small) is not small
     assert runtime.broadcast_if_small(wide) is wide
+
+
+def test_a_hot_key_is_split_when_its_table_is_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
+    events = spark.range(9000).selectExpr("id", "IF(id % 3 = 0, 'hot', string(id)) AS place")
+    places = table(spark, "place string, entry int", [("hot", 1), ("hot", 2), ("7", 3)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+        joined = runtime.lookup_join(events, places, "place", F.col("id"), "left")
+        loads = joined.groupBy("entry", F.spark_partition_id()).count().collect()
+    totals = {entry: sum(row["count"] for row in loads if row.entry == entry) for entry in (1, 2, 3, None)}
+    assert totals == {1: 3000, 2: 3000, 3: 1, None: 5999}
+    assert max(row["count"] for row in loads if row.entry == 1) < 1600

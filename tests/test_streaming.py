@@ -7,12 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from perilscope.sources.schemas import EVENTS
+from perilscope.operators.matching import MAX_INLINE_NAMES
+from perilscope.sources.schemas import EVENTS, STATES
 from perilscope.sources.tables import Tables
 from perilscope.streaming.events import EventIntake, OccurrenceRates, RevisionStatus
 from perilscope.streaming.forecasts import BudgetRefresh, FeedHealth, StateWeather, WeatherAlerts
 from perilscope.streaming.readings import HeavyRainfall
-from tests.support import assert_same_rows, event, fetch, frame, slot, sql_result, time, write_rows
+from tests.support import assert_same_rows, event, fetch, frame, slot, sql_result, state, time, write_rows
 
 # By the statement that gives its final result: each job, the tables it takes, and its feed.
 JOBS = {
@@ -88,6 +89,34 @@ def test_intake_drops_only_exact_copies(spark, states, tmp_path, deliver):
     assert_same_rows(job.rejected.read().select("event_id", "outcome"), [(2, "other_hazard")])
 
 
+def test_event_streams_take_a_list_of_states_too_long_for_one_pattern(spark, tmp_path, deliver):
+    listed = frame(spark, STATES, [state(f"{number:05d} Land", number) for number in range(MAX_INLINE_NAMES + 1)])
+    locations = ["upper 10000 LAND", "10000 Land", "00007 Land, 00003 Land", "nowhere"]
+    log = [event(number, location=text, year=2000 + 3 * number) for number, text in enumerate(locations)]
+    routed = deliver(EventIntake(spark, f"{tmp_path}/intake", listed), log).select("outcome", "state")
+    assert_same_rows(routed, [*[("kept", "10000 Land")] * 2, ("several_states", None), ("no_state", None)])
+    rates = deliver(OccurrenceRates(spark, f"{tmp_path}/rates", listed), [])
+    assert_same_rows(rates.drop("poisson_prob"), [("10000 Land", "flood", 2, 2000, 2003, 0.5)])
+
+
+def test_a_batch_writes_only_the_episodes_that_it_changes(spark, states, tmp_path, deliver):
+    job, wet = WeatherAlerts(spark, f"{tmp_path}/job", states), [slot(rain=27)]
+    deliver(job, [fetch(day, wet, at=f"2026-02-0{day} 12:00") for day in range(1, 10)])
+    episodes = deliver(job, [fetch(20, wet, at="2026-02-02 11:00"), fetch(21, wet, at="2026-02-08 13:00")])
+    assert sorted(row.alert_count for row in episodes.collect()) == [1] * 7 + [2] * 2
+    written = spark.read.parquet(job.episodes.versions()[-1].path).select("first_alert_at", "_deleted")
+    changes = [("2026-02-02 11:00", False), ("2026-02-02 12:00", True), ("2026-02-08 12:00", False)]
+    assert_same_rows(written, [(time(start), deleted) for start, deleted in changes])
+
+
+def test_no_payload_goes_through_python_or_into_state(spark, states, tmp_path):
+    for job in FeedHealth(spark, str(tmp_path)), WeatherAlerts(spark, str(tmp_path), states):
+        stream = job.transform(spark.readStream.schema(job.source_schema).parquet(str(tmp_path)))
+        steps = stream._jdf.queryExecution().analyzed().toString().splitlines()
+        [thinning] = [step for step in steps if "MapInArrow" in step]
+        assert "fetch_id" in thinning and "payload" not in thinning
+
+
 def test_a_late_alert_unites_two_episodes(spark, states, tmp_path, deliver):
     job = WeatherAlerts(spark, f"{tmp_path}/job", states)
     wet = [slot(rain=27)]
