@@ -2,20 +2,31 @@
 
 A location is a series of clauses such as `A, B districts (S province)`: a list of places, and
 perhaps a second list in brackets. The wording and the brackets say what a place is, which is how
-districts missing from the gazetteer are found.
+districts missing from the gazetteer are found. Where the wording leaves it open, a name is taken
+for what it is in the rest of the log.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from perilscope.functions.building import quoted
 from perilscope.operators.locations import one_edit_from_states
 from perilscope.operators.matching import find_mentions
-from perilscope.runtime import broadcast_if_small, fan_out, materialize, stage
+from perilscope.runtime import broadcast_if_small, fan_out, lookup_join, materialize, stage
 
 # Words that say what the places before them are.
 DISTRICT_WORDS = ("districts", "district")
 STATE_WORDS = ("provinces", "province", "states", "state")
 
+# Words that make a place too vague or too small to be a district, unless the gazetteer lists it.
+VAGUE_WORDS = (
+    "all area areas border camp countrywide entire many multiple nationwide offshore other others parts region "
+    "regions several some statewide unknown unspecified various village villages ward whole widespread"
+).split()
+
+# A name that stands beside more states than this is no district of them.
+MAX_HOME_STATES = 3
+
 # Signs that divide a location, and the control characters that stand in for them within known names.
 _DIVIDERS = " ,;()/&."
 _STAND_INS = "\x01\x02\x03\x04\x05\x06\x07\x08"
@@ -24,8 +35,10 @@ _KIND_WORD = rf"(?<![^ ])({'|'.join(DISTRICT_WORDS + STATE_WORDS)})(?![^ ,/&.])"
 _CLAUSE = r"[^;()]*\([^;()]*\)?|[^;()]+"
 _LIST_UP_TO_KIND_WORD = rf".+?(?:{_KIND_WORD}|$)"
 _BETWEEN_PLACES = r"[,/&]|(?<![^ ])and(?![^ ])"
+_VAGUE = rf"[0-9]|(?<![^ ])(?:{'|'.join(VAGUE_WORDS)})(?![^ ])"
 
-_LOCATION = ("country", "location")
+# Entries carry a digest of their country and location instead of its text.
+_LOCATION = "_location"
 
 
 def _known_names(states: DataFrame, places: DataFrame) -> DataFrame:
@@ -56,6 +69,7 @@ def _split_places(texts: DataFrame) -> DataFrame:
         .select("*", F.posexplode(F.split("clause", "[()]")).alias("side", "part"))
         .select("*", pieces("part", _LIST_UP_TO_KIND_WORD).alias("listing_no", "listing"))
         .withColumn("kind_word", F.regexp_extract("listing", _KIND_WORD, 1))
+        .withColumn("listed_places", F.size(places))
         .select("*", F.posexplode(places).alias("place_no", "place"))
         .withColumn("place", F.translate(F.btrim("place", F.lit(" .")), _STAND_INS, _DIVIDERS))
         .where(F.col("place").rlike(r"\p{L}"))
@@ -81,11 +95,14 @@ def _look_up(places: DataFrame) -> DataFrame:
     )
     as_district = likeliest("known.kind = 'district' AND known.name = place")
     return places.selectExpr(
-        *_LOCATION,
+        _LOCATION,
+        "country",
         "struct(clause_no, side, listing_no, place_no) AS position",
         "place",
         f"kind_word IN {DISTRICT_WORDS} AS called_district",
         f"kind_word IN {STATE_WORDS} AS called_state",
+        f"place RLIKE r'{_VAGUE}' AS is_vague",
+        "kind_word = 'districts' AND listed_places = 1 AS describes_districts",
         f"{as_state} AS as_state",
         f"{as_district} AS as_district",
         "usual_state",
@@ -111,25 +128,46 @@ def _with_own_state(places: DataFrame, states: DataFrame) -> DataFrame:
     return joined.withColumn("own_state", F.expr(own_state))
 
 
+def _with_stated(places: DataFrame) -> DataFrame:
+    """Add the state that stands across a place's bracket, or else the only one of its clause if that ends it."""
+    clause = Window.partitionBy(_LOCATION, "position.clause_no")
+
+    def only(state: str) -> Column:
+        lowest = F.min(F.expr(state)).over(clause)
+        return F.when(lowest == F.max(F.expr(state)).over(clause), lowest)
+
+    sides = [only(f"IF(position.side = {side}, own_state, NULL)") for side in (0, 1)]
+    bracketed = F.when(F.expr("position.side = 0"), sides[1]).otherwise(sides[0])
+    trailing = F.when(F.max_by("own_state", "position").over(clause).isNotNull(), only("own_state"))
+    entry_no = F.row_number().over(Window.partitionBy(_LOCATION).orderBy("position"))
+    return places.withColumn("entry_no", entry_no).withColumns(
+        {"in_brackets": bracketed.isNotNull(), "stated": F.coalesce(bracketed, trailing)}
+    )
+
+
+def _with_usage(places: DataFrame) -> DataFrame:
+    """Add what all locations together say of each name that is neither a state nor in the gazetteer."""
+    unknown = places.where("own_state IS NULL AND as_district IS NULL AND NOT is_vague")
+    usage = unknown.groupBy("country", "place").agg(
+        F.expr("count_if((called_district OR in_brackets) AND NOT describes_districts) - count_if(called_state) votes"),
+        F.expr("size(collect_set(stated)) AS homes"),
+        F.expr("mode(stated, true) AS usual_home"),
+    )
+    usually_district = f"CASE WHEN votes < 0 OR homes > {MAX_HOME_STATES} THEN false WHEN votes > 0 THEN true END"
+    name = "struct(country, place) AS name"
+    usage = stage(usage.selectExpr(name, f"{usually_district} AS usually_district", "usual_home"))
+    return lookup_join(places.selectExpr("*", name), usage, "name", F.col(_LOCATION), "left")
+
+
 def _assign_levels(places: DataFrame) -> DataFrame:
-    """Decide what each place is and which state it lies in, from the places around it."""
-    location = Window.partitionBy(*_LOCATION)
-    in_order = location.orderBy("position")
-    clause = Window.partitionBy(*_LOCATION, "position.clause_no")
-
-    def only(state: str, over: Window) -> Column:
-        lowest = F.min(F.expr(state)).over(over)
-        return F.when(lowest == F.max(F.expr(state)).over(over), lowest)
-
-    across_bracket = F.when(
-        F.expr("position.side = 0"), only("IF(position.side = 1, own_state, NULL)", clause)
-    ).otherwise(only("IF(position.side = 0, own_state, NULL)", clause))
-    after_comma = F.when(F.count("*").over(location) == 2, F.lead("own_state").over(in_order))
+    """Decide what each place is and which state it lies in."""
     level = """
         CASE
             WHEN own_state IS NOT NULL THEN 'state'
             WHEN called_state THEN 'other'
-            WHEN called_district OR as_district IS NOT NULL OR stated IS NOT NULL THEN 'district'
+            WHEN as_district IS NOT NULL OR usually_district THEN 'district'
+            WHEN is_vague OR describes_districts THEN 'other'
+            WHEN called_district OR in_brackets OR stated IS NOT NULL AND usually_district IS NULL THEN 'district'
             ELSE 'other'
         END
     """
@@ -141,31 +179,27 @@ def _assign_levels(places: DataFrame) -> DataFrame:
             WHEN stated IS NOT NULL THEN 'stated'
             WHEN as_district IS NOT NULL THEN 'gazetteer'
             WHEN usual_state IS NOT NULL THEN 'neighbours'
+            WHEN usually_district AND usual_home IS NOT NULL THEN 'log'
         END
     """
-    return (
-        places.withColumns(
-            {"stated": F.coalesce(across_bracket, after_comma), "entry_no": F.row_number().over(in_order)}
-        )
-        .withColumn("level", F.expr(level))
-        .selectExpr(
-            *_LOCATION,
-            "entry_no",
-            "level",
-            "place AS place_text",
-            "IF(level = 'district', initcap(place), NULL) AS district",
-            "IF(level = 'district', coalesce(stated, as_district.state, usual_state), own_state) AS state",
-            f"{source} AS state_source",
-            "level = 'district' AND as_district IS NOT NULL AS in_gazetteer",
-        )
+    home = "coalesce(stated, as_district.state, usual_state, IF(usually_district, usual_home, NULL))"
+    return places.withColumn("level", F.expr(level)).selectExpr(
+        _LOCATION,
+        "entry_no",
+        "level",
+        "place AS place_text",
+        "IF(level = 'district', initcap(place), NULL) AS district",
+        f"IF(level = 'district', {home}, own_state) AS state",
+        f"{source} AS state_source",
+        "level = 'district' AND as_district IS NOT NULL AS in_gazetteer",
     )
 
 
 def _with_shares(entries: DataFrame) -> DataFrame:
     """Divide each location equally among its placed districts, at their first mention."""
-    first_mention = F.row_number().over(Window.partitionBy(*_LOCATION, "state", "district").orderBy("entry_no")) == 1
+    first_mention = F.row_number().over(Window.partitionBy(_LOCATION, "state", "district").orderBy("entry_no")) == 1
     marked = entries.withColumn("counts", first_mention & F.expr("district IS NOT NULL AND state IS NOT NULL"))
-    districts = F.count_if("counts").over(Window.partitionBy(*_LOCATION))
+    districts = F.count_if("counts").over(Window.partitionBy(_LOCATION))
     return marked.withColumn("share", F.when(F.col("counts"), 1 / districts)).drop("counts")
 
 
@@ -178,21 +212,20 @@ def parse_locations(events: DataFrame, states: DataFrame, places: DataFrame) ->
         place_text: The place as written, in lower case.
         district: The district's name in title case, whether or not it is `in_gazetteer`.
         state: The listed state that the place is or lies in, if that can be told.
-        state_source: `stated`, `former name`, `misspelling`, `gazetteer`, or `neighbours` when
-            all other known places of the location lie in that state.
+        state_source: `stated`, `former name`, `misspelling`, `gazetteer`, `neighbours` when all
+            other known places of the location lie in that state, or `log` when other locations say so.
         share: The part of the event that falls to this district; null for other entries.
     """
-    locations = fan_out(events.select(*_LOCATION).where("location IS NOT NULL").distinct(), "location")
+    digest = F.unhex(F.md5(F.to_json(F.struct("country", "location"))))
+    located = events.where("location IS NOT NULL")
+    locations = fan_out(located.select("country", "location").distinct(), "location").withColumn(_LOCATION, digest)
     texts = locations.withColumn("text", F.lower(F.regexp_replace("location", r'(?U)[\s"\\]+', " ")))
     mentioned = find_mentions(texts, F.col("text"), _known_names(states, places), whole_words=True)
     mentioned = mentioned.withColumn(
         "usual_state", F.expr("IF(size(array_distinct(mentions.state)) = 1, mentions[0].state, NULL)")
     )
     looked_up = stage(_look_up(_split_places(mentioned)))
-    entries = _with_shares(_assign_levels(_with_own_state(looked_up, states)))
-
-    # Staged entries have a known size and no partitioning, so Spark can broadcast them if they are
-    # few and split a frequent location over several tasks if they are not.
-    entries = stage(entries.withColumnsRenamed({"country": "entry_country", "location": "entry_location"}))
-    same_location = F.expr("country <=> entry_country AND location = entry_location")
-    return events.join(entries, same_location).drop("entry_country", "entry_location")
+    stated = stage(_with_stated(_with_own_state(looked_up, states)))
+    entries = stage(_with_shares(_assign_levels(_with_usage(stated))))
+    whole_event = F.struct(*map(quoted, events.columns))
+    return lookup_join(located.withColumn(_LOCATION, digest), entries, _LOCATION, whole_event).drop(_LOCATION)

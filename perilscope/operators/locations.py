@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perilscope.operators.matching import find_mentions
-from perilscope.runtime import materialize
+from perilscope.runtime import broadcast_if_small, materialize, stage
 
 
 def resolve_by_places(unmatched: DataFrame, states: DataFrame, places: DataFrame) -> DataFrame:
@@ -83,10 +83,12 @@ def misspelled_states(unmatched: DataFrame, states: DataFrame, max_words: int =
 def frequent_locations(unmatched: DataFrame, one_in: int = 200) -> DataFrame:
     """The lower-cased locations held by at least one in `one_in` events.
 
-    Frequent texts are combined before the shuffle, so the counts can be exact at no extra cost.
+    A sketch of bounded size finds candidates that include them all. Only those are counted, exactly.
     """
-    counts = materialize(
-        unmatched.groupBy(F.lower("location").alias("location_text")).agg(F.count("*").alias("approx_count"))
-    )
-    total = counts.agg(F.sum("approx_count")).scalar()
+    texts = stage(unmatched.select(F.lower("location").alias("location_text")))
+    candidates = texts.freqItems(texts.columns, support=0.5 / one_in).toDF("found")
+    candidates = materialize(candidates.selectExpr("explode(found) AS location_text"))
+    likely = texts.join(broadcast_if_small(candidates), "location_text", "left_semi")
+    counts = likely.groupBy("location_text").agg(F.count("*").alias("approx_count"))
+    total = F.lit(texts.count()).cast("long")
     return counts.withColumn("unmatched_rows", total).where(f"approx_count * {one_in} >= unmatched_rows")

@@ -1,11 +1,10 @@
 from pyspark.sql import functions as F
 
 from perilscope.operators.hierarchy import parse_locations
-from perilscope.operators.selection import parse_measures
-from perilscope.operators.vulnerability import score_districts
+from perilscope.plans.locations import district_vulnerability
 from perilscope.sources.schemas import EVENTS, PLACES, STATES
 from perilscope.sources.tables import Tables
-from tests.support import assert_same_rows, event, frame, state
+from tests.support import assert_same_rows, event, frame, state, write_rows
 
 # Made-up locations, each with the district, state and state source of its entries.
 CASES = {
@@ -31,7 +30,19 @@ CASES = {
     "\nNova,\xa0West\nAssam\t": [("Nova", "West Assam", "stated"), (None, "West Assam", "stated")],
     "Twin, Puri districts": [("Twin", "Odisha", "gazetteer"), ("Puri", "Odisha", "gazetteer")],
     "Nova and Puri districts": [("Nova", "Odisha", "neighbours"), ("Puri", "Odisha", "gazetteer")],
-    "Nova district": [("Nova", None, None)],
+    "Sola district": [("Sola", None, None)],
+    "Port Nova": [("Port Nova", "Odisha", "log")],
+    "Prima, Secunda, Assam": [("Prima", "Assam", "stated"), ("Secunda", "Assam", "stated"), (None, "Assam", "stated")],
+    "Several districts (Assam province)": [(None, None, None), (None, "Assam", "stated")],
+    "Hilly districts (Assam)": [(None, None, None), (None, "Assam", "stated")],
+    "Widespread, Odisha": [(None, None, None), (None, "Odisha", "stated")],
+    "Ward 12, Odisha": [(None, None, None), (None, "Odisha", "stated")],
+    "Bihar state": [(None, None, None)],
+    "Bihar, Assam": [(None, None, None), (None, "Assam", "stated")],
+    **{
+        f"Lowlands, {name}": [(None, None, None), (None, name, "stated")]
+        for name in ("Assam", "Odisha", "West Assam", "Hill and Dale")
+    },
     "Asam, Odisha": [(None, "Assam", "misspelling"), (None, "Odisha", "stated")],
     "Assam, Bihar": [(None, "Assam", "stated"), (None, None, None)],
     "Several provinces": [(None, None, None)],
@@ -54,20 +65,31 @@ def test_locations_are_split_by_their_wording(spark):
     assert found == CASES
 
 
-def test_districts_share_an_event_and_are_ranked_within_their_state(spark, states):
+def test_districts_share_an_event_and_are_scored_within_their_state(spark, tmp_path):
+    def flood(location, year, damage, deaths):
+        return event(1, location=location, year=year, damage=damage, total_deaths=deaths, total_affected="6")
+
     rows = [
-        event(1, location="Nova, Vetus, NOVA districts (Assam province)", damage=100),
-        event(2, location="Nova district (Assam province)", damage=70, total_deaths="4", total_affected="4"),
-        event(3, location="Nova (Odisha)", damage=7, total_deaths="1", total_affected="1"),
-        event(4, location="Assam", damage=1000),
+        flood("Nova, Vetus, NOVA districts (Assam province)", 2000, 100, "8"),
+        flood("Nova district (Assam province)", 2000, 70, "2"),
+        flood("Tertia, Assam", 2001, 90, "1"),
+        flood("Nova (Odisha)", 2000, 7, "1"),
+        flood("Assam", 2000, 1000, "9"),
+    ]
+    write_rows(tmp_path / "disaster_events.parquet", EVENTS, rows)
+    write_rows(tmp_path / "listed_states.parquet", STATES, [state("Assam"), state("Odisha", 1)])
+    write_rows(tmp_path / "place_names.parquet", PLACES, [])
+    # Nova is the most frequent in Assam, and its scaled damage, deaths and affected are 1/4, 2/3 and 1/2.
+    expected = [
+        ("Assam", "Nova", "Flood", 2, 60.0, 3.0, 4.5, 2.0, 100 * (0.6 / 4 + 0.2 * 2 / 3 + 0.2 / 2), 1.0),
+        ("Assam", "Vetus", "Flood", 1, 50.0, 4.0, 3.0, 1.0, 0.0, 2.0),
+        ("Assam", "Tertia", "Flood", 1, 90.0, 1.0, 6.0, 1.0, 0.0, 2.0),
+        ("Odisha", "Nova", "Flood", 1, 7.0, 1.0, 6.0, 1.0, 0.0, 1.0),
     ]
-    events = parse_measures(frame(spark, EVENTS, rows))
-    scores = score_districts(parse_locations(events, states, frame(spark, PLACES, [])))
-    expected = [("Assam", "Nova", 2, 60.0, 1.0), ("Assam", "Vetus", 1, 50.0, 2.0), ("Odisha", "Nova", 1, 7.0, 1.0)]
-    assert_same_rows(scores.select("state", "district", "total_events", "avg_damage", "risk_rank"), expected)
+    assert_same_rows(district_vulnerability(spark, str(tmp_path)), expected)
 
 
-def test_districts_withheld_from_the_gazetteer_are_still_placed(spark, data_dir):
+def test_districts_withheld_from_the_gazetteer_are_placed_and_few_are_invented(spark, data_dir):
     tables = Tables(spark, data_dir)
     is_withheld = (F.col("place_kind") == "district") & (F.pmod(F.xxhash64(F.lower("place_name")), 4) == 0)
     homes = tables.places.where(is_withheld).groupBy(F.lower("place_name").alias("place_text"))
@@ -81,3 +103,10 @@ def test_districts_withheld_from_the_gazetteer_are_still_placed(spark, data_dir)
     assert mentions > 100
     assert recognised >= 0.98 * mentions
     assert placed >= 0.95 * mentions
+
+    # A true district is listed, or stands before the word "district" somewhere in the log.
+    names = {row.place_name.lower() for row in tables.places.collect()}
+    for (location,) in events.where("location ILIKE '% district%'").select("location").collect():
+        names.update(" ".join(location.lower().split()).split(" district")[0].split(", "))
+    districts = [row.place_text for row in entries.where("level = 'district'").select("place_text").collect()]
+    assert sum(name not in names for name in districts) <= 0.005 * len(districts)
