@@ -13,6 +13,11 @@ def normalize_label(label: Column) -> Column:
     return F.lower(F.regexp_replace(label, r"(?U)^\s+|\s+\z", ""))
 
 
+def title_case(label: Column) -> Column:
+    """Capitalise every letter that does not follow a letter. `initcap` does so only after a space."""
+    return F.array_join(F.transform(F.split(label, r"(?<=\P{L})"), lambda word: F.initcap(word)), "")
+
+
 def is_blank(text: Column) -> Column:
     """True for null, empty text and text of Unicode white space only."""
     return text.isNull() | ~text.rlike(r"(?U)\S")

@@ -17,6 +17,7 @@ from perilscope.config import (
     Settings,
 )
 from perilscope.functions.numbers import clip, min_max_scale
+from perilscope.functions.text import title_case
 from perilscope.operators.baseline import pair_baseline, with_poisson_rate
 from perilscope.operators.selection import select_events
 from perilscope.operators.weather import state_weather, weather_severity
@@ -72,17 +73,23 @@ def with_composite_probability(pairs: DataFrame, model: BudgetModel = DEFAULT_MO
     return pairs.withColumn("composite_prob", clip(raised, upper=model.probability_cap))
 
 
+def scenario_weights(model: BudgetModel = DEFAULT_MODEL) -> tuple[Column, Column, Column]:
+    """The weights of the low, the medium and the high loss at a row's `weather_severity`."""
+    low = model.low_weight - model.low_weight_fall * F.col("weather_severity")
+    high = model.high_weight + model.high_weight_rise * F.col("weather_severity")
+    return low, 1.0 - high - low, high
+
+
 def with_reserve(pairs: DataFrame, model: BudgetModel = DEFAULT_MODEL) -> DataFrame:
     """Build up the `recommended_budget` of pairs that have a baseline and a `weather_severity`.
 
     Severe weather shifts weight from the low loss scenario to the high one. The reserve is the
     average annual loss, loaded by the spread between those two.
     """
-    damage, severity = F.col("avg_damage"), F.col("weather_severity")
+    damage = F.col("avg_damage")
     low, medium, high = (damage * size for size in (model.low_loss, model.medium_loss, model.high_loss))
-    low_weight = model.low_weight - model.low_weight_fall * severity
-    high_weight = model.high_weight + model.high_weight_rise * severity
-    expected = low_weight * low + (1.0 - high_weight - low_weight) * medium + high_weight * high
+    low_weight, medium_weight, high_weight = scenario_weights(model)
+    expected = low_weight * low + medium_weight * medium + high_weight * high
     annual_loss = F.col("composite_prob") * expected * F.col("avg_events_per_year")
     load = 1.0 + model.z_score * ((high - low) / F.expr("IF(avg_damage = 0, 1, 2 * avg_damage)"))
     return with_composite_probability(pairs, model).withColumns(
@@ -114,7 +121,7 @@ def with_priority(
     urgency = F.expr("composite_prob * recommended_budget")
     scaled = min_max_scale(urgency, Window.partitionBy(*scope), if_constant=None)
     return reserves.withColumn("priority_score", F.bround(scaled * 100.0, 1)).withColumns(
-        {"risk_tier": risk_tier(F.col("priority_score"), model), "disaster_type": F.initcap("disaster_type")}
+        {"risk_tier": risk_tier(F.col("priority_score"), model), "disaster_type": title_case(F.col("disaster_type"))}
     )
 
 
@@ -138,4 +145,21 @@ def build_budget(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The budget table from raw events and landed forecasts."""
-    return recommend_budget(*baseline_and_weather(events, states, fetches, settings), settings.model, run_time)
+    selected = select_events(events, states, settings.budget_profile)
+    return budget_of_selected(selected, states, fetches, run_time, settings)
+
+
+def budget_of_selected(
+    selected: DataFrame,
+    states: DataFrame,
+    fetches: DataFrame,
+    run_time: datetime | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """The budget table from events that the budget profile has already selected."""
+    baseline, weather = concurrently(
+        selected.sparkSession,
+        lambda: with_poisson_rate(pair_baseline(selected, [DAMAGE])),
+        lambda: materialize(state_weather(states, fetches, settings.fallback)),
+    )
+    return recommend_budget(baseline, weather, settings.model, run_time)

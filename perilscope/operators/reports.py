@@ -71,6 +71,8 @@ def percent_of_state_risk(scores: DataFrame) -> DataFrame:
 def rolling_event_count(events: DataFrame, length: int = 5, by_years: bool = False) -> DataFrame:
     """Give every event the count of its pair's last `length` events, or of as many calendar years.
 
+    An undated event lies in no calendar year, so its count by years is null.
+
     A window over the events would put a whole pair into one task. The window runs over yearly
     counts instead, which are then unfolded to one row per event in evenly spread chunks.
     """
@@ -84,7 +86,7 @@ def rolling_event_count(events: DataFrame, length: int = 5, by_years: bool = Fal
     )
     chunk_starts = f"sequence(last_place - events + 1, last_place, {ROWS_PER_CHUNK})"
     places = f"sequence(chunk, least(chunk + {ROWS_PER_CHUNK - 1}, last_place))"
-    count = "recent_events" if by_years else f"least(place, {length})"
+    count = "IF(start_year IS NULL, NULL, recent_events)" if by_years else f"least(place, {length})"
     return (
         fan_out(years.selectExpr("*", f"explode({chunk_starts}) AS chunk"), *PAIR, "chunk")
         .selectExpr("*", f"explode({places}) AS place")

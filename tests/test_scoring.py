@@ -105,7 +105,7 @@ def test_a_pair_can_be_withheld_by_place_or_by_key(spark, scores):
 
 
 @pytest.mark.parametrize(
-    ("by_years", "counts"), [(False, [1, 2, 3, 4, 5, 5, 5, 5]), (True, [1, 1, 3, 3, 3, 4, 1, 1])]
+    ("by_years", "counts"), [(False, [1, 2, 3, 4, 5, 5, 5, 5]), (True, [None, 1, 3, 3, 3, 4, 1, 1])]
 )
 def test_rolling_counts_are_unfolded_in_chunks(spark, monkeypatch, by_years, counts):
     monkeypatch.setattr(reports, "ROWS_PER_CHUNK", 2)
