@@ -18,11 +18,11 @@ from perilscope.jobs.historical import run_historical, score_countries
 from perilscope.jobs.history import BudgetHistory, TierHistory
 from perilscope.jobs.intake import validate_log
 from perilscope.jobs.refresh import run_full_refresh
-from perilscope.jobs.reporting import build_result_tables, run_reports
+from perilscope.jobs.reporting import build_result_tables, deliver_reports, load_results, read_published, stack_reports
 from perilscope.jobs.revisions import EventLog
 from perilscope.plans import all_queries
 from perilscope.runtime import build_session
-from perilscope.sources.databases import CatalogDatabase, JdbcDatabase
+from perilscope.sources.databases import CatalogDatabase, Database, JdbcDatabase
 from perilscope.sources.schemas import FORECASTS, REVISIONS
 from perilscope.sources.states import read_states
 from perilscope.sources.tables import read_events, read_table
@@ -43,6 +43,8 @@ OPTIONS = {
     "run-id": {"required": True, "help": "a name for this run; give it again to resume the run"},
     "run-dates": {"type": date.fromisoformat, "nargs": "+", "help": "days to rebuild (default: all missing ones)"},
     "country": {"help": "replace only this country's scores"},
+    "withhold-position": {"type": int, "help": "publish the scores without the pair at this place of the ranking"},
+    "withhold": {"nargs": 2, "action": "append", "metavar": ("STATE", "HAZARD"), "help": "or without this pair"},
 }
 
 STREAMS = {
@@ -80,6 +82,10 @@ class Run:
     def database(self) -> CatalogDatabase:
         return CatalogDatabase(self.spark, self.args.database)
 
+    @property
+    def target(self) -> Database:
+        return JdbcDatabase(self.spark, **json.loads(self.args.jdbc.read_text())) if self.args.jdbc else self.database
+
     @property
     def settings(self) -> Settings:
         path = self.args.settings
@@ -88,21 +94,26 @@ class Run:
 
 def historical(run: Run) -> DataFrame:
     """Publish clean events, the baseline and vulnerability scores as CSV."""
-    return run_historical(run.spark, run.args.events, run.args.states, run.args.output, run.settings)
+    args = run.args
+    paths = (args.events, args.states, args.output)
+    return run_historical(run.spark, *paths, run.settings, args.withhold_position, args.withhold or ())
 
 
 def budget(run: Run) -> DataFrame:
     """Publish the weather-adjusted budget as CSV and as a table."""
     args = run.args
-    database = JdbcDatabase(run.spark, **json.loads(args.jdbc.read_text())) if args.jdbc else run.database
     paths = (args.events, args.states, args.forecasts, args.output)
-    return run_budget(run.spark, *paths, database, args.run_time, run.settings).tiers
+    return run_budget(run.spark, *paths, run.target, args.run_time, run.settings).tiers
 
 
 def reports(run: Run) -> DataFrame:
-    """Store the four result tables, define the views and write the eight reports."""
-    tables = build_result_tables(run.events, run.states, run.forecasts, run.args.run_time, run.settings)
-    return run_reports(tables, run.database, run.args.output)
+    """Write the reports from a database, after loading published or newly computed results into it."""
+    if folders := run.args.published:
+        load_results(read_published(run.spark, *folders), run.target)
+    elif run.args.events:
+        tables = build_result_tables(run.events, run.states, run.forecasts, run.args.run_time, run.settings)
+        load_results(tables, run.target)
+    return stack_reports(deliver_reports(run.target, run.args.output)).groupBy("report_name").count()
 
 
 def refresh(run: Run) -> DataFrame:
@@ -132,7 +143,7 @@ def deliver(run: Run) -> DataFrame:
 def merge(run: Run) -> DataFrame:
     """Merge revisions into the stored log, which the first run loads from the events."""
     log = EventLog(run.spark, run.args.output)
-    if not log.table.versions():
+    if log.table.last_label() is None:
         log.load(run.events)
     log.merge(read_table(run.spark, run.args.revisions, REVISIONS))
     return log.read()
@@ -144,9 +155,9 @@ def backfill(run: Run) -> DataFrame:
     if days := run.args.run_dates:
         budgets.rebuild(run.events, run.states, run.forecasts, days)
     else:
-        days = budgets.backfill(run.events, run.states, run.forecasts)
+        budgets.backfill(run.events, run.states, run.forecasts)
     tiers = TierHistory(run.spark, f"{run.args.output}/tiers")
-    tiers.merge(budgets.read(), changed_dates=days)
+    tiers.merge(budgets.read(), complete=True)
     return tiers.read()
 
 
@@ -164,9 +175,9 @@ def query(run: Run) -> DataFrame:
 
 
 COMMANDS = {
-    historical: ("events", "states", "settings"),
+    historical: ("events", "states", "withhold-position", "withhold", "settings"),
     budget: ("events", "forecasts", "states", "database", "jdbc", "run-time", "settings"),
-    reports: ("events", "forecasts", "states", "database", "run-time", "settings"),
+    reports: ("states", "database", "jdbc", "run-time", "settings"),
     refresh: ("exports", "forecasts", "run-id", "states", "database", "run-time", "settings"),
     countries: ("events", "states", "country", "settings"),
     validate: ("events",),
@@ -189,6 +200,10 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
         for option in options:
             parsers[command].add_argument(f"--{option}", **OPTIONS[option])
 
+    results = parsers[reports].add_mutually_exclusive_group()
+    results.add_argument("--published", nargs=2, metavar=("HISTORICAL", "BUDGET"), help="load the two runs' output")
+    results.add_argument("--events", help="or compute the results from this log and --forecasts")
+    parsers[reports].add_argument("--forecasts", help=OPTIONS["forecasts"]["help"])
     parsers[stream].add_argument("name", choices=STREAMS)
     parsers[stream].add_argument("--source", required=True, help="the folder in which files arrive")
     parsers[stream].add_argument("--every", help="keep running at this interval, such as '1 minute'")
@@ -199,6 +214,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     args = parser.parse_args(argv)
     if args.command is stream and args.name == "budget" and not args.events:
         parser.error("the budget stream needs --events")
+    if args.command is reports and bool(args.events) != bool(args.forecasts):
+        parser.error("--events and --forecasts go together")
     return args
 
 

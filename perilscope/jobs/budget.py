@@ -12,7 +12,7 @@ from perilscope.operators.ranking import highest_first, with_position
 from perilscope.operators.reports import tier_summary
 from perilscope.runtime import concurrently, materialize
 from perilscope.sources.csv_files import write_csv, write_ranked_csv
-from perilscope.sources.databases import CatalogDatabase, JdbcDatabase
+from perilscope.sources.databases import Database
 from perilscope.sources.schemas import FORECASTS
 from perilscope.sources.states import read_states
 from perilscope.sources.tables import read_events, read_table
@@ -36,7 +36,7 @@ def run_budget(
     states_path: str | None,
     forecasts_path: str,
     output: str,
-    database: CatalogDatabase | JdbcDatabase,
+    database: Database,
     run_time: datetime | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> BudgetRun:

@@ -1,17 +1,20 @@
 """The historical run: clean events, a baseline and vulnerability scores."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perilscope.config import DEFAULT_SETTINGS, INDEX, MEASURES, Settings
+from perilscope.config import DEFAULT_SETTINGS, INDEX, MEASURES, PAIR, Settings
+from perilscope.functions.building import constant_rows
 from perilscope.operators.baseline import pair_baseline, summarise_pairs
 from perilscope.operators.imputation import YEAR, describe_measures, fill_measures, tally_events
 from perilscope.operators.ranking import highest_first
 from perilscope.operators.selection import select_events
-from perilscope.operators.vulnerability import SCORE_COLUMNS, score_vulnerability
-from perilscope.runtime import concurrently, materialize
+from perilscope.operators.vulnerability import SCORE_COLUMNS, score_vulnerability, withhold_pairs, withhold_position
+from perilscope.runtime import concurrently, materialize, stage
 from perilscope.sources.csv_files import read_csv, write_csv
+from perilscope.sources.partitions import replace_partitions
 from perilscope.sources.states import read_states
 from perilscope.sources.tables import read_events
 
@@ -29,11 +32,16 @@ class HistoricalTables(NamedTuple):
 def build_historical_tables(
     events: DataFrame, states: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> HistoricalTables:
-    """Derive all three results from one tally of the log, so that they agree with each other."""
-    selected = select_events(events, states, settings.historical_profile).drop("matched_states")
+    """The three results from raw events, which are tagged and parsed once."""
+    return tables_of_selected(stage(select_events(events, states, settings.historical_profile)), settings)
+
+
+def tables_of_selected(selected: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> HistoricalTables:
+    """Derive all three results from one tally of staged events, so that they agree with each other."""
+    selected = selected.drop("matched_states")
     described = materialize(describe_measures(materialize(tally_events(selected, [*MEASURES, YEAR]))))
     clean, baseline = concurrently(
-        events.sparkSession,
+        selected.sparkSession,
         lambda: fill_measures(selected, described),
         lambda: materialize(score_vulnerability(summarise_pairs(described), settings.weights)),
     )
@@ -46,10 +54,21 @@ def run_historical(
     states_path: str | None,
     output: str,
     settings: Settings = DEFAULT_SETTINGS,
+    withheld_position: int | None = None,
+    withheld_pairs: Sequence[Sequence[str]] = (),
 ) -> DataFrame:
-    """Overwrite the three results as CSV under `output`, and return the scores as published."""
+    """Overwrite the three results as CSV under `output`, and return the scores as published.
+
+    The scores can be published without the pair at one place of the ranking, and without pairs
+    given as state and hazard. The other two results keep those, and nothing is scored again.
+    """
     events, states = read_events(spark, events_path), read_states(spark, states_path)
     clean, baseline, scores = build_historical_tables(events, states, settings)
+    if withheld_position is not None:
+        scores = withhold_position(scores, withheld_position)
+    if withheld_pairs:
+        pairs = [dict(zip(PAIR, pair, strict=True)) for pair in withheld_pairs]
+        scores = withhold_pairs(scores, constant_rows(spark, pairs, "state string, disaster_type string"))
     concurrently(
         spark,
         lambda: write_csv(clean, f"{output}/disaster_events_clean"),
@@ -68,6 +87,8 @@ def score_countries(events: DataFrame, states: DataFrame, output: str, settings:
     selected = select_events(events, states, settings.historical_profile)
     baseline = score_vulnerability(pair_baseline(selected, scope=scope), settings.weights, scope)
     scores = baseline.select(*scope, *SCORE_COLUMNS)
-    writer = scores.write.option("partitionOverwriteMode", "static" if settings.country is None else "dynamic")
-    writer.parquet(output, mode="overwrite", partitionBy=scope)
+    if settings.country is None:
+        scores.write.option("partitionOverwriteMode", "static").parquet(output, mode="overwrite", partitionBy=scope)
+    else:
+        replace_partitions(scores, output, "country", [settings.country])
     return events.sparkSession.read.schema(scores.schema).parquet(output).select(scores.columns)

@@ -1,6 +1,5 @@
 """Stored histories of the budget: by day, and by the periods that a pair spent in one tier."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +12,12 @@ from perilscope.operators.history import (
     TIER_PERIODS,
     daily_budgets,
     daily_weather,
-    extend_tier_periods,
     fetch_dates,
+    tier_periods,
 )
 from perilscope.runtime import concurrently, materialize
 from perilscope.sources import files
+from perilscope.sources.partitions import replace_partitions
 from perilscope.sources.versioned import VersionedTable
 
 
@@ -41,8 +41,7 @@ class BudgetHistory:
             lambda: budget_baseline(events, states, self.settings.budget_profile),
             lambda: materialize(daily_weather(states, fetches, run_dates, self.settings.fallback)),
         )
-        writer = daily_budgets(baseline, weather, self.settings.model).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy="run_date")
+        replace_partitions(daily_budgets(baseline, weather, self.settings.model), self.path, "run_date", run_dates)
 
     def backfill(self, events: DataFrame, states: DataFrame, fetches: DataFrame) -> list[date]:
         """Rebuild the days of the forecast archive that are not stored yet, and return them."""
@@ -62,20 +61,22 @@ class TierHistory:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = VersionedTable(spark, path, TIER_PERIODS, keys=(*PAIR, "valid_from"))
 
-    def merge(self, budgets: DataFrame, changed_dates: Sequence[date] = ()) -> None:
-        """Extend or close current periods and open new ones, for days after the last one merged.
+    def merge(self, budgets: DataFrame, complete: bool = False) -> None:
+        """Merge the budgets of any run dates, be they new, late or merged before.
 
-        If `changed_dates` reach back before that, all periods are worked out anew from `budgets`,
-        which must then hold every day.
+        The stored periods know their run dates, so nothing else need be remembered between merges.
+        Only periods that change are written. If `budgets` is `complete`, other dates are forgotten.
         """
-        current = self.table.read().where("valid_to IS NULL")
-        last_merged = current.agg(F.max("last_run_date")).first()[0]
-        if last_merged is None or any(day <= last_merged for day in changed_dates):
-            self.table.replace(extend_tier_periods(current.where("false"), budgets), "all-days")
-        else:
-            new_days = budgets.where(F.col("run_date") > last_merged.isoformat())
-            self.table.upsert(extend_tier_periods(current, new_days), "new-days")
+        stored = self.table.read()
+        days = budgets.select(*PAIR, "risk_tier", "run_date", "recommended_budget")
+        if not complete:
+            known = stored.select(*PAIR, "risk_tier", F.inline("runs"))
+            days = days.unionByName(known.join(days.select("run_date").distinct(), "run_date", "left_anti"))
+        periods = materialize(tier_periods(days))
+        changed = periods.subtract(stored).withColumn("ended", F.lit(False))
+        ended = stored.join(periods, self.table.keys, "left_anti").withColumn("ended", F.lit(True))
+        self.table.upsert(changed.unionByName(ended), "days", delete_where=F.col("ended"))
 
     def read(self) -> DataFrame:
         """All periods. A period ends the day its successor begins; the current one has no end."""
-        return self.table.read().drop("last_run_date")
+        return self.table.read().drop("runs")

@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 
 from perilscope.config import DEFAULT_SETTINGS, Settings
 from perilscope.jobs.budget import BUDGET_TABLE
-from perilscope.jobs.historical import HistoricalTables, build_historical_tables
+from perilscope.jobs.historical import HistoricalTables, tables_of_selected
 from perilscope.jobs.reporting import define_views
-from perilscope.operators.budget import build_budget
+from perilscope.operators.budget import budget_of_selected
+from perilscope.operators.selection import select_for_both_runs
 from perilscope.runtime import concurrently
-from perilscope.sources.csv_exports import accepted_events, parse_export_lines, read_export_lines, rejected_lines
+from perilscope.sources.csv_exports import (
+    accepted_events,
+    parse_export_lines,
+    read_export_lines,
+    rejected_lines,
+    without_sound_texts,
+)
 from perilscope.sources.databases import CatalogDatabase
 from perilscope.sources.schemas import FORECASTS
 from perilscope.sources.states import read_states
@@ -52,18 +59,18 @@ def run_full_refresh(
         concurrently(spark, *(partial(tables[name].replace, results[name], run_id) for name in names))
 
     if PARSED_LINES in pending:
-        lines = parse_export_lines(read_export_lines(spark, exports_path))
-        publish({PARSED_LINES: lines.withColumn("line_text", F.expr("IF(status = 'ok', NULL, line_text)"))})
+        publish({PARSED_LINES: without_sound_texts(parse_export_lines(read_export_lines(spark, exports_path)))})
     parsed = tables[PARSED_LINES].read(as_of=run_id)
-    events = accepted_events(parsed)
+    if pending.intersection(RESULT_TABLES):
+        for_history, for_budget = select_for_both_runs(accepted_events(parsed), states, settings)
 
     def historical_stage() -> None:
         if pending.intersection(HistoricalTables._fields):
-            publish(build_historical_tables(events, states, settings)._asdict())
+            publish(tables_of_selected(for_history, settings)._asdict())
 
     def budget_stage() -> None:
         if BUDGET_TABLE in pending:
-            publish({BUDGET_TABLE: build_budget(events, states, fetches, run_time, settings)})
+            publish({BUDGET_TABLE: budget_of_selected(for_budget, states, fetches, run_time, settings)})
 
     concurrently(spark, historical_stage, budget_stage, lambda: publish({REJECTED_LINES: rejected_lines(parsed)}))
 

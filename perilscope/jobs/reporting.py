@@ -1,40 +1,53 @@
-"""The reporting run: result tables in a catalog, views over them, and the standard reports."""
+"""The reporting run: result tables in a database, views over them, and the standard reports."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perilscope.config import DEFAULT_SETTINGS, Settings
+from perilscope.config import DEFAULT_SETTINGS, INDEX, PAIR, Settings
 from perilscope.functions.building import constant_rows
 from perilscope.jobs.budget import BUDGET_TABLE
-from perilscope.jobs.historical import build_historical_tables
+from perilscope.jobs.historical import tables_of_selected
 from perilscope.operators import reports
-from perilscope.operators.budget import build_budget
-from perilscope.runtime import concurrently, materialize
-from perilscope.sources.databases import CatalogDatabase
-from perilscope.sources.schemas import with_result_types
+from perilscope.operators.budget import BUDGET_COLUMNS, budget_of_selected
+from perilscope.operators.selection import select_for_both_runs
+from perilscope.operators.vulnerability import SCORED_FIGURES
+from perilscope.runtime import concurrently, materialize, stage
+from perilscope.sources.csv_files import read_csv_by_heading
+from perilscope.sources.databases import Database
+from perilscope.sources.schemas import RESULT_TYPES, require_columns, with_result_types
+
+# Each result table, and the columns that the views and reports need of it.
+REQUIRED_COLUMNS = {
+    "disaster_events_clean": (*PAIR, "start_year"),
+    "historical_baseline": (*PAIR, *SCORED_FIGURES.values()),
+    "vulnerability_scores": (*PAIR, INDEX),
+    BUDGET_TABLE: BUDGET_COLUMNS,
+}
 
+# Standard SQL, for any database. LIKE also works on the types for long texts, which = may not.
 VIEWS = {
     "state_risk_summary": """
-        SELECT state, sum(historical_vulnerability_index) AS total_state_risk FROM {scores} GROUP BY ALL
+        SELECT `state`, SUM(`historical_vulnerability_index`) AS `total_state_risk` FROM {scores} GROUP BY `state`
     """,
     "top_state_hazard": """
-        WITH peaks AS (SELECT state, max(historical_vulnerability_index) AS peak FROM {scores} GROUP BY ALL)
-        SELECT state, disaster_type, historical_vulnerability_index, 1 AS hazard_rank
-        FROM {scores} JOIN peaks USING (state)
-        WHERE historical_vulnerability_index <=> peak
+        SELECT pairs.`state`, `disaster_type`, `historical_vulnerability_index`, 1 AS `hazard_rank`
+        FROM {scores} pairs
+        JOIN (SELECT `state`, MAX(`historical_vulnerability_index`) AS peak FROM {scores} GROUP BY `state`) peaks
+            ON pairs.`state` = peaks.`state`
+        WHERE `historical_vulnerability_index` = peak OR peak IS NULL
     """,
     "state_budget_summary": """
-        SELECT state, sum(recommended_budget) AS total_required_budget,
-            avg(composite_prob) AS avg_occurrence_probability
-        FROM {budget} GROUP BY ALL
+        SELECT `state`, SUM(`recommended_budget`) AS `total_required_budget`,
+            AVG(`composite_prob`) AS `avg_occurrence_probability`
+        FROM {budget} GROUP BY `state`
     """,
     "high_priority_risks": """
-        SELECT * FROM {budget} WHERE risk_tier IN ('High', 'Critical')
-        ORDER BY recommended_budget DESC, state, disaster_type
+        SELECT * FROM {budget} WHERE `risk_tier` LIKE 'High' OR `risk_tier` LIKE 'Critical'
+        ORDER BY `recommended_budget` DESC, `state`, `disaster_type`
     """,
 }
 
@@ -49,9 +62,10 @@ REPORTS = {
     reports.percent_of_state_risk: "vulnerability_scores",
     reports.rolling_event_count: "disaster_events_clean",
 }
+BUDGET_REPORTS = {reports.state_budget_summary: BUDGET_TABLE, reports.high_priority_risks: BUDGET_TABLE}
 
 
-def define_views(database: CatalogDatabase) -> None:
+def define_views(database: Database) -> None:
     """Define the views. They refer to tables by name, so they show a replaced table's new rows."""
     scores, budget = database.qualify("vulnerability_scores"), database.qualify(BUDGET_TABLE)
     for name, query in VIEWS.items():
@@ -66,34 +80,66 @@ def build_result_tables(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> dict[str, DataFrame]:
     """The results of the historical run and of the budget run, by table name."""
+    for_history, for_budget = select_for_both_runs(events, states, settings)
     historical, budget = concurrently(
         events.sparkSession,
-        lambda: build_historical_tables(events, states, settings),
-        lambda: materialize(build_budget(events, states, fetches, run_time, settings)),
+        lambda: tables_of_selected(for_history, settings),
+        lambda: materialize(budget_of_selected(for_budget, states, fetches, run_time, settings)),
     )
     return historical._asdict() | {BUDGET_TABLE: budget}
 
 
-def run_reports(tables: Mapping[str, DataFrame], database: CatalogDatabase, report_folder: str) -> DataFrame:
-    """Store the result tables, define the views and overwrite each report as Parquet.
+def read_published(spark: SparkSession, historical_folder: str, budget_folder: str) -> dict[str, DataFrame]:
+    """The CSV results of the two runs by table name, read in full so that any fault shows now."""
 
-    Returns an inventory: the rows and distinct states found on reading each published object.
-    """
-    spark = database.spark
-    concurrently(spark, *(partial(database.replace_table, name, with_result_types(tables[name])) for name in tables))
+    def read(name: str) -> tuple[str, DataFrame]:
+        path = f"{budget_folder if name == BUDGET_TABLE else historical_folder}/{name}"
+        rows = read_csv_by_heading(spark, path, RESULT_TYPES)
+        require_columns(rows, REQUIRED_COLUMNS[name], path)
+        return name, stage(rows)
+
+    return dict(concurrently(spark, *(partial(read, name) for name in REQUIRED_COLUMNS)))
+
+
+def load_results(tables: Mapping[str, DataFrame], database: Database) -> None:
+    """Replace the result tables and the views. Many databases drop no table while a view uses it."""
+    for name in VIEWS:
+        database.drop_view(name)
+    loads = (partial(database.replace_table, name, with_result_types(rows)) for name, rows in tables.items())
+    concurrently(database.spark, *loads)
     define_views(database)
 
-    def deliver(name: str, rows: DataFrame) -> tuple[tuple[str, str], DataFrame]:
-        path = f"{report_folder}/{name}"
+
+def deliver_reports(
+    database: Database, folder: str, chosen: Mapping[Callable, str] = REPORTS | BUDGET_REPORTS
+) -> dict[str, DataFrame]:
+    """Run reports on the tables of `database`, overwrite each as Parquet, and return them as written."""
+    spark = database.spark
+
+    def deliver(report: Callable[[DataFrame], DataFrame], table: str) -> tuple[str, DataFrame]:
+        rows, path = report(database.read_table(table)), f"{folder}/{report.__name__}"
         rows.write.parquet(path, mode="overwrite")
-        return ("report", name), spark.read.schema(rows.schema).parquet(path)
+        return report.__name__, spark.read.schema(rows.schema).parquet(path)
 
-    deliveries = (
-        partial(deliver, report.__name__, report(database.read_table(table))) for report, table in REPORTS.items()
-    )
+    return dict(concurrently(spark, *(partial(deliver, report, table) for report, table in chosen.items())))
+
+
+def stack_reports(delivered: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all reports under their `report_name`, with null in the columns that a report lacks."""
+    named = (rows.select(F.lit(name).alias("report_name"), "*") for name, rows in delivered.items())
+    return reduce(lambda earlier, later: earlier.unionByName(later, allowMissingColumns=True), named)
+
+
+def run_reports(tables: Mapping[str, DataFrame], database: Database, report_folder: str) -> DataFrame:
+    """Load the result tables and deliver the reports on the historical results.
+
+    Returns an inventory: the rows and distinct states found on reading each published object.
+    """
+    load_results(tables, database)
     published = {("table", name): database.read_table(name) for name in tables}
     published |= {("view", name): database.read_table(name) for name in VIEWS}
-    return _inventory(published | dict(concurrently(spark, *deliveries)))
+    published |= {("report", name): rows for name, rows in deliver_reports(database, report_folder, REPORTS).items()}
+    return _inventory(published)
 
 
 def _inventory(published: Mapping[tuple[str, str], DataFrame]) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from perilscope.config import DEFAULT_FALLBACK, DEFAULT_MODEL, PAIR, BudgetModel, FallbackWeather
 from perilscope.functions.building import nested_literal
@@ -31,7 +32,7 @@ TIER_PERIODS = schema_of(
     previous_tier=TEXT,
     run_count=LONG,
     peak_budget=DOUBLE,
-    last_run_date=DATE,
+    runs=ArrayType(schema_of(run_date=DATE, recommended_budget=DOUBLE)),
 )
 
 
@@ -68,33 +69,20 @@ def daily_budgets(baseline: DataFrame, weather: DataFrame, model: BudgetModel =
     return with_priority(reserves, model, scope=["run_date"]).select(DAILY_BUDGETS.names)
 
 
-def extend_tier_periods(current: DataFrame, new_days: DataFrame) -> DataFrame:
-    """Continue each pair's `current` period with later daily budgets, splitting where tiers change."""
-    days = new_days.selectExpr(
-        *PAIR,
-        "run_date AS valid_from",
-        "run_date AS last_run_date",
-        "risk_tier",
-        "1L AS run_count",
-        "recommended_budget AS peak_budget",
-    )
-    in_order = Window.partitionBy(*PAIR).orderBy("valid_from")
-    tier_before = F.when(F.row_number().over(in_order) == 1, F.col("previous_tier")).otherwise(
-        F.lag("risk_tier").over(in_order)
-    )
-    changes = F.count_if(F.expr("risk_tier IS DISTINCT FROM previous_tier")).over(in_order)
+def tier_periods(days: DataFrame) -> DataFrame:
+    """Split each pair's daily budgets where the tier changes. Each period remembers its `runs`."""
+    by_day = Window.partitionBy(*PAIR).orderBy("run_date")
     return (
-        current.unionByName(days, allowMissingColumns=True)
-        .withColumn("previous_tier", tier_before)
-        .withColumn("period", changes)
+        days.withColumn("previous_tier", F.lag("risk_tier").over(by_day))
+        .withColumn("period", F.count_if(F.expr("risk_tier IS DISTINCT FROM previous_tier")).over(by_day))
         .groupBy(*PAIR, "period", "risk_tier")
         .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max("last_run_date").alias("last_run_date"),
-            F.min_by("previous_tier", "valid_from").alias("previous_tier"),
-            F.sum("run_count").alias("run_count"),
-            F.max("peak_budget").alias("peak_budget"),
+            F.min("run_date").alias("valid_from"),
+            F.min_by("previous_tier", "run_date").alias("previous_tier"),
+            F.count("*").alias("run_count"),
+            F.max("recommended_budget").alias("peak_budget"),
+            F.expr("sort_array(collect_list(struct(run_date, recommended_budget))) AS runs"),
         )
-        .withColumn("valid_to", F.lead("valid_from").over(in_order))
+        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*PAIR).orderBy("valid_from")))
         .select(TIER_PERIODS.names)
     )

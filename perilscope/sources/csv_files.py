@@ -1,10 +1,10 @@
 """Publish tables as CSV in a form that reads back without loss."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 _FORMAT = {
     "header": True,
@@ -15,6 +15,9 @@ _FORMAT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# By default quoted empty text also reads as null; naming another marker keeps it apart.
+_NULL_MARKER = "\0"
+
 
 def write_csv(rows: DataFrame, path: str, order: Sequence[Column | str] = ()) -> None:
     """Overwrite a folder with CSV. Null is an empty field and empty text is `""`.
@@ -35,7 +38,13 @@ def write_ranked_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what `write_csv` wrote."""
-    # By default quoted empty text also reads as null; naming another null marker keeps it apart.
-    reader = spark.read.options(**_FORMAT, multiLine=True, nullValue="\0", mode="FAILFAST")
+    """Read what `write_csv` wrote. A file with other headings makes the read fail."""
+    reader = spark.read.options(**_FORMAT, multiLine=True, nullValue=_NULL_MARKER, mode="FAILFAST", enforceSchema=False)
     return reader.csv(path, schema)
+
+
+def read_csv_by_heading(spark: SparkSession, path: str, types: Mapping[str, DataType]) -> DataFrame:
+    """Read what either writer wrote, without a numbering column. A heading not among `types` is text."""
+    headings = spark.read.options(**_FORMAT).csv(path, header=False, multiLine=True).first() or ()
+    schema = StructType([StructField(name or _NULL_MARKER, types.get(name, StringType())) for name in headings])
+    return read_csv(spark, path, schema).drop(_NULL_MARKER)

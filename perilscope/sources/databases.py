@@ -1,11 +1,18 @@
 """Places that hold named result tables: a database of Spark's catalog, or one behind JDBC."""
 
+import re
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from perilscope.config import PAIR
 from perilscope.functions.building import quoted
 
+# A table with this column holds events, and is read through several connections by ranges of it.
+_SPLIT_COLUMN = "start_year"
+
 
 def _text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -46,6 +53,11 @@ class CatalogDatabase:
         """Create or replace a view."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} AS {query}")
 
+    def drop_view(self, name: str) -> None:
+        """Drop a view if it exists."""
+        if self.spark.catalog.databaseExists(quoted(self.name)):
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.qualify(name)}")
+
     def _create(self) -> str:
         location = f" LOCATION {_text_literal(self.location)}" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)}{location}")
@@ -59,11 +71,67 @@ class JdbcDatabase:
     spark: SparkSession
     url: str = field(repr=False)
     properties: dict[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 8
+
+    def qualify(self, name: str) -> str:
+        """The name by which its views refer to one of its tables."""
+        return name
 
     def read_table(self, name: str) -> DataFrame:
         """Read a table or view."""
-        return self.spark.read.jdbc(self.url, name, properties=self.properties)
+        # Some databases cannot compare the type that holds long texts, so filters stay in Spark.
+        properties = {"preferTimestampNTZ": "true", "pushDownPredicate": "false"} | self.properties
+        whole = self.spark.read.jdbc(self.url, name, properties=properties)
+        if _SPLIT_COLUMN not in whole.columns:
+            return whole
+        column = self._in_dialect(quoted(_SPLIT_COLUMN))
+        span = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {name}) span"
+        lowest, highest = self.spark.read.jdbc(self.url, span, properties=properties).first()
+        ranges = column, lowest or 0, highest or 0, self.connections
+        return self.spark.read.jdbc(self.url, name, *ranges, properties=properties)
 
     def replace_table(self, name: str, rows: DataFrame) -> None:
-        """Drop any earlier table of that name and store `rows` in a new one."""
-        rows.write.jdbc(self.url, name, mode="overwrite", properties=self.properties)
+        """Store `rows` in place of any earlier table. One with their columns is emptied, so its views last."""
+        properties = {"numPartitions": str(self.connections)}
+        if self._exists(name) and self.read_table(name).dtypes == rows.dtypes:
+            properties["truncate"] = "true"
+        if keys := [f"{key} VARCHAR(1000)" for key in PAIR if key in rows.columns]:
+            properties["createTableColumnTypes"] = ", ".join(keys)
+        rows.write.jdbc(self.url, name, mode="overwrite", properties=properties | self.properties)
+
+    def define_view(self, name: str, query: str) -> None:
+        """Create or replace a view. The query must be standard SQL, with column names in backticks."""
+        self.drop_view(name)
+        self._execute(f"CREATE VIEW {name} AS {self._in_dialect(query)}")
+
+    def drop_view(self, name: str) -> None:
+        """Drop a view if it exists."""
+        if self._exists(name):
+            self._execute(f"DROP VIEW {name}")
+
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _in_dialect(self, sql: str) -> str:
+        return re.sub("`([^`]*)`", lambda name: self._dialect().quoteIdentifier(name[1]), sql)
+
+    @contextmanager
+    def _connection(self) -> Iterator:
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap(self.properties)
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(self.url, "unused", settings)
+        with closing(self._dialect().createConnectionFactory(options).apply(-1)) as connection:
+            yield connection
+
+    def _execute(self, sql: str) -> None:
+        with self._connection() as connection:
+            connection.createStatement().executeUpdate(sql)
+
+    def _exists(self, name: str) -> bool:
+        with self._connection() as connection:
+            about = connection.getMetaData()
+            stored = name.upper() if about.storesUpperCaseIdentifiers() else name
+            return about.getTables(connection.getCatalog(), connection.getSchema(), stored, None).next()
+
+
+Database = CatalogDatabase | JdbcDatabase

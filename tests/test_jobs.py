@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql.types import StructType
 
 from perilscope import cli
 from perilscope.config import INDEX, Settings
@@ -21,6 +22,7 @@ from perilscope.plans import budget, cleaning, vulnerability
 from perilscope.sources.csv_exports import EXPORT_COLUMNS
 from perilscope.sources.databases import CatalogDatabase
 from perilscope.sources.schemas import EVENTS, FORECASTS, REVISIONS, STATES, MissingColumnsError
+from perilscope.sources.tables import read_events
 from perilscope.sources.versioned import VersionedTable
 from tests.support import assert_same_rows, event, fetch, frame, slot, sql_result, state, time, write_rows
 
@@ -81,6 +83,22 @@ def test_runs_fail_before_writing_if_a_column_is_missing(spark, tmp_path, paths,
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("bad_name", ["a.parquet", "m 1.parquet", "z.parquet"])
+def test_one_file_without_a_column_fails_the_run_wherever_it_sorts(spark, tmp_path, bad_name):
+    for name in ("b.parquet", "y.parquet"):
+        write_rows(tmp_path / "log" / name, EVENTS, LOG)
+    assert read_events(spark, f"{tmp_path}/log").count() == 2 * len(LOG)
+    write_rows(tmp_path / "log" / bad_name, StructType([field for field in EVENTS if field.name != "location"]), LOG)
+    with pytest.raises(MissingColumnsError, match=f"{bad_name[0]}.*parquet lacks required columns: location"):
+        run_historical(spark, f"{tmp_path}/log", None, f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_required_column_may_be_a_partition_column(spark, tmp_path):
+    frame(spark, EVENTS, LOG).write.partitionBy("start_year").parquet(f"{tmp_path}/log")
+    assert_same_rows(read_events(spark, f"{tmp_path}/log").select(EVENTS.names), frame(spark, EVENTS, LOG))
+
+
 def test_the_historical_run_publishes_three_agreeing_outputs(spark, tmp_path, paths):
     output = tmp_path / "out"
     scores = run_historical(spark, paths[0], None, str(output))
@@ -100,6 +118,20 @@ def test_one_country_can_be_replaced_alone(spark, tmp_path):
     assert_same_rows(scores.select("country", "total_events"), [("India", 1), ("Nepal", 2)])
 
 
+def test_a_rerun_without_events_clears_its_country_or_date(spark, states, tmp_path):
+    abroad, nothing = "Côte d'Or: 50%", frame(spark, EVENTS, [])
+    listed = frame(spark, STATES, [state("Assam"), state("Koshi", country=abroad)])
+    log = frame(spark, EVENTS, [event(1), event(2, location="Koshi", country=abroad)])
+    score_countries(log, listed, f"{tmp_path}/scores")
+    scores = score_countries(nothing, listed, f"{tmp_path}/scores", Settings(country=abroad))
+    assert_same_rows(scores.select("country"), [("India",)])
+
+    history, fetches = BudgetHistory(spark, f"{tmp_path}/budgets"), frame(spark, FORECASTS, FETCHES)
+    history.backfill(log, states, fetches)
+    history.rebuild(nothing, states, fetches, [date(2026, 2, 2)])
+    assert_same_rows(history.read().selectExpr("day(run_date)"), [(1,), (5,)])
+
+
 def test_views_agree_with_the_reports_and_follow_their_tables(spark, states, tmp_path, database):
     tables = build_result_tables(frame(spark, EVENTS, LOG), states, frame(spark, FORECASTS, FETCHES))
     run_reports(tables, database, f"{tmp_path}/reports")
@@ -147,7 +179,7 @@ def test_a_stopped_refresh_resumes_without_repeating_stages(spark, tmp_path, pat
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(refresh, "build_budget", stop)
+        patch.setattr(refresh, "budget_of_selected", stop)
         run("monday")
     assert not spark.catalog.databaseExists(database.name)
 
@@ -236,8 +268,26 @@ def test_tier_periods_do_not_depend_on_how_days_are_merged(spark, tmp_path):
     budgets = frame(spark, DAILY_BUDGETS, days)
     at_once, stepwise = TierHistory(spark, f"{tmp_path}/once"), TierHistory(spark, f"{tmp_path}/steps")
     at_once.merge(budgets.where("day(run_date) != 3"))
-    at_once.merge(budgets, changed_dates=[date(2026, 2, 3)])
+    at_once.merge(budgets)
     for first, last in [(1, 2), (2, 5), (3, 3), (8, 10)]:
         stepwise.merge(budgets.where(f"day(run_date) BETWEEN {first} AND {last}"))
     assert_same_rows(stepwise.read(), at_once.read())
     assert stepwise.read().where("valid_to IS NULL").count() == 12
+
+
+def test_a_late_day_splits_a_period_and_a_cleared_day_heals_it(spark, tmp_path):
+    def days(*tiers):
+        pair = {"state": "Assam", "disaster_type": "Flood"}
+        lines = [{"run_date": date(2026, 2, day), "risk_tier": tier, "recommended_budget": day} for day, tier in tiers]
+        return frame(spark, DAILY_BUDGETS, [pair | line for line in lines])
+
+    def periods():
+        columns = "day(valid_from)", "day(valid_to)", "risk_tier", "previous_tier", "run_count", "peak_budget"
+        return TierHistory(spark, str(tmp_path)).read().selectExpr(*columns)
+
+    TierHistory(spark, str(tmp_path)).merge(days((1, "Low"), (3, "Low")))
+    TierHistory(spark, str(tmp_path)).merge(days((2, "High")))
+    split = [(1, 2, "Low", None, 1, 1.0), (2, 3, "High", "Low", 1, 2.0), (3, None, "Low", "High", 1, 3.0)]
+    assert_same_rows(periods(), split)
+    TierHistory(spark, str(tmp_path)).merge(days((1, "Low"), (3, "Low")), complete=True)
+    assert_same_rows(periods(), [(1, None, "Low", None, 2, 3.0)])
