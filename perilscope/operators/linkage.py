@@ -7,7 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from perilscope.config import BUDGET_PROFILE, PAIR
+from perilscope.config import BUDGET_PROFILE, DAMAGE, PAIR
+from perilscope.functions.building import quoted
 from perilscope.functions.dates import start_date
 from perilscope.functions.numbers import finite
 from perilscope.operators.components import connected_components
@@ -51,10 +52,16 @@ def duplicate_groups(events: DataFrame, states: DataFrame, max_days_apart: int =
     return connected_components(links).toDF("event_id", "group_id", "group_size")
 
 
-def without_duplicates(events: DataFrame, states: DataFrame) -> DataFrame:
-    """The log with each exact copy once, and only the lowest id of each of the `duplicate_groups`."""
-    repeats = materialize(duplicate_groups(events, states).where("event_id != group_id").select("event_id"))
-    return events.join(broadcast_if_small(repeats), "event_id", "left_anti").distinct()
+def once_per_disaster(selected: DataFrame, groups: DataFrame) -> DataFrame:
+    """One of the selected events for each of the `duplicate_groups`, and for each id outside them.
+
+    Choosing among the events that cleaning has kept loses no disaster whose first report was unfit.
+    The lowest id stands for a group, and of an id's rows the one entered last, then the costliest.
+    """
+    grouped = selected.join(broadcast_if_small(stage(groups.select("event_id", "group_id"))), "event_id", "left")
+    precedence = F.struct(F.bitwise_not("event_id"), "entered_at", DAMAGE, "start_year", *PAIR)
+    event = F.max_by(F.struct(*map(quoted, selected.columns)), precedence).alias("event")
+    return grouped.groupBy(F.coalesce("group_id", "event_id")).agg(event).select("event.*")
 
 
 def _named_together(sets: DataFrame, block_size: int = 1_000) -> DataFrame:

@@ -4,16 +4,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perilscope.config import BUDGET_PROFILE, MEASURES, PAIR
+from perilscope.config import BUDGET_PROFILE, DAMAGE, MEASURES, PAIR
+from perilscope.jobs import reporting
 from perilscope.jobs.budget import run_budget
+from perilscope.jobs.historical import run_historical
 from perilscope.jobs.history import BudgetHistory, TierHistory
 from perilscope.jobs.refresh import run_full_refresh
-from perilscope.jobs.reporting import build_result_tables, run_reports
 from perilscope.operators import backtest, budget, reports, scenarios
 from perilscope.operators.approximate import approximate_baseline
-from perilscope.operators.baseline import events_per_year, occurrence_rates
-from perilscope.operators.linkage import without_duplicates
+from perilscope.operators.baseline import events_per_year, occurrence_rates, pair_baseline, with_poisson_rate
+from perilscope.operators.late_entry import project_late_entries
+from perilscope.operators.linkage import duplicate_groups, once_per_disaster
 from perilscope.operators.observations import daily_city_weather, seasonal_normals
+from perilscope.operators.pooling import pooled_reserves
 from perilscope.operators.revisions import apply_revisions
 from perilscope.operators.selection import select_events
 from perilscope.operators.weather import last_usable_weather, state_weather
@@ -21,6 +24,12 @@ from perilscope.runtime import concurrently, scratch_folder
 from perilscope.sources.databases import CatalogDatabase
 from perilscope.sources.tables import Tables
 
+_REPORT_COLUMNS = """
+    report_name position state disaster_type start_year rolling_5yr_events hazard_rank risks risk_tier total_state_risk
+    historical_vulnerability_index percent_of_state_risk avg_events_per_year avg_damage avg_deaths avg_affected
+    total_required_budget avg_occurrence_probability recommended_budget
+""".split()
+
 
 def _selected(tables: Tables) -> DataFrame:
     return select_events(tables.events, tables.states, BUDGET_PROFILE)
@@ -92,7 +101,34 @@ def risk_report_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """An inventory of the tables, views and reports that the reporting run publishes."""
     tables = Tables(spark, data_dir)
     report_folder, database = _scratch_outputs(spark, "reports")
-    return run_reports(build_result_tables(tables.events, tables.states, tables.forecasts), database, report_folder)
+    results = reporting.build_result_tables(tables.events, tables.states, tables.forecasts)
+    return reporting.run_reports(results, database, report_folder)
+
+
+def reports_from_published_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all reports, made from published files whose scores lack the twelfth pair."""
+    path = Tables(spark, data_dir).path
+    events, states, fetches = map(path, ("disaster_events", "listed_states", "forecast_payloads"))
+    published, budget_database = _scratch_outputs(spark, "published")
+    concurrently(
+        spark,
+        lambda: run_historical(spark, events, states, published, withheld_position=12),
+        lambda: run_budget(spark, events, states, fetches, published, budget_database),
+    )
+    report_folder, database = _scratch_outputs(spark, "reports")
+    reporting.load_results(reporting.read_published(spark, published, published), database)
+    return reporting.stack_reports(reporting.deliver_reports(database, report_folder)).select(_REPORT_COLUMNS)
+
+
+def pooled_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's reserve and one national fund, from the whole distribution of yearly losses."""
+    reserves = budget.with_reserve(budget.with_weather(*_baseline_and_weather(spark, data_dir)))
+    return pooled_reserves(reserves, BUDGET_PROFILE.country)
+
+
+def late_entry_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many disasters each hazard and year will have once the late ones are entered."""
+    return project_late_entries(Tables(spark, data_dir).events)
 
 
 def full_refresh_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,11 +163,11 @@ def allocate_limited_fund(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.allocate_fund(_budget(spark, data_dir))
 
 
-def _budget_on_other_log(tables: Tables, events: DataFrame) -> DataFrame:
+def _budget_on_other_events(tables: Tables, selected: DataFrame) -> DataFrame:
     (baseline, weather), other = concurrently(
         tables.spark,
         lambda: budget.baseline_and_weather(tables.events, tables.states, tables.forecasts),
-        lambda: budget.budget_baseline(events, tables.states),
+        lambda: with_poisson_rate(pair_baseline(selected, [DAMAGE])),
     )
     return scenarios.compare_budgets(*(budget.recommend_budget(pairs, weather) for pairs in (baseline, other)))
 
@@ -139,13 +175,15 @@ def _budget_on_other_log(tables: Tables, events: DataFrame) -> DataFrame:
 def budget_without_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How reserves and tiers change when each disaster counts once, however often it was reported."""
     tables = Tables(spark, data_dir)
-    return _budget_on_other_log(tables, without_duplicates(tables.events, tables.states))
+    groups = duplicate_groups(tables.events, tables.states)
+    return _budget_on_other_events(tables, once_per_disaster(_selected(tables), groups))
 
 
 def budget_after_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How reserves and tiers would change if the pending revisions were merged into the log."""
     tables = Tables(spark, data_dir)
-    return _budget_on_other_log(tables, apply_revisions(tables.events, tables.revisions))
+    revised = apply_revisions(tables.events, tables.revisions)
+    return _budget_on_other_events(tables, select_events(revised, tables.states, BUDGET_PROFILE))
 
 
 def budget_without_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
