@@ -63,33 +63,37 @@ class SegmentEncoder:
 
     Args:
         may_cut: For every two adjacent bytes, whether the text on either side encodes on its own.
-        encode: Gives the ids of each of a list of segments.
+        encode: Gives the ids of one segment.
     """
 
-    def __init__(self, may_cut: np.ndarray, encode: Callable[[list[str]], Iterable[list[int]]]):
+    def __init__(self, may_cut: np.ndarray, encode: Callable[[str], list[int]]):
         self._may_cut = may_cut.ravel()
-        self._encode = encode
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
+        self._cache = _IdCache(encode)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, bounds = raw_bytes(texts)
         is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = self._may_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[1:-1] = self._may_cut[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         segments = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         segments = segments.dictionary_encode()
-        distinct = segments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, ends = raw_bytes(self._ids_as_bytes(distinct).take(segments.indices))
+        encoded = list(map(self._cache.__getitem__, segments.dictionary.to_numpy(zero_copy_only=False)))
+        ids, ends = raw_bytes(pa.array(encoded, pa.large_binary()).take(segments.indices))
         return pa.ListArray.from_arrays(ends[np.searchsorted(cuts, bounds)] // 4, ids.view(np.int32))
 
-    def _ids_as_bytes(self, segments: list[str]) -> pa.Array:
-        if self._cached_bytes > CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        cache = self._cache
-        unseen = [segment for segment in segments if segment not in cache]
-        encoded = [array("i", ids).tobytes() for ids in self._encode(unseen)]
-        cache.update(zip(unseen, encoded, strict=True))
-        self._cached_bytes += _ENTRY_BYTES * len(unseen) + sum(map(len, unseen)) + sum(map(len, encoded))
-        return pa.array([cache[segment] for segment in segments], pa.large_binary())
+
+class _IdCache(dict):
+    """The ids of each segment as bytes. It starts afresh when it has grown to `CACHE_BYTES`."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self._encode, self._size = encode, 0
+
+    def __missing__(self, segment: str) -> bytes:
+        if self._size > CACHE_BYTES:
+            self.clear()
+            self._size = 0
+        ids = self[segment] = array("i", self._encode(segment)).tobytes()
+        self._size += _ENTRY_BYTES + len(segment) + len(ids)
+        return ids

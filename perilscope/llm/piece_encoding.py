@@ -54,7 +54,7 @@ class PieceCodec:
         }
         self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self._splitter = Backtracker({piece: library.get_score(i) for piece, i in self._ids.items()})
-        self._encode = SegmentEncoder(self._unspanned_byte_pairs(), lambda segments: map(self._segment_ids, segments))
+        self._encode = SegmentEncoder(self._unspanned_byte_pairs(), self._segment_ids)
         # The library's normaliser is slow, and many models ask no more of it than a leading space.
         probe = f"  {''.join(map(chr, range(_PROBED_CHARACTERS)))}  "
         is_plain = library.normalize(probe) == f" {probe}".replace(" ", _SPACE_MARK)

@@ -1,8 +1,5 @@
 """Ready-made queries. Each applies one operator to a whole table of the folder it is given."""
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,15 +109,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and give each one's place, length and checksum as read back."""
-
-    @F.arrow_udf("long")
-    def checksum(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(row.values.to_numpy().astype("<u4")) for row in ids], pa.int64())
-
     folder = f"{scratch_folder(spark, 'tokens')}/files"
     write_token_files(read_documents(spark, data_dir), folder, WORD_VOCABULARY, end_id=2, by_word=True)
-    stored = read_token_files(spark, folder)
-    return stored.select("doc_id", "start", F.expr("bigint(size(ids)) AS n_tokens"), checksum("ids").alias("ids_crc32"))
+    stored = read_token_files(spark, folder, as_bytes=True)
+    return stored.selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,10 @@ own. A Parquet manifest, committed by Spark, lists the files of the attempts tha
 where each begins in the whole stream. Files that it does not list are not part of the data.
 """
 
-import os
+import re
+import string
 import uuid
 from collections.abc import Callable, Iterator
-from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
@@ -21,14 +21,16 @@ from tokenizers import Tokenizer
 from perilscope.llm.batches import SegmentEncoder, text_chunks, tokenizer_file
 from perilscope.llm.bit_packing import TokenFile, TokenFileWriter, bits_for
 from perilscope.llm.documents import stage_numbered, whole_text
-from perilscope.runtime import fan_out
+from perilscope.runtime import fan_out, shuffle_partitions
 from perilscope.sources import files
 
 MAX_FILE_BYTES = 256 * 2**20
 MAX_FILE_DOCUMENTS = 500_000
 
 _MANIFEST_SCHEMA = "file string, documents long, tokens long, start long"
-_WORDS_PER_CALL = 256
+# Up to here, no normalisation joins two letters.
+_END_OF_CYRILLIC = 0x530
+_DOCUMENTS_PER_TASK = 2**14
 _TOKENS_PER_BATCH = 2**20
 
 
@@ -51,7 +53,7 @@ def write_token_files(
         vocabulary_file: A file of the tokenizers library.
         end_id: The id that ends each document.
         by_word: Encode each distinct word once, which is several times faster. Set it only for a
-            tokenizer that drops white space and never joins a letter to a following stop or comma.
+            tokenizer that drops white space and never joins a letter to a following sign.
         file_bytes: A file ends with the document that takes it to this size.
     """
     vocabulary = tokenizer_file(vocabulary_file)
@@ -60,7 +62,7 @@ def write_token_files(
     uri = files.as_uri(docs.sparkSession, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = _encoded(batches, _encoder(vocabulary, by_word))
+        documents = _encoded(batches, text_encoder(vocabulary, by_word))
         for first in documents:
             name = f"tokens-{uuid.uuid4().hex}.bin"
             storage, path = FileSystem.from_uri(f"{uri}/{name}")
@@ -73,7 +75,9 @@ def write_token_files(
                 writer.finish()
             yield pa.record_batch({"file": [name], "documents": [len(writer)], "tokens": [writer.tokens]})
 
-    texts = docs.select("doc_id", whole_text().alias("text")).orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    texts = texts.repartitionByRange(_task_count(docs), *order).sortWithinPartitions(*order)
     written = stage_numbered(texts.mapInArrow(write_files, "file string, documents long, tokens long"))
     manifest = written.selectExpr("file", "documents", "tokens", "sum(tokens) OVER (ORDER BY row_id) - tokens AS start")
     manifest.write.parquet(f"{folder}/manifest")
@@ -84,17 +88,20 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{files.escape_glob(folder)}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored document: `doc_id`, `start` (the ids of all documents before it) and its `ids`."""
+def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
+    """Every stored document: `doc_id`, `start` (the ids of all documents before it) and its `ids`.
+
+    The ids are an array, or with `as_bytes` a binary value of little-endian unsigned 32-bit integers.
+    """
     uri = files.as_uri(spark, folder)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with _open(uri, entry["file"]) as stream:
-                yield from _documents(TokenFile(stream), entry["start"])
+                yield from _documents(TokenFile(stream), entry["start"], as_bytes)
 
     manifest = fan_out(read_manifest(spark, folder), "file")
-    return manifest.mapInArrow(read_files, "doc_id long, start long, ids array<int>")
+    return manifest.mapInArrow(read_files, f"doc_id long, start long, ids {'binary' if as_bytes else 'array<int>'}")
 
 
 def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> np.ndarray:
@@ -107,18 +114,51 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
     return np.concatenate(parts)
 
 
+def text_encoder(vocabulary: bytes, by_word: bool) -> Callable[[pa.Array], pa.ListArray]:
+    """A function from texts to their ids, for use within a task. See `write_token_files` for `by_word`."""
+    tokenizer = Tokenizer.from_buffer(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    if not by_word:
+        return lambda texts: pa.array(map(encode, texts.to_pylist()), pa.list_(pa.int32()))
+
+    spellings, merge = _spellings(tokenizer), tokenizer.model.tokenize
+    plain_word = re.compile(f"[ \n]?[{''.join(map(chr, spellings))}]+").fullmatch
+
+    def encode_segment(segment: str) -> list[int]:
+        # Preparing a text costs the library more than merging it, so a plain word goes straight to its model.
+        if plain_word(segment):
+            return [token.id for token in merge(segment.lstrip().translate(spellings))]
+        return encode(segment)
+
+    may_cut = np.zeros((256, 256), bool)
+    may_cut[:, list(b" \t\n\r")] = True
+    may_cut[np.ix_(list(string.ascii_letters.encode()), list(_signs_outside_added_tokens(tokenizer)))] = True
+    return SegmentEncoder(may_cut, encode_segment)
+
+
+def _task_count(docs: DataFrame) -> int:
+    """A task encodes each of its distinct words, so tasks are kept large as long as every core has one."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return min(shuffle_partitions(docs), max(cores, docs.count() // _DOCUMENTS_PER_TASK))
+
+
 def _open(folder_uri: str, name: str) -> pa.NativeFile:
     storage, path = FileSystem.from_uri(f"{folder_uri}/{name}")
     return storage.open_input_file(path)
 
 
-def _documents(file: TokenFile, file_start: int) -> Iterator[pa.RecordBatch]:
+def _documents(file: TokenFile, file_start: int, as_bytes: bool) -> Iterator[pa.RecordBatch]:
     firsts = np.flatnonzero(np.diff(file.first_tokens[:-1] // _TOKENS_PER_BATCH, prepend=-1)).tolist()
     for first, last in pairwise([*firsts, len(file.doc_ids)]):
-        bounds = file.first_tokens[first : last + 1]
-        ids = np.concatenate([file.document(block) for block in range(first, last)]).view(np.int32)
-        columns = file.doc_ids[first:last], file_start + bounds[:-1], pa.ListArray.from_arrays(bounds - bounds[0], ids)
-        yield pa.record_batch(list(columns), names=["doc_id", "start", "ids"])
+        rows = [file.document(block).view("<i4") for block in range(first, last)]
+        ids = [row.tobytes() for row in rows] if as_bytes else rows
+        starts = file_start + file.first_tokens[first:last]
+        yield pa.record_batch({"doc_id": file.doc_ids[first:last], "start": starts, "ids": ids})
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], encode: Callable) -> Iterator[tuple[int | None, np.ndarray]]:
@@ -127,38 +167,14 @@ def _encoded(batches: Iterator[pa.RecordBatch], encode: Callable) -> Iterator[tu
         yield from zip(batch["doc_id"].to_pylist(), (row.values.to_numpy() for row in rows), strict=True)
 
 
-def _encoder(vocabulary: bytes, by_word: bool) -> Callable[[pa.Array], pa.ListArray]:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
-    tokenizer = Tokenizer.from_buffer(vocabulary)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if not by_word:
-        return lambda texts: pa.array(_encode_each(tokenizer, texts.to_pylist()), pa.list_(pa.int32()))
-    may_cut = np.zeros((256, 256), bool)
-    may_cut[:, list(b" \t\n\r")] = True
-    may_cut[np.ix_([byte for byte in range(128) if chr(byte).isalpha()], list(b".,"))] = True
-    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
-    word_ends = frozenset(i for token, i in tokenizer.get_vocab().items() if suffix and token.endswith(suffix))
-    return SegmentEncoder(may_cut, partial(_encode_words, tokenizer, word_ends))
-
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer's normaliser and pre-tokenizer make of each letter that they leave in one piece."""
+    letters = filter(str.isalpha, map(chr, range(_END_OF_CYRILLIC)))
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    pieces = {ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(normalize(letter)) for letter in letters}
+    return {point: found[0][0] for point, found in pieces.items() if len(found) == 1}
 
-def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-
-def _encode_words(tokenizer: Tokenizer, word_ends: frozenset[int], segments: list[str]) -> list[list[int]]:
-    """A call costs more than a word, so plain words go in together and are parted at word-end ids.
-
-    Every word has at least one such id. If they are as many as the words, each has exactly one.
-    """
-    encoded = {}
-    plain = [segment for segment in segments if segment.lstrip().isalpha()]
-    for first in range(0, len(plain), _WORDS_PER_CALL):
-        words = plain[first : first + _WORDS_PER_CALL]
-        [ids] = _encode_each(tokenizer, [" ".join(words)])
-        ends = [end for end, token in enumerate(ids, 1) if token in word_ends]
-        if len(ends) == len(words):
-            encoded.update(zip(words, (ids[start:end] for start, end in pairwise([0, *ends])), strict=True))
-    others = [segment for segment in segments if segment not in encoded]
-    encoded.update(zip(others, _encode_each(tokenizer, others), strict=True))
-    return [encoded[segment] for segment in segments]
+def _signs_outside_added_tokens(tokenizer: Tokenizer) -> set[int]:
+    added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    return set(string.punctuation.encode()) - set(added.encode())
