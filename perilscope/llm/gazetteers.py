@@ -34,4 +34,6 @@ class Gazetteers:
     key_prefixes: tuple[str, ...] = _words("AIza AKIA ASIA ghp_ github_pat_ glpat- sk- sk_live_ xoxb- xoxp-")
     honorifics: tuple[str, ...] = _words("dear dr frau herr madame miss mme monsieur mr mrs ms prof señor señora")
     # Words that announce a number or hash that belongs to no person.
-    counter_cues: tuple[str, ...] = _words("build checksum commit invoice isbn md5 order part serial sha1 sha256 version")
+    counter_cues: tuple[str, ...] = _words(
+        "build checksum commit invoice isbn md5 order part serial sha1 sha256 version"
+    )

@@ -59,7 +59,8 @@ def test_odd_rows_each_get_a_verdict_and_one_row_of_each_text_stays(spark, witho
     kept = drop_copies(docs)
     winners = {text: doc_id for doc_id, text in sorted(lowered, key=lambda row: (row[0] is not None, row[0] or 0))}
     assert kept.dtypes == docs.dtypes
-    assert Counter(((row.text or "").encode().lower(), row.doc_id) for row in kept.collect()) == Counter(winners.items())
+    survivors = Counter(((row.text or "").encode().lower(), row.doc_id) for row in kept.collect())
+    assert survivors == Counter(winners.items())
 
 
 def test_a_stored_history_removes_repeats_of_earlier_deliveries(spark, tmp_path):
@@ -67,7 +68,8 @@ def test_a_stored_history_removes_repeats_of_earlier_deliveries(spark, tmp_path)
     history = History(spark.read.parquet(str(tmp_path / "history")))
     delivery = documents(spark, [(500, "OLD 7"), (501, "new 0"), *((600 + i, f"new {i}") for i in range(300))])
     verdicts = find_copies(delivery, history)
-    assert counted(verdicts.where("NOT kept"), "doc_id", "keep_id", "in_history") == {(500, 7, True): 1, (501, 600, False): 1}
+    dropped = counted(verdicts.where("NOT kept"), "doc_id", "keep_id", "in_history")
+    assert dropped == {(500, 7, True): 1, (501, 600, False): 1}
 
     extended = history.extended(verdicts)
     assert counted(find_copies(delivery, extended), "doc_id", "kept") == counted(verdicts, "doc_id", "kept")

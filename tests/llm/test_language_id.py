@@ -22,7 +22,8 @@ def labelled(count, words=80):
 
 @pytest.fixture(scope="module")
 def identifier(spark):
-    return train_identifier(documents(spark, [*labelled(200), (900, prose(0, 500, FOREIGN), None), (901, None, "south")]))
+    odd = [(900, prose(0, 500, FOREIGN), None), (901, None, "south")]
+    return train_identifier(documents(spark, [*labelled(200), *odd]))
 
 
 def plain_entropy(training, text):
@@ -51,17 +52,18 @@ def plain_entropy(training, text):
 
 def test_cross_entropies_match_the_definition(spark):
     training = labelled(6, words=12)
+    by_language = {lang: [row[1] for row in training if row[2] == lang] for lang in ("north", "south")}
     texts = ["Keitung, 12 EINÖ!", " loque  rra", "x", "ein que schmi ж", prose(99, 30, SOUTH)]
     found = identify_languages(documents(spark, list(enumerate(texts))), train_identifier(documents(spark, training)))
     for row, text in zip(found.collect(), texts, strict=True):
-        entropies = {lang: plain_entropy([one for _, one, its in training if its == lang], text) for lang in ("north", "south")}
+        entropies = {lang: plain_entropy(its_texts, text) for lang, its_texts in by_language.items()}
         assert row.lang_pred == min(entropies, key=entropies.get)
         assert row.cross_entropy == pytest.approx(min(entropies.values()))
 
 
 def test_an_unknown_language_is_rejected_and_known_ones_are_kept_at_any_length(spark, identifier):
     known = [(i, prose(1000 + i, 1 + i, (NORTH, SOUTH)[i % 2])) for i in range(300)]
-    unknown = [(-1, prose(5, 40, FOREIGN)), (-2, "Это совсем другой язык"), (-3, "The weather is fine today, isn't it?")]
+    unknown = [(-1, prose(5, 40, FOREIGN)), (-2, "Это совсем другой язык"), (-3, "The weather is fine today.")]
     docs = documents(spark, [*known, *unknown])
     kept = drop_rejected(docs, identifier)
     assert kept.dtypes == docs.dtypes

@@ -77,7 +77,8 @@ def test_a_vector_with_very_many_copies_is_paged_and_ties_go_to_the_smaller_id(s
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = {-100: [1.0, 0.0], 0: [0.0, 2.0], 5: [3.0, 4.0], 7: [3.0, 4.0]}
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
-    index = index_of(spark, [*usable.items(), (5, [3.0, 4.0]), (7, [9.0, 9.0]), (None, [1.0, 1.0]), *enumerate(odd, 100)])
+    odd_ids = [(5, [3.0, 4.0]), (7, [9.0, 9.0]), (None, [1.0, 1.0])]
+    index = index_of(spark, [*usable.items(), *odd_ids, *enumerate(odd, 100)])
     found = index.search(index.vectors, 10, index.calibrate(k=10))
     assert sorted(counted(found)) == plain_neighbours(usable, usable)
 

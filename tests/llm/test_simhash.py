@@ -44,7 +44,7 @@ def test_the_grid_join_finds_exactly_the_close_pairs(spark, distance, segment_bi
         bit = rng.randrange(64)
         values.append(rng.choice(values) ^ 1 << bit ^ rng.choice([0, 1 << (bit ^ 1), 1 << rng.randrange(64)]))
     signed = sorted({value - (value >> 63 << 64) for value in values})
-    expected = {(one, other) for one, other in combinations(signed, 2) if ((one ^ other) % 2**64).bit_count() <= distance}
+    expected = {pair for pair in combinations(signed, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= distance}
     table = spark.createDataFrame([(value,) for value in signed], "fingerprint long")
     assert set(counted(close_pairs(table, distance, segment_bits))) == expected
 
@@ -61,7 +61,8 @@ def test_odd_rows_and_a_drifting_chain_match_brute_force(spark, without_broadcas
     docs = documents(spark, rows)
     expected, groups = plain_result(rows)
     assert any((one ^ other).bit_count() > 2 for one, other in combinations(max(groups.values(), key=len), 2))
-    found = Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in group_near_copies(docs).collect())
+    grouped = group_near_copies(docs).collect()
+    found = Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in grouped)
     assert found == expected
 
     kept = drop_near_copies(docs)

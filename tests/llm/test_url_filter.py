@@ -39,7 +39,8 @@ def made_up_url(rng, spam):
     noisy = spam and rng.random() < 0.6
     host = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789-", k=14)) if noisy else words[0] + words[1]
     suffix = rng.choice(["test", "invalid", "invalid"] if spam else ["test", "example", "example"])
-    query = "&".join(f"p{i}={rng.randrange(99)}" for i in range(rng.randint(3, 6) if spam and not noisy else rng.randint(0, 2)))
+    parameters = rng.randint(3, 6) if spam and not noisy else rng.randint(0, 2)
+    query = "&".join(f"p{i}={rng.randrange(99)}" for i in range(parameters))
     return f"https://{host}.{suffix}/{words[2]}/{rng.randrange(999)}.html?{query}"
 
 
@@ -49,7 +50,7 @@ def test_trees_tell_unseen_spam_from_other_urls(spark):
     labelled = table(spark, "url string, blocked boolean", [*urls[:1800], (None, True), ("http://a/", None)])
     model = train_url_model(labelled, max_rows=600, trees=8)
     assert model.trees.trees[0].depth > 1
-    unseen = pages(spark, [*((i, url) for i, (url, _) in enumerate(urls) if i >= 1800), *((None, url) for url in CASES)])
+    unseen = pages(spark, [*((i, urls[i][0]) for i in range(1800, 2400)), *((None, url) for url in CASES)])
     verdicts = judge_urls(unseen, model).collect()
     assert all(0 <= row.block_probability <= 1 for row in verdicts) and len(verdicts) == 600 + len(CASES)
     assert sum((row.verdict == "block") == urls[row.page_id][1] for row in verdicts if row.page_id) >= 0.95 * 600
@@ -67,13 +68,15 @@ def test_the_longest_rule_wins_and_the_model_judges_the_rest(spark, without_broa
 
 def test_of_equally_long_rules_the_longer_host_and_then_a_block_wins(spark):
     rules = [Rule("block", "test", "/ab"), Rule("allow", "a.test"), Rule("allow", "b.test"), Rule("block", "b.test")]
-    found = judge_urls(pages(spark, [(1, "x://a.test/ab"), (2, "x://b.test/"), (3, "x://c/")]), UrlModel({}, 0.5), rules)
-    assert [(row.rule, row.verdict) for row in found.collect()] == [("a.test/", "allow"), ("b.test/", "block"), (None, "allow")]
+    urls = pages(spark, [(1, "x://a.test/ab"), (2, "x://b.test/"), (3, "x://c/")])
+    found = judge_urls(urls, UrlModel({}, 0.5), rules).select("rule", "verdict")
+    assert found.collect() == [("a.test/", "allow"), ("b.test/", "block"), (None, "allow")]
 
 
 def test_entropy_is_in_bits_a_character(spark):
     texts = table(spark, "text string", [("",), ("aaa",), ("abab",), ("a\n😀é",), ("aab",)])
-    assert [row[0] for row in texts.select(entropy("text")).collect()] == pytest.approx([0, 0, 1, 2, math.log2(3) - 2 / 3])
+    found = [row[0] for row in texts.select(entropy("text")).collect()]
+    assert found == pytest.approx([0, 0, 1, 2, math.log2(3) - 2 / 3])
 
 
 def test_the_query_judges_every_page_and_its_trees_have_learned_the_rules(spark, data_dir):
