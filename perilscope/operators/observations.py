@@ -29,7 +29,7 @@ def daily_city_weather(readings: DataFrame) -> DataFrame:
         .groupBy("city", F.to_date("observed_at").alias("obs_date"))
         .agg(
             F.count("*").alias("reading_count"),
-            F.count_distinct("station_id").alias("station_count"),
+            F.size(F.collect_set("station_id")).cast("long").alias("station_count"),
             F.avg("temp_c").alias("avg_temp"),
             (F.avg("rain_3h") * SLOTS_PER_DAY).alias("total_rain_24h"),
             F.avg("wind_speed").alias("avg_wind"),
