@@ -31,7 +31,10 @@ def address(*further: str) -> Column:
 
 
 def stage_numbered(rows: DataFrame) -> DataFrame:
-    """Store rows with a unique `row_id`. Storing fixes the numbers, which a retried task could change."""
+    """Store rows with a `row_id`: 2^33 times their partition, plus their place in it.
+
+    Storing fixes the numbers, which a retried task could change.
+    """
     return stage(rows.withColumn("row_id", F.monotonically_increasing_id()))
 
 

@@ -8,6 +8,7 @@ every stretch of it holds them in nearly their proportions. A source's k-th slot
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +26,7 @@ def fixed_weights(weights: Mapping[str, float], default: float = 0.0) -> Column:
 
 def cycling_weights(weights: Sequence[float]) -> Column:
     """Hand out `weights` in turn to the sources in code point order, with the null source last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.get(nested_literal(list(weights), "array<double>"), place % len(weights))
+    return F.get(nested_literal(list(weights), "array<double>"), (F.col("rank") % len(weights)).cast("int"))
 
 
 @dataclass(frozen=True)
@@ -76,8 +76,8 @@ def plan_mix(
 
     Args:
         docs: Rows with `doc_id`, `text` and `source`.
-        weight: An expression on a table of `source` and `source_size`, such as `fixed_weights(...)`
-            or `F.sqrt("source_size")`. A source without a positive weight gives nothing.
+        weight: An expression on each `source`, its `source_size` and its `rank` by name, such as
+            `fixed_weights(...)` or `F.sqrt("source_size")`. Without a positive weight it gives nothing.
         share: The words of the mix, as a share of all words.
         max_epochs: No target exceeds this many times its source's size. The other sources share
             the excess by weight.
@@ -90,36 +90,45 @@ def plan_mix(
     # Inside a struct, the null source joins like any other.
     rows = stage_numbered(docs.select("doc_id", address("source").alias("address"), F.expr("struct(source) key"), size))
     sizes = rows.groupBy("key").agg(F.sum("size").alias("source_size")).withColumn("source", F.col("key.source"))
-    sources = stage(_with_blocks(_with_targets(sizes.withColumn("weight", weight), share, max_epochs), block_words))
+    sources = _with_targets(_ranked(sizes).withColumn("weight", weight), share, max_epochs)
+    sources = stage(_with_blocks(sources, block_words).withColumnRenamed("rank", "stream"))
     facts = sources.select("key", "source", "stream", "source_size", "target", "quota")
     documents = stage(lookup_join(rows, facts, "key", F.col("row_id")).drop("key"))
     pieces = _cut_into_blocks(documents, block_words, seed).join(_schedule(sources), ["stream", "block"])
     return Mix(documents.drop("stream", "quota"), pieces.drop("stream", "block"))
 
 
-def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
-    """Reshare in closed form. Sources fill up in the order of their cap per weight.
+def _ranked(sources: DataFrame) -> DataFrame:
+    """Store the sources in sorted parts, and give each its `part` and its `rank` from 0."""
+    stored = stage_numbered(sources.orderBy(F.asc_nulls_last("source")))
+    parts = stored.selectExpr("* EXCEPT (row_id)", "int(row_id >> 33) AS part", f"row_id % {2**33} AS rank")
+    return parts.withColumn("rank", F.col("rank") + _total_of_earlier_parts(parts, F.lit(1)))
 
-    For each point in that order there is a level of words per weight that spends the budget if
-    just the sources before it are full. The highest of these levels is the true one.
-    """
+
+def _total_of_earlier_parts(sources: DataFrame, value: Column) -> Column:
+    totals = dict(sources.groupBy("part").agg(F.sum(value)).collect())
+    starts = accumulate((totals.get(part, 0) for part in range(max(totals, default=0))), initial=0)
+    return F.get(nested_literal(list(starts), "array<long>"), F.col("part"))
+
+
+def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
+    """Raise the words per unit of weight until the sources that are not full take up all the excess."""
     sources = sources.withColumn("weight", F.expr("IF(weight > 0, double(weight), 0)"))
-    sources = sources.withColumn("cap", F.expr(f"IF(weight > 0, {max_epochs} * source_size, 0)"))
-    filling = Window.orderBy(F.try_divide("cap", "weight"), "source")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    emptying = Window.orderBy(F.try_divide("cap", "weight").desc(), F.desc("source"))
-    budget = share * F.sum("source_size").over(everything)
-    level = F.try_divide(budget - (F.sum("cap").over(filling) - F.col("cap")), F.sum("weight").over(emptying))
-    target = F.least(F.col("cap").cast("double"), F.col("weight") * F.max("level").over(everything))
-    return sources.withColumn("level", level).withColumn("target", target)
+    weight, cap = F.col("weight"), F.expr(f"IF(weight > 0, {max_epochs} * source_size, 0)")
+    level, raised = -1.0, 0.0
+    while raised > level:
+        level, is_full = raised, cap <= weight * raised
+        unspent = share * F.sum("source_size") - F.sum(F.when(is_full, cap).otherwise(0))
+        raised = sources.agg(unspent / F.sum(F.when(~is_full, weight))).first()[0] or 0.0
+    return sources.withColumn("target", F.least(cap.cast("double"), weight * level))
 
 
 def _with_blocks(sources: DataFrame, block_words: int) -> DataFrame:
-    """Number the sources and give each its stretch of the cumulative weights, counted in blocks."""
+    """Give each source its stretch of the cumulative weights, counted in blocks."""
     sources = sources.withColumn("quota", F.round("target").cast("long"))
     sources = sources.withColumn("blocks", F.expr(f"(quota + {block_words - 1}) DIV {block_words}"))
-    in_order = Window.orderBy("source")
-    return sources.withColumns({"stream": F.row_number().over(in_order), "upto": F.sum("blocks").over(in_order)})
+    within_part = F.sum("blocks").over(Window.partitionBy("part").orderBy("rank"))
+    return sources.withColumn("upto", _total_of_earlier_parts(sources, F.col("blocks")) + within_part)
 
 
 def _cut_into_blocks(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
