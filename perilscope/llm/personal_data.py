@@ -203,6 +203,19 @@ def find_personal_data(
     return covered.groupBy("row_id", "doc_id").agg(spans.alias("spans")).drop("row_id")
 
 
+def masked(text: Column, spans: Column) -> Column:
+    """`text` with `[kind]` in place of each of its `spans`. Spans that overlap get one mark each."""
+
+    def step(done: Column, span: Column) -> Column:
+        between = F.substr(text, done.reach + 1, span.start - done.reach)
+        written = F.concat(done.written, between, F.lit("["), span.kind, F.lit("]"))
+        return F.struct(written.alias("written"), F.greatest(done.reach, span.end).alias("reach"))
+
+    in_order = F.array_sort(spans, lambda one, other: F.signum(one.start - other.start).cast("int"))
+    nothing = F.expr("struct('' AS written, 0L AS reach)")
+    return F.aggregate(in_order, nothing, step, lambda done: F.concat(done.written, F.substr(text, done.reach + 1)))
+
+
 def _labelers(lists: Gazetteers) -> dict[str, tuple[float, Column]]:
     """Each labeler's expected reliability, which training revises, and its vote."""
     span, before, after, kind = F.col("span"), F.col("before"), F.col("after"), F.col("kind")
