@@ -5,6 +5,7 @@ rewiring steps turn every component into a star around its lowest node within a
 neither gathers a node's neighbours in one task.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -17,6 +18,8 @@ from perilscope.runtime import broadcast_if_small, materialize
 
 # How many Arrow batches of links one task merges at a time.
 BATCHES_PER_MERGE = 50
+# The more links meet in a task, the fewer passes are left.
+LINKS_PER_TASK = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -95,4 +98,5 @@ def _merge_locally(links: DataFrame) -> DataFrame:
             is_leaf = root != np.arange(len(nodes))
             yield pd.DataFrame({"high": nodes[is_leaf], "low": nodes[root[is_leaf]]})
 
-    return links.mapInPandas(merge, links.schema)
+    links = materialize(links)
+    return links.coalesce(max(1, math.ceil(links.count() / LINKS_PER_TASK))).mapInPandas(merge, links.schema)
