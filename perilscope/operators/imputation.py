@@ -53,7 +53,8 @@ def describe_measures(tally: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     is_year = f"measure = '{YEAR}'"
     amounts = tally.selectExpr(*keys, "value", "weight", "value * weight AS amount")
     measures = amounts.where(f"NOT {is_year}")
-    narrowed = narrow_to_quantiles(measures, keys, [0.5]).union(unfold(amounts.where(is_year), keys))
+    rows = measures.count()
+    narrowed = narrow_to_quantiles(measures, keys, [0.5], rows).union(unfold(amounts.where(is_year), keys))
     pairs = materialize(
         narrowed.groupBy(*keys).agg(
             F.expr("sum(IF(value IS NULL, 0, weight)) AS known_count"),
@@ -72,7 +73,7 @@ def describe_measures(tally: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     gaps = pairs.selectExpr(*whole, "pair_median AS value", "missing_count AS weight").withColumns(arrays)
     filled = measures.select(gaps.columns).union(gaps).where("value IS NOT NULL AND weight > 0").where(f"NOT {is_year}")
     median = weighted_quantile(0.5).alias("overall_median")
-    overall = narrow_to_quantiles(filled, whole, [0.5]).groupBy(*whole).agg(median)
+    overall = narrow_to_quantiles(filled, whole, [0.5], rows).groupBy(*whole).agg(median)
     return pairs.join(overall, whole, "left").selectExpr(
         "* EXCEPT (overall_median)", "coalesce(pair_median, overall_median) AS fill_value"
     )

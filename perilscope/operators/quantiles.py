@@ -37,7 +37,9 @@ def weighted_quantile(fraction: float) -> Column:
     return F.expr(f"percentile(value, {fraction!r}D, weight)")
 
 
-def narrow_to_quantiles(tally: DataFrame, keys: Sequence[str], fractions: Sequence[float]) -> DataFrame:
+def narrow_to_quantiles(
+    tally: DataFrame, keys: Sequence[str], fractions: Sequence[float], row_bound: int | None = None
+) -> DataFrame:
     """Bound the values per group of a tally without changing its quantiles at `fractions`.
 
     The rows of a large tally are merged into logarithmic bands, except in the bands that hold a
@@ -48,8 +50,9 @@ def narrow_to_quantiles(tally: DataFrame, keys: Sequence[str], fractions: Sequen
         keys: The group columns, which must not be null. A key that is an array puts its row into
             the group of each element. Rows are repeated for that only once they are narrowed.
         fractions: The quantiles that must stay exact.
+        row_bound: The most rows that the tally has, if the caller has already counted.
     """
-    if tally.count() > MAX_EXACT_VALUES:
+    if (tally.count() if row_bound is None else row_bound) > MAX_EXACT_VALUES:
         for resolution in _RESOLUTIONS:
             tally, fullest_band = _merge_unwanted_bands(tally, keys, fractions, resolution)
             if fullest_band <= MAX_EXACT_VALUES:

@@ -65,8 +65,8 @@ def stored_columns(spark: SparkSession, uri: str) -> list[str]:
         return [field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()]
 
 
-def files_lacking(spark: SparkSession, path: str, required: Sequence[str]) -> Iterator[tuple[str, list[str]]]:
-    """The Parquet files under `path` that lack required columns, each with those that it lacks.
+def incomplete_file(spark: SparkSession, path: str, required: Sequence[str]) -> tuple[str, list[str]] | None:
+    """A Parquet file under `path` that lacks required columns, with those that it lacks, if there is one.
 
     Tasks read the footers with PyArrow. The files that they cannot clear, be it that PyArrow does
     not reach their storage, are looked at again through Hadoop.
@@ -90,4 +90,5 @@ def files_lacking(spark: SparkSession, path: str, required: Sequence[str]) -> It
     suspects = uris.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(doubtful, uris.schema)
     for (uri,) in suspects.collect():
         if missing := lacking(uri, stored_columns(spark, uri)):
-            yield uri, missing
+            return uri, missing
+    return None

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from perilscope.functions.building import evaluated_once
 from perilscope.functions.csv_fields import null_if_missing
 from perilscope.functions.numbers import parse_number, parse_whole_number
 from perilscope.functions.text import snake_case
@@ -28,8 +29,8 @@ def read_table(
     required = schema.names if required is None else required
     declared = spark.read.schema(schema).parquet(path)
     uris = declared._jdf.inputFiles()
-    for uri, missing in files.files_lacking(spark, path, required) if len(uris) > 1 else ():
-        raise schemas.MissingColumnsError(uri, missing)
+    if len(uris) > 1 and (incomplete := files.incomplete_file(spark, path, required)):
+        raise schemas.MissingColumnsError(*incomplete)
     if uris and files.stored_columns(spark, uris[0]) == schema.names:
         return declared
     stored = spark.read.parquet(path)
@@ -51,7 +52,7 @@ def read_event_csv(spark: SparkSession, path: str) -> DataFrame:
     layout = layout.toDF(*names)
     schemas.require_columns(layout, schemas.REQUIRED_EVENT_COLUMNS, path)
 
-    fields = F.from_csv("text", layout.schema.toDDL(), {"escape": '"'}).alias("fields")
+    fields = evaluated_once(F.from_csv("text", layout.schema.toDDL(), {"escape": '"'})).alias("fields")
     records = read_records(spark, path)
     headers = stage(records.groupBy("file").agg(F.expr("min(struct(place, text)) AS first")).select("first.*"))
     if headers.select(fields).distinct().count() > 1:

@@ -71,8 +71,8 @@ def group_sizes(monkeypatch):
     """The largest group that enters each percentile of the filling."""
     sizes = []
 
-    def narrow_and_measure(tally, keys, fractions):
-        narrowed = quantiles.narrow_to_quantiles(tally, keys, fractions)
+    def narrow_and_measure(tally, keys, *others):
+        narrowed = quantiles.narrow_to_quantiles(tally, keys, *others)
         sizes.append(max(row["count"] for row in narrowed.groupBy(*keys).count().collect()))
         return narrowed
 
