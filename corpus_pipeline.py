@@ -1,7 +1,8 @@
 """From raw documents to a deduplicated, mixed and tokenized training corpus.
 
-Every stage takes all that the one before has kept. All but the last return rows with the columns
-they were given, whatever further columns there are, and an empty table passes through empty.
+Every stage takes all that the one before has kept, and reads texts of any length whole. All but the
+last return unchanged rows with all their columns, whatever those are called. An empty table passes
+through empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
