@@ -64,6 +64,7 @@ def find_copies(docs: DataFrame, history: History | None = None) -> DataFrame:
         One row per input row, none for none: `doc_id`, `keep_id`, `group_size` (rows of `docs` with
         the text), `kept`, `text_sha256`, `in_history` and `address`. A null id ranks last. Of rows
         that tie on id and text, just one is kept. Judging a delivery again gives the same verdicts.
+        Texts of any length are read whole, and further columns of any name are ignored.
     """
     rows = stage_numbered(docs.select("doc_id", address().alias("address"), _digest().alias("digest")))
     history = history or _index(_upper_half(rows))

@@ -73,6 +73,7 @@ def plan_mix(
     The null source is a source like any other. A null or empty text has size 0 and is never taken.
     Rows with a null or repeated id count each on its own. An empty table gives an empty mix. The
     plan depends on the rows and the seed, not on their order or partitioning.
+    Texts of any length are read whole, and further columns of any name are ignored.
 
     Args:
         docs: Rows with `doc_id`, `text` and `source`.

@@ -33,7 +33,7 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 
     Left out are rows without an id, and vectors that are null, empty or zero, hold a null or
     non-finite component, or differ in length from most others. An id that repeats counts once,
-    with the vector that sorts first.
+    with the vector that sorts first. Further columns of any name are ignored.
     """
     sound = rows.select(F.col("vec_id").cast("long"), "embedding").where(
         """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
@@ -61,8 +61,9 @@ class VectorIndex:
         Returns:
             `query_id`, `rank` from 1, `vec_id` and `score`, the exact distance in double precision.
             Ties go to the smaller id. The query's own id is no candidate. A query gets fewer than
-            `k` rows only if there are fewer candidates.
+            `k` rows only if there are fewer candidates, and an empty index gives none.
         """
+        queries = queries if self.graph else queries.limit(0)
         probes = stage(_to_lists(queries, partial(_selected_lists, self.graph, ratio, k + 1)))
         pages, blocks = (
             rows.groupBy("list").agg(F.ceil(F.count("*") / page_rows).alias(name))

@@ -183,6 +183,7 @@ def find_personal_data(
         One row per input row, whatever its id, and none for none: `doc_id` and `spans`, ordered as
         `KINDS` and then by start. Each has `kind`, `start` and `end` (code points, end exclusive),
         `is_base` and `probability`. A null or empty text has no spans.
+        Texts of any length are read whole, and further columns of any name are ignored.
     """
     proposals = propose_spans(docs, gazetteers)
     classifier = classifier or train_span_classifier(proposals)

@@ -31,7 +31,8 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
 
     Returns:
         One row per input row, whatever its id, and none for none: `doc_id`, `ids` and `decoded`.
-        A null or empty text has no ids and decodes to the empty text.
+        A null or empty text has no ids and decodes to the empty text. Of merges that tie, the
+        leftmost goes first. Texts of any length are read whole, and further columns of any name are ignored.
 
     Raises:
         ValueError: The model does not encode by plain merges with byte fallback.

@@ -69,6 +69,7 @@ def group_near_copies(
         One row per input row, none for none: `doc_id`, `fingerprint`, `component_id` (the group's
         smallest id), `kept` and `address`. Null and empty texts have fingerprint zero and link like
         any other. A null id ranks last. Just one row of a group is kept, also where rows tie.
+        Texts of any length are read whole, and further columns of any name are ignored.
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:

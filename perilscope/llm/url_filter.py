@@ -108,6 +108,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
         One row per input row, whatever its id, and none for none: `page_id`, `host`, `path`, `rule`,
         `verdict` and `block_probability`. A URL that is null or has no `://` has an empty host and
         path, and the model judges it like any other. A probability at the threshold allows.
+        URLs of any length are read whole, and further columns of any name are ignored.
     """
     urls = model.with_block_probability(_split(pages.select("page_id", "url")), F.struct("page_id", "url"))
     predicted = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)

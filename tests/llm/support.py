@@ -22,9 +22,9 @@ ODD_TEXTS = [
     "two  words",
     "  Leading and trailing  \n",
     "ÀÉÎ İstanbul ǅ ß ΣΑΣ Привет мир",
-    "é a b c\x1cd\x85e",
+    "e\u0301 a\u00a0b\u2003c\x1cd\x85e",
     "日本語のテキスト 한국어 😀👍🏽 \U0001d400",
-    "nul\x00 byte � ▁mark▁",
+    "nul\x00 byte \ufffd ▁mark▁",
     "<s> <unk> <0x41> <|endoftext|> a<|startoftext|>b <|ENDOFTEXT|>",
     "it's WE'RE can't 1234 5.6 ...!!! a.b,c;\r\n}\r\r\r",
     "a" + " " * 70 + "b" + "=" * 90 + "a" * 101,

@@ -99,7 +99,7 @@ def test_the_labels_of_held_out_documents_are_not_learned(spark):
 
 
 def test_odd_rows_each_get_a_prediction(spark, identifier):
-    rows = [*odd_rows(), (50, "123 ... ́")]
+    rows = [*odd_rows(), (50, "123 ... \u0301")]
     for row, (doc_id, text) in zip(identify_languages(documents(spark, rows), identifier).collect(), rows, strict=True):
         assert row.doc_id == doc_id
         if any(map(str.isalpha, text or "")):

@@ -87,3 +87,4 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
 def test_a_table_without_two_vectors_gives_no_rows(spark, rows):
     index = index_of(spark, rows)
     assert index.search(index.vectors, 10, index.calibrate(k=10)).collect() == []
+    assert index.search(table(spark, "vec_id long, embedding array<float>", [(0, [2.0])]), 10, 1.0).collect() == []

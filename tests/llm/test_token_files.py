@@ -58,7 +58,7 @@ def test_any_width_round_trips_and_can_be_read_from_any_position(bits):
         assert file.tokens(start, stop).tolist() == whole[start:stop]
 
 
-@given(st.lists(st.text() | st.text(" \n\t.,'!<|>stIİΣǅßé́ 1"), min_size=1, max_size=4))
+@given(st.lists(st.text() | st.text(" \n\t.,'!<|>stIİΣǅßé\u0301\u00a01"), min_size=1, max_size=4))
 @settings(max_examples=500, deadline=None)
 def test_encoding_by_word_equals_encoding_whole_texts(tokenizer, encode_by_word, texts):
     assert encode_by_word(pa.array(texts)).to_pylist() == [ids_of(tokenizer, text) for text in texts]
