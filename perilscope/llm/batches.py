@@ -9,16 +9,18 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilscope.llm.documents import whole_text
 
+BATCH_BYTES = 4 * 2**20
 CHUNK_BYTES = 2 * 2**20
 CACHE_BYTES = 96 * 2**20
 
 # What Python needs for a cached segment beside its characters and ids.
 _ENTRY_BYTES = 130
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def tokenizer_file(path: str) -> bytes:
@@ -29,10 +31,18 @@ def tokenizer_file(path: str) -> bytes:
 def text_chunks(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
     """Slice batches between texts, into chunks of about `CHUNK_BYTES` plus at most one text."""
     for texts in batches:
-        chunk_of_text = np.cumsum(pc.binary_length(texts).to_numpy()) // CHUNK_BYTES
+        sizes = pc.binary_length(texts).to_numpy()
+        chunk_of_text = (np.cumsum(sizes) - sizes) // CHUNK_BYTES
         starts = np.flatnonzero(np.diff(chunk_of_text, prepend=-1)).tolist()
         for start, stop in pairwise([*starts, len(texts)]):
             yield texts[start:stop]
+        pa.default_memory_pool().release_unused()
+
+
+def map_batches(rows: DataFrame, task: Callable, schema: str) -> DataFrame:
+    """`mapInArrow` for rows with texts."""
+    _ask_for_small_batches(rows.sparkSession)
+    return rows.mapInArrow(task, schema)
 
 
 def map_texts(make_kernel: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str) -> Column:
@@ -41,10 +51,17 @@ def map_texts(make_kernel: Callable[[], Callable[[pa.Array], pa.Array]], result_
     def apply_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(make_kernel(), text_chunks(batches))
 
+    _ask_for_small_batches(SparkSession.active())
     # Without the mark, the optimizer would copy the call into any filter on its result.
     return F.arrow_udf(apply_kernel, result_type).asNondeterministic()(whole_text())
 
 
+def _ask_for_small_batches(spark: SparkSession) -> None:
+    """The JVM and Python each hold a batch several times, outside the heap. A session's own choice stands."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings laid end to end, and the positions that bound each of them."""
     values = values.cast(pa.large_binary())

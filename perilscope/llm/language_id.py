@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perilscope.llm.batches import map_texts, sums_between, text_chunks
+from perilscope.llm.batches import map_batches, map_texts, sums_between, text_chunks
 from perilscope.llm.documents import whole_text
 from perilscope.runtime import stage
 
@@ -83,7 +83,7 @@ class LanguageIdentifier:
     models: dict[str, CharacterModel]
     tolerance: float = np.inf
 
-    def judge(self, texts: pa.Array) -> pa.StructArray:
+    def predict(self, texts: pa.Array) -> pa.StructArray:
         """Score a chunk of texts. Each distinct n-gram in it is looked up once."""
         grams, gram_at, bounds = _read_grams(strings := texts.to_pylist())
         counted = _is_text(grams)
@@ -127,7 +127,7 @@ def train_identifier(
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     texts = labelled.where("lang IS NOT NULL").select("lang", whole_text().alias("text"))
     texts = texts.withColumn("calibrates", calibrates)
-    counts = texts.mapInArrow(_count_grams, "lang string, calibrates boolean, gram string, n long")
+    counts = map_batches(texts, _count_grams, "lang string, calibrates boolean, gram string, n long")
     counts = stage(counts.groupBy("lang", "calibrates", "gram").agg(F.sum("n").alias("n")))
     min_share = ORDER * counts.select("lang").distinct().count() / max_grams
 
@@ -149,6 +149,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
         (0 to 1), `rejected` (even the best language fits badly), `cross_entropy` and `length`. Ties
         go to the first language by code point. A text that is null or has no letter is `und` with
         score 0, and rejected. If nothing was learned, other texts are `und` too but not rejected.
+        Texts of any length are read whole, and further columns of any name are ignored.
     """
     return docs.select("doc_id", _verdict(identifier).alias("verdict")).select("doc_id", "verdict.*")
 
@@ -159,7 +160,7 @@ def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
 
 
 def _verdict(identifier: LanguageIdentifier) -> Column:
-    return map_texts(lambda: identifier.judge, _RESULT_TYPE)
+    return map_texts(lambda: identifier.predict, _RESULT_TYPE)
 
 
 def _estimate(counts: DataFrame, min_share: float) -> dict[str, CharacterModel]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from perilscope.llm.batches import SegmentEncoder, text_chunks, tokenizer_file
+from perilscope.llm.batches import SegmentEncoder, map_batches, text_chunks, tokenizer_file
 from perilscope.llm.bit_packing import TokenFile, TokenFileWriter, bits_for
 from perilscope.llm.documents import stage_numbered, whole_text
 from perilscope.runtime import fan_out, shuffle_partitions
@@ -46,6 +46,7 @@ def write_token_files(
 
     A null or empty text is the end id alone. Null ids come last. Rows with one id are all written,
     in the order of a hash of their texts. An empty table gives an empty manifest.
+    Texts of any length are read whole, and further columns of any name are ignored.
 
     Args:
         docs: Rows with `doc_id` and `text`.
@@ -78,7 +79,7 @@ def write_token_files(
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     texts = docs.select("doc_id", whole_text().alias("text"))
     texts = texts.repartitionByRange(_task_count(docs), *order).sortWithinPartitions(*order)
-    written = stage_numbered(texts.mapInArrow(write_files, "file string, documents long, tokens long"))
+    written = stage_numbered(map_batches(texts, write_files, "file string, documents long, tokens long"))
     manifest = written.selectExpr("file", "documents", "tokens", "sum(tokens) OVER (ORDER BY row_id) - tokens AS start")
     manifest.write.parquet(f"{folder}/manifest")
 
