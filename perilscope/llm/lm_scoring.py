@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perilscope.llm.batches import map_texts, raw_bytes, sums_between, text_chunks
+from perilscope.llm.batches import map_batches, map_texts, raw_bytes, sums_between, text_chunks
 from perilscope.llm.documents import stage_numbered, whole_text
 from perilscope.llm.log_bilinear import LogBilinear, Softmax
 from perilscope.runtime import stage
@@ -43,14 +43,19 @@ class Lexicon:
     counts: np.ndarray
     word_classes: int
 
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The class of each word, and its count, or 0 if it is not listed."""
-        place = pc.index_in(words.cast(self.words.type), self.words).fill_null(len(self.words)).to_numpy()
+    def classes_of(self, words: pa.Array) -> np.ndarray:
+        """The class of each word: its own, or that of its last two bytes."""
+        own = pc.index_in(words.cast(self.words.type), self.words[: self.word_classes]).fill_null(-1).to_numpy()
         data, bounds = raw_bytes(words)
         data, sizes = np.append(data, [0, 0]), np.diff(bounds)
         ending = data[bounds[1:] - 1] * (sizes > 0) + 37 * data[bounds[1:] - 2] * (sizes > 1)
-        classes = np.where(place < self.word_classes, place, self.word_classes + ending % ENDING_CLASSES)
-        return classes, np.append(self.counts, 0)[place]
+        return np.where(own >= 0, own, self.word_classes + ending % ENDING_CLASSES)
+
+    def counts_of(self, words: pa.Array) -> np.ndarray:
+        """The count of each of distinct words, or 0 if it is not listed. They are fewer, so they are hashed."""
+        counts = np.zeros(len(words) + 1, np.int64)
+        counts[pc.index_in(self.words, words.cast(self.words.type)).fill_null(-1).to_numpy()] = self.counts
+        return counts[:-1]
 
 
 @dataclass(frozen=True)
@@ -87,12 +92,12 @@ def train_language_model(
         seed: Chooses the initial vectors, the order of the examples and the noise.
     """
     texts = docs.select(whole_text().alias("text"))
-    counts = stage(texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    counts = stage(map_batches(texts, _count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
     tokens, distinct_tokens = counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
     lexicon = _lexicon(counts, lexicon_bytes, word_classes)
     masses = _class_masses(counts, lexicon)
 
-    trigrams = texts.mapInArrow(partial(_count_trigrams, lexicon, masses), "trigram long, n long")
+    trigrams = map_batches(texts, partial(_count_trigrams, lexicon, masses), "trigram long, n long")
     trigrams = stage(trigrams.groupBy("trigram").agg(F.sum("n").alias("n")))
     trainers = min(_MAX_TRAINERS, math.ceil(trigrams.count() / TRIGRAMS_PER_TRAINER))
     network = LogBilinear.untrained(masses / masses.sum(), dimensions, seed)
@@ -111,6 +116,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         One row per input row, whatever its id, and none for none: `doc_id`, `n_tokens`, `n_known`
         (tokens seen in training), `base_score` (log10 probability under add-one unigram counts),
         `score` (the same under the model) and `perplexity`. A null or empty text is one end token.
+        Texts of any length are read whole, and further columns of any name are ignored.
     """
     kernel = partial(_TextScorer, model.lexicon, model.class_masses, model.network)
     sums = stage_numbered(docs.select("doc_id", map_texts(kernel, _SUMS_TYPE).alias("sums")).select("doc_id", "sums.*"))
@@ -136,7 +142,7 @@ class _TextScorer:
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
         words, word_at, bounds = _tokenize(texts)
-        classes, counts = self._lexicon.look_up(words)
+        classes, counts = self._lexicon.classes_of(words), self._lexicon.counts_of(words)
         far, near, target = _trigrams(classes[word_at], bounds, self._masses)
         class_scores = self._softmax.log_probabilities(far, near, target) - np.log(self._masses)[target]
 
@@ -183,9 +189,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words, "n": np.bincount(word_at)})
 
 
-def _count_trigrams(lexicon: Lexicon, masses: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_trigrams(
+    lexicon: Lexicon, masses: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for words, word_at, bounds in map(_tokenize, text_chunks(batch["text"] for batch in batches)):
-        classes = _trigrams(lexicon.look_up(words)[0][word_at], bounds, masses)
+        classes = _trigrams(lexicon.classes_of(words)[word_at], bounds, masses)
         trigrams, counts = np.unique(np.ravel_multi_index(classes, 3 * [len(masses) + 1]), return_counts=True)
         yield pa.record_batch({"trigram": trigrams, "n": counts})
 
@@ -214,7 +222,7 @@ def _class_masses(counts: DataFrame, lexicon: Lexicon) -> np.ndarray:
 
     @F.arrow_udf("long")
     def class_of(words: pa.Array) -> pa.Array:
-        return pa.array(lexicon.look_up(words)[0])
+        return pa.array(lexicon.classes_of(words))
 
     masses = np.repeat([0.0, 1.0], [lexicon.word_classes, ENDING_CLASSES])
     for number, mass in counts.groupBy(class_of("word")).agg(F.expr("sum(n + 1)")).collect():

@@ -84,11 +84,12 @@ def test_odd_rows_are_scored_as_by_a_plain_softmax_when_most_words_must_be_joine
 
     def plain_score(text):
         tokens = [END, END, *tokens_of(text)]
-        classes, total = model.lexicon.look_up(pa.array(tokens))[0].tolist(), 0
+        classes, total = model.lexicon.classes_of(pa.array(tokens)).tolist(), 0
         for (far, near, target, token), uses in Counter(zip(classes, classes[1:], classes[2:], tokens[2:])).items():
             far = far if far in frequent else len(model.class_masses)
             weights = model.network.prior * np.exp(plain_scores(model.network, far, near))
-            total += uses * math.log10(weights[target] / weights.sum() * (counts[token] + 1) / model.class_masses[target])
+            within_class = (counts[token] + 1) / model.class_masses[target]
+            total += uses * math.log10(weights[target] / weights.sum() * within_class)
         return pytest.approx(total, rel=1e-5)
 
     rows = [*training, (71, "KA unseen unseen words ka"), (72, prose(9, 50))]
@@ -111,7 +112,7 @@ def test_averaged_trainers_learn_word_order_whatever_the_partitioning(spark, mon
     for topic in range(8):
         mismatched = mismatched.replace(f"close_{topic}", f"close{(topic + 1) % 8}")
     shuffled = " ".join(rng.sample(fluent.split(), 120))
-    scored = score_texts(documents(spark, list(enumerate([fluent, mismatched, shuffled]))), model).orderBy("doc_id").collect()
+    scored = sorted(score_texts(documents(spark, list(enumerate([fluent, mismatched, shuffled]))), model).collect())
     assert scored[0].base_score == pytest.approx(scored[2].base_score)
     assert scored[0].score - 20 > scored[1].score > scored[2].score
     assert (train_language_model(docs.repartition(7), epochs=10).network.values == model.network.values).all()
