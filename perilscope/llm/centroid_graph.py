@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_DEGREE = 24
+_NEAR_LINKS = 16
 _ENTRY_POINTS = 8
 _SPLIT_STEPS = 8
 _SETTLING_STEPS = 3
@@ -37,10 +37,10 @@ def balanced_centroids(sample: np.ndarray, capacity: float) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Centroids, each linked to its nearest ones and to the next by number, so that all are reachable."""
+    """Centroids, each with `links` to its nearest ones and to its relative neighbours."""
 
     centroids: np.ndarray
-    links: np.ndarray
+    links: list[np.ndarray]
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int) -> "CentroidGraph":
@@ -49,8 +49,8 @@ class CentroidGraph:
         for _ in range(_SETTLING_STEPS):
             centroids = _settled(sample, centroids)
         centroids = centroids[np.unique(_nearest(sample, centroids, 1)[0])]
-        ring = np.roll(np.arange(len(centroids)), -1)
-        return cls(centroids, np.column_stack([_nearest(centroids, centroids, _DEGREE + 1)[0], ring]))
+        nearest = _nearest(centroids, centroids, _NEAR_LINKS + 1)[0]
+        return cls(centroids, [np.union1d(near, _relative_neighbours(centroids, i)) for i, near in enumerate(nearest)])
 
     def assign(self, vectors: np.ndarray, max_replicas: int, closure: float) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a vector's row and a list that holds it.
@@ -74,11 +74,22 @@ class CentroidGraph:
             distances[found] = np.linalg.norm(self.centroids[found] - query, axis=1)
             reach = max(ratio * distances.min(), np.partition(distances, last)[last])
             selected = (distances <= reach) & (distances < np.inf)
-            linked = np.unique(self.links[selected & ~followed])
+            linked = np.unique(np.concatenate([found, *(self.links[i] for i in np.flatnonzero(selected & ~followed))]))
             found, followed = linked[distances[linked] == np.inf], followed | selected
         return np.flatnonzero(selected)
 
 
+def _relative_neighbours(centroids: np.ndarray, origin: int) -> list[int]:
+    """Links of which one leads nearer to any other centroid, so that no cluster can trap a search."""
+    distances = ((centroids - centroids[origin]) ** 2).sum(axis=1)
+    links, open_ends = [], np.argsort(distances)[1:]
+    while len(open_ends):
+        links.append(open_ends[0])
+        others = open_ends[1:]
+        open_ends = others[((centroids[others] - centroids[links[-1]]) ** 2).sum(axis=1) >= distances[others]]
+    return [origin, *links]
+
+
 def _settled(sample: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """Move each centroid to the mean of its nearest vectors, which the splits may have put on other sides."""
     nearest = _nearest(sample, centroids, 1)[0][:, 0]
