@@ -28,11 +28,11 @@ def tokenizer_file(path: str) -> bytes:
     return Path(os.environ.get("TOKENIZER_DIR", ""), path).read_bytes()
 
 
-def text_chunks(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """Slice batches between texts, into chunks of about `CHUNK_BYTES` plus at most one text."""
+def text_chunks(batches: Iterable[pa.Array], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Slice batches between texts, into chunks of about `chunk_bytes` plus at most one text."""
     for texts in batches:
         sizes = pc.binary_length(texts).to_numpy()
-        chunk_of_text = (np.cumsum(sizes) - sizes) // CHUNK_BYTES
+        chunk_of_text = (np.cumsum(sizes) - sizes) // chunk_bytes
         starts = np.flatnonzero(np.diff(chunk_of_text, prepend=-1)).tolist()
         for start, stop in pairwise([*starts, len(texts)]):
             yield texts[start:stop]
@@ -45,11 +45,13 @@ def map_batches(rows: DataFrame, task: Callable, schema: str) -> DataFrame:
     return rows.mapInArrow(task, schema)
 
 
-def map_texts(make_kernel: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str) -> Column:
+def map_texts(
+    make_kernel: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str, chunk_bytes: int = CHUNK_BYTES
+) -> Column:
     """A column computed from chunks of whole texts, by a kernel that each task makes once."""
 
     def apply_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(make_kernel(), text_chunks(batches))
+        yield from map(make_kernel(), text_chunks(batches, chunk_bytes))
 
     _ask_for_small_batches(SparkSession.active())
     # Without the mark, the optimizer would copy the call into any filter on its result.

@@ -33,6 +33,8 @@ _ALPHABET_SIZE = 150_000
 _CALIBRATION_FOLDS = 5
 # At this many characters, chance adds as much variance to a cross-entropy as the subject does.
 _SHORT_TEXT = 100
+# Reading a chunk takes about 40 bytes a character.
+_CHUNK_BYTES = 2**20
 
 _RESULT_TYPE = "struct<lang_pred: string, score: double, rejected: boolean, cross_entropy: double, length: long>"
 
@@ -160,7 +162,7 @@ def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
 
 
 def _verdict(identifier: LanguageIdentifier) -> Column:
-    return map_texts(lambda: identifier.predict, _RESULT_TYPE)
+    return map_texts(lambda: identifier.predict, _RESULT_TYPE, _CHUNK_BYTES)
 
 
 def _estimate(counts: DataFrame, min_share: float) -> dict[str, CharacterModel]:
@@ -200,7 +202,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for label in pa.table(batch).group_by(["lang", "calibrates"]).aggregate([]).to_pylist():
             rows = pc.and_(*(pc.equal(batch[name], value) for name, value in label.items()))
-            for texts in text_chunks([batch["text"].filter(rows)]):
+            for texts in text_chunks([batch["text"].filter(rows)], _CHUNK_BYTES):
                 grams, gram_at, _ = _read_grams(texts.to_pylist())
                 labels = {name: pa.repeat(value, len(grams)) for name, value in label.items()}
                 counts = {"gram": grams.view(f"U{ORDER}").ravel(), "n": np.bincount(gram_at)}

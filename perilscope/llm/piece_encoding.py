@@ -19,7 +19,8 @@ from perilscope.llm.batches import SegmentEncoder, map_texts, tokenizer_file
 
 _SPACE_MARK = "▁"
 _NO_PIECE = float("-inf")
-_CACHED_PAIRS = 2**18
+_CHUNK_BYTES = 2**18
+_CACHED_PAIRS = 2**17
 _PROBED_PIECES = 2000
 _PROBED_CHARACTERS = 0xD800
 
@@ -39,7 +40,7 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
     """
     model = tokenizer_file(model_file)
     PieceCodec(model).check_model()
-    result = map_texts(lambda: PieceCodec(model).round_trip, "struct<ids: array<int>, decoded: string>")
+    result = map_texts(lambda: PieceCodec(model).round_trip, "struct<ids: array<int>, decoded: string>", _CHUNK_BYTES)
     return docs.select("doc_id", result.alias("result")).select("doc_id", "result.*")
 
 

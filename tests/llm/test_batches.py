@@ -14,10 +14,9 @@ from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, session_settings
 
 
-def test_chunks_are_bounded_and_cut_only_between_texts(monkeypatch):
-    monkeypatch.setattr(batches, "CHUNK_BYTES", 10)
+def test_chunks_are_bounded_and_cut_only_between_texts():
     texts = ["", "abcd", "efgh", "ijkl", "m" * 50, "", "n"]
-    chunks = [chunk.to_pylist() for chunk in batches.text_chunks([pa.array([], pa.string()), pa.array(texts)])]
+    chunks = [chunk.to_pylist() for chunk in batches.text_chunks([pa.array([], pa.string()), pa.array(texts)], 10)]
     assert chunks == [["", "abcd", "efgh", "ijkl"], ["m" * 50], ["", "n"]]
 
 
