@@ -1,10 +1,10 @@
-"""Session set-up, shared scratch space and the size check behind broadcasts."""
+"""Session set-up, shared scratch space, and joins that hold up when a table is large or a key is hot."""
 
 import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from typing import Any, Literal
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 _FIELD_BYTES = 16
+# A Bloom filter of this many words measures 64 MB. With 20 million keys it clears 92% of all other rows.
+_FILTER_WORDS = 2**21
+_MAX_HOT_KEYS = 10_000
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -89,14 +92,55 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Column, how: str = "inner") -> DataFrame:
     """Join `rows`, of which any share may have one key, to a stored `table` with few rows per key.
 
-    A table of measured small size is broadcast. Otherwise the key is salted with `spread_by`, a
-    value that varies among the rows of a key, and a table row goes to just the salts its key has.
+    A table of measured small size is broadcast, and a larger one gets a `salted_join`.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    salt = f"salt_{uuid.uuid4().hex}"
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows))))
-    return salted.join(salted.select(key, salt).distinct().join(table, key), [key, salt], how).drop(salt)
+    return salted_join(rows, table, key, spread_by, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Column, how: str = "inner") -> DataFrame:
+    """Join with one shuffle of each side, in which the `rows` of a hot key are dealt to all tasks.
+
+    A pass without a shuffle finds the keys that would fill half a task. Those are salted with
+    `spread_by`, a value that varies among the rows of a key, and their table rows go to every salt.
+    """
+    tasks, digest, salt = shuffle_partitions(rows), _key_hash(rows, table, [key]), _unused_name("salt")
+    frequent = rows.selectExpr(f"{digest} AS digest").freqItems(["digest"], 1 / min(2 * tasks, _MAX_HOT_KEYS))
+    salts = f"IF({digest} IN ({', '.join(map(str, frequent.first()[0])) or 'NULL'}), {tasks}L, 1L)"
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.expr(salts)))
+    repeated = table.withColumn(salt, F.expr(f"explode(sequence(0, {salts} - 1))"))
+    return salted.join(repeated, [key, salt], how).drop(salt)
+
+
+def sparse_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: Literal["inner", "left_semi", "left_anti"] = "inner"
+) -> DataFrame:
+    """Join wide `rows` to a stored `table` that matches few of them, and leave the others where they are.
+
+    A table of measured small size is broadcast. Of a larger one, a Bloom filter of fixed size is, and
+    only the rows that it cannot clear are shuffled for the exact join: the more keys, the more rows.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    digest, word, bits = _key_hash(rows, table, keys), _unused_name("word"), _unused_name("bits")
+    place, mask = f"pmod({digest} >> 12, {_FILTER_WORDS})", f"(1L << ({digest} & 63) | 1L << ({digest} >> 6 & 63))"
+    bloom = F.broadcast(stage(table.groupBy(F.expr(f"{place} AS {word}")).agg(F.expr(f"bit_or({mask}) AS {bits}"))))
+    may_match = F.expr(f"{place} = {word} AND {mask} & ~{bits} = 0")
+    joined = rows.join(bloom, may_match, "left_semi").join(table, keys, how)
+    return joined.unionByName(rows.join(bloom, may_match, "left_anti")) if how == "left_anti" else joined
+
+
+def _key_hash(rows: DataFrame, table: DataFrame, keys: list[str]) -> str:
+    """An SQL hash of the keys. Equal values hash alike only if their types are equal too."""
+    names = list(map(quoted, keys))
+    if rows.select(names).dtypes != table.select(names).dtypes:
+        raise TypeError(f"The keys {keys} must have the same types on both sides of the join")
+    return f"xxhash64({', '.join(names)})"
+
+
+def _unused_name(stem: str) -> str:
+    return f"{stem}_{uuid.uuid4().hex}"
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

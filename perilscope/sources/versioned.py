@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from perilscope.functions.building import quoted
+from perilscope.runtime import sparse_join
 from perilscope.sources import files
 from perilscope.sources.schemas import BOOLEAN, LONG, schema_of
 
@@ -113,7 +114,8 @@ class VersionedTable:
         standing = self._conform(latest.where("NOT _deleted"))
         if not plain:
             return standing
-        return standing.unionByName(self._load(plain, self.schema).join(changes, self.keys, "left_anti"))
+        unchanged = sparse_join(self._load(plain, self.schema), changes.select(self.keys), self.keys, "left_anti")
+        return standing.unionByName(unchanged)
 
     def _load(self, paths: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(files.escape_glob, paths))
