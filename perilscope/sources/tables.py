@@ -7,9 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from perilscope.functions.building import evaluated_once
+from perilscope.functions.building import evaluated_once, quoted
 from perilscope.functions.csv_fields import null_if_missing
 from perilscope.functions.numbers import parse_number, parse_whole_number
 from perilscope.functions.text import snake_case
@@ -17,6 +17,15 @@ from perilscope.runtime import broadcast_if_small, stage
 from perilscope.sources import files, schemas
 from perilscope.sources.csv_records import read_records
 
+# By type, a value that no record holds. The Parquet reader puts it where a file lacks a column.
+_ABSENT = {
+    schemas.TEXT: "'<absent column 5f0c9a7e>'",
+    schemas.INT: "-2147480001",
+    schemas.LONG: "-9223372036854770001L",
+    schemas.DOUBLE: "-1.23456789E300D",
+    schemas.TIMESTAMP: "TIMESTAMP_NTZ '0001-02-03 04:05:06.070809'",
+}
+
 
 def read_table(
     spark: SparkSession, path: str, schema: StructType, required: Sequence[str] | None = None
@@ -39,6 +48,28 @@ def read_table(
     return spark.read.schema(StructType(fields)).parquet(path)
 
 
+def stream_table(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int, required: Sequence[str] | None = None
+) -> DataFrame:
+    """Follow arriving Parquet files with declared types.
+
+    A batch fails, naming the file, if it uses a `required` column (by default any declared one) that
+    the file lacks. The check is part of the scan, so no file is listed or opened a second time.
+    """
+    fields, columns = [], []
+    for field in schema:
+        name = column = quoted(field.name)
+        if required is None or field.name in required:
+            absent = _ABSENT[field.dataType]
+            field = StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": absent})
+            failure = f"raise_error(_metadata.file_path || ' lacks the required column {field.name}')"
+            column = f"IF({name} = {absent}, {failure}, {name}) AS {name}"
+        fields.append(field)
+        columns.append(column)
+    reader = spark.readStream.schema(StructType(fields)).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(files.as_stream_source(spark, path)).selectExpr(*columns)
+
+
 def read_event_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files of one layout as an event log, with every column under its snake-case name.
 

@@ -5,7 +5,7 @@ State is kept in RocksDB, on disk, unless the session names another store.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from threading import Lock
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from perilscope.sources import files
+from perilscope.sources.tables import stream_table
 
 DEFAULT_FILES_PER_BATCH = 10_000
 
@@ -70,9 +70,11 @@ class StreamJob(ABC):
 
     Its checkpoint lies in the same folder, so a job made on that folder again resumes where it
     stopped. The last batch may then be published a second time, which must change nothing.
+    A file that lacks a column which the job needs stops it, with nothing of that batch published.
     """
 
     source_schema: StructType
+    required_columns: Sequence[str] | None = None
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -99,9 +101,9 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Follow a folder at an interval such as `1 minute`, or without one until it is drained."""
         self.prepare()
-        reader = self.spark.readStream.schema(self.source_schema).option("maxFilesPerTrigger", files_per_batch)
+        arrivals = stream_table(self.spark, source, self.source_schema, files_per_batch, self.required_columns)
         writer = (
-            self.transform(reader.parquet(files.as_stream_source(self.spark, source)))
+            self.transform(arrivals)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(lambda batch, number: self.publish(batch, f"batch{number}"))

@@ -56,6 +56,7 @@ class EventIntake(StreamJob):
     """Drop exact copies of events, tag and parse the rest, and route them by cleaning outcome."""
 
     source_schema = EVENTS
+    required_columns = REQUIRED_EVENT_COLUMNS
     output_mode = "append"
 
     def __init__(
@@ -98,6 +99,7 @@ class OccurrenceRates(StreamJob):
     """Keep each pair's event rate and yearly probability current. The `rates` table is all its state."""
 
     source_schema = EVENTS
+    required_columns = REQUIRED_EVENT_COLUMNS
     output_mode = "append"
 
     def __init__(

@@ -150,3 +150,38 @@ def test_the_budget_is_refreshed_without_the_log(spark, states, tmp_path, delive
     deliver(BudgetRefresh(spark, f"{tmp_path}/job", states, frame(spark, EVENTS, [event(1, damage=5)])), [])
     restarted = BudgetRefresh(spark, f"{tmp_path}/job", states, events=None)
     assert deliver(restarted, [fetch(1, [slot(rain=27)])]).first().weather_severity == 0.5
+
+
+@pytest.mark.parametrize(
+    "job_name, column",
+    [
+        ("stream_event_intake", "location"),
+        ("stream_occurrence_rates", "start_year"),
+        ("stream_event_revisions", "revised_at"),
+        ("stream_feed_health", "fetch_id"),
+        ("stream_rolling_rainfall", "rain_3h"),
+    ],
+)
+def test_a_file_without_a_needed_column_stops_the_job(spark, data_dir, tmp_path, job_name, column):
+    job_type, inputs, feed_name = JOBS[job_name]
+    tables, source = Tables(spark, data_dir), tmp_path / "source"
+    feed = pq.read_table(tables.path(feed_name))[:200]
+    source.mkdir()
+    pq.write_table(feed, source / "sound.parquet")
+    pq.write_table(feed.drop_columns(column), source / "unsound.parquet")
+    job = job_type(spark, str(tmp_path / "job"), *(getattr(tables, table) for table in inputs))
+    with pytest.raises(StreamingQueryException, match=f"unsound.parquet lacks the required column {column}"):
+        job.catch_up(str(source))
+    assert job.result().isEmpty()
+
+
+def test_a_job_resumes_once_the_file_is_mended_and_needs_no_optional_column(spark, states, tmp_path):
+    write_rows(tmp_path / "events.parquet", EVENTS, [event(1), event(2, year=None)])
+    events, source = pq.read_table(tmp_path / "events.parquet"), tmp_path / "source"
+    source.mkdir()
+    job = EventIntake(spark, str(tmp_path / "job"), states)
+    pq.write_table(events.drop_columns("location"), source / "0.parquet")
+    with pytest.raises(StreamingQueryException, match="lacks the required column location"):
+        job.catch_up(str(source))
+    pq.write_table(events.drop_columns("magnitude"), source / "0.parquet")
+    assert_same_rows(job.catch_up(str(source)).select("event_id", "state"), [(1, "Assam"), (2, "Assam")])
