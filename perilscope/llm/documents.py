@@ -5,7 +5,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilscope.runtime import broadcast_if_small, stage
+from perilscope.runtime import sparse_join, stage
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -42,12 +42,13 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame, *further: str) -> DataFrame:
     """One whole row of `docs` for each address that has a verdict to keep it.
 
     `verdicts` has an `address(*further)` and a `kept` for every row of `docs`. Only the addresses
-    that go or repeat are joined, so the texts are not shuffled while those fit a broadcast.
+    that go or repeat are joined. No text is shuffled while those fit a broadcast, and beyond that
+    only the texts that a Bloom filter of them cannot clear.
     """
     tally = verdicts.groupBy("address").agg(F.expr("bool_or(kept) AS kept"), F.expr("count(*) AS copies"))
-    exceptions = broadcast_if_small(stage(tally.where("NOT kept OR copies > 1").drop("copies")))
+    exceptions = stage(tally.where("NOT kept OR copies > 1").drop("copies"))
     rows = docs.select(address(*further).alias("address"), F.struct("*").alias("doc"))
-    single = rows.join(exceptions, "address", "left_anti")
-    repeated = rows.join(exceptions.where("kept"), "address", "left_semi")
+    single = sparse_join(rows, exceptions.select("address"), ["address"], "left_anti")
+    repeated = sparse_join(rows, exceptions.where("kept").select("address"), ["address"], "left_semi")
     thinned = repeated.groupBy("address").agg(F.expr("min_by(doc, to_json(doc)) AS doc"))
     return single.union(thinned).select("doc.*")

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from perilscope.llm.batches import raw_bytes
 from perilscope.llm.documents import address, kept_rows, lower_ascii, stage_numbered, whole_text
 from perilscope.llm.perfect_hash import DIGEST_WORDS, PerfectHash
-from perilscope.runtime import broadcast_if_small, shuffle_partitions, stage
+from perilscope.runtime import shuffle_partitions, sparse_join, stage
 
 # A shard of this many slots takes about 11 MB.
 SLOTS_PER_SHARD = 250_000
@@ -103,7 +103,7 @@ def confirmed(verdicts: DataFrame, docs: DataFrame) -> DataFrame:
     """
     verdicts = stage(verdicts)
     repeats = stage(verdicts.where("group_size > 1").select("address", "text_sha256").distinct())
-    texts = docs.select(address().alias("address"), "text").join(broadcast_if_small(repeats), "address")
+    texts = sparse_join(docs.select(address().alias("address"), "text"), repeats, ["address"])
     variants = texts.select("text_sha256", lower_ascii(whole_text())).distinct().groupBy("text_sha256").count()
     if clash := variants.where("count > 1").first():
         raise ValueError(f"Different texts were grouped under the digest {clash.text_sha256}")
