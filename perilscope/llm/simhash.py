@@ -63,7 +63,8 @@ def group_near_copies(
 ) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
-    Equal fingerprints are merged before the join, so copies never multiply into pairs.
+    Equal fingerprints are merged before the join, so copies never multiply into pairs. Only the
+    fingerprints of rows that go are joined back; a document without near copies leads itself.
 
     Returns:
         One row per input row, none for none: `doc_id`, `fingerprint`, `component_id` (the group's
@@ -77,14 +78,22 @@ def group_near_copies(
 
     column = map_texts(lambda: fingerprints, "long")
     rows = stage_numbered(docs.select("doc_id", address().alias("address"), column.alias("fingerprint")))
-    classes = stage(rows.groupBy("fingerprint").agg(F.expr("min(struct(doc_id IS NULL, address, row_id)) AS best")))
+    best = F.expr("min(struct(doc_id IS NULL, address, row_id)) AS best")
+    classes = stage(rows.groupBy("fingerprint").agg(best, F.expr("count(*) AS copies")))
     components = connected_components(close_pairs(classes.select("fingerprint"), max_distance, segment_bits))
     linked = stage(classes.join(components.selectExpr("node AS fingerprint", "component"), "fingerprint"))
     leaders = stage(linked.groupBy("component").agg(F.min("best").alias("leader")))
-    led = lookup_join(linked.drop("best"), leaders, "component", F.col("fingerprint"))
-    leader_of = classes.join(led, "fingerprint", "left").selectExpr("fingerprint", "coalesce(leader, best) AS leader")
-    return lookup_join(rows, stage(leader_of), "fingerprint", F.col("row_id")).selectExpr(
-        "doc_id", "fingerprint", "leader.address.doc_id AS component_id", "leader.row_id = row_id AS kept", "address"
+    led = lookup_join(linked.select("fingerprint", "component"), leaders, "component", F.col("fingerprint"))
+    losing = classes.join(led, "fingerprint", "left").where("copies > 1 OR leader.row_id != best.row_id")
+    leader_of = losing.withColumn("leader", F.coalesce("leader", "best")).selectExpr(
+        "fingerprint", "leader.address.doc_id AS leader_id", "leader.row_id AS leader_row"
+    )
+    return lookup_join(rows, stage(leader_of), "fingerprint", F.col("row_id"), "left").selectExpr(
+        "doc_id",
+        "fingerprint",
+        "IF(leader_row IS NULL, doc_id, leader_id) AS component_id",
+        "coalesce(leader_row, row_id) = row_id AS kept",
+        "address",
     )
 
 

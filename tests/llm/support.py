@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 from tests.support import table
 
@@ -70,3 +71,15 @@ def executed_plans(spark, action):
     before = max((execution.executionId() for execution in executions()), default=-1)
     action()
     return "\n".join(run.physicalPlanDescription() for run in executions() if run.executionId() > before)
+
+
+def recorded_calls(monkeypatch, module, name):
+    """A list that gets the `arguments` and the `result` of each call of a module's function."""
+    function, calls = getattr(module, name), []
+
+    def recording(*arguments):
+        calls.append(SimpleNamespace(arguments=arguments, result=function(*arguments)))
+        return calls[-1].result
+
+    monkeypatch.setattr(module, name, recording)
+    return calls

@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 import xxhash
 
-from perilscope.llm import queries
+from perilscope.llm import queries, simhash
 from perilscope.llm.simhash import close_pairs, drop_near_copies, group_near_copies
-from tests.llm.support import counted, documents, odd_rows, prose
+from tests.llm.support import counted, documents, odd_rows, prose, recorded_calls
 
 
 def plain_fingerprint(text):
@@ -71,5 +71,12 @@ def test_odd_rows_and_a_drifting_chain_match_brute_force(spark, without_broadcas
     assert survivors == Counter({(lowest, groups[value]) for _, value, lowest in expected})
 
 
+def test_only_the_fingerprints_of_rows_that_go_are_joined_back(spark, monkeypatch):
+    joins = recorded_calls(monkeypatch, simhash, "lookup_join")
+    groups = group_near_copies(documents(spark, [(i, prose(i % 200, 30)) for i in range(203)]))
+    assert counted(groups, "doc_id", "component_id", "kept") == Counter((i, i % 200, i < 200) for i in range(203))
+    assert [call.arguments[1].count() for call in joins] == [0, 3]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_near_copies(documents(spark, [])).count() == 0
