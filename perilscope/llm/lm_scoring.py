@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from perilscope.llm.batches import map_batches, map_texts, raw_bytes, sums_between, text_chunks
 from perilscope.llm.documents import stage_numbered, whole_text
 from perilscope.llm.log_bilinear import LogBilinear, Softmax
-from perilscope.runtime import stage
+from perilscope.runtime import salted_join, stage
 
 END = ""
 ENDING_CLASSES = 256
@@ -110,7 +110,10 @@ def train_language_model(
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Score every whole text. Frequent words are looked up in the task, so none is a hot key of the join.
+    """Score every whole text.
+
+    Words that were frequent in training are looked up in the task. The others are joined to their
+    counts, with a salt for any that is frequent only in these texts.
 
     Returns:
         One row per input row, whatever its id, and none for none: `doc_id`, `n_tokens`, `n_known`
@@ -120,7 +123,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     kernel = partial(_TextScorer, model.lexicon, model.class_masses, model.network)
     sums = stage_numbered(docs.select("doc_id", map_texts(kernel, _SUMS_TYPE).alias("sums")).select("doc_id", "sums.*"))
-    rare = sums.selectExpr("row_id", "inline(unlisted)").join(model.counts, "word")
+    rare = salted_join(sums.selectExpr("row_id", "inline(unlisted)"), model.counts, "word", F.col("row_id"))
     rare = rare.groupBy("row_id").agg(F.expr("sum(uses) AS n_rare"), F.expr("sum(uses * log10(n + 1)) AS rare_counts"))
     log_counts = F.expr("listed_counts + coalesce(rare_counts, 0)")
     scores = sums.join(rare, "row_id", "left").select(

@@ -7,11 +7,13 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from perilscope.llm import lm_scoring, queries
 from perilscope.llm.lm_scoring import END, FAR_CLASSES, score_texts, train_language_model
 from perilscope.llm.log_bilinear import LogBilinear, Softmax
-from tests.llm.support import documents, odd_rows, prose
+from tests.llm.support import counted, documents, odd_rows, prose, recorded_calls
+from tests.support import session_settings
 
 
 def tokens_of(text):
@@ -123,3 +125,15 @@ def test_an_untrained_model_gives_finite_scores_and_an_empty_table_no_rows(spark
     [row] = score_texts(documents(spark, [(1, "two words")]), model).collect()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0) and -10 < row.score < 0
     assert score_texts(documents(spark, []), model).collect() == []
+
+
+def test_a_word_that_is_frequent_only_in_the_scored_texts_fills_no_task(spark, without_broadcasts, monkeypatch):
+    model = train_language_model(documents(spark, [(0, "a a a a rare")]), lexicon_bytes=20)
+    assert model.lexicon.words.to_pylist() == ["a"]
+    joins = recorded_calls(monkeypatch, lm_scoring, "salted_join")
+    scores = score_texts(documents(spark, [(i, f"a rare word{i}") for i in range(900)]), model)
+    assert counted(scores, "n_tokens", "n_known") == {(4, 3): 900}
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        loads = counted(joins[0].result, F.spark_partition_id())
+    # Both "rare" and the end token are joined for every text.
+    assert loads.total() == 2 * 900 and max(loads.values()) < 900
