@@ -29,6 +29,9 @@ _AFFIXES = {
 }
 # An affix's block rate starts from the overall one, with the weight of this many URLs.
 _PRIOR_URLS = 20
+# A URL sees the statistics of the other folds only. Else a rare affix would tell the trees its own label.
+_FOLDS = 5
+_FOLD = f"int(pmod(xxhash64(url), {_FOLDS}))"
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,7 @@ class UrlModel:
         features = _spelling_features()
         for name, table in self.statistics.items():
             urls = lookup_join(urls.withColumn(name, F.expr(_AFFIXES[name])), table, name, spread_by, "left")
-            seen, blocked = (F.coalesce(F.col(f"{name}_{count}"), F.lit(0)) for count in ("seen", "blocked"))
+            seen, blocked = (F.expr(f"coalesce({name}_{count}[{_FOLD}], 0)") for count in ("seen", "blocked"))
             features += [(blocked + _PRIOR_URLS * self.block_rate) / (seen + _PRIOR_URLS), F.length(name)]
         return urls.withColumn("features", array_to_vector(F.array(*features).cast("array<double>")))
 
@@ -83,7 +86,7 @@ def train_url_model(labelled: DataFrame, max_rows: int = 100_000, trees: int = 2
     statistics = {
         name: stage(
             urls.groupBy(F.expr(affix).alias(name)).agg(
-                F.count("*").alias(f"{name}_seen"), F.sum("label").alias(f"{name}_blocked")
+                _sums_outside_folds("1").alias(f"{name}_seen"), _sums_outside_folds("label").alias(f"{name}_blocked")
             )
         )
         for name, affix in _AFFIXES.items()
@@ -128,6 +131,10 @@ def _split(urls: DataFrame) -> DataFrame:
     return urls.withColumns({"url": url, "host": lower_ascii(host), "path": path, "query": query})
 
 
+def _sums_outside_folds(value: str) -> Column:
+    return F.array(*(F.expr(f"sum(IF({_FOLD} = {fold}, 0, {value}))") for fold in range(_FOLDS)))
+
+
 def _fitting_rule(rules: Sequence[Rule]) -> Column:
     if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
         raise ValueError(f"A verdict must be {ALLOW} or {BLOCK}, not {sorted(unknown)}")

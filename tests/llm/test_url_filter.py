@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -56,6 +57,16 @@ def test_trees_tell_unseen_spam_from_other_urls(spark):
     assert sum((row.verdict == "block") == urls[row.page_id][1] for row in verdicts if row.page_id) >= 0.95 * 600
 
 
+def test_a_folder_that_only_one_url_has_does_not_give_its_label_away(spark):
+    rng = random.Random(1)
+    urls = [re.sub(r"/[a-z]+/", f"/{i:04d}/", made_up_url(rng, i % 2 == 0)) for i in range(1600)]
+    # One label in ten is wrong, so that only a feature that knew the label could explain them all.
+    labelled = [(url, (i % 2 == 0) != (rng.random() < 0.1)) for i, url in enumerate(urls[:1200])]
+    model = train_url_model(table(spark, "url string, blocked boolean", labelled), trees=4)
+    verdicts = judge_urls(pages(spark, list(enumerate(urls))[1200:]), model).collect()
+    assert sum((row.verdict == "block") == (row.page_id % 2 == 0) for row in verdicts) >= 0.9 * 400
+
+
 @pytest.mark.parametrize("labels, learned", [([], "allow"), ([("http://a.test/", True)] * 2, "block")])
 def test_the_longest_rule_wins_and_the_model_judges_the_rest(spark, without_broadcasts, labels, learned):
     model = train_url_model(table(spark, "url string, blocked boolean", labels))
