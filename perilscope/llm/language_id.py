@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perilscope.llm.batches import map_batches, map_texts, sums_between, text_chunks
+from perilscope.llm.batches import map_batches, map_texts, text_chunks
 from perilscope.llm.documents import whole_text
 from perilscope.runtime import stage
 
@@ -33,8 +33,10 @@ _ALPHABET_SIZE = 150_000
 _CALIBRATION_FOLDS = 5
 # At this many characters, chance adds as much variance to a cross-entropy as the subject does.
 _SHORT_TEXT = 100
-# Reading a chunk takes about 40 bytes a character.
-_CHUNK_BYTES = 2**20
+# Reading takes about 40 bytes a character, so texts are read in stretches of this many.
+STRETCH_CHARACTERS = 2**20
+# These spaces follow each text, so that no n-gram reaches into the text before.
+_GAP = " " * (ORDER - 1)
 
 _RESULT_TYPE = "struct<lang_pred: string, score: double, rejected: boolean, cross_entropy: double, length: long>"
 
@@ -86,17 +88,20 @@ class LanguageIdentifier:
     tolerance: float = np.inf
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """Score a chunk of texts. Each distinct n-gram in it is looked up once."""
-        grams, gram_at, bounds = _read_grams(strings := texts.to_pylist())
-        counted = _is_text(grams)
-        lengths = sums_between(counted[gram_at], bounds)
+        """Score a chunk of texts. Each distinct n-gram of a stretch is looked up once."""
+        strings = texts.to_pylist()
+        lengths, costs = np.zeros(len(strings), np.int64), np.zeros((len(self.models), len(strings)))
+        for stretch in _stretches(strings):
+            counted = _is_text(stretch.grams).astype(np.int64)
+            lengths += stretch.sums_by_text(counted)
+            for cost, model in zip(costs, self.models.values(), strict=True):
+                cost += stretch.sums_by_text(model.bits(stretch.grams) * counted)
         no_letter = np.array([_LETTER.search(text) is None for text in strings])
         verdicts = pd.DataFrame(
             {"lang_pred": UNDETERMINED, "score": 0.0, "rejected": no_letter, "cross_entropy": np.nan, "length": lengths}
         )
         if self.models:
-            costs = [sums_between((model.bits(grams) * counted)[gram_at], bounds) for model in self.models.values()]
-            for name, values in self._choose(np.array(costs)[:, ~no_letter], lengths[~no_letter]).items():
+            for name, values in self._choose(costs[:, ~no_letter], lengths[~no_letter]).items():
                 verdicts.loc[~no_letter, name] = values
         return pa.RecordBatch.from_pandas(verdicts).to_struct_array()
 
@@ -162,7 +167,7 @@ def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
 
 
 def _verdict(identifier: LanguageIdentifier) -> Column:
-    return map_texts(lambda: identifier.predict, _RESULT_TYPE, _CHUNK_BYTES)
+    return map_texts(lambda: identifier.predict, _RESULT_TYPE)
 
 
 def _estimate(counts: DataFrame, min_share: float) -> dict[str, CharacterModel]:
@@ -202,32 +207,60 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for label in pa.table(batch).group_by(["lang", "calibrates"]).aggregate([]).to_pylist():
             rows = pc.and_(*(pc.equal(batch[name], value) for name, value in label.items()))
-            for texts in text_chunks([batch["text"].filter(rows)], _CHUNK_BYTES):
-                grams, gram_at, _ = _read_grams(texts.to_pylist())
-                labels = {name: pa.repeat(value, len(grams)) for name, value in label.items()}
-                counts = {"gram": grams.view(f"U{ORDER}").ravel(), "n": np.bincount(gram_at)}
-                yield pa.record_batch(labels | counts).filter(_is_text(grams))
+            for texts in text_chunks([batch["text"].filter(rows)]):
+                for stretch in _stretches(texts.to_pylist()):
+                    labels = {name: pa.repeat(value, len(stretch.grams)) for name, value in label.items()}
+                    counts = {"gram": stretch.grams.view(f"U{ORDER}").ravel(), "n": np.bincount(stretch.gram_at)}
+                    yield pa.record_batch(labels | counts).filter(_is_text(stretch.grams))
 
 
-def _read_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+@dataclass(frozen=True)
+class _Stretch:
     """The distinct n-grams as rows of code points, which one is at each position, and the texts' bounds."""
-    points = np.frombuffer(f"{' '.join(texts)} ".encode("utf-32-le"), np.uint32)
+
+    grams: np.ndarray
+    gram_at: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, symbols: np.ndarray, bounds: np.ndarray) -> "_Stretch":
+        windows = np.lib.stride_tricks.sliding_window_view(symbols, ORDER)
+        hashes = pa.array(_hash_rows(windows)).dictionary_encode()
+        gram_at, seen_at = hashes.indices.to_numpy(), np.empty(len(hashes.dictionary), np.int32)
+        seen_at[gram_at] = np.arange(len(gram_at), dtype=np.int32)
+        return cls(windows[seen_at], gram_at, bounds)
+
+    def sums_by_text(self, values: np.ndarray) -> np.ndarray:
+        """Add up the values of each text's n-grams. A text outside the stretch gets 0."""
+        sums, present = np.zeros(len(self.bounds) - 1, values.dtype), np.flatnonzero(np.diff(self.bounds))
+        sums[present] = np.add.reduceat(values.take(self.gram_at), self.bounds[present])
+        return sums
+
+
+def _stretches(texts: list[str]) -> Iterator[_Stretch]:
+    """Read texts end to end. A stretch takes its context from the one before, so no n-gram is lost."""
+    stream, bounds = _GAP.join([*texts, ""]), np.cumsum([0, *(len(text) + len(_GAP) for text in texts)])
+    gaps = (bounds[1:, None] - np.arange(1, ORDER)).ravel()
+    context = _folded(_GAP)
+    for start in range(0, len(stream), STRETCH_CHARACTERS):
+        symbols = _folded(stream[start : start + STRETCH_CHARACTERS])
+        kept = symbols != _SPACE
+        kept |= np.append(context[-1] != _SPACE, kept[:-1])
+        kept[gaps[(gaps >= start) & (gaps < start + len(symbols))] - start] = True
+        if kept.any():
+            symbols = np.append(context, symbols[kept])
+            context = symbols[1 - ORDER :]
+            yield _Stretch.of(symbols, np.searchsorted(np.flatnonzero(kept), bounds - start))
+
+
+def _folded(text: str) -> np.ndarray:
+    """The code points of the lower-cased letters and marks, and a space for anything else."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     folded = np.full(points.max() + 1, _SPACE, np.uint32)
     for point in np.flatnonzero(np.bincount(points)):
         if _LETTER_OR_MARK.match(chr(point)):
             folded[point] = ord(chr(point).lower()[0])
-    symbols = folded[points]
-    kept = symbols != _SPACE
-    kept[1:] |= symbols[:-1] != _SPACE
-    lengths = sums_between(kept, np.cumsum([0, *(len(text) + 1 for text in texts)]))
-
-    # Spaces go before each text, so that no n-gram reaches into the text before.
-    padded = np.insert(symbols[kept], np.repeat(np.cumsum(lengths) - lengths, ORDER), _SPACE)
-    windows = np.lib.stride_tricks.sliding_window_view(np.pad(padded, (ORDER - 1, 0), "edge"), ORDER)
-    hashes = pa.array(_hash_rows(windows)).dictionary_encode()
-    gram_at, seen_at = hashes.indices.to_numpy(), np.empty(len(hashes.dictionary), np.int64)
-    seen_at[gram_at] = np.arange(len(gram_at))
-    return windows[seen_at], gram_at, np.cumsum([0, *(lengths + ORDER)])
+    return folded[points]
 
 
 def _is_text(grams: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts, names, addresses and keys in them are made up."""
 
 import random
+import tracemalloc
 from collections import Counter
 from types import SimpleNamespace
 
@@ -59,6 +60,16 @@ def counted(rows, *columns):
     return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))
 
 
+def peak_bytes(action):
+    """The most memory that Python and NumPy hold at once for `action`."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def executed_plans(spark, action):
     """The physical plans of all SQL executions that `action` starts, as one text."""
     store = spark._jsparkSession.sharedState().statusStore()

@@ -2,13 +2,14 @@ import math
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import regex
 from pyspark.sql import functions as F
 
-from perilscope.llm import queries
+from perilscope.llm import language_id, queries
 from perilscope.llm.language_id import drop_rejected, identify_languages, train_identifier
-from tests.llm.support import counted, documents, odd_rows, prose
+from tests.llm.support import ODD_TEXTS, counted, documents, odd_rows, peak_bytes, prose
 
 NORTH = ("sch", "ung", "ö", "ein", "tz", "ber", "keit")
 SOUTH = ("ción", "ña", "lo", "que", "rra", "os", "mi")
@@ -108,6 +109,19 @@ def test_odd_rows_each_get_a_prediction(spark, identifier):
             assert (row.lang_pred, row.score, row.rejected, row.cross_entropy) == ("und", 0, True, None)
 
 
+@pytest.mark.parametrize("characters", [1, 2, 3, 7, 64])
+def test_scores_do_not_depend_on_where_stretches_end(identifier, monkeypatch, characters):
+    texts = pa.array([*(text or "" for text in ODD_TEXTS), prose(0, 20, NORTH), prose(1, 20, SOUTH)])
+    whole = identifier.predict(texts).to_pylist()
+    monkeypatch.setattr(language_id, "STRETCH_CHARACTERS", characters)
+    assert identifier.predict(texts).to_pylist() == [pytest.approx(verdict) for verdict in whole]
+
+
+def test_a_very_long_text_is_scored_in_a_few_times_its_size(identifier):
+    texts = pa.array(["keitung " * 2_500_000])
+    assert peak_bytes(lambda: identifier.predict(texts)) < 5 * texts.nbytes
+
+
 def test_languages_that_tie_go_by_name(spark):
     docs = documents(spark, [(*row, lang) for row in odd_rows() for lang in ("b", "a")])
     predictions = identify_languages(docs, train_identifier(docs))
