@@ -6,7 +6,8 @@ Two points at most d steps apart both reach some cell in half as many. Points th
 equi-join on the cells around them, and only those that meet have their bits compared.
 """
 
-from itertools import islice, repeat
+import re
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from perilscope.runtime import fan_out, lookup_join, stage
 SHINGLE_SEED = 42
 
 _SHINGLES_PER_COUNT = 2**15
+# A text is split into words a stretch at a time. A stretch ends with a whole word.
+_STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -30,8 +33,9 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     A to Z are lower-cased and words end at ASCII white space. A text of fewer words than a shingle
     is one shingle, and a text without words has fingerprint zero.
     """
-    words = text.lower().split()
-    columns = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
+    words = chain.from_iterable(stretch[0].lower().split() for stretch in _STRETCH.finditer(text))
+    first = list(islice(words, shingle_words))
+    columns = (islice(copy, skip, None) for skip, copy in enumerate(tee(chain(first, words), len(first))))
     hashes = map(xxhash.xxh64_digest, map(b" ".join, zip(*columns, strict=False)), repeat(SHINGLE_SEED))
     votes, shingles = np.zeros(64, np.int64), 0
     while block := b"".join(islice(hashes, _SHINGLES_PER_COUNT)):

@@ -9,7 +9,7 @@ import xxhash
 
 from perilscope.llm import queries, simhash
 from perilscope.llm.simhash import close_pairs, drop_near_copies, group_near_copies
-from tests.llm.support import counted, documents, odd_rows, prose, recorded_calls
+from tests.llm.support import counted, documents, odd_rows, peak_bytes, prose, recorded_calls
 
 
 def plain_fingerprint(text):
@@ -49,6 +49,19 @@ def test_the_grid_join_finds_exactly_the_close_pairs(spark, distance, segment_bi
     assert set(counted(close_pairs(table, distance, segment_bits))) == expected
 
 
+def test_a_long_text_is_fingerprinted_whole_without_holding_all_its_words():
+    text = f"{prose(0, 300_000)}{' ' * 150_000}{'W' * 150_000}\x1c\n{prose(1, 50)}"
+    encoded, found = text.encode(), []
+    assert peak_bytes(lambda: found.append(simhash.fingerprint(encoded, 3))) < 8 * 2**20
+    assert found[0] % 2**64 == plain_fingerprint(text)
+
+
+@pytest.mark.parametrize("length", range(65_532, 65_540))
+def test_a_shingle_may_reach_over_the_end_of_a_stretch(length):
+    text = f"{'A' * length} é b c"
+    assert simhash.fingerprint(text.encode(), 3) % 2**64 == plain_fingerprint(text)
+
+
 def test_the_query_matches_brute_force(spark, data_dir):
     expected, _ = plain_result(queries.read_documents(spark, data_dir).select("doc_id", "text").collect())
     found = counted(queries.near_copy_groups(spark, data_dir), "doc_id", "fingerprint", "component_id")
