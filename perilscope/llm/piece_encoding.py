@@ -17,6 +17,9 @@ from sentencepiece import SentencePieceProcessor
 
 from perilscope.llm.batches import SegmentEncoder, map_texts, tokenizer_file
 
+# The library takes well over 100 bytes an id to decode, so it gets about this many at a time.
+IDS_PER_DECODE = 2**15
+
 _SPACE_MARK = "▁"
 _NO_PIECE = float("-inf")
 _CHUNK_BYTES = 2**18
@@ -55,6 +58,7 @@ class PieceCodec:
             if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i))
         }
         self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+        self._opens_character = np.isin(np.arange(len(library)), self._byte_ids[0x80:0xC0], invert=True)
         self._splitter = Backtracker({piece: library.get_score(i) for piece, i in self._ids.items()})
         self._encode = SegmentEncoder(self._unspanned_byte_pairs(), self._segment_ids)
         # The library's normaliser is slow, and many models ask no more of it than a leading space.
@@ -67,10 +71,17 @@ class PieceCodec:
         normalized = [self._normalize(text).replace(_SPACE_MARK, " ") for text in texts]
         return self._encode(pa.array(normalized, pa.large_string()))
 
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of one row of ids, which is cut into parts only between characters."""
+        first, *others = np.split(ids, np.flatnonzero(self._opens_character[ids])[IDS_PER_DECODE::IDS_PER_DECODE])
+        # The library drops a space at the start, so later parts are decoded behind a full stop.
+        later = (self._library.decode([self._byte_ids[ord(".")], *part.tolist()])[1:] for part in others)
+        return "".join([self._library.decode(first.tolist()), *later])
+
     def round_trip(self, texts: pa.Array) -> pa.StructArray:
         """The `ids` of each text and the text `decoded` from them."""
         ids = self.encode(texts.to_pylist())
-        decoded = [self._library.decode(row.values.to_numpy().tolist()) for row in ids]
+        decoded = [self.decode(row.values.to_numpy()) for row in ids]
         return pa.StructArray.from_arrays([ids, pa.array(decoded, pa.string())], ["ids", "decoded"])
 
     def check_model(self) -> None:

@@ -1,12 +1,14 @@
 import hashlib
 from collections import Counter
+from unittest.mock import patch
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from perilscope.llm import queries
+from perilscope.llm import piece_encoding, queries
 from perilscope.llm.batches import tokenizer_file
 from perilscope.llm.piece_encoding import Backtracker, PieceCodec, encode_and_decode
 from tests.llm.support import counted, documents, odd_rows
@@ -48,6 +50,14 @@ def test_any_text_is_encoded_as_by_the_library(codec, library, texts):
     assert codec.encode(texts).to_pylist() == library.encode(texts)
 
 
+@given(st.text() | st.text(" \n.a▁é😀\ufffd\U0001d400"), st.integers(1, 4))
+@settings(max_examples=500, deadline=None)
+def test_decoding_in_parts_equals_decoding_at_once(codec, library, text, ids_per_part):
+    ids = library.encode(text)
+    with patch.object(piece_encoding, "IDS_PER_DECODE", ids_per_part):
+        assert codec.decode(np.array(ids, np.int32)) == library.decode(ids)
+
+
 def test_every_piece_and_every_run_of_spaces_is_encoded_as_by_the_library(codec, library):
     pieces = [library.id_to_piece(i) for i in range(len(library))]
     texts = ["".join(pieces), " ".join(reversed(pieces)), *(" " * n + end for n in range(60) for end in ("", "the"))]
