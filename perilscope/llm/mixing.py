@@ -55,6 +55,7 @@ class Mix:
         """The planned `docs` with all their columns, once for each use, in the order of the schedule.
 
         No text is cut: the one at which a source's target ends is used if half of it or more is taken.
+        Equal ranges of slots hold about equally many words, so the texts are sorted without being sampled first.
         """
         uses = self.pieces.groupBy("row_id", "epoch").agg(
             F.expr("sum(words) AS words"), F.expr("min(struct(slot, position)) AS place")
@@ -62,7 +63,10 @@ class Mix:
         uses = stage(uses.join(self.documents, "row_id").where("2 * words >= size").select("address", "place"))
         distinct = kept_rows(docs, self.documents.selectExpr("address", "true AS kept"), "source")
         rows = distinct.select(address("source").alias("address"), F.struct("*").alias("doc"))
-        return rows.join(broadcast_if_small(uses), "address").orderBy("place").select("doc.*")
+        tasks, slots = shuffle_partitions(docs), (uses.agg(F.max("place.slot")).first()[0] or 0) + 1
+        placed = rows.join(broadcast_if_small(uses), "address")
+        dealt = placed.repartitionById(tasks, F.expr(f"int(place.slot * {tasks} DIV {slots})"))
+        return dealt.sortWithinPartitions("place").select("doc.*")
 
 
 def plan_mix(
