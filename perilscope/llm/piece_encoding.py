@@ -6,8 +6,9 @@ ends. Only one valid row of pieces ends at any position, so a position that has
 never tried again, and the work is linear in the text.
 """
 
-from functools import lru_cache
+from collections import defaultdict
 from itertools import pairwise
+from sys import intern
 
 import ahocorasick
 import numpy as np
@@ -22,8 +23,8 @@ IDS_PER_DECODE = 2**15
 
 _SPACE_MARK = "▁"
 _NO_PIECE = float("-inf")
-_CHUNK_BYTES = 2**18
-_CACHED_PAIRS = 2**17
+_CHUNK_BYTES = 2**20
+_CACHED_PAIRS = 2**19
 _PROBED_PIECES = 2000
 _PROBED_CHARACTERS = 0xD800
 
@@ -53,7 +54,7 @@ class PieceCodec:
     def __init__(self, model: bytes):
         self._library = library = SentencePieceProcessor(model_proto=model)
         self._ids = {
-            library.id_to_piece(i).replace(_SPACE_MARK, " "): i
+            intern(library.id_to_piece(i).replace(_SPACE_MARK, " ")): i
             for i in range(len(library))
             if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i))
         }
@@ -91,12 +92,12 @@ class PieceCodec:
             raise ValueError("Only BPE models with byte fallback and without user-defined pieces are supported")
 
     def _segment_ids(self, segment: str) -> list[int]:
-        ids = []
+        ids, id_of = [], self._ids.get
         for piece in self._splitter.split(segment):
-            if piece in self._ids:
-                ids.append(self._ids[piece])
+            if (known := id_of(piece)) is not None:
+                ids.append(known)
             else:
-                ids.extend(self._byte_ids[byte] for byte in piece.encode())
+                ids += [self._byte_ids[byte] for byte in piece.encode()]
         return ids
 
     def _unspanned_byte_pairs(self) -> np.ndarray:
@@ -114,34 +115,47 @@ class Backtracker:
     def __init__(self, scores: dict[str, float]):
         self._scores = scores
         self._matcher = ahocorasick.Automaton()
-        for piece in scores:
+        # A single character is taken where nothing longer matches, but the automaton may not be empty.
+        for piece in [piece for piece in scores if len(piece) > 1] or scores:
             self._matcher.add_word(piece, piece)
         self._matcher.make_automaton()
-        self._next_shorter = {piece: self._longest_prefix(piece[:-1]) for piece in scores}
-        self._compatible = lru_cache(_CACHED_PAIRS)(self._survives_merging)
+        self._next_shorter = {piece: intern(self._longest_prefix(piece[:-1])) for piece in scores}
+        self._fitting: defaultdict[str, dict[str, str]] = defaultdict(dict)
+        self._cached_pairs = 0
 
     def split(self, text: str) -> list[str]:
         """The pieces of `text`, in order."""
-        longest = [*text, ""]
+        longest, size = [*text, ""], len(text)
         for last, piece in self._matcher.iter(text):
             longest[last + 1 - len(piece)] = piece
 
-        failed = bytearray(len(text) // 8 + 1)
-        compatible, next_shorter = self._compatible, self._next_shorter.get
-        pieces, position, piece = [""], 0, longest[0]
-        while position < len(text):
+        failed, fitting = bytearray(size // 8 + 1), self._fitting
+        pieces, left, position, piece = [], "", 0, longest[0]
+        while position < size:
+            piece = fitting[left].get(piece) or self._longest_fitting(left, piece)
+            end = position + len(piece)
             if not piece:
                 failed[position >> 3] |= 1 << (position & 7)
-                position -= len(pieces[-1])
-                piece = next_shorter(pieces.pop())
-                continue
-            end = position + len(piece)
-            if not failed[end >> 3] >> (end & 7) & 1 and compatible(pieces[-1], piece):
-                pieces.append(piece)
-                position, piece = end, longest[end]
+                position, piece = position - len(left), self._next_shorter.get(pieces.pop(), "")
+                left = pieces[-1] if pieces else ""
+            elif failed[end >> 3] >> (end & 7) & 1:
+                piece = self._next_shorter.get(piece, "")
             else:
-                piece = next_shorter(piece)
-        return pieces[1:]
+                pieces.append(piece)
+                left, position, piece = piece, end, longest[end]
+        return pieces
+
+    def _longest_fitting(self, left: str, piece: str) -> str:
+        """Find and remember the longest piece that begins `piece` and can follow `left`; empty if none can."""
+        if self._cached_pairs > _CACHED_PAIRS:
+            self._fitting.clear()
+            self._cached_pairs = 0
+        known = self._fitting[left]
+        if piece not in known:
+            fits = not piece or self._survives_merging(left, piece)
+            known[piece] = piece if fits else self._longest_fitting(left, self._next_shorter.get(piece, ""))
+            self._cached_pairs += 1
+        return known[piece]
 
     def _longest_prefix(self, text: str) -> str:
         while len(text) > 1 and text not in self._scores:

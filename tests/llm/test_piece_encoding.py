@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from perilscope.llm import piece_encoding, queries
 from perilscope.llm.batches import tokenizer_file
 from perilscope.llm.piece_encoding import Backtracker, PieceCodec, encode_and_decode
-from tests.llm.support import counted, documents, odd_rows
+from tests.llm.support import counted, documents, odd_rows, prose
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +64,12 @@ def test_every_piece_and_every_run_of_spaces_is_encoded_as_by_the_library(codec,
     assert codec.encode(texts).to_pylist() == library.encode(texts)
 
 
+def test_encoding_stays_exact_when_the_cache_of_pairs_overflows(library, monkeypatch):
+    monkeypatch.setattr(piece_encoding, "_CACHED_PAIRS", 5)
+    texts = [prose(0, 2000)]
+    assert PieceCodec(tokenizer_file(queries.PIECE_MODEL)).encode(texts).to_pylist() == library.encode(texts)
+
+
 def test_odd_rows_are_encoded_and_decoded_as_by_the_library(spark, library):
     rows = odd_rows()
     found = encode_and_decode(documents(spark, rows), queries.PIECE_MODEL).collect()
