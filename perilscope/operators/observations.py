@@ -16,24 +16,28 @@ _NORMALS = {"rain": "total_rain_24h", "temp": "avg_temp", "wind": "avg_wind"}
 
 
 def _city_readings(readings: DataFrame, *extra: str) -> DataFrame:
-    """Each reading that has a city once, with null for values that are not finite."""
+    """The readings that have a city, copies included, with null for values that are not finite."""
     values = (finite(F.col(name)).alias(name) for name in OBSERVED)
-    placed = readings.where("city IS NOT NULL")
-    return placed.select("reading_id", "city", "observed_at", *extra, *values).distinct()
+    return readings.where("city IS NOT NULL").select("reading_id", "city", "observed_at", *extra, *values)
 
 
 def daily_city_weather(readings: DataFrame) -> DataFrame:
-    """Each city's days in the units of a 24-hour forecast. More stations do not mean more rain."""
-    return (
-        _city_readings(readings, "station_id")
-        .groupBy("city", F.to_date("observed_at").alias("obs_date"))
-        .agg(
-            F.count("*").alias("reading_count"),
-            F.size(F.collect_set("station_id")).cast("long").alias("station_count"),
-            F.avg("temp_c").alias("avg_temp"),
-            (F.avg("rain_3h") * SLOTS_PER_DAY).alias("total_rain_24h"),
-            F.avg("wind_speed").alias("avg_wind"),
-        )
+    """Each city's days in the units of a 24-hour forecast. More stations do not mean more rain.
+
+    Copies share their station and day, so one shuffle of the readings serves both to drop them and to
+    sum up each station. No task gathers the stations of a city.
+    """
+    station_day = "city", "obs_date", "station_id"
+    dated = _city_readings(readings, "station_id").withColumn("obs_date", F.to_date("observed_at"))
+    totals = (F.expr(f"{total}({name}) AS {total}_{name}") for name in OBSERVED for total in ("sum", "count"))
+    stations = dated.repartition(*station_day).distinct().groupBy(*station_day).agg(F.expr("count(*) AS n"), *totals)
+    mean = {name: F.try_divide(F.sum(f"sum_{name}"), F.sum(f"count_{name}")) for name in OBSERVED}
+    return stations.groupBy("city", "obs_date").agg(
+        F.sum("n").alias("reading_count"),
+        F.count("station_id").alias("station_count"),
+        mean["temp_c"].alias("avg_temp"),
+        (mean["rain_3h"] * SLOTS_PER_DAY).alias("total_rain_24h"),
+        mean["wind_speed"].alias("avg_wind"),
     )
 
 
@@ -54,6 +58,7 @@ def compare_forecasts(fetches: DataFrame, readings: DataFrame) -> DataFrame:
     """
     observed = materialize(
         _city_readings(readings)
+        .distinct()
         .groupBy("city", F.col("observed_at").alias("valid_at"))
         .agg(*(F.avg(name).alias(f"observed_{name}") for name in OBSERVED))
     )

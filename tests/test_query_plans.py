@@ -62,5 +62,11 @@ def test_no_payload_is_shuffled_to_drop_the_copies_of_a_fetch(spark, data_dir, p
     assert "fetch_id" in shuffled and "payload" not in shuffled
 
 
+def test_daily_weather_shuffles_the_readings_once_and_gathers_no_stations(spark, data_dir, plan):
+    text = plan(weather.daily_city_weather(spark, data_dir))
+    assert ["reading_id" in shuffled for shuffled in re.findall(r"\) Exchange\nInput .*", text)] == [True, False]
+    assert "collect_" not in text
+
+
 def test_a_log_of_a_few_megabytes_gets_the_plan_of_a_large_one(spark, data_dir, plan):
     assert "Exchange" not in plan(cleaning.tag_event_states(spark, str(Path(data_dir).with_name("sf0.1"))))
