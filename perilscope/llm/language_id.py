@@ -1,12 +1,14 @@
 """Language identification with one interpolated Kneser-Ney character model per language.
 
 A text is read as its lower-cased letters with one space between words. Spark counts the n-grams of
-all labelled texts and smooths the counts. The models, bounded in size, then go to the tasks as
-sorted arrays of hashes. A text gets the language under which it costs the fewest bits a character.
+all labelled texts and smooths the counts. The models then go to the tasks as sorted arrays of
+hashes, and what does not fit there is looked up by a join, so every counted n-gram is used. A text
+gets the language under which it costs the fewest bits a character.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perilscope.llm.batches import map_batches, map_texts, text_chunks
-from perilscope.llm.documents import whole_text
-from perilscope.runtime import stage
+from perilscope.llm.documents import stage_numbered, whole_text
+from perilscope.runtime import lookup_join, sparse_join, stage
 
 UNDETERMINED = "und"
 ORDER = 4
@@ -37,8 +39,12 @@ _SHORT_TEXT = 100
 STRETCH_CHARACTERS = 2**20
 # These spaces follow each text, so that no n-gram reaches into the text before.
 _GAP = " " * (ORDER - 1)
+# Follows a context in the key of its leftover. It is no letter, so no n-gram has that key.
+_ANY = "*"
 
 _RESULT_TYPE = "struct<lang_pred: string, score: double, rejected: boolean, cross_entropy: double, length: long>"
+_SUMS_TYPE = """struct<costs: array<double>, length: long, no_letter: boolean,
+                       unlisted: array<struct<gram: string, uses: long>>>"""
 
 
 @dataclass(frozen=True)
@@ -82,21 +88,27 @@ class CharacterModel:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The models by language, and by how many bits a text may exceed its language's typical entropy."""
+    """The models by language, and by how many bits a text may exceed its language's typical entropy.
+
+    Models too large for a task stay on the cluster as `stored`: each `lang`'s share or leftover as
+    the `value` of a `key`. Then `models` lists only the most used contexts, each of them in full.
+    """
 
     models: dict[str, CharacterModel]
     tolerance: float = np.inf
+    stored: DataFrame | None = None
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """Score a chunk of texts. Each distinct n-gram of a stretch is looked up once."""
-        strings = texts.to_pylist()
-        lengths, costs = np.zeros(len(strings), np.int64), np.zeros((len(self.models), len(strings)))
-        for stretch in _stretches(strings):
-            counted = _is_text(stretch.grams).astype(np.int64)
-            lengths += stretch.sums_by_text(counted)
-            for cost, model in zip(costs, self.models.values(), strict=True):
-                cost += stretch.sums_by_text(model.bits(stretch.grams) * counted)
-        no_letter = np.array([_LETTER.search(text) is None for text in strings])
+        if self.stored is not None:
+            raise ValueError("These models do not fit one process; use identify_languages")
+        sums = _sum_costs(self.models, texts, whole=True)
+        return self.judge(*map(sums.field, ("costs", "length", "no_letter")))
+
+    def judge(self, costs: pa.Array, lengths: pa.Array, no_letter: pa.Array) -> pa.StructArray:
+        """The verdicts on texts, from the list of bits that each costs in all languages."""
+        costs = costs.flatten().to_numpy().reshape(len(lengths), len(self.models)).T
+        lengths, no_letter = lengths.to_numpy(), no_letter.to_numpy(zero_copy_only=False)
         verdicts = pd.DataFrame(
             {"lang_pred": UNDETERMINED, "score": 0.0, "rejected": no_letter, "cross_entropy": np.nan, "length": lengths}
         )
@@ -128,28 +140,25 @@ def train_identifier(
         false_rejection_rate: The share of unseen texts of a known language that may be rejected. It
             is calibrated on a fifth of the texts, with models that were counted on the others.
         min_tolerance: An excess of up to this many bits a character is never rejected.
-        max_grams: Bounds the size of all models together. The rarest n-grams beyond it hand their
-            probability to the order below.
+        max_grams: Bounds the n-grams that are sent to every task. Any others are joined to the
+            texts, with the same results.
     """
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     texts = labelled.where("lang IS NOT NULL").select("lang", whole_text().alias("text"))
     texts = texts.withColumn("calibrates", calibrates)
     counts = map_batches(texts, _count_grams, "lang string, calibrates boolean, gram string, n long")
     counts = stage(counts.groupBy("lang", "calibrates", "gram").agg(F.sum("n").alias("n")))
-    min_share = ORDER * counts.select("lang").distinct().count() / max_grams
 
-    rehearsal = LanguageIdentifier(_estimate(counts.where("NOT calibrates"), min_share))
-    scores = texts.where("calibrates").select(_verdict(rehearsal).alias("verdict")).select("verdict.*")
+    rehearsal = _estimate(counts.where("NOT calibrates"), max_grams)
+    scores = _verdicts(texts.where("calibrates"), rehearsal)
     typical, tolerance = _calibrate(stage(scores.where("cross_entropy IS NOT NULL")), false_rejection_rate)
-    models = {
-        lang: replace(model, typical_entropy=typical.get(lang, np.inf))
-        for lang, model in _estimate(counts, min_share).items()
-    }
-    return LanguageIdentifier(models, max(tolerance, min_tolerance))
+    final = _estimate(counts, max_grams)
+    models = {lang: replace(model, typical_entropy=typical.get(lang, np.inf)) for lang, model in final.models.items()}
+    return replace(final, models=models, tolerance=max(tolerance, min_tolerance))
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
-    """Predict the language of every whole text, from the text alone and without a shuffle.
+    """Predict the language of every whole text, from the text alone. No text is shuffled.
 
     Returns:
         One row per input row, whatever its id, and none for none: `doc_id`, `lang_pred`, `score`
@@ -158,35 +167,135 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
         score 0, and rejected. If nothing was learned, other texts are `und` too but not rejected.
         Texts of any length are read whole, and further columns of any name are ignored.
     """
-    return docs.select("doc_id", _verdict(identifier).alias("verdict")).select("doc_id", "verdict.*")
+    return _verdicts(docs, identifier, "doc_id")
 
 
 def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """The rows that `identify_languages` does not reject, with all their columns."""
-    return docs.where(~_verdict(identifier)["rejected"])
+    if identifier.stored is None:
+        return docs.where(~_verdict(identifier)["rejected"])
+    digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+    verdicts = _verdicts(docs.select(digest, "text"), identifier, "digest")
+    rejected = stage(verdicts.where("rejected").select("digest").distinct())
+    rows = docs.select(digest, F.struct("*").alias("doc"))
+    return sparse_join(rows, rejected, ["digest"], "left_anti").select("doc.*")
 
 
 def _verdict(identifier: LanguageIdentifier) -> Column:
     return map_texts(lambda: identifier.predict, _RESULT_TYPE)
 
 
-def _estimate(counts: DataFrame, min_share: float) -> dict[str, CharacterModel]:
-    """Smooth the counts. At most 1 / `min_share` n-grams of each language and order are collected."""
+def _verdicts(docs: DataFrame, identifier: LanguageIdentifier, *carried: str) -> DataFrame:
+    """The `carried` columns of each row and the verdict on its text."""
+    if identifier.stored is None:
+        return docs.select(*carried, _verdict(identifier).alias("verdict")).select(*carried, "verdict.*")
+    listed = replace(identifier, stored=None)
+
+    @F.arrow_udf(_RESULT_TYPE)
+    def judge(costs: pa.Array, lengths: pa.Array, no_letter: pa.Array) -> pa.Array:
+        return listed.judge(costs, lengths, no_letter)
+
+    sums = map_texts(lambda: partial(_sum_costs, listed.models, whole=False), _SUMS_TYPE)
+    sums = stage_numbered(docs.select(*carried, sums.alias("sums")).select(*carried, "sums.*"))
+    unlisted = sums.selectExpr("row_id", "inline(unlisted)")
+    bits = stage(_joined_bits(stage(unlisted.select("gram").distinct()), identifier.stored))
+    totals = F.array(*(F.expr(f"sum(uses * bits[{place}])") for place in range(len(listed.models))))
+    rare = lookup_join(unlisted, bits, "gram", F.col("row_id")).groupBy("row_id").agg(totals.alias("rare_costs"))
+    costs = F.expr("coalesce(zip_with(costs, rare_costs, (a, b) -> a + b), costs)")
+    verdict = judge(costs, "length", "no_letter").alias("verdict")
+    return sums.join(rare, "row_id", "left").select(*carried, verdict).select(*carried, "verdict.*")
+
+
+def _sum_costs(models: dict[str, CharacterModel], texts: pa.Array, whole: bool) -> pa.StructArray:
+    """Add up each text's bits by language. Unless the models are `whole`, list the n-grams they cannot price."""
+    strings = texts.to_pylist()
+    lengths, costs = np.zeros(len(strings), np.int64), np.zeros((len(models), len(strings)))
+    unlisted = [(np.empty(0, np.int64), np.empty(0, f"U{ORDER}"), np.empty(0, np.int64))]
+    for stretch in _stretches(strings):
+        counted = _is_text(stretch.grams)
+        lengths += stretch.sums_by_text(counted.astype(np.int64))
+        if not whole:
+            contexts = _hash_rows(stretch.grams[:, :-1])
+            listed = np.any([model.leftovers.get(contexts, 0.0) > 0 for model in models.values()], axis=0)
+            unlisted.append(stretch.uses_by_text(counted & ~listed))
+            counted &= listed
+        for cost, model in zip(costs, models.values(), strict=True):
+            cost += stretch.sums_by_text(model.bits(stretch.grams) * counted)
+    text_at, grams, uses = zip(*unlisted, strict=True)
+    entries = [pa.concat_arrays([pa.array(part.tolist(), pa.string()) for part in grams]), np.concatenate(uses)]
+    places = np.arange(len(strings) + 1)
+    columns = {
+        "costs": pa.ListArray.from_arrays(places * len(models), costs.T.ravel()),
+        "length": lengths,
+        "no_letter": np.array([_LETTER.search(text) is None for text in strings], bool),
+        "unlisted": pa.ListArray.from_arrays(
+            np.searchsorted(np.concatenate(text_at), places), pa.StructArray.from_arrays(entries, ["gram", "uses"])
+        ),
+    }
+    return pa.record_batch(columns).to_struct_array()
+
+
+def _joined_bits(grams: DataFrame, stored: DataFrame) -> DataFrame:
+    """`CharacterModel.bits` by a join: the `bits` of each distinct `gram`, in the order of the languages."""
+    keys, probability = [], F.lit(1 / _ALPHABET_SIZE)
+    for order in range(1, ORDER + 1):
+        share, leftover = (F.max(F.when(F.col("place") == len(keys) + step, F.col("value"))) for step in (0, 1))
+        keys += [f"right(gram, {order})", f"left(right(gram, {order}), {order - 1}) || '{_ANY}'"]
+        probability = F.coalesce(share, F.lit(0.0)) + F.coalesce(leftover, F.lit(1.0)) * probability
+    wanted = grams.selectExpr("gram", f"posexplode(array({', '.join(keys)})) AS (place, key)")
+    # Every language has the empty context, so each n-gram finds all languages.
+    found = lookup_join(wanted, stored, "key", F.col("gram"))
+    bits = found.groupBy("gram", "lang").agg((-F.log2(probability)).alias("bits"))
+    return bits.groupBy("gram").agg(F.sort_array(F.collect_list(F.struct("lang", "bits")))["bits"].alias("bits"))
+
+
+def _estimate(counts: DataFrame, max_grams: int) -> LanguageIdentifier:
+    """Smooth all counts. The models are collected whole if they have at most `max_grams` n-grams."""
     longest = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     # A shorter n-gram counts once for each character that has been seen before it.
     endings = longest.selectExpr("lang", f"explode(transform(sequence(1, {ORDER - 1}), i -> substr(gram, i))) AS gram")
     shorter = endings.distinct().groupBy("lang", F.expr("substr(gram, 2) AS gram")).agg(F.expr("count(*) AS n"))
     grams = stage(longest.union(shorter).selectExpr("*", "length(gram) AS size", "left(gram, size - 1) AS context"))
     orders = grams.groupBy("lang", "size").agg(
-        F.expr("sum(n) AS total"),
         F.expr("(count_if(n = 1) + 1) / (count_if(n = 1) + 2 * count_if(n = 2) + 2) AS discount"),
     )
-    share = (F.col("n") - F.col("discount")) / F.sum("n").over(Window.partitionBy("lang", "context"))
-    shares = grams.join(orders, ["lang", "size"]).withColumn("share", share)
-    kept = shares.where(F.col("n") >= F.col("total") * min_share).select("lang", "gram", "context", "share")
+    context = Window.partitionBy("lang", "context")
+    total, followers = F.sum("n").over(context), F.count("*").over(context)
+    shares = grams.join(orders, ["lang", "size"]).select(
+        "lang",
+        "gram",
+        "context",
+        ((F.col("n") - F.col("discount")) / total).alias("share"),
+        (F.col("discount") * followers / total).alias("leftover"),
+    )
+    if grams.count() <= max_grams:
+        return LanguageIdentifier(_collect_models(shares))
+
+    shares = stage(shares)
+    listed = _collect_models(shares.join(_most_used_contexts(grams, max_grams), "context", "left_semi"))
+    nothing = HashTable.of(pd.Series([], dtype=float))
+    languages = sorted(row.lang for row in shares.select("lang").distinct().collect())
+    leftovers = shares.selectExpr("lang", f"context || '{_ANY}'", "leftover").distinct()
+    return LanguageIdentifier(
+        {lang: listed.get(lang, CharacterModel(nothing, nothing)) for lang in languages},
+        stored=stage(shares.selectExpr("lang", "gram AS key", "share AS value").union(leftovers)),
+    )
+
+
+def _most_used_contexts(grams: DataFrame, max_grams: int) -> DataFrame:
+    """Contexts down to the fewest uses that fit. Their endings are used no less, so those are among them."""
+    endings = f"explode(transform(sequence(1, {ORDER}), i -> substr(context, i))) AS context"
+    uses = grams.where(f"size = {ORDER}").selectExpr(endings, "n").groupBy("context").agg(F.expr("sum(n) AS uses"))
+    contexts = stage(uses.join(grams.groupBy("context").agg(F.expr("count(*) AS grams")), "context"))
+    levels = contexts.groupBy("uses").agg(F.expr("sum(grams) AS grams"))
+    fitting = levels.selectExpr("uses", "sum(grams) OVER (ORDER BY uses DESC) AS total").where(f"total <= {max_grams}")
+    return contexts.where(F.col("uses") >= F.lit(fitting.agg(F.min("uses")).first()[0])).select("context")
+
+
+def _collect_models(shares: DataFrame) -> dict[str, CharacterModel]:
     return {
-        lang: CharacterModel(HashTable.of(rows["share"]), HashTable.of(1 - rows.groupby("context")["share"].sum()))
-        for lang, rows in kept.toArrow().to_pandas().set_index("gram").sort_index().groupby("lang")
+        lang: CharacterModel(HashTable.of(rows["share"]), HashTable.of(rows.groupby("context")["leftover"].first()))
+        for lang, rows in shares.toArrow().to_pandas().set_index("gram").groupby("lang")
     }
 
 
@@ -236,6 +345,13 @@ class _Stretch:
         sums[present] = np.add.reduceat(values.take(self.gram_at), self.bounds[present])
         return sums
 
+    def uses_by_text(self, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each text and each `chosen` n-gram in it: the text's place, the n-gram and its uses."""
+        at = np.flatnonzero(chosen[self.gram_at])
+        text_at = np.searchsorted(self.bounds, at, "right") - 1
+        pairs, uses = np.unique(text_at * len(self.grams) + self.gram_at[at], return_counts=True)
+        return pairs // len(self.grams), self.grams.view(f"U{ORDER}").ravel()[pairs % len(self.grams)], uses
+
 
 def _stretches(texts: list[str]) -> Iterator[_Stretch]:
     """Read texts end to end. A stretch takes its context from the one before, so no n-gram is lost."""

@@ -62,6 +62,41 @@ def test_cross_entropies_match_the_definition(spark):
         assert row.cross_entropy == pytest.approx(min(entropies.values()))
 
 
+@pytest.mark.parametrize("limits", [{}, {"max_grams": 400}])
+def test_rare_grams_count_beside_a_hot_group_of_copies(spark, limits):
+    # The languages and their rare words are made up for the test.
+    copies = [(0, prose(0, 80, NORTH), "north"), (1, prose(1, 80, SOUTH), "south")] * 800
+    training = [*labelled(6, words=12), *copies, (7, "wyvx", "north"), (8, "jadp", "south")]
+    by_language = {lang: [row[1] for row in training if row[2] == lang] for lang in ("north", "south")}
+    assert all(sum(map(len, its_texts)) > 250_000 for its_texts in by_language.values())
+    texts = ["wyvx", "jadp", "keitung wyvx", prose(99, 5, SOUTH)]
+    trained = train_identifier(documents(spark, training), **limits)
+    found = identify_languages(documents(spark, list(enumerate(texts))), trained)
+    for row, text in zip(sorted(found.collect()), texts, strict=True):
+        entropies = {lang: plain_entropy(its_texts, text) for lang, its_texts in by_language.items()}
+        assert row.lang_pred == min(entropies, key=entropies.get)
+        assert row.cross_entropy == pytest.approx(min(entropies.values()))
+
+
+@pytest.mark.parametrize("max_grams", [1, 400])
+def test_joined_models_give_the_verdicts_of_whole_ones(spark, without_broadcasts, max_grams):
+    training = documents(spark, labelled(100))
+    whole, joined = train_identifier(training), train_identifier(training, max_grams=max_grams)
+    docs = documents(spark, [*odd_rows(), *(row[:2] for row in labelled(4)), *2 * [(60, prose(5, 40, FOREIGN))]])
+
+    def verdicts(identifier):
+        rows = identify_languages(docs, identifier).collect()
+        return [row.asDict() for row in sorted(rows, key=lambda row: (str(row.doc_id), row.cross_entropy or 0))]
+
+    assert verdicts(joined) == [pytest.approx(verdict) for verdict in verdicts(whole)]
+    kept = drop_rejected(docs, joined)
+    assert kept.dtypes == docs.dtypes
+    assert counted(kept, "doc_id", "text") == counted(drop_rejected(docs, whole), "doc_id", "text")
+    assert identify_languages(documents(spark, []), joined).collect() == []
+    with pytest.raises(ValueError, match="do not fit"):
+        joined.predict(pa.array(["keitung"]))
+
+
 def test_an_unknown_language_is_rejected_and_known_ones_are_kept_at_any_length(spark, identifier):
     known = [(i, prose(1000 + i, 1 + i, (NORTH, SOUTH)[i % 2])) for i in range(300)]
     unknown = [(-1, prose(5, 40, FOREIGN)), (-2, "Это совсем другой язык"), (-3, "The weather is fine today.")]
