@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,12 @@ from perilscope.runtime import salted_join, stage
 
 END = ""
 ENDING_CLASSES = 256
-# Two tokens back, the model tells only this many of the most frequent classes apart.
-FAR_CLASSES = 32
 
 _MAX_LISTED_WORD_BYTES = 1024
 TRIGRAMS_PER_TRAINER = 500_000
 _MAX_TRAINERS = 64
+# A trainer holds this many trigrams at a time, however large its share is.
+BLOCK_TRIGRAMS = 2**19
 
 _SUMS_TYPE = """struct<n_tokens: long, n_listed: long, listed_counts: double, class_score: double,
                        unlisted: array<struct<word: string, uses: long>>>"""
@@ -99,11 +100,16 @@ def train_language_model(
 
     trigrams = map_batches(texts, partial(_count_trigrams, lexicon, masses), "trigram long, n long")
     trigrams = stage(trigrams.groupBy("trigram").agg(F.sum("n").alias("n")))
-    trainers = min(_MAX_TRAINERS, math.ceil(trigrams.count() / TRIGRAMS_PER_TRAINER))
+    distinct_trigrams = trigrams.count()
+    trainers = min(_MAX_TRAINERS, math.ceil(distinct_trigrams / TRIGRAMS_PER_TRAINER))
+    trainer = F.pmod(F.hash("trigram"), F.lit(max(trainers, 1)))
+    sizes = dict(trigrams.groupBy(trainer).count().collect())
     network = LogBilinear.untrained(masses / masses.sum(), dimensions, seed)
     for epoch in range(epochs if trainers else 0):
-        shares = trigrams.repartitionById(trainers, F.pmod(F.hash("trigram"), F.lit(trainers)))
-        results = shares.mapInArrow(partial(_train_share, network, [seed, epoch]), "values array<float>").toArrow()
+        shuffled = F.xxhash64(F.lit(seed), F.lit(epoch), "trigram")
+        shares = trigrams.repartitionById(trainers, trainer).sortWithinPartitions(shuffled)
+        train = partial(_train_share, network, [seed, epoch], sizes)
+        results = shares.withColumn("trainer", trainer).mapInArrow(train, "values array<float>").toArrow()
         values = pc.list_flatten(results["values"]).to_numpy().reshape(-1, *network.values.shape)
         network = replace(network, values=values.mean(axis=0))
     return LanguageModel(counts, tokens, distinct_tokens, lexicon, masses, network)
@@ -141,12 +147,12 @@ class _TextScorer:
 
     def __init__(self, lexicon: Lexicon, masses: np.ndarray, network: LogBilinear):
         self._lexicon, self._masses = lexicon, masses
-        self._softmax = Softmax(network, np.unique(_far_classes(masses)))
+        self._softmax = Softmax(network)
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
         words, word_at, bounds = _tokenize(texts)
         classes, counts = self._lexicon.classes_of(words), self._lexicon.counts_of(words)
-        far, near, target = _trigrams(classes[word_at], bounds, self._masses)
+        far, near, target = _trigrams(classes[word_at], bounds)
         class_scores = self._softmax.log_probabilities(far, near, target) - np.log(self._masses)[target]
 
         listed = counts[word_at] > 0
@@ -172,19 +178,11 @@ def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return tokens.dictionary, tokens.indices.to_numpy(), lists.offsets.to_numpy().astype(np.int64)
 
 
-def _far_classes(masses: np.ndarray) -> np.ndarray:
-    """What each class counts as in the far position: itself, or "any class", which follows the last."""
-    frequent = np.argsort(-masses, kind="stable")[:FAR_CLASSES]
-    far = np.full(len(masses), len(masses))
-    far[frequent] = frequent
-    return far
-
-
-def _trigrams(target: np.ndarray, bounds: np.ndarray, masses: np.ndarray) -> tuple[np.ndarray, ...]:
+def _trigrams(target: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     """Every text begins after two end tokens."""
     far = np.roll(target, 2)
     far[bounds[:-1]] = target[-1]
-    return _far_classes(masses)[far], np.roll(target, 1), target
+    return far, np.roll(target, 1), target
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,20 +194,41 @@ def _count_trigrams(
     lexicon: Lexicon, masses: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for words, word_at, bounds in map(_tokenize, text_chunks(batch["text"] for batch in batches)):
-        classes = _trigrams(lexicon.classes_of(words)[word_at], bounds, masses)
-        trigrams, counts = np.unique(np.ravel_multi_index(classes, 3 * [len(masses) + 1]), return_counts=True)
+        classes = _trigrams(lexicon.classes_of(words)[word_at], bounds)
+        trigrams, counts = np.unique(np.ravel_multi_index(classes, 3 * [len(masses)]), return_counts=True)
         yield pa.record_batch({"trigram": trigrams, "n": counts})
 
 
-def _train_share(network: LogBilinear, seed: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A share is bounded, since there are only so many trigrams of classes."""
-    if share := list(batches):
-        trigrams, counts = (column.to_numpy() for column in pa.Table.from_batches(share).sort_by("trigram").columns)
-        classes = np.stack(np.unravel_index(trigrams, 3 * [len(network.prior) + 1]), axis=1, dtype=np.int32)
-        trained = network.after_epoch(classes, counts, np.random.default_rng([*seed, trigrams[0]]))
+def _train_share(
+    network: LogBilinear, seed: list[int], sizes: dict[int, int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Stream a share, which comes in random order. `sizes` has the number of trigrams of each trainer."""
+
+    def examples(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        classes = np.unravel_index(block["trigram"].to_numpy(), 3 * [len(network.prior)])
+        return np.stack(classes, axis=1, dtype=np.int32), block["n"].to_numpy()
+
+    blocks = _blocks(batches, BLOCK_TRIGRAMS)
+    if first := next(blocks, None):
+        trainer = first["trainer"][0].as_py()
+        rng = np.random.default_rng([*seed, trainer])
+        trained = network.after_epoch(map(examples, chain([first], blocks)), sizes[trainer], rng)
         yield pa.record_batch({"values": [trained.values.ravel()]})
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Regroup into tables of `rows` rows and a shorter last one, so that batch sizes change no result."""
+    held = []
+    for batch in batches:
+        table = pa.Table.from_batches([*held, batch])
+        while len(table) >= rows:
+            yield table[:rows]
+            table = table[rows:]
+        held = table.to_batches()
+    if any(map(len, held)):
+        yield pa.Table.from_batches(held)
+
+
 def _lexicon(counts: DataFrame, max_bytes: int, word_classes: int) -> Lexicon:
     """Collect the words down to the lowest count that fits. N tokens have under sqrt(2N) different counts."""
     words = counts.where(F.octet_length("word") <= _MAX_LISTED_WORD_BYTES)

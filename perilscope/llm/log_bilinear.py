@@ -5,6 +5,7 @@ See Mnih and Teh, "A fast and simple algorithm for training neural probabilistic
 A class scores the dot product of that prediction with its own vector, plus a bias.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -24,8 +25,8 @@ class LogBilinear:
     Attributes:
         prior: Each class's share of all tokens. It is the noise, and biases are relative to it.
         values: One matrix, so that it can be updated and averaged as a whole. Its rows are the
-            target vectors, the context vectors with one more for "any class", and the two
-            position weights. The last column holds the targets' biases.
+            target vectors, the context vectors, and the two position weights. The last column
+            holds the targets' biases.
     """
 
     prior: np.ndarray
@@ -34,26 +35,30 @@ class LogBilinear:
     @classmethod
     def untrained(cls, prior: np.ndarray, dimensions: int, seed: int) -> "LogBilinear":
         """Small random vectors, under which every context predicts about the prior."""
-        values = np.random.default_rng(seed).normal(0, _INITIAL_SCALE, (2 * len(prior) + 3, dimensions + 1))
+        values = np.random.default_rng(seed).normal(0, _INITIAL_SCALE, (2 * len(prior) + 2, dimensions + 1))
         values[-2:], values[:, -1] = 1, 0
         return cls(prior, values.astype(np.float32))
 
-    def after_epoch(self, trigrams: np.ndarray, counts: np.ndarray, rng: np.random.Generator) -> "LogBilinear":
-        """Go once through rows of (far, near, target) classes that stand for `counts` tokens each.
+    def after_epoch(
+        self, blocks: Iterable[tuple[np.ndarray, np.ndarray]], size: int, rng: np.random.Generator
+    ) -> "LogBilinear":
+        """Go once through `size` rows of (far, near, target) classes, which come in blocks with their counts.
 
         A frequent row is dealt out as several examples, so that none outweighs the average row.
         """
-        repeats = np.ceil(counts / counts.mean()).astype(int)
-        weights = (counts / counts.mean() / repeats).astype(np.float32)
-        order = rng.permutation(np.repeat(np.arange(len(counts)), repeats))
-        order = np.resize(order, (-(-len(order) // (_GROUPS * _EXAMPLES)), _GROUPS, _EXAMPLES))
-        noises = rng.choice(len(self.prior), (len(order), _GROUPS, _NOISE_SAMPLES), p=self.prior)
-
-        model, squares = replace(self, values=self.values.copy()), np.full_like(self.values, _DAMPING)
-        for rate, rows, noise in zip(np.linspace(_LEARNING_RATE, 0, len(order), False), order, noises, strict=True):
-            gradient = model.gradient(trigrams[rows], weights[rows], noise)
-            squares += gradient**2
-            model.values[...] += float(rate) * gradient / np.sqrt(squares)
+        model, squares, left = replace(self, values=self.values.copy()), np.full_like(self.values, _DAMPING), size
+        for trigrams, counts in blocks:
+            repeats = np.ceil(counts / counts.mean()).astype(int)
+            weights = (counts / counts.mean() / repeats).astype(np.float32)
+            order = rng.permutation(np.repeat(np.arange(len(counts)), repeats))
+            order = np.resize(order, (-(-len(order) // (_GROUPS * _EXAMPLES)), _GROUPS, _EXAMPLES))
+            noises = rng.choice(len(self.prior), (len(order), _GROUPS, _NOISE_SAMPLES), p=self.prior)
+            rates = np.linspace(left, left - len(counts), len(order), False) * _LEARNING_RATE / size
+            left -= len(counts)
+            for rate, rows, noise in zip(rates, order, noises, strict=True):
+                gradient = model.gradient(trigrams[rows], weights[rows], noise)
+                squares += gradient**2
+                model.values[...] += float(rate) * gradient / np.sqrt(squares)
         return model
 
     def gradient(self, trigrams: np.ndarray, weights: np.ndarray, noise: np.ndarray) -> np.ndarray:
@@ -80,23 +85,20 @@ class LogBilinear:
 
 
 class Softmax:
-    """Exactly normalised log-probabilities, for the given classes in the far position.
+    """Exactly normalised log-probabilities, after any two classes.
 
     A score is a sum of one term for each position. So two matrix products give all terms, and a
     third, of their exponentials, gives the normaliser of every context at once.
     """
 
-    def __init__(self, model: LogBilinear, far_classes: np.ndarray):
+    def __init__(self, model: LogBilinear):
         classes = len(model.prior)
         targets, contexts = model.values[:classes], model.values[classes:-2]
-        self._row_of_far = np.zeros(len(contexts), int)
-        self._row_of_far[far_classes] = np.arange(len(far_classes))
-        self._far = (contexts[far_classes] * model.values[-2]) @ targets.T
+        self._far = (contexts * model.values[-2]) @ targets.T
         self._near = (contexts * model.values[-1]) @ targets.T
         self._near += targets[:, -1] + np.log(model.prior)
         self._normalisers = np.log(np.exp(self._far, dtype=float) @ np.exp(self._near, dtype=float).T)
 
     def log_probabilities(self, far: np.ndarray, near: np.ndarray, target: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability after its two context classes."""
-        far = self._row_of_far[far]
         return self._far[far, target] - self._normalisers[far, near] + self._near[near, target]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from perilscope.llm import lm_scoring, queries
-from perilscope.llm.lm_scoring import END, FAR_CLASSES, score_texts, train_language_model
+from perilscope.llm.lm_scoring import END, score_texts, train_language_model
 from perilscope.llm.log_bilinear import LogBilinear, Softmax
 from tests.llm.support import counted, documents, odd_rows, prose, recorded_calls
 from tests.support import session_settings
@@ -29,7 +29,7 @@ def plain_counts(counts, text):
 
 def random_network(classes=7):
     rng = np.random.default_rng(0)
-    network = LogBilinear(rng.dirichlet(np.ones(classes)), rng.normal(0, 0.7, (2 * classes + 3, 4)))
+    network = LogBilinear(rng.dirichlet(np.ones(classes)), rng.normal(0, 0.7, (2 * classes + 2, 4)))
     network.values[classes:, -1] = 0
     return network
 
@@ -59,9 +59,9 @@ def test_the_gradient_is_that_of_the_contrastive_objective():
 
 
 def test_probabilities_add_up_to_one_in_every_context():
-    far, near, target = np.meshgrid([2, 7], np.arange(7), np.arange(7), indexing="ij")
-    probabilities = np.exp(Softmax(random_network(), np.array([2, 7])).log_probabilities(far, near, target))
-    assert probabilities.sum(axis=2) == pytest.approx(np.ones((2, 7)))
+    far, near, target = np.meshgrid(np.arange(7), np.arange(7), np.arange(7), indexing="ij")
+    probabilities = np.exp(Softmax(random_network()).log_probabilities(far, near, target))
+    assert probabilities.sum(axis=2) == pytest.approx(np.ones((7, 7)))
 
 
 def test_the_query_has_exact_counts_and_beats_them_on_held_out_texts(spark, data_dir):
@@ -81,14 +81,12 @@ def test_odd_rows_are_scored_as_by_a_plain_softmax_when_most_words_must_be_joine
     model = train_language_model(documents(spark, training), word_classes=5, lexicon_bytes=400)
     assert 5 <= len(model.lexicon.words) < 30
     counts = Counter(token for _, text in training for token in tokens_of(text))
-    frequent = np.argsort(-model.class_masses, kind="stable")[:FAR_CLASSES]
     assert model.class_masses.sum() == counts.total() + len(counts) + lm_scoring.ENDING_CLASSES
 
     def plain_score(text):
         tokens = [END, END, *tokens_of(text)]
         classes, total = model.lexicon.classes_of(pa.array(tokens)).tolist(), 0
         for (far, near, target, token), uses in Counter(zip(classes, classes[1:], classes[2:], tokens[2:])).items():
-            far = far if far in frequent else len(model.class_masses)
             weights = model.network.prior * np.exp(plain_scores(model.network, far, near))
             within_class = (counts[token] + 1) / model.class_masses[target]
             total += uses * math.log10(weights[target] / weights.sum() * within_class)
@@ -120,6 +118,31 @@ def test_averaged_trainers_learn_word_order_whatever_the_partitioning(spark, mon
     assert (train_language_model(docs.repartition(7), epochs=10).network.values == model.network.values).all()
 
 
+def test_every_class_is_told_apart_two_tokens_back(spark):
+    # Made up for the test: only the first word of a text tells its third.
+    topics = range(100)
+    training = documents(spark, [(i, f"open{i} and close{i}") for i in topics] * 5)
+    model = train_language_model(training)
+    texts = pa.array([f"open{topic} and close{close}" for topic in topics for close in (0, 1)])
+    scores = lm_scoring._TextScorer(model.lexicon, model.class_masses, model.network)(texts).field("class_score")
+    preferences = np.diff(scores.to_numpy().reshape(-1, 2))
+    assert len(np.unique(preferences.round(9))) == len(topics)
+
+
+@pytest.mark.parametrize("batch_rows", [1, 4, 7, 30])
+def test_a_share_is_streamed_whole_in_even_blocks(batch_rows):
+    batches = pa.table({"n": range(22)}).to_batches(batch_rows)
+    blocks = [block["n"].to_pylist() for block in lm_scoring._blocks(iter(batches), 8)]
+    assert blocks == [list(range(8)), list(range(8, 16)), list(range(16, 22))]
+
+
+def test_an_epoch_learns_from_each_block():
+    blocks = [(np.tile([far, 3, far + 4], (20_000, 1)), np.ones(20_000)) for far in range(3)]
+    network = LogBilinear.untrained(np.full(7, 1 / 7), 8, 0)
+    trained = network.after_epoch(iter(blocks), 60_000, np.random.default_rng(0))
+    assert (trained.values != network.values)[7:14].any(axis=1).tolist() == 4 * [True] + 3 * [False]
+
+
 def test_an_untrained_model_gives_finite_scores_and_an_empty_table_no_rows(spark):
     model = train_language_model(documents(spark, []))
     [row] = score_texts(documents(spark, [(1, "two words")]), model).collect()
