@@ -58,7 +58,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, segment_bits: int =
     points = fan_out(fingerprints, "fingerprint").selectExpr("fingerprint", f"{' | '.join(counts)} AS home")
     one = _cells_within(points, max_distance - max_distance // 2, segment_bits).toDF("one", "cell")
     other = _cells_within(points, max_distance // 2, segment_bits).toDF("other", "cell")
-    met = one.join(other, "cell")
+    # Spark sizes the cells as if there were one per fingerprint, and would broadcast millions of them.
+    met = one.join(other.hint("merge"), "cell")
     return met.where(f"one < other AND bit_count(one ^ other) <= {max_distance}").select("one", "other")
 
 
@@ -85,7 +86,9 @@ def group_near_copies(
     best = F.expr("min(struct(doc_id IS NULL, address, row_id)) AS best")
     classes = stage(rows.groupBy("fingerprint").agg(best, F.expr("count(*) AS copies")))
     components = connected_components(close_pairs(classes.select("fingerprint"), max_distance, segment_bits))
-    linked = stage(classes.join(components.selectExpr("node AS fingerprint", "component"), "fingerprint"))
+    # Left to its estimates, Spark would broadcast the larger side: the classes of all documents.
+    members = components.selectExpr("node AS fingerprint", "component").hint("merge")
+    linked = stage(classes.join(members, "fingerprint"))
     leaders = stage(linked.groupBy("component").agg(F.min("best").alias("leader")))
     led = lookup_join(linked.select("fingerprint", "component"), leaders, "component", F.col("fingerprint"))
     losing = classes.join(led, "fingerprint", "left").where("copies > 1 OR leader.row_id != best.row_id")

@@ -9,7 +9,8 @@ import xxhash
 
 from perilscope.llm import queries, simhash
 from perilscope.llm.simhash import close_pairs, drop_near_copies, group_near_copies
-from tests.llm.support import counted, documents, odd_rows, peak_bytes, prose, recorded_calls
+from perilscope.runtime import stage
+from tests.llm.support import counted, documents, executed_plans, odd_rows, peak_bytes, prose, recorded_calls
 
 
 def plain_fingerprint(text):
@@ -49,6 +50,13 @@ def test_the_grid_join_finds_exactly_the_close_pairs(spark, distance, segment_bi
     assert set(counted(close_pairs(table, distance, segment_bits))) == expected
 
 
+def test_the_cells_are_not_broadcast_however_small_the_file_of_fingerprints(spark):
+    stored, found = stage(spark.range(200).selectExpr("id AS fingerprint")), set()
+    plans = executed_plans(spark, lambda: found.update(counted(close_pairs(stored, 2))))
+    assert "Join" in plans and "Broadcast" not in plans
+    assert found == {(one, other) for one, other in combinations(range(200), 2) if (one ^ other).bit_count() <= 2}
+
+
 def test_a_long_text_is_fingerprinted_whole_without_holding_all_its_words():
     text = f"{prose(0, 300_000)}{' ' * 150_000}{'W' * 150_000}\x1c\n{prose(1, 50)}"
     encoded, found = text.encode(), []
@@ -91,5 +99,12 @@ def test_only_the_fingerprints_of_rows_that_go_are_joined_back(spark, monkeypatc
     assert [call.arguments[1].count() for call in joins] == [0, 3]
 
 
+def test_the_classes_of_all_documents_are_not_broadcast_to_find_the_linked_ones(spark):
+    docs = documents(spark, [(i, prose(i, 30)) for i in range(50)])
+    plans = executed_plans(spark, lambda: group_near_copies(docs))
+    joins = re.findall(r"(\w+Join).*\nLeft keys \[1\]: \[fingerprint#.*\n.*\nJoin type: Inner", plans)
+    assert set(joins) == {"SortMergeJoin"}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_near_copies(documents(spark, [])).count() == 0
