@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -5,7 +6,7 @@ import pytest
 import corpus_pipeline
 from perilscope.llm import queries
 from perilscope.runtime import stage
-from tests.llm.support import counted, documents, odd_rows, prose
+from tests.llm.support import counted, documents, executed_plans, odd_rows, prose
 
 
 def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark):
@@ -42,6 +43,14 @@ def test_every_stage_takes_odd_rows_and_an_empty_table(spark, name, step):
     assert (empty.dtypes, empty.count()) == (result.dtypes, 0)
 
 
+def test_near_copies_are_removed_without_broadcasting_the_cells_of_their_fingerprints(spark):
+    docs, kept = stage(documents(spark, [(i, prose(i % 200, 30)) for i in range(203)])), Counter()
+    step = dict(corpus_pipeline.STAGES)["simhash_near_dedup"]
+    plans = executed_plans(spark, lambda: kept.update(counted(step(spark, docs, "unused"), "doc_id")))
+    assert set(re.findall(r"(\w+Join).*\nLeft keys \[1\]: \[cell#", plans)) == {"SortMergeJoin"}
+    assert kept == Counter((i,) for i in range(200))
+
+
 def test_the_whole_run_encodes_unchanged_texts_without_copies(spark, data_dir):
     columns = "doc_id", "n_tokens", "ids_sha256", "decoded_sha256"
     uses = counted(corpus_pipeline.run(spark, data_dir), *columns)
