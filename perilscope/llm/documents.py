@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from perilscope.runtime import sparse_join, stage
 
 WORD = r"[^\x20\x09-\x0D]+"
+# A broadcast takes 100 to 250 bytes for each short key of a document. More keys than this are shuffled.
+MAX_BROADCAST_KEYS = 2**18
 
 
 def whole_text() -> Column:
@@ -48,7 +50,8 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame, *further: str) -> DataFrame:
     tally = verdicts.groupBy("address").agg(F.expr("bool_or(kept) AS kept"), F.expr("count(*) AS copies"))
     exceptions = stage(tally.where("NOT kept OR copies > 1").drop("copies"))
     rows = docs.select(address(*further).alias("address"), F.struct("*").alias("doc"))
-    single = sparse_join(rows, exceptions.select("address"), ["address"], "left_anti")
-    repeated = sparse_join(rows, exceptions.where("kept").select("address"), ["address"], "left_semi")
+    single = sparse_join(rows, exceptions.select("address"), ["address"], "left_anti", MAX_BROADCAST_KEYS)
+    repeats = exceptions.where("kept").select("address")
+    repeated = sparse_join(rows, repeats, ["address"], "left_semi", MAX_BROADCAST_KEYS)
     thinned = repeated.groupBy("address").agg(F.expr("min_by(doc, to_json(doc)) AS doc"))
     return single.union(thinned).select("doc.*")

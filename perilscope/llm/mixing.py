@@ -3,6 +3,9 @@
 Each source's documents are shuffled, laid end to end as often as its target needs, and cut into
 blocks of equal size. Van der Corput points deal the slots of the schedule to the sources, so that
 every stretch of it holds them in nearly their proportions. A source's k-th slot gets its k-th block.
+
+Tables that grow with the corpus meet in sort-merge joins, which can spill. Spark would size them by
+their compressed files and broadcast them, although they take over ten times as much in memory.
 """
 
 import math
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from perilscope.functions.building import nested_literal
 from perilscope.llm.documents import WORD, address, kept_rows, stage_numbered, whole_text
-from perilscope.runtime import broadcast_if_small, lookup_join, shuffle_partitions, stage
+from perilscope.runtime import lookup_join, shuffle_partitions, stage
 
 
 def fixed_weights(weights: Mapping[str, float], default: float = 0.0) -> Column:
@@ -60,11 +63,12 @@ class Mix:
         uses = self.pieces.groupBy("row_id", "epoch").agg(
             F.expr("sum(words) AS words"), F.expr("min(struct(slot, position)) AS place")
         )
-        uses = stage(uses.join(self.documents, "row_id").where("2 * words >= size").select("address", "place"))
+        sized = uses.join(self.documents.hint("merge"), "row_id")
+        uses = stage(sized.where("2 * words >= size").select("address", "place"))
         distinct = kept_rows(docs, self.documents.selectExpr("address", "true AS kept"), "source")
         rows = distinct.select(address("source").alias("address"), F.struct("*").alias("doc"))
         tasks, slots = shuffle_partitions(docs), (uses.agg(F.max("place.slot")).first()[0] or 0) + 1
-        placed = rows.join(broadcast_if_small(uses), "address")
+        placed = rows.join(uses.hint("merge"), "address")
         dealt = placed.repartitionById(tasks, F.expr(f"int(place.slot * {tasks} DIV {slots})"))
         return dealt.sortWithinPartitions("place").select("doc.*")
 
@@ -99,7 +103,7 @@ def plan_mix(
     sources = stage(_with_blocks(sources, block_words).withColumnRenamed("rank", "stream"))
     facts = sources.select("key", "source", "stream", "source_size", "target", "quota")
     documents = stage(lookup_join(rows, facts, "key", F.col("row_id")).drop("key"))
-    pieces = _cut_into_blocks(documents, block_words, seed).join(_schedule(sources), ["stream", "block"])
+    pieces = _cut_into_blocks(documents, block_words, seed).join(_schedule(sources).hint("merge"), ["stream", "block"])
     return Mix(documents.drop("stream", "quota"), pieces.drop("stream", "block"))
 
 
@@ -173,7 +177,8 @@ def _schedule(sources: DataFrame) -> DataFrame:
     cells = sources.where("blocks > 0").selectExpr(
         "stream", "upto", "blocks", f"explode(sequence((upto - blocks) DIV {width}, (upto - 1) DIV {width})) AS cell"
     )
-    dealt = points.join(cells, F.expr(f"point DIV {width} = cell AND point >= upto - blocks AND point < upto"))
+    in_stretch = F.expr(f"point DIV {width} = cell AND point >= upto - blocks AND point < upto")
+    dealt = points.join(cells.hint("merge"), in_stretch)
     ranked = _with_total_before(dealt.selectExpr("stream", "slot", "1L AS size"), F.expr(f"slot DIV {width}"), ["slot"])
     return ranked.selectExpr("stream", "before AS block", "slot")
 
@@ -189,4 +194,5 @@ def _with_total_before(rows: DataFrame, bucket: Column, order: list[str]) -> Dat
     totals = rows.groupBy("stream", "bucket").agg(F.sum("size").alias("total"))
     starts = totals.selectExpr("stream", "bucket", "sum(total) OVER (PARTITION BY stream ORDER BY bucket) - total base")
     within = F.sum("size").over(Window.partitionBy("stream", "bucket").orderBy(*order)) - F.col("size")
-    return rows.join(starts, ["stream", "bucket"]).withColumn("before", F.col("base") + within).drop("bucket", "base")
+    based = rows.join(starts.hint("merge"), ["stream", "bucket"])
+    return based.withColumn("before", F.col("base") + within).drop("bucket", "base")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perilscope.llm.batches import map_texts
-from perilscope.llm.documents import address, kept_rows, stage_numbered
+from perilscope.llm.documents import MAX_BROADCAST_KEYS, address, kept_rows, stage_numbered
 from perilscope.operators.components import connected_components
 from perilscope.runtime import fan_out, lookup_join, stage
 
@@ -90,12 +90,13 @@ def group_near_copies(
     members = components.selectExpr("node AS fingerprint", "component").hint("merge")
     linked = stage(classes.join(members, "fingerprint"))
     leaders = stage(linked.groupBy("component").agg(F.min("best").alias("leader")))
-    led = lookup_join(linked.select("fingerprint", "component"), leaders, "component", F.col("fingerprint"))
+    followers = linked.select("fingerprint", "component")
+    led = lookup_join(followers, leaders, "component", F.col("fingerprint"), "inner", MAX_BROADCAST_KEYS)
     losing = classes.join(led, "fingerprint", "left").where("copies > 1 OR leader.row_id != best.row_id")
     leader_of = losing.withColumn("leader", F.coalesce("leader", "best")).selectExpr(
         "fingerprint", "leader.address.doc_id AS leader_id", "leader.row_id AS leader_row"
     )
-    return lookup_join(rows, stage(leader_of), "fingerprint", F.col("row_id"), "left").selectExpr(
+    return lookup_join(rows, stage(leader_of), "fingerprint", F.col("row_id"), "left", MAX_BROADCAST_KEYS).selectExpr(
         "doc_id",
         "fingerprint",
         "IF(leader_row IS NULL, doc_id, leader_id) AS component_id",

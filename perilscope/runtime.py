@@ -70,15 +70,16 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure stored or materialized `rows` against the size that may be broadcast."""
+def fits_broadcast(rows: DataFrame, max_rows: int | None = None) -> bool:
+    """Measure stored or materialized `rows` against the size that may be broadcast, and against `max_rows`."""
     widths = (
         f"{_FIELD_BYTES} + coalesce(octet_length(string({quoted(field.name)})), 0)"
         if isinstance(field.dataType, StringType | BinaryType) or not isinstance(field.dataType, AtomicType)
         else str(_FIELD_BYTES)
         for field in rows.schema
     )
-    return rows.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0] <= MAX_BROADCAST_BYTES
+    size, count = rows.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)", "count(*)").first()
+    return size <= MAX_BROADCAST_BYTES and (max_rows is None or count <= max_rows)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -89,14 +90,23 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Column, how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Column,
+    how: str = "inner",
+    max_broadcast_rows: int | None = None,
+) -> DataFrame:
     """Join `rows`, of which any share may have one key, to a stored `table` with few rows per key.
 
-    A table of measured small size is broadcast, and a larger one gets a `salted_join`.
+    A table of measured small size is broadcast, and a larger one gets a `salted_join`. So does one
+    of over `max_broadcast_rows`.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table, max_broadcast_rows):
         return rows.join(F.broadcast(table), key, how)
-    return salted_join(rows, table, key, spread_by, how)
+    # Without the hint, Spark could still broadcast a table whose compressed files are small.
+    return salted_join(rows, table.hint("merge"), key, spread_by, how)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Column, how: str = "inner") -> DataFrame:
@@ -114,20 +124,25 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Column,
 
 
 def sparse_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: Literal["inner", "left_semi", "left_anti"] = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: Literal["inner", "left_semi", "left_anti"] = "inner",
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Join wide `rows` to a stored `table` that matches few of them, and leave the others where they are.
 
     A table of measured small size is broadcast. Of a larger one, a Bloom filter of fixed size is, and
     only the rows that it cannot clear are shuffled for the exact join: the more keys, the more rows.
+    A table of over `max_broadcast_rows` counts as large.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table, max_broadcast_rows):
         return rows.join(F.broadcast(table), keys, how)
     digest, word, bits = _key_hash(rows, table, keys), _unused_name("word"), _unused_name("bits")
     place, mask = f"pmod({digest} >> 12, {_FILTER_WORDS})", f"(1L << ({digest} & 63) | 1L << ({digest} >> 6 & 63))"
     bloom = F.broadcast(stage(table.groupBy(F.expr(f"{place} AS {word}")).agg(F.expr(f"bit_or({mask}) AS {bits}"))))
     may_match = F.expr(f"{place} = {word} AND {mask} & ~{bits} = 0")
-    joined = rows.join(bloom, may_match, "left_semi").join(table, keys, how)
+    joined = rows.join(bloom, may_match, "left_semi").join(table.hint("merge"), keys, how)
     return joined.unionByName(rows.join(bloom, may_match, "left_anti")) if how == "left_anti" else joined
 
 

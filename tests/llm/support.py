@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts, names, addresses and keys in them are made up."""
 
 import random
+import re
 import tracemalloc
 from collections import Counter
 from types import SimpleNamespace
@@ -84,6 +85,12 @@ def executed_plans(spark, action):
     return "\n".join(run.physicalPlanDescription() for run in executions() if run.executionId() > before)
 
 
+def most_rows_broadcast(spark, action):
+    """The rows of the largest table that is broadcast for a join during `action`."""
+    counts = re.findall(r"BroadcastQueryStage.*rowCount=([\d.E+]+)", executed_plans(spark, action))
+    return max(map(float, counts))
+
+
 def recorded_calls(monkeypatch, module, name):
     """A list that gets the `arguments` and the `result` of each call of a module's function."""
     function, calls = getattr(module, name), []

@@ -6,7 +6,7 @@ import pytest
 import corpus_pipeline
 from perilscope.llm import queries
 from perilscope.runtime import stage
-from tests.llm.support import counted, documents, executed_plans, odd_rows, prose
+from tests.llm.support import counted, documents, executed_plans, most_rows_broadcast, odd_rows, prose
 
 
 def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark):
@@ -51,6 +51,13 @@ def test_near_copies_are_removed_without_broadcasting_the_cells_of_their_fingerp
     assert kept == Counter((i,) for i in range(200))
 
 
+def test_the_mix_broadcasts_its_sources_but_not_its_documents(spark):
+    docs, used = stage(documents(spark, [(i, prose(i, 30), None, "abc"[i % 3]) for i in range(600)])), Counter()
+    step = dict(corpus_pipeline.STAGES)["mix_sources"]
+    assert most_rows_broadcast(spark, lambda: used.update(counted(step(spark, docs, "unused"), "source"))) == 3
+    assert used == {("a",): 400, ("b",): 333, ("c",): 167}
+
+
 def test_the_whole_run_encodes_unchanged_texts_without_copies(spark, data_dir):
     columns = "doc_id", "n_tokens", "ids_sha256", "decoded_sha256"
     uses = counted(corpus_pipeline.run(spark, data_dir), *columns)

@@ -7,10 +7,20 @@ import numpy as np
 import pytest
 import xxhash
 
+from perilscope import runtime
 from perilscope.llm import queries, simhash
 from perilscope.llm.simhash import close_pairs, drop_near_copies, group_near_copies
 from perilscope.runtime import stage
-from tests.llm.support import counted, documents, executed_plans, odd_rows, peak_bytes, prose, recorded_calls
+from tests.llm.support import (
+    counted,
+    documents,
+    executed_plans,
+    most_rows_broadcast,
+    odd_rows,
+    peak_bytes,
+    prose,
+    recorded_calls,
+)
 
 
 def plain_fingerprint(text):
@@ -106,5 +116,17 @@ def test_the_classes_of_all_documents_are_not_broadcast_to_find_the_linked_ones(
     assert set(joins) == {"SortMergeJoin"}
 
 
+def test_very_many_copies_are_dropped_without_broadcasting_their_keys(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "_FILTER_WORDS", 1024)
+    docs, found = stage(spark.range(540_000).selectExpr("id AS doc_id", "string(id % 270000) AS text")), []
+
+    def drop():
+        kept = drop_near_copies(docs, max_distance=0)
+        found.extend(kept.selectExpr("count(*)", "count(DISTINCT doc_id)", "max(doc_id)").first())
+
+    assert most_rows_broadcast(spark, drop) <= 1024
+    assert found == [270_000, 270_000, 269_999]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_near_copies(documents(spark, [])).count() == 0
