stream_rolling_rainfall: sum rain per four-day span

Symptom: The stream shuffled 64 MB for 16 MB of readings.
Evidence: Each reading was copied into its four periods while a station's readings lay scattered over all tasks, so little merged: 946,595 readings became 3,065,434 partial sums, 49 of the 64 MB.
Fix: Keep one fixed-size row per station and four-day span, with a count and a sum per six-hour slot, and add up the periods after the shuffle. The rows returned are the same and nothing is broadcast. The state has a new layout, so an existing rainfall stream must start in a new folder.
Effect: at 1 GB of input CPU 508 -> 482 s, shuffle 1.13 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 107 -> 101 MB; at 6 GB of input CPU 1823 -> 1354 s, shuffle 6.26 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 201 -> 109 MB; with hot keys, at 1 GB of input CPU 491 -> 488 s, shuffle 0.99 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 107 -> 101 MB.

@@ -10,6 +10,13 @@ from perilscope.streaming.base import StreamJob, once_per
 
 HEAVY_RAIN = schema_of(station_id=LONG, period_start=TIMESTAMP, reading_count=LONG, total_rain_24h=DOUBLE)
 
+# A span holds the slots of all periods that begin within four days, so it overlaps the next by 18 hours.
+# These numbers fix the layout of the state: a checkpoint cannot be resumed with others.
+_SLOT_HOURS = 6
+_SLOTS_PER_PERIOD = 4
+_PERIODS_PER_SPAN = 16
+_SLOTS_PER_SPAN = _PERIODS_PER_SPAN + _SLOTS_PER_PERIOD - 1
+
 
 class HeavyRainfall(StreamJob):
     """Keep the 24-hour periods, begun every six hours, in which a station got `threshold` mm."""
@@ -24,19 +31,50 @@ class HeavyRainfall(StreamJob):
     def transform(self, arrivals: DataFrame) -> DataFrame:
         measured = arrivals.where(finite(F.col("rain_3h")).isNotNull())
         readings = once_per(measured.select("reading_id", "station_id", "observed_at", "rain_3h"), "reading_id")
+        periods = _period_totals(_span_totals(readings))
+        # Only a negative reading can take a period out of the table again. In spans without one,
+        # a period that is not near the threshold has never been in it.
+        relevant = periods.where((F.col("rain") >= self.threshold - 0.01) | F.col("has_negative"))
         # Rounding to nine places first removes the noise that depends on the order of summing.
-        periods = readings.groupBy("station_id", F.window("observed_at", "24 hours", "6 hours")).agg(
-            F.expr("count(*) AS reading_count"),
-            F.expr("bround(round(sum(rain_3h), 9), 2) AS total_rain_24h"),
-            F.expr("sum(greatest(rain_3h, 0)) AS gross_rain"),
-        )
-        # A negative reading can take a period out of the table again, but only periods whose
-        # positive readings come near the threshold can ever have been in it.
-        relevant = periods.where(F.col("gross_rain") >= self.threshold - 0.01)
-        return relevant.withColumn("period_start", F.col("window.start"))
+        return relevant.withColumn("total_rain_24h", F.expr("bround(round(rain, 9), 2)"))
 
     def publish(self, batch: DataFrame, label: str) -> None:
         self.periods.upsert(batch, label, delete_where=F.col("total_rain_24h") < self.threshold)
 
     def result(self) -> DataFrame:
         return self.periods.read()
+
+
+def _span_totals(readings: DataFrame) -> DataFrame:
+    """One row per station and span, with the count and the rain of each slot in columns of their own.
+
+    Every reading lies in four periods but most lie in one span, so far fewer sums are shuffled and
+    kept as state. A row has the same size however often its station reports.
+    """
+    span = F.window("observed_at", _duration(_SLOTS_PER_SPAN), _duration(_PERIODS_PER_SPAN))
+    slotted = readings.withColumn("span_start", span.start).withColumn(
+        "slot", F.expr(f"(observed_at - span_start) DIV INTERVAL {_duration(1)}")
+    )
+    totals = [F.expr("bool_or(rain_3h < 0) AS has_negative")]
+    for slot in range(_SLOTS_PER_SPAN):
+        totals.append(F.expr(f"count_if(slot = {slot}) AS count_{slot}"))
+        totals.append(F.expr(f"sum(IF(slot = {slot}, rain_3h, 0)) AS rain_{slot}"))
+    return slotted.groupBy("station_id", "span_start").agg(*totals)
+
+
+def _period_totals(spans: DataFrame) -> DataFrame:
+    """Add up the slots of `_span_totals` to one row for each period that has readings."""
+
+    def period(first: int) -> str:
+        slots = range(first, first + _SLOTS_PER_PERIOD)
+        count, rain = (" + ".join(f"{total}_{slot}" for slot in slots) for total in ("count", "rain"))
+        return f"span_start + INTERVAL {_duration(first)}, {count}, {rain}"
+
+    stacked = ", ".join(map(period, range(_PERIODS_PER_SPAN)))
+    return spans.selectExpr(
+        "station_id", "has_negative", f"stack({_PERIODS_PER_SPAN}, {stacked}) AS (period_start, reading_count, rain)"
+    ).where("reading_count > 0")
+
+
+def _duration(slots: int) -> str:
+    return f"{slots * _SLOT_HOURS} hours"

@@ -39,6 +39,13 @@ def session_settings(spark, settings):
             spark.conf.unset(name)
 
 
+def shuffled_records(plan):
+    """How many rows the exchanges of an executed plan have written."""
+    own = plan.metrics().get("shuffleRecordsWritten")
+    below = (shuffled_records(plan.children().apply(i)) for i in range(plan.children().size()))
+    return sum(below) + (own.get().value() if own.isDefined() else 0)
+
+
 def write_rows(path, schema, rows):
     """Write dicts as one Parquet file and return its path."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from perilscope import runtime
 from perilscope.runtime import salted_join, sparse_join
 from perilscope.sources.versioned import VersionedTable
-from tests.support import assert_same_rows, session_settings, table
+from tests.support import assert_same_rows, session_settings, shuffled_records, table
 
 
 @pytest.fixture(autouse=True)
@@ -29,12 +29,6 @@ def notes(spark):
     return table(spark, "key long, note string", [(0, "hot"), (0, "twice"), (7, "cold"), (-1, "idle"), (None, "none")])
 
 
-def shuffled_records(plan):
-    own = plan.metrics().get("shuffleRecordsWritten")
-    below = (shuffled_records(plan.children().apply(i)) for i in range(plan.children().size()))
-    return sum(below) + (own.get().value() if own.isDefined() else 0)
-
-
 @pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
 @pytest.mark.parametrize("filter_words", [1, 1024])
 def test_a_sparse_join_is_exact_however_full_its_filter(rows, notes, monkeypatch, how, filter_words):

@@ -1,5 +1,8 @@
 """Streaming jobs get their feed shuffled, in several files, with stops and replays in between."""
 
+import math
+from collections import defaultdict
+from datetime import timedelta
 from functools import partial
 
 import numpy as np
@@ -8,12 +11,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from perilscope.operators.matching import MAX_INLINE_NAMES
-from perilscope.sources.schemas import EVENTS, STATES
+from perilscope.sources.schemas import EVENTS, READINGS, STATES
 from perilscope.sources.tables import Tables
 from perilscope.streaming.events import EventIntake, OccurrenceRates, RevisionStatus
 from perilscope.streaming.forecasts import BudgetRefresh, FeedHealth, StateWeather, WeatherAlerts
 from perilscope.streaming.readings import HeavyRainfall
-from tests.support import assert_same_rows, event, fetch, frame, slot, sql_result, state, time, write_rows
+from tests.support import (
+    assert_same_rows,
+    event,
+    fetch,
+    frame,
+    shuffled_records,
+    slot,
+    sql_result,
+    state,
+    time,
+    write_rows,
+)
 
 # By the statement that gives its final result: each job, the tables it takes, and its feed.
 JOBS = {
@@ -137,6 +151,55 @@ def test_a_correction_takes_a_period_out_of_the_heavy_rain_table(spark, tmp_path
     assert_same_rows(remaining, [(1, time("2026-02-01 06:00"), 1, 40.0)])
 
 
+def readings(rows):
+    return [dict(zip(("reading_id", "station_id", "observed_at", "rain_3h"), row, strict=True)) for row in rows]
+
+
+def plain_heavy_rain(rows, threshold):
+    """The heavy-rain table, from the first measured row of each id put into its four periods."""
+    firsts, periods = {}, defaultdict(list)
+    for reading_id, station, at, rain in rows:
+        if rain is not None and math.isfinite(rain):
+            firsts.setdefault(reading_id, (station, at, rain))
+    for station, at, rain in firsts.values():
+        if at is not None:
+            latest = at.replace(hour=at.hour // 6 * 6, minute=0, second=0, microsecond=0)
+            for hours in 0, 6, 12, 18:
+                periods[station, latest - timedelta(hours=hours)].append(rain)
+    return [(*key, len(rains), sum(rains)) for key, rains in periods.items() if sum(rains) >= threshold]
+
+
+@pytest.mark.parametrize("threshold", [40.0, 0.0])
+def test_heavy_rain_matches_brute_force_on_odd_and_late_readings(spark, tmp_path, deliver, threshold):
+    # Made-up readings around the start of 1970 and both changes of the session's clock.
+    rng, starts, noon = np.random.default_rng(2), ["1969-12-26", "2026-03-03", "2026-10-27"], time("2026-06-01 12:00")
+    times = [time(start) + timedelta(hours=3 * step) for start in starts for step in range(90)]
+    rains = [0.0, 0.25, 7.5, 19.75, 41.0, None, math.nan, math.inf]
+    rows = [
+        (number, [1, 2, None][number % 3], rng.choice(times) - timedelta(microseconds=number % 2), rng.choice(rains))
+        for number in range(900)
+    ]
+    early = [*rows[:600], *rows[:50], (None, 3, noon, 45.0), (-1, 4, None, 45.0), (-2, 5, noon, 45.0)]
+    corrections = [(1000 + number, 1, at, -30.0) for number, at in enumerate(times[::41])]
+    late = [*rows[550:], *corrections, (None, 3, noon, 45.0), (-1, 4, noon, 45.0), (-3, 5, noon, -1e20)]
+    job = HeavyRainfall(spark, f"{tmp_path}/job", threshold)
+    assert deliver(job, []).isEmpty()
+    assert_same_rows(deliver(job, readings(early)), plain_heavy_rain(early, threshold))
+    assert_same_rows(deliver(job, readings(late)), plain_heavy_rain(early + late, threshold))
+
+
+@pytest.mark.parametrize("hours_apart, most_sums", [(30, 2400), (3, 2400), (0, 32)])
+def test_a_reading_is_not_shuffled_once_for_each_of_its_periods(spark, tmp_path, hours_apart, most_sums):
+    rows = [(number, 1, time("2020-01-01") + timedelta(hours=hours_apart * number), 40.0) for number in range(2000)]
+    write_rows(tmp_path / "source" / "0.parquet", READINGS, readings(rows))
+    job = HeavyRainfall(spark, f"{tmp_path}/job")
+    query = job.start(f"{tmp_path}/source")
+    query.awaitTermination()
+    shuffled = shuffled_records(query._jsq.streamingQuery().lastExecution().executedPlan())
+    assert len(rows) < shuffled <= len(rows) + most_sums
+    assert_same_rows(job.result(), plain_heavy_rain(rows, 40.0))
+
+
 def test_unusable_fetches_are_quarantined_once(spark, states, tmp_path, deliver):
     job = StateWeather(spark, f"{tmp_path}/job", states)
     failed = fetch(2, [slot()], at="2026-02-02", status=503)
