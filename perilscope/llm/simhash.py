@@ -4,10 +4,11 @@ A fingerprint is cut into segments, and the numbers of set bits in them place it
 a bit moves it one step, so Manhattan distance on the grid is a lower bound of Hamming distance.
 Two points at most d steps apart both reach some cell in half as many. Points therefore meet by an
 equi-join on the cells around them, and only those that meet have their bits compared.
+Fingerprints that cannot have a partner are left out before the cells are made.
 """
 
 import re
-from itertools import chain, islice, repeat, tee
+from itertools import chain, combinations, islice, pairwise, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ SHINGLE_SEED = 42
 _SHINGLES_PER_COUNT = 2**15
 # A text is split into words a stretch at a time. A stretch ends with a whole word.
 _STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
+# At distance 2 this gives 10 keys of about 38 bits, and one in 3 x 10^10 unrelated pairs shares a key.
+_BLOCKS_PER_KEY = 3
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -55,11 +58,11 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, segment_bits: int =
         raise ValueError("Segments must have 2, 4, 8, 16 or 32 bits, and the distance cannot be negative")
     mask, shifts = 2**segment_bits - 1, range(0, 64, segment_bits)
     counts = (f"shiftleft(bigint(bit_count(shiftright(fingerprint, {at}) & {mask})), {at})" for at in shifts)
-    points = fan_out(fingerprints, "fingerprint").selectExpr("fingerprint", f"{' | '.join(counts)} AS home")
+    points = _without_isolated(fingerprints, max_distance).selectExpr("fingerprint", f"{' | '.join(counts)} AS home")
     one = _cells_within(points, max_distance - max_distance // 2, segment_bits).toDF("one", "cell")
     other = _cells_within(points, max_distance // 2, segment_bits).toDF("other", "cell")
     # Spark sizes the cells as if there were one per fingerprint, and would broadcast millions of them.
-    met = one.join(other.hint("merge"), "cell")
+    met = fan_out(one, "cell").join(fan_out(other, "cell").hint("merge"), "cell")
     return met.where(f"one < other AND bit_count(one ^ other) <= {max_distance}").select("one", "other")
 
 
@@ -110,6 +113,22 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     return kept_rows(docs, group_near_copies(docs, shingle_words, max_distance))
 
 
+def _without_isolated(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """All fingerprints that have another within `max_distance` bits, and few of the rest.
+
+    A fingerprint is cut into blocks, and each of its keys blanks `max_distance` of them. Close
+    fingerprints differ in no more blocks than that, so they share a key. The holders of a key are
+    only counted, never paired.
+    """
+    block_count = max_distance + _BLOCKS_PER_KEY
+    edges = (64 * block // block_count for block in range(block_count + 1))
+    blocks = [f"shiftleft({2 ** (high - low) - 1}L, {low})" for low, high in pairwise(edges)]
+    keys = ", ".join(f"fingerprint & ({' | '.join(kept)})" for kept in combinations(blocks, _BLOCKS_PER_KEY))
+    keyed = fan_out(fingerprints, "fingerprint").selectExpr("fingerprint", f"explode(array({keys})) AS key")
+    counted = fan_out(keyed, "key").withColumn("holders", F.expr("count(*) OVER (PARTITION BY key)"))
+    return fan_out(counted.where("holders > 1").select("fingerprint"), "fingerprint").distinct()
+
+
 def _cells_within(points: DataFrame, steps: int, segment_bits: int) -> DataFrame:
     """Each fingerprint with every cell at most `steps` from its own. A cell packs its counts like segments."""
     count = f"(shiftright(cell, at) & {2**segment_bits - 1})"

@@ -21,6 +21,7 @@ from tests.llm.support import (
     prose,
     recorded_calls,
 )
+from tests.support import session_settings, shuffled_records
 
 
 def plain_fingerprint(text):
@@ -67,6 +68,35 @@ def test_the_cells_are_not_broadcast_however_small_the_file_of_fingerprints(spar
     assert found == {(one, other) for one, other in combinations(range(200), 2) if (one ^ other).bit_count() <= 2}
 
 
+def fingerprint_table(spark, values):
+    return spark.createDataFrame([(value,) for value in values], "fingerprint long")
+
+
+def test_a_lone_pair_is_found_whichever_bits_differ(spark):
+    rng, bits = random.Random(0), [0, *(2**bit for bit in range(63)), -(2**63)]
+    flips = [(rng.randrange(-(2**63), 2**63), one ^ other) for one, other in combinations(bits, 2)]
+    pairs = {tuple(sorted([value, value ^ flip])) for value, flip in flips}
+    table = fingerprint_table(spark, [value for pair in pairs for value in pair])
+    assert set(counted(close_pairs(table, 2))) == pairs
+
+
+@pytest.mark.parametrize(
+    "values, expected",
+    [([], set()), ([0], set()), ([None, None, 255, 255, 0, 0, 3, -1, 2**63 - 1], {(0, 3), (-1, 2**63 - 1)})],
+)
+def test_null_and_repeated_fingerprints_make_no_pairs_of_their_own(spark, values, expected):
+    assert set(counted(close_pairs(fingerprint_table(spark, values), 2))) == expected
+
+
+def test_fingerprints_far_from_all_others_are_not_spread_over_the_grid(spark):
+    rng = random.Random(0)
+    values = [4, 7, *(rng.randrange(-(2**63), 2**63) for _ in range(5000))]
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        pairs = close_pairs(fingerprint_table(spark, values), 2)
+        assert set(counted(pairs)) == {(4, 7)}
+    assert len(values) < shuffled_records(pairs._jdf.queryExecution().executedPlan()) < 12 * len(values)
+
+
 def test_a_long_text_is_fingerprinted_whole_without_holding_all_its_words():
     text = f"{prose(0, 300_000)}{' ' * 150_000}{'W' * 150_000}\x1c\n{prose(1, 50)}"
     encoded, found = text.encode(), []
